@@ -72,7 +72,7 @@ def _count_by_stage(rows: DataFrame) -> DataFrame:
     ids = rows.withColumn("row", F.col("last").cast("long")).unpivot(
         ["split", "delivered_at", "first", "last"], ["row", *COUNTED_IDS.values()], "entity", "id"
     )
-    per_id = ids.groupBy("split", "first", "entity", "id").agg(
+    per_id = ids.where("id IS NOT NULL").groupBy("split", "first", "entity", "id").agg(
         F.max("last").alias("last"),
         F.count("*").alias("n"),
         F.min("delivered_at").alias("first_at"),

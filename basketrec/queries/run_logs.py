@@ -86,6 +86,11 @@ def holdout_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison.holdout_comparison(Tables(spark, data_dir).evaluation_log)
 
 
+def compare_model_families(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model family's best runs side by side, with their parameters."""
+    return bookkeeping.compare_families(spark, data_dir)
+
+
 def _training_log_copy(tables: Tables) -> RunLog:
     log = RunLogs(tables.spark, scratch_folder(tables.spark, "logs")).training
     log.replace(tables.training_log)
