@@ -10,6 +10,9 @@ import pyarrow.compute as pc
 # Elements of the largest temporary array; a kernel works through its tile in slices of this size.
 SLICE_CELLS = 1_000_000
 
+# Prefix of a column that holds the values of many rows in each of its arrays.
+PACKED = "_packed_"
+
 
 class Ragged:
     """An array column: all values end to end, and how many belong to each row."""
@@ -21,6 +24,9 @@ class Ragged:
         starts = np.cumsum(self.lengths) - self.lengths
         return Ragged(self.values[spans(starts[rows], self.lengths[rows])], self.lengths[rows])
 
+    def __iter__(self) -> Iterator[np.ndarray]:
+        return iter(np.split(self.values, np.cumsum(self.lengths))[:-1])
+
     def __len__(self) -> int:
         return len(self.lengths)
 
@@ -100,7 +106,10 @@ def _to_rows(table: pa.Table) -> Rows:
             return Ragged(pc.list_flatten(column).to_numpy(), pc.list_value_length(column).to_numpy())
         return column.to_numpy()
 
-    return Rows(**{name: convert(table[name]) for name in table.column_names})
+    def unpacked(name: str) -> pa.ChunkedArray:
+        return pc.list_flatten(table[name]) if name.startswith(PACKED) else table[name]
+
+    return Rows(**{name.removeprefix(PACKED): convert(unpacked(name)) for name in table.column_names})
 
 
 def _to_batch(columns: dict, schema: pa.Schema) -> pa.RecordBatch:

@@ -12,12 +12,6 @@ _START_SPREAD = 0.1
 class FactorLearner(GradientLearner):
     """Estimates the mean plus both biases plus the dot product of both factors."""
 
-    uses_biases = True
-
-    @property
-    def rate(self) -> float:
-        return self.settings.learning_rate
-
     def start(self, side, ids):
         return np.column_stack([np.zeros(len(ids)), self._centred(side, ids, self.settings.factors)])
 
@@ -36,24 +30,21 @@ class FactorLearner(GradientLearner):
         # The estimate's derivatives: one for a bias, and the other side's factors for the factors.
         slopes = [own[PRODUCT].copy(), own[CUSTOMER].copy()]
         slopes[PRODUCT][:, 1:] += added_taste
-        slopes[CUSTOMER][:, 0] = slopes[PRODUCT][:, 0] = self.uses_biases
+        slopes[CUSTOMER][:, 0] = slopes[PRODUCT][:, 0] = 1
         interaction = np.einsum("bf,bf->b", slopes[CUSTOMER][:, 1:], slopes[PRODUCT][:, 1:])
-        offsets = self.uses_biases * self.mean + own[CUSTOMER][:, 0] + own[PRODUCT][:, 0]
-        error = block.ratings[batch] - offsets - interaction
-        curvature = sum(np.einsum("bf,bf->b", slope, slope) for slope in slopes) / 2 + self.settings.reg
+        error = block.ratings[batch] - self.mean - own[CUSTOMER][:, 0] - own[PRODUCT][:, 0] - interaction
+        lengths = [np.einsum("bf,bf->b", slope[:, 1:], slope[:, 1:]) for slope in slopes]
+        reach = 2 + sum(lengths) + self.settings.reg
         for side, slope in enumerate(slopes):
             pull = error[:, None] * slope - self.settings.reg * own[side]
-            touched, sums = gather_sums(index[side], np.column_stack([curvature, pull]))
-            effort = self.rate * sums[:, :1]
-            # Dividing by 1 + effort keeps the step stable for a best seller that fills much of the batch.
-            moved = vectors[side][touched, :width] + self.rate * sums[:, 1:] / (1 + 2 * effort)
-            vectors[side][touched, :width] = self._allowed(moved)
-            efforts[side][touched] += effort[:, 0]
+            terms = np.column_stack([reach, np.ones_like(reach), lengths[side] + self.settings.reg, pull])
+            touched, sums = gather_sums(index[side], self.settings.learning_rate * terms)
+            # Dividing by how far the step moves the estimates keeps it stable, even for a best seller that
+            # fills much of the batch.
+            vectors[side][touched, :width] += sums[:, 3:] / (1 + sums[:, :1])
+            efforts[side][touched] += sums[:, 1:3]
         return error, own[PRODUCT][:, 1:]
 
-    def _allowed(self, vectors: np.ndarray) -> np.ndarray:
-        return vectors
-
 
 class ImplicitFactorLearner(FactorLearner):
     """Adds to a customer's factors the implicit factors of their products, summed over the root of their number."""
@@ -76,23 +67,5 @@ class ImplicitFactorLearner(FactorLearner):
         per_customer = sum_by(block.customers, asked, n_customers)
         shares = np.column_stack([history, per_customer[:, :1], per_customer[:, 1:] / np.sqrt(history)])
         visits, curvature, pull = np.hsplit(sum_by(block.products, shares[block.customers], n_products), [1, 2])
-        decay = self.settings.reg * visits
-        implicit += self.rate * (pull - decay * implicit) / (1 + self.rate * (curvature + decay))
-
-
-class NonNegativeLearner(FactorLearner):
-    """Estimates the dot product alone, and projects the factors back to zero or above after every step."""
-
-    uses_biases = False
-
-    @property
-    def rate(self) -> float:
-        """Curvature grows with the size of the ratings, so the step shrinks with it."""
-        return self.settings.relative_rate / (self.mean + self.settings.reg + 1e-9)
-
-    def start(self, side, ids):
-        typical = np.sqrt(self.mean / self.settings.factors)
-        return np.column_stack([np.zeros(len(ids)), 2 * typical * self.uniform(side, ids, self.settings.factors)])
-
-    def _allowed(self, vectors):
-        return np.maximum(vectors, 0)
+        rate, decay = self.settings.learning_rate, self.settings.reg * visits
+        implicit += rate * (pull - decay * implicit) / (1 + rate * (curvature + decay))

@@ -49,15 +49,18 @@ class Nearest(NamedTuple):
         return total / np.where(count > 0, weights.sum(axis=1), 1), count
 
 
-def _levels(pairs: CoRatings, searches: Sequence[Search]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Per search, the similarities and their sort keys, which are 0 for a rater who does not qualify."""
-    measured = {}
-    for search in searches:
-        if search.similarity not in measured:
-            similarity = MEASURES[search.similarity](pairs)
-            measured[search.similarity] = similarity, np.maximum(sort_key(similarity), 0).astype(np.int32)
-        similarity, level = measured[search.similarity]
-        yield similarity, level * (pairs.n_shared >= search.min_support) if search.min_support > 1 else level
+def _levels(pairs: CoRatings, searches: Sequence[Search], raters: Raters) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per search, matrices of the similarities and their sort keys, which are 0 for a rater who does not qualify."""
+    measured, shape = {}, (-1, len(raters.customer_ids))
+    for measure, min_support in searches:
+        least = min(search.min_support for search in searches if search.similarity == measure)
+        if measure not in measured:
+            similarity = pairs.similarities(measure, least)
+            measured[measure] = similarity, np.maximum(sort_key(similarity).astype(np.int32), 0)
+        similarity, level = measured[measure]
+        if min_support > least:
+            level = level * (pairs.n_shared >= min_support)
+        yield similarity.reshape(shape), level.reshape(shape)
 
 
 def _highest(levels: np.ndarray, depth: int) -> np.ndarray:
@@ -78,15 +81,16 @@ def _among_raters(similarity, level, rows, product_ids, raters: Raters, depth: i
     starts, lengths = raters.of_products(product_ids)
     starts = np.where(lengths > 0, starts, 0)
     keys = np.full((len(rows), depth), _LAST_PLACE)
+    row_starts = rows[:, None] * level.shape[1]
     order = np.argsort(product_ids, kind="stable")
     for targets in np.split(order, np.unique(product_ids[order], return_index=True)[1])[1:]:
         start, length = starts[targets[0]], lengths[targets[0]]
-        best = _highest(level[rows[targets, None], raters.column[start : start + length]], depth)
+        best = _highest(level.take(row_starts[targets] + raters.column[start : start + length]), depth)
         keys[targets, : best.shape[1]] = best
     found, place = _unpack(keys)
     rating = starts[:, None] + place
     column = raters.column[rating]
-    return Nearest(found, similarity[rows[:, None], column] * (found > 0), rating, column)
+    return Nearest(found, similarity.take(row_starts + column) * (found > 0), rating, column)
 
 
 def _among_others(similarity, level, rows, customer_ids, raters: Raters, depth: int) -> Nearest:
@@ -105,7 +109,7 @@ def _customer_slices(history: Rows, raters: Raters, customer_ids, kept_cells) ->
     customer = np.searchsorted(customer_ids, history.customer_id)
     co_ratings = np.bincount(customer, raters.of_products(history.product_id)[1], len(customer_ids))
     for some in slices(np.maximum(np.maximum(co_ratings, kept_cells), len(raters.customer_ids))):
-        yield customer_ids[some], CoRatings(customer_ids[some], history.of_customers(customer_ids[some]), raters)
+        yield customer_ids[some], CoRatings.between(customer_ids[some], history.of_customers(customer_ids[some]), raters)
 
 
 def _search(searches, depth, history, raters, targets) -> Iterator[tuple[Rows, np.ndarray, CoRatings, list[Nearest]]]:
@@ -115,7 +119,7 @@ def _search(searches, depth, history, raters, targets) -> Iterator[tuple[Rows, n
         mine = targets.of_customers(some_ids)
         rows = np.searchsorted(some_ids, mine.customer_id)
         pick, ids = (_among_raters, mine.product_id) if hasattr(mine, "product_id") else (_among_others, mine.customer_id)
-        yield mine, rows, pairs, [pick(*measured, rows, ids, raters, depth) for measured in _levels(pairs, searches)]
+        yield mine, rows, pairs, [pick(*measured, rows, ids, raters, depth) for measured in _levels(pairs, searches, raters)]
 
 
 def nearest(searches: Sequence[Search], depth: int, at, history: Rows, raters: Rows, targets: Rows) -> Iterator[dict]:
@@ -129,7 +133,7 @@ def nearest(searches: Sequence[Search], depth: int, at, history: Rows, raters: R
                 search=number,
                 rank=place + 1,
                 neighbour_id=raters.customer_ids[found.column[kept]],
-                n_shared=pairs.n_shared[rows[target], found.column[kept]],
+                n_shared=pairs.n_shared[rows[target] * len(raters.customer_ids) + found.column[kept]],
                 similarity=found.similarity[kept],
                 values=raters.ratings.values.matrix[found.rating[kept]],
             )
@@ -168,7 +172,7 @@ def top_products(
         unrated = rows, columns = sheet.cells_except(history)
         results = [
             _among_raters(*measured, rows, products.product_id[columns], raters, depth)
-            for measured in _levels(pairs, searches)
+            for measured in _levels(pairs, searches, raters)
         ]
         for trial, (search, k, value) in enumerate(averages):
             shift, counts[unrated] = results[search].mean(raters.ratings.values.matrix[:, value], k)

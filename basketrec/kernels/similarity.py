@@ -18,16 +18,35 @@ class Raters:
 
 
 class CoRatings:
-    """Ratings ``x`` and ``y`` that a customer and a rater gave the same product. Results are matrices of both."""
+    """Ratings ``x`` and ``y`` that a customer and a rater gave the same product, with the number of their ``pair``."""
 
-    def __init__(self, customer_ids: np.ndarray, history: Rows, raters: Raters):
-        self.shape = len(customer_ids), len(raters.customer_ids)
+    def __init__(self, pair: np.ndarray, x: np.ndarray, y: np.ndarray, n_shared: np.ndarray):
+        self.pair, self.x, self.y, self.n_shared = pair, x, y, n_shared
+
+    @classmethod
+    def between(cls, customer_ids: np.ndarray, history: Rows, raters: Raters) -> "CoRatings":
+        """Pairs are numbered row by row through the matrix of ``customer_ids`` and raters."""
+        width = len(raters.customer_ids)
         starts, lengths = raters.of_products(history.product_id)
         theirs = spans(starts, lengths)
-        rows = np.searchsorted(customer_ids, history.customer_id)
-        self.cell = np.repeat(rows * self.shape[1], lengths) + raters.column[theirs]
-        self.x, self.y = np.repeat(history.rating, lengths), raters.ratings.rating[theirs]
-        self.n_shared = self._sum(None)
+        pair = np.repeat(np.searchsorted(customer_ids, history.customer_id) * width, lengths) + raters.column[theirs]
+        n_shared = np.bincount(pair, minlength=len(customer_ids) * width)
+        return cls(pair, np.repeat(history.rating, lengths), raters.ratings.rating[theirs], n_shared)
+
+    def similarities(self, measure: str, min_support: int) -> np.ndarray:
+        """The measure for every pair; 0 for those that share too few products, on which no work is spent."""
+        min_support = max(min_support, 2) if measure == "pearson" else min_support
+        if min_support <= 1:
+            return MEASURES[measure](self)
+        supported = self.n_shared >= min_support
+        pairs, kept = np.flatnonzero(supported), np.flatnonzero(supported[self.pair])
+        renumbered = np.empty(len(supported), np.int32)
+        renumbered[pairs] = np.arange(len(pairs))
+        result = np.zeros(len(supported))
+        result[pairs] = MEASURES[measure](
+            CoRatings(renumbered[self.pair[kept]].astype(np.intp), self.x[kept], self.y[kept], self.n_shared[pairs])
+        )
+        return result
 
     def msd(self) -> np.ndarray:
         """One over one plus the mean squared difference."""
@@ -42,14 +61,14 @@ class CoRatings:
         variances = (n * self._sum(x * x) - sum_x**2) * (n * self._sum(y * y) - sum_y**2)
         return _ratio(n * self._sum(x * y) - sum_x * sum_y, np.sqrt(np.maximum(variances, 0)))
 
-    def _sum(self, terms: np.ndarray | None) -> np.ndarray:
-        return np.bincount(self.cell, terms, self.shape[0] * self.shape[1]).reshape(self.shape)
+    def _sum(self, terms: np.ndarray) -> np.ndarray:
+        return np.bincount(self.pair, terms, len(self.n_shared))
 
     def _shifted(self, ratings: np.ndarray) -> np.ndarray:
-        """Ratings less one of their own cell, so that a constant side has a variance of exactly zero."""
-        anchors = np.empty(self.shape[0] * self.shape[1])
-        anchors[self.cell] = ratings
-        return ratings - anchors[self.cell]
+        """Ratings less one of their own pair's, so that a constant side has a variance of exactly zero."""
+        anchors = np.empty(len(self.n_shared))
+        anchors[self.pair] = ratings
+        return ratings - anchors[self.pair]
 
 
 MEASURES = {"msd": CoRatings.msd, "cosine": CoRatings.cosine, "pearson": CoRatings.pearson}
@@ -57,4 +76,4 @@ MEASURES = {"msd": CoRatings.msd, "cosine": CoRatings.cosine, "pearson": CoRatin
 
 def _ratio(dividend: np.ndarray, divisor: np.ndarray) -> np.ndarray:
     """The quotient, for dividends that are zero wherever the divisor is."""
-    return dividend / (divisor + (divisor == 0))
+    return dividend / np.maximum(divisor, np.finfo(float).tiny)

@@ -16,12 +16,11 @@ _FEWEST_BATCHES = 6
 
 
 class Block(NamedTuple):
-    """Ratings by position in the block's own vector matrices, and the products to draw negatives from."""
+    """Ratings by position in the block's own vector matrices, which may also hold products that it does not rate."""
 
     customers: np.ndarray
     products: np.ndarray
     ratings: np.ndarray
-    pool: np.ndarray
 
 
 class Learner(ABC):
@@ -54,30 +53,31 @@ class GradientLearner(Learner):
     Adding the changes matches serial descent while they are small, but overshoots once each block alone has
     all but converged, where their mean is right. A block therefore reports its *effort* on each vector, the
     sum of step size times curvature. Effort ``e`` covers a share ``1 - exp(-e)`` of the way to the optimum,
-    and the summed change is scaled to the share that the summed effort would cover.
+    and the summed change is scaled to the share that the summed effort would cover. A vector starts with a
+    bias, which converges much sooner than the rest and so has an effort of its own.
     """
 
     @abstractmethod
     def epoch(self, block: Block, vectors: list[np.ndarray], efforts: list[np.ndarray], rng) -> None:
-        """Visit every rating once, updating ``vectors`` and ``efforts`` in place."""
+        """Visit every rating once, updating ``vectors`` and both columns of ``efforts`` in place."""
 
     def learn(self, block, vectors, epochs, rng):
         moved = [start.astype(np.float32) for start in vectors]
-        efforts = [np.zeros(len(start)) for start in vectors]
+        efforts = [np.zeros((len(start), 2)) for start in vectors]
         for _ in range(epochs):
             self.epoch(block, moved, efforts, rng)
         return {
             side: np.column_stack(
-                [np.ones_like(effort), effort, -np.expm1(-effort), vectors[side], moved[side] - vectors[side]]
+                [np.ones(len(effort)), effort, -np.expm1(-effort), vectors[side], moved[side] - vectors[side]]
             )
             for side, effort in zip((CUSTOMER, PRODUCT), efforts)
         }
 
     def merge(self, side, totals):
-        copies, effort, covered = totals[:, :3].T[..., None]
-        starts, changes = np.hsplit(totals[:, 3:], 2)
-        weight = np.divide(-np.expm1(-effort), covered, out=1 / copies, where=covered > 0)
-        return starts / copies + weight * changes
+        copies, effort, covered, rest = np.hsplit(totals, [1, 3, 5])
+        starts, changes = np.hsplit(rest, 2)
+        weights = np.divide(-np.expm1(-effort), covered, out=np.ones_like(effort) / copies, where=covered > 0)
+        return starts / copies + np.repeat(weights, [1, changes.shape[1] - 1], axis=1) * changes
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -104,10 +104,10 @@ def learn(learners: dict, step: int, passes: int, blocks: int, at, ratings: Rows
     """Run this pass's share of the epochs on a block, and address each result row to the task that merges it."""
     learner = learners[at.part, at.trial]
     ratings = ratings.sorted_by("customer_id", "product_id")
-    pool_ids = np.sort(pool.product_id) if pool is not None else np.empty(0, np.int64)
+    pool_ids = pool.product_id if pool is not None else np.empty(0, np.int64)
     customer_ids, customers = np.unique(ratings.customer_id, return_inverse=True)
     product_ids, products = np.unique(np.concatenate([ratings.product_id, pool_ids]), return_inverse=True)
-    block = Block(customers, products[: len(ratings)], ratings.rating.astype(np.float32), products[len(ratings) :])
+    block = Block(customers, products[: len(ratings)], ratings.rating.astype(np.float32))
 
     ids = customer_ids, product_ids, np.zeros(1, np.int64)
     if vectors is None:

@@ -27,6 +27,9 @@ BLOCK_ROWS = Limit("spark.basketrec.blockRows", 250_000)
 # Products that one task scores its customers against, or draws its negative examples from.
 CHUNK_PRODUCTS = Limit("spark.basketrec.chunkProducts", 8_192)
 
+# Largest catalogue for which one task holds a dense product-by-product matrix.
+DENSE_PRODUCTS = Limit("spark.basketrec.denseProducts", 1_200)
+
 # Ratings of candidate neighbours that one task compares its customers with.
 SHARD_RATINGS = Limit("spark.basketrec.shardRatings", 2_000_000)
 

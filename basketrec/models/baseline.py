@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -9,14 +10,18 @@ from pyspark.sql import functions as F
 
 from basketrec import limits
 from basketrec.frames import union_labelled
+from basketrec.kernels import baseline
 from basketrec.models.base import FIT, Customers, Recommender, TrainingData
 from basketrec.models.embeddings import EmbeddingModel, Embeddings, sides_of
 from basketrec.operators.joins import Lookup
 from basketrec.operators.ordering import number_rows
-from basketrec.operators.tiles import customer_blocks
+from basketrec.operators.tiles import Grid, customer_blocks
 from basketrec.workspace import cached, materialize
 
-_SWEEPS_PER_CHECKPOINT = 5
+_TERMS = "part int, block int, product_ids array<bigint>, terms array<double>"
+
+# Blocks whose terms one task adds up.
+_FAN_IN = 8
 
 
 @dataclass(frozen=True)
@@ -35,47 +40,59 @@ class Baseline(Recommender):
 
     @classmethod
     def fit_trials(cls, data: TrainingData, trials: Sequence[Self]) -> "BaselineModel":
-        """Each trial is one column of the bias tables, so all trials share every join and shuffle."""
-        centred = data.ratings.withColumn("rating", F.col("rating") - data.constant("mean"))
-        if data.largest("n_products") <= limits.BLOCK_ROWS.of(centred):
-            # No history can overfill a task, so the ratings can stay put by customer through all sweeps.
-            centred = centred.repartition(customer_blocks(centred, data.n_ratings), "part", "customer_id")
-        with cached(centred) as ratings:
-            sweeper = _Sweeper(ratings, trials, data.n_products)
-            customers = None
-            for to_come in reversed(range(max(trial.sweeps for trial in trials))):
-                products = sweeper.product_biases(customers)
-                if to_come % _SWEEPS_PER_CHECKPOINT == 0 or not sweeper.can_broadcast(products):
-                    products = materialize(products)
-                customers = sweeper.customer_biases(products, to_come)
-            customers = materialize(customers)
+        """Each trial is one column of the bias tables, so all trials share every pass over the ratings."""
+        sweeps = _Sweeps(data, trials)
+        is_dense = data.largest("n_products") <= limits.DENSE_PRODUCTS.of(data.ratings)
+        products = sweeps.products_in_one_pass() if is_dense else sweeps.products_sweep_by_sweep()
 
         def by_trial(biases: DataFrame, entity: str) -> DataFrame:
-            values = F.posexplode(F.array(*sweeper.columns)).alias("trial", "bias")
+            values = F.posexplode(F.array(*sweeps.columns)).alias("trial", "bias")
             return biases.select("part", F.col(f"{entity}_id").alias("id"), "n_ratings", values)
 
+        customers = sweeps.customers(sweeps.residuals, products)
         sides = {"customer": by_trial(customers, "customer"), "product": by_trial(products, "product")}
         return BaselineModel.of(data, union_labelled("entity", sides), len(trials))
 
 
-class _Sweeper:
-    def __init__(self, ratings: DataFrame, trials: Sequence[Baseline], n_products: int):
-        self.ratings, self.trials, self.n_products = ratings, trials, n_products
-        self.columns = [f"bias_{number}" for number in range(len(trials))]
-
-    def can_broadcast(self, products: DataFrame) -> bool:
-        return Lookup.counted(products, self.n_products).is_small
+class _Sweeps:
+    """Two ways to the product biases of the last sweep, from which the customer biases follow."""
 
-    def product_biases(self, customers: DataFrame | None) -> DataFrame:
-        if customers is None:
-            rows = self.ratings.withColumns(dict.fromkeys(self.columns, F.lit(0.0)))
-        else:
-            rows = self.ratings.join(customers.hint("shuffle_hash"), ["part", "customer_id"])
-        return self._shrunk_means(rows, "product_id", [trial.reg_i for trial in self.trials])
+    def __init__(self, data: TrainingData, trials: Sequence[Baseline]):
+        self.data, self.trials = data, trials
+        self.residuals = data.ratings.withColumn("rating", F.col("rating") - data.constant("mean"))
+        self.columns = [f"bias_{number}" for number in range(len(trials))]
 
-    def customer_biases(self, products: DataFrame, sweeps_to_come: int) -> DataFrame:
+    def products_in_one_pass(self) -> DataFrame:
+        """For a small catalogue: sum the terms of ``kernels.baseline`` up a tree, then sweep without the ratings."""
+        penalties, parts = sorted({trial.reg_u for trial in self.trials}), len(self.data.parts)
+        blocks = customer_blocks(self.residuals, self.data.largest("n_ratings"), parts)
+        grid = Grid(self.data.n_ratings, part=parts, block=blocks)
+        terms = grid.run(partial(baseline.block_terms, penalties), _TERMS, ratings=grid.placed(self.residuals, block="customer_id"))
+        while blocks > _FAN_IN:
+            blocks = limits.pieces(blocks, _FAN_IN)
+            grid = Grid(grid.rows // _FAN_IN, part=parts, block=blocks)
+            terms = grid.run(baseline.added_terms, _TERMS, blocks=terms.withColumn("block", F.col("block") % blocks))
+
+        settings = [(trial.sweeps, penalties.index(trial.reg_u), trial.reg_i) for trial in self.trials]
+        schema = "part int, product_id bigint, n_ratings bigint, " + ", ".join(f"{column} double" for column in self.columns)
+        return materialize(Grid(0, part=parts).run(partial(baseline.product_biases, settings), schema, blocks=terms))
+
+    def products_sweep_by_sweep(self) -> DataFrame:
+        """For any catalogue: two joins and two aggregations per sweep."""
+        ratings = materialize(self.residuals)
+        if self.data.largest("n_products") <= limits.BLOCK_ROWS.of(ratings):
+            # No history can overfill a task, so the ratings can stay put by customer through all sweeps.
+            ratings = ratings.repartition(customer_blocks(ratings, self.data.n_ratings), "part", "customer_id")
+        with cached(ratings):
+            rows = ratings.withColumns(dict.fromkeys(self.columns, F.lit(0.0)))
+            for to_come in reversed(range(max(trial.sweeps for trial in self.trials))):
+                products = materialize(self._shrunk_means(rows, "product_id", [trial.reg_i for trial in self.trials]))
+                rows = ratings.join(self.customers(ratings, products, to_come).hint("shuffle_hash"), ["part", "customer_id"])
+        return products
+
+    def customers(self, ratings: DataFrame, products: DataFrame, sweeps_to_come: int = 0) -> DataFrame:
         """A trial with fewer sweeps than the others keeps its customers at zero until its turn comes."""
-        rows = Lookup.counted(products, self.n_products).join(self.ratings, ["part", "product_id"])
+        rows = Lookup.counted(products, self.data.n_products).join(ratings, ["part", "product_id"])
         penalties = [trial.reg_u if trial.sweeps > sweeps_to_come else None for trial in self.trials]
         return self._shrunk_means(rows, "customer_id", penalties)
 
@@ -84,7 +101,7 @@ class _Sweeper:
             value = "0D" if penalty is None else f"sum(rating - {column}) / ({float(penalty)}D + count(*))"
             return F.expr(f"{value} AS {column}")
 
-        return rows.groupBy("part", key).agg(F.expr("count(*) AS n_ratings"), *map(bias, self.columns, penalties))
+        return rows.groupBy("part", key).agg(F.count("*").alias("n_ratings"), *map(bias, self.columns, penalties))
 
 
 @dataclass(frozen=True)

@@ -1,4 +1,4 @@
-"""Rating models fitted by gradient descent on the squared error of the known ratings.
+"""Rating models that lower the squared error of the known ratings.
 
 ``reg`` is the L2 penalty per rating. ``merges`` says how often the blocks of ``models.training`` exchange what
 they learned: more merges follow serial descent more closely, and each costs two shuffles.
@@ -11,7 +11,8 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketrec.kernels.factorization import FactorLearner, ImplicitFactorLearner, NonNegativeLearner
+from basketrec.kernels.factorization import FactorLearner, ImplicitFactorLearner
+from basketrec.kernels.non_negative import NonNegativeLearner
 from basketrec.models.base import FIT, Recommender, TrainingData, UnsuitableRatings, per_trial
 from basketrec.models.baseline import BaselineModel
 from basketrec.models.embeddings import EmbeddingModel, Embeddings, sides_of
@@ -22,7 +23,7 @@ from basketrec.operators.splitting import PAIR
 
 def _descend(data: TrainingData, trials: Sequence, learner: type[FactorLearner]) -> DataFrame:
     """Every id's ``bias``, ``factors`` and whatever its vector holds after them, as ``rest``."""
-    vectors = train(data, trials, learner, max(min(trial.merges, trial.epochs) for trial in trials))
+    vectors = train(data, trials, learner)
     width = F.lit([trial.factors for trial in trials])[F.col("trial")]
     return vectors.select(
         *FIT,
@@ -110,12 +111,11 @@ class ImplicitFactorization(Recommender):
 
 @dataclass(frozen=True)
 class NonNegativeFactorization(Recommender):
-    """The dot product of non-negative factors. The step size is ``relative_rate`` over the mean rating."""
+    """The dot product of non-negative factors. An epoch sets every factor once to its best value."""
 
     factors: int = 15
     epochs: int = 50
     reg: float = 0.06
-    relative_rate: float = 0.03
     merges: int = 6
     seed: int = 0
 
@@ -125,6 +125,6 @@ class NonNegativeFactorization(Recommender):
     def fit_trials(cls, data: TrainingData, trials: Sequence[Self]) -> EmbeddingModel:
         if any(part.n_ratings and part.low < 0 for part in data.parts):
             raise UnsuitableRatings("non-negative factors cannot fit negative ratings")
-        parameters = _descend(data, trials, NonNegativeLearner).drop("rest")
-        embeddings = _embeddings(*sides_of(parameters), data, trials)
-        return EmbeddingModel(data, embeddings, parameters.drop("bias"), needs_both=True)
+        parameters = train(data, trials, NonNegativeLearner).withColumnRenamed("vector", "factors")
+        embeddings = _embeddings(*sides_of(parameters.withColumn("bias", F.lit(0.0))), data, trials)
+        return EmbeddingModel(data, embeddings, parameters, needs_both=True)

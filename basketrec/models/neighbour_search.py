@@ -32,6 +32,9 @@ NEIGHBOUR_COLUMNS = "search int, rank int, neighbour_id bigint, n_shared bigint,
 
 _WAVE_GROWTH = 8
 
+# Where everybody is a candidate, a few thousand customers settle most targets.
+_FIRST_SHARD_RATINGS = 62_500
+
 
 def checked_search(similarity: str, min_support: int) -> Search:
     if similarity not in MEASURES:
@@ -49,7 +52,10 @@ def without_values(ratings: DataFrame) -> DataFrame:
 
 
 class NeighbourSearch:
-    """Searches among ``raters``: the ratings of ``data``, each with an array of ``values`` to be averaged."""
+    """Searches among ``raters``: the ratings of ``data``, each with an array of ``values`` to be averaged.
+
+    A shard holds ``shard_ratings``. If that is below the limit for a task, later waves give it several at once.
+    """
 
     def __init__(self, data: TrainingData, raters: DataFrame, searches: Sequence[Search], depth: int, shard_ratings: int):
         self.data, self.searches, self.depth = data, list(searches), depth
@@ -111,18 +117,20 @@ class NeighbourSearch:
         **inputs: DataFrame,
     ) -> DataFrame:
         """Run a kernel on each block of customers, with their ``history``, against each of the ``shards``."""
-        parts = len(self.data.parts)
-        rows = max(self.data.largest("n_ratings"), n_targets // parts)
-        blocks = customer_blocks(self.data.ratings, rows, parts * len(shards))
-        shard_rows = min(self.data.largest("n_ratings"), self._shard_ratings)
-        grid = Grid(parts * len(shards) * (rows + blocks * shard_rows), part=parts, shard=len(shards), block=blocks)
+        parts, n_ratings = len(self.data.parts), self.data.largest("n_ratings")
+        per_tile = min(len(shards), max(1, limits.SHARD_RATINGS.of(self._raters) // self._shard_ratings))
+        tiles, tile_ratings = limits.pieces(len(shards), per_tile), min(n_ratings, per_tile * self._shard_ratings)
+        rows = max(n_ratings, n_targets // parts)
+        blocks = customer_blocks(self._raters, rows, parts * tiles)
+        grid = Grid(parts * tiles * (rows + blocks * tile_ratings), part=parts, shard=tiles, block=blocks)
         inputs["history"] = self.data.ratings if history is None else history
         placed = {
             name: grid.placed(frame, block="customer_id") if "customer_id" in frame.columns else frame
             for name, frame in inputs.items()
         }
         raters = self._sharded.where(F.col("shard").between(shards.start, shards.stop - 1))
-        return grid.run(kernel, schema, raters=raters.withColumn("shard", F.col("shard") - shards.start), **placed)
+        raters = raters.withColumn("shard", F.col("shard") % tiles)
+        return grid.run(kernel, schema, raters=grid.packed(raters, tile_ratings), **placed)
 
     @cached_property
     def _sharded(self) -> DataFrame:
@@ -152,8 +160,7 @@ def nearest_customers(ratings: DataFrame, similarity: str = "msd", min_support:
     A pair qualifies if it shares ``min_support`` products and its similarity is above zero.
     """
     data = TrainingData.of(ratings)
-    # Everybody is a candidate here, so targets settle early and small shards let them leave sooner.
-    shard_ratings = min(limits.BLOCK_ROWS.of(ratings), limits.SHARD_RATINGS.of(ratings))
+    shard_ratings = min(_FIRST_SHARD_RATINGS, limits.SHARD_RATINGS.of(ratings))
     search = NeighbourSearch(data, without_values(data.ratings), [checked_search(similarity, min_support)], k, shard_ratings)
     can_qualify = F.count("*") >= min_support
     if similarity == "pearson":

@@ -31,9 +31,17 @@ _VECTORS = "part int, trial int, block int, side tinyint, id bigint, vector arra
 
 
 def train(
-    data: TrainingData, trials: Sequence[Recommender], learner: type[Learner], passes: int, draws_negatives: bool = False
+    data: TrainingData,
+    trials: Sequence[Recommender],
+    learner: type[Learner],
+    passes: int | None = None,
+    draws_negatives: bool = False,
 ) -> DataFrame:
-    """The learned ``vector`` of every ``entity`` and ``id`` of each fit. The epochs are spread over the passes."""
+    """The learned ``vector`` of every ``entity`` and ``id`` of each fit.
+
+    A trial's epochs are spread evenly over the passes, of which there are by default as many as it has ``merges``.
+    """
+    passes = passes or max(1, *[min(trial.merges, trial.epochs) for trial in trials])
     learners = {
         (part, trial): learner(SimpleNamespace(**asdict(settings), n_products=summary.n_products), summary.mean or 0.0)
         for part, summary in enumerate(data.parts)
@@ -41,7 +49,7 @@ def train(
     }
     blocks = max(FEWEST_BLOCKS, limits.pieces(data.largest("n_ratings"), limits.BLOCK_ROWS.of(data.ratings)))
     grid = Grid(data.n_ratings * len(trials), part=len(data.parts), trial=len(trials), block=blocks)
-    inputs = {"ratings": _in_blocks(data, grid)}
+    inputs = {"ratings": materialize(grid.packed(_in_blocks(data, grid), data.largest("n_ratings") // blocks))}
     if draws_negatives:
         inputs["pool"] = _negative_pools(data, blocks)
 
@@ -75,4 +83,4 @@ def _negative_pools(data: TrainingData, blocks: int) -> DataFrame:
     """The products that each block draws negatives from: all of them, or one chunk of a larger catalogue."""
     chunks = min(blocks, limits.pieces(data.largest("n_products"), limits.CHUNK_PRODUCTS.of(data.ratings)))
     its_blocks = F.sequence(bucket(chunks, "product_id").cast("int"), F.lit(blocks - 1), F.lit(chunks))
-    return data.ids("product").withColumn("block", F.explode(its_blocks))
+    return materialize(data.ids("product")).withColumn("block", F.explode(its_blocks))

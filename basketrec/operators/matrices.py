@@ -34,8 +34,7 @@ def dense_index(rows: DataFrame, entity: str) -> DataFrame:
     Ids may be of any ordered type, which makes this the way to give text ids the numbers that models need.
     """
     key, position = f"{entity}_id", f"{entity}_idx"
-    ids = rows.select(key).distinct().withColumn("entity", F.lit(entity))
-    return number_rows(ids, ["entity"], [key], position).select(key, (F.col(position) - 1).alias(position))
+    return number_rows(rows.select(key).distinct(), [], [key], position).withColumn(position, F.col(position) - 1)
 
 
 @dataclass(frozen=True)

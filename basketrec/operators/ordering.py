@@ -37,6 +37,8 @@ def running_total(frame: DataFrame, keys: Sequence[str], order: Order, weight: C
     A large table is cut into sorted ranges. Each range sums its own rows and adds the totals of the ranges
     before it, so no task ever sees a whole group.
     """
+    if not keys:
+        return running_total(frame.withColumn("_all", F.lit(0)), ["_all"], order, weight, name).drop("_all")
     frame, rows = materialize_counted(frame)
     ranges = limits.pieces(rows, limits.BLOCK_ROWS.of(frame))
     if ranges == 1:

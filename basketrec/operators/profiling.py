@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from basketrec.frames import literal_frame, union_all, union_labelled
 from basketrec.functions.numeric import is_positive, nan_to_null
+from basketrec.functions.sketches import estimate_distinct
 from basketrec.operators.cleaning import has_values
 from basketrec.operators.ordering import number_rows, top_rows
 from basketrec.operators.splitting import CUTOFF, TEST, TRAIN, split_of
@@ -14,9 +15,6 @@ from basketrec.workspace import materialize
 
 COUNTED_IDS = {"n_customers": "customer_id", "n_products": "product_id", "n_invoices": "invoice_id"}
 
-# Relative standard error of the distinct-count sketches.
-SKETCH_ERROR = 0.01
-
 
 def _value(frame: DataFrame, column: str) -> Column:
     """The column with NaN as null."""
@@ -75,7 +73,7 @@ def dataset_summary(lines: DataFrame, cutoff: datetime = CUTOFF, exact: bool = T
     """
     scopes = F.explode(F.array(F.lit("all"), split_of(cutoff))).alias("scope")
     scoped = lines.select(scopes, *COUNTED_IDS.values()).where(has_values("scope"))
-    distinct = F.count_distinct("id") if exact else F.approx_count_distinct("id", SKETCH_ERROR)
+    distinct = F.count_distinct("id") if exact else estimate_distinct("id")
     counts = (
         scoped.unpivot("scope", None, "entity", "id")
         .groupBy("scope", "entity")
@@ -129,7 +127,7 @@ def long_tail(lines: DataFrame) -> DataFrame:
 
 def approx_long_tail(lines: DataFrame) -> DataFrame:
     """Per product name: lines sold and an estimate of its buyers, shuffling one sketch per name and mapper."""
-    buyers = F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", 15))
+    buyers = estimate_distinct("customer_id")
     return (
         lines.where(has_values("product_name", "customer_id"))
         .groupBy("product_name")

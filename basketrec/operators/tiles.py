@@ -7,16 +7,17 @@ themselves never become rows.
 
 import math
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from basketrec import kernels, limits
-from basketrec.frames import union_all
 from basketrec.functions.hashing import bucket
-from basketrec.kernels.columns import on_arrow
+from basketrec.kernels.columns import PACKED, on_arrow
 
 # The kernels travel inside the task closures, so executors need NumPy and Arrow but not this package.
 cloudpickle.register_pickle_by_value(kernels)
@@ -24,6 +25,8 @@ cloudpickle.register_pickle_by_value(kernels)
 # A block with fewer rows is not worth a task of its own.
 _SMALLEST_BLOCK = 512
 
+_ROWS_PER_PACK = 16_384
+
 
 def customer_blocks(frame: DataFrame, rows: int, other_tiles: int = 1) -> int:
     """Enough blocks to keep each within the row limit and, with the other axes, every core busy."""
@@ -47,6 +50,14 @@ class Grid:
         """``frame`` with a position on each given axis, hashed from the column named for it."""
         return frame.withColumns({axis: self.hashed(axis, key) for axis, key in keys.items()})
 
+    def packed(self, frame: DataFrame, rows_per_position: int) -> DataFrame:
+        """Customers' rows as a few rows of arrays. A kernel sees no difference, but they are far cheaper to send,
+        which pays for input that goes to many tiles or into many runs. No value may be null.
+        """
+        pack = bucket(limits.pieces(rows_per_position, _ROWS_PER_PACK), "customer_id", "product_id").alias("_pack")
+        arrays = [F.collect_list(column).alias(PACKED + column) for column in frame.columns if column not in self.axes]
+        return frame.groupBy(*[axis for axis in self.axes if axis in frame.columns], pack).agg(*arrays).drop("_pack")
+
     def run(self, kernel: Callable, schema: str, **inputs: DataFrame) -> DataFrame:
         """Call ``kernel(at, **inputs)`` on every tile that holds a row, and return the rows it yields.
 
@@ -59,19 +70,28 @@ class Grid:
         by_size = limits.pieces(self.rows, limits.BLOCK_ROWS.of(any_input))
         tasks = min(math.prod(self.axes.values()), max(cores, by_size))
 
-        payloads = {name: [c for c in frame.columns if c not in self.axes] for name, frame in inputs.items()}
-        rows = union_all(
-            self._addressed(frame, payloads[name], number, tasks) for number, (name, frame) in enumerate(inputs.items())
+        payloads = {
+            name: {column: kind for column, kind in frame.dtypes if column not in self.axes} for name, frame in inputs.items()
+        }
+        columns = {column: kind for payload in payloads.values() for column, kind in payload.items()}
+        rows = reduce(
+            DataFrame.union, [self._addressed(frame, number, columns, tasks) for number, frame in enumerate(inputs.values())]
         )
         output = StructType.fromDDL(schema)
-        function = on_arrow(kernel, self.axes, payloads, to_arrow_schema(output))
+        function = on_arrow(kernel, self.axes, {name: list(payload) for name, payload in payloads.items()}, to_arrow_schema(output))
         return rows.repartitionById(tasks, "_task").groupBy("_task", "_tile").applyInArrow(function, output)
 
-    def _addressed(self, frame: DataFrame, payload: list[str], number: int, tasks: int) -> DataFrame:
-        tile = "0L"
+    def _addressed(self, frame: DataFrame, number: int, columns: dict[str, str], tasks: int) -> DataFrame:
+        """One input with its tile and task, padded to the columns of all inputs."""
+        present, tile = frame.columns, "0L"
         for axis, length in self.axes.items():
             if length > 1:
-                if axis not in frame.columns:
+                if axis not in present:
                     frame = frame.selectExpr("*", f"explode(sequence(0, {length - 1})) AS {axis}")
                 tile = f"({tile}) * {length} + {axis}"
+        # Padding is an empty array rather than a null one, which Spark converts to Arrow ten times more slowly.
+        payload = [
+            column if column in present else f"CAST({'array()' if kind.startswith('array') else 'NULL'} AS {kind}) AS {column}"
+            for column, kind in columns.items()
+        ]
         return frame.selectExpr(f"int(({tile}) % {tasks}) AS _task", f"{tile} AS _tile", f"{number}Y AS _input", *payload)

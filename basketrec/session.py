@@ -1,5 +1,8 @@
 """A Spark session with the settings that suit these jobs."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -7,6 +10,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Tiles are bounded already, and measuring every Arrow batch after every row costs more than filling it.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.streaming.stateStore.providerClass": (
@@ -20,3 +25,19 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     """Start or join a session. Without ``master`` the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("basketrec").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict) -> Iterator[None]:
+    """Override settings of the session for the length of a ``with`` block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -6,18 +6,21 @@ from pyspark.sql import functions as F
 from basketrec import schemas
 from basketrec.functions.text import parse_decimal, parse_integer, parse_time
 from basketrec.operators.joins import Lookup
+from basketrec.operators.ordering import running_total
+from basketrec.session import session_settings
 from basketrec.sources.files import Folder
 from basketrec.sources.store import Table
 from basketrec.workspace import materialize
 
 _LINE = dict(file_name=schemas.TEXT, line_no=schemas.LONG)
 _FIELDS = {field.name: field.dataType for field in schemas.EXPORT_FIELDS}
-LOADED_LINES = schemas.schema_of(**_LINE, **_FIELDS)
+LOADED_LINES = schemas.schema_of(line_id=schemas.LONG, **_LINE, **_FIELDS)
 QUARANTINED_LINES = schemas.schema_of(**_LINE, line_text=schemas.TEXT, problem=schemas.TEXT)
 
 # A field is quoted, with quotes doubled inside, or holds neither quote nor comma.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 _WELL_SHAPED = rf"\A{_FIELD}(?:,{_FIELD}){{{len(_FIELDS) - 1}}}\z"
+_IDS_PER_BATCH = 10**13
 _CSV_OPTIONS = {"escape": '"', "lineSep": "\n"}
 _PARSERS = {schemas.LONG: parse_integer, schemas.DOUBLE: parse_decimal, schemas.TIME: parse_time}
 
@@ -50,12 +53,15 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
         .withColumn("raw", F.when(text.rlike(_WELL_SHAPED), F.from_csv(text, as_text, _CSV_OPTIONS)))
         .withColumn("typed", F.struct(*map(typed, _FIELDS)))
         .withColumn("problem", problem)
-        .select(*_LINE, "line_text", "problem", *[F.when(F.isnull("problem"), F.col("typed")[name]).alias(name) for name in _FIELDS])
+        .select(*lines.columns, "problem", *[F.when(F.isnull("problem"), F.col("typed")[name]).alias(name) for name in _FIELDS])
     )
 
 
 class ExportLoader:
-    """Loads the files of an inbox into the typed ``lines`` table of ``folder`` and bad lines into ``quarantine``."""
+    """Loads the files of an inbox into the typed ``lines`` table of ``folder`` and bad lines into ``quarantine``.
+
+    Lines get a ``line_id`` in order of arrival, so the table can be cleaned like any other invoice lines.
+    """
 
     def __init__(self, spark: SparkSession, inbox: str, folder: str):
         self.spark, self.inbox, self.folder = spark, inbox.rstrip("/"), folder
@@ -71,13 +77,19 @@ class ExportLoader:
             F.regexp_replace("value", r"\r\z", "").alias("line_text"),
         )
         writer = raw.writeStream.foreachBatch(self._load_batch).option("checkpointLocation", f"{self.folder}/progress")
-        writer.trigger(availableNow=True).start().awaitTermination()
+        # Tills send many small files. By default Spark would list each in a task of its own and read few per task.
+        for_small_files = {
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": self.spark.sparkContext.defaultParallelism,
+            "spark.sql.files.openCostInBytes": 256 * 1024,
+        }
+        with session_settings(self.spark, for_small_files):
+            writer.trigger(availableNow=True).start().awaitTermination()
         return self
 
     def outcomes(self) -> DataFrame:
         """Every loaded line: its typed fields, or its ``problem``."""
         rejected = self.quarantine.read().drop("line_text")
-        return rejected.unionByName(self.lines.read(), allowMissingColumns=True)
+        return rejected.unionByName(self.lines.read().drop("line_id"), allowMissingColumns=True)
 
     def _relative_path(self) -> Column:
         path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
@@ -85,20 +97,24 @@ class ExportLoader:
         return F.substr(path, F.instr(path, prefix) + len(prefix))
 
     def _load_batch(self, raw: DataFrame, batch_id: int) -> None:
-        parsed = materialize(parse_export_lines(_with_line_numbers(raw)))
+        parsed = materialize(parse_export_lines(_with_line_numbers(raw, batch_id * _IDS_PER_BATCH)))
         self.lines.append(parsed.where("problem IS NULL"), f"batch {batch_id}")
         self.quarantine.append(parsed.where("problem IS NOT NULL"), f"batch {batch_id}")
 
 
-def _with_line_numbers(raw: DataFrame) -> DataFrame:
-    """Number the lines of each file without shuffling them.
+def _with_line_numbers(raw: DataFrame, ids_before: int) -> DataFrame:
+    """Number the lines within each file (``line_no``) and through all files (``line_id``) without shuffling them.
 
     A large file is read in blocks. Within a block the lines arrive in order, and only the blocks' line counts
-    are brought together to find where each block starts.
+    are brought together to find where each block ends.
     """
     block = ["file_name", "block_start"]
     in_order = materialize(raw.withColumn("arrival", F.monotonically_increasing_id()))
-    blocks = in_order.groupBy(*block).agg(F.min("arrival").alias("first"), F.count("*").alias("n_lines"))
-    lines_before = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("block_start")) - F.col("n_lines")
-    shifts = Lookup.measured(blocks.select(*block, (lines_before + 1 - F.col("first")).alias("shift")))
-    return shifts.join(in_order, block).select("file_name", (F.col("arrival") + F.col("shift")).alias("line_no"), "line_text")
+    blocks = in_order.groupBy(*block).agg(F.max("arrival").alias("last"), F.count("*").alias("n_lines"))
+    ends = running_total(blocks, [], block, F.col("n_lines"), "end_in_batch").withColumn(
+        "end_in_file", F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("block_start"))
+    )
+    to_end = F.col("last") - F.col("arrival")
+    line_id, line_no = F.col("end_in_batch") - to_end + ids_before, F.col("end_in_file") - to_end
+    numbered = Lookup.measured(ends).join(in_order, block)
+    return numbered.select(line_id.alias("line_id"), "file_name", line_no.alias("line_no"), "line_text")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from basketrec import schemas
+from basketrec.sources.store import Table
 
 # Header names that the shop systems use in their product and contact lists.
 HEADER_ALIASES = {
@@ -19,13 +20,15 @@ HEADER_ALIASES = {
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    return schemas.conform(spark.read.parquet(path), schema, path)
+    """Plain Parquet files, or a table that one of the jobs here has stored."""
+    stored = Table(spark, path)
+    return schemas.conform(stored.read() if stored.exists() else spark.read.parquet(path), schema, path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, multi_line: bool = False) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType, multi_line: bool = True) -> DataFrame:
     """CSV files with a header. Columns are found by name, and a value of the wrong type stops the job.
 
-    ``multi_line`` allows line breaks inside quotes, at the price of one task per file.
+    Without ``multi_line`` a file can be read by several tasks, but no quoted field may hold a line break.
     """
     raw = spark.read.csv(path, header=True, enforceSchema=False, escape='"', multiLine=multi_line, mode="FAILFAST")
     as_text = schemas.schema_of(**dict.fromkeys(schema.names, schemas.TEXT))

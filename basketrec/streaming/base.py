@@ -41,12 +41,12 @@ class StreamJob(ABC):
             for name, writer in self._writers().items()
         ]
 
-    def catch_up(self) -> Self:
-        """Process everything that has arrived, then stop."""
-        queries = self.start()
+    def run(self, every: str | None = None) -> Self:
+        """``start``, and wait until the job ends. If one of its queries fails, the others are stopped."""
+        queries = self.start(every)
         try:
-            for query in queries:
-                query.awaitTermination()
+            while not all([query.awaitTermination(timeout=1) for query in queries]):
+                pass
         finally:
             for query in queries:
                 query.stop()

@@ -1,10 +1,7 @@
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 import pytest
 
 from basketrec import limits
-from basketrec.session import build_session
+from basketrec.session import build_session, session_settings
 from tests.awkward_tables import awkward_rows, write_tables
 from tests.support import data_dir
 
@@ -14,6 +11,7 @@ TINY_LIMITS = {
     limits.HOT_KEY_ROWS.key: 20,
     limits.BLOCK_ROWS.key: 14,
     limits.CHUNK_PRODUCTS.key: 6,
+    limits.DENSE_PRODUCTS.key: 6,
     limits.SHARD_RATINGS.key: 14,
     "spark.sql.autoBroadcastJoinThreshold": -1,
 }
@@ -28,18 +26,6 @@ def spark():
     session.stop()
 
 
-@contextmanager
-def session_settings(spark, settings: dict) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
-
-
 @pytest.fixture
 def tiny_limits(spark):
     with session_settings(spark, TINY_LIMITS):
@@ -64,3 +50,9 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def folder(tmp_path):
+    """A path for a job's output that does not exist yet."""
+    return str(tmp_path / "output")

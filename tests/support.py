@@ -1,17 +1,40 @@
 """Helpers for comparing results."""
 
+import io
 import math
 import os
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from basketrec.frames import literal_frame
 
 
 def data_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+def frame(spark: SparkSession, rows: list[tuple], ddl: str) -> DataFrame:
+    names = StructType.fromDDL(ddl).names
+    return literal_frame(spark, [dict(zip(names, row, strict=True)) for row in rows], ddl)
+
+
+def failing(rows: DataFrame, condition: Column) -> DataFrame:
+    """``rows``, but computing them fails at the first that meets the condition."""
+    return rows.where(F.assert_true(~condition, "stopped on purpose").isNull())
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def run_sql(folder: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over the Parquet tables of a folder."""
     with duckdb.connect() as connection:
@@ -28,9 +51,9 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
         assert _alike(got, wanted), f"{got} != {wanted}"
 
 
-def rows_of(frame, *columns: str) -> list[tuple]:
+def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows of a DataFrame as sorted tuples."""
-    return _sorted_rows((frame.select(*columns) if columns else frame).toArrow())
+    return _sorted_rows((rows.select(*columns) if columns else rows).toArrow())
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
