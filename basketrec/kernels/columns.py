@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 
 # Elements of the largest temporary array; a kernel works through its tile in slices of this size.
 SLICE_CELLS = 1_000_000
@@ -21,8 +22,10 @@ class Ragged:
         self.values, self.lengths = values, lengths
 
     def __getitem__(self, rows) -> "Ragged":
-        starts = np.cumsum(self.lengths) - self.lengths
-        return Ragged(self.values[spans(starts[rows], self.lengths[rows])], self.lengths[rows])
+        starts, lengths = (np.cumsum(self.lengths) - self.lengths)[rows], self.lengths[rows]
+        if len(lengths) and lengths.min() == lengths.max():
+            return Ragged(sliding_window_view(self.values, lengths[0])[starts].ravel(), lengths)
+        return Ragged(self.values[spans(starts, lengths)], lengths)
 
     def __iter__(self) -> Iterator[np.ndarray]:
         return iter(np.split(self.values, np.cumsum(self.lengths))[:-1])
@@ -113,12 +116,14 @@ def _to_rows(table: pa.Table) -> Rows:
 
 
 def _to_batch(columns: dict, schema: pa.Schema) -> pa.RecordBatch:
-    length = max(len(column) for column in columns.values() if np.ndim(column))
+    length = max(len(column) for column in columns.values() if not np.isscalar(column))
 
     def convert(column, data_type: pa.DataType) -> pa.Array:
-        if pa.types.is_list(data_type):
-            offsets = pa.array(np.arange(length + 1) * column.shape[1], pa.int32())
-            return pa.ListArray.from_arrays(offsets, pa.array(column.ravel()).cast(data_type.value_type), data_type)
-        return pa.array(column if np.ndim(column) else np.full(length, column)).cast(data_type)
+        if not pa.types.is_list(data_type):
+            return pa.array(np.full(length, column) if np.isscalar(column) else column).cast(data_type)
+        if not isinstance(column, Ragged):
+            column = Ragged(column.ravel(), np.full(length, column.shape[1]))
+        offsets = pa.array(np.append(0, np.cumsum(column.lengths)), pa.int32())
+        return pa.ListArray.from_arrays(offsets, pa.array(column.values).cast(data_type.value_type), data_type)
 
     return pa.RecordBatch.from_arrays([convert(columns[field.name], field.type) for field in schema], schema=schema)

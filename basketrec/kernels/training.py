@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from basketrec.kernels.columns import Rows, sum_by
+from basketrec.kernels.columns import Ragged, Rows, sum_by
 
 # Whose vector a row is: a customer's, a product's, or the single one that the whole model shares.
 CUSTOMER, PRODUCT, SHARED = SIDES = range(3)
@@ -100,8 +100,8 @@ def gather_sums(index: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.nda
     return touched, sum_by(position, rows, len(touched)).astype(np.float32)
 
 
-def learn(learners: dict, step: int, passes: int, blocks: int, at, ratings: Rows, pool=None, vectors=None) -> Iterator[dict]:
-    """Run this pass's share of the epochs on a block, and address each result row to the task that merges it."""
+def learn(learners: dict, step: int, passes: int, at, ratings: Rows, pool=None, vectors=None) -> Iterator[dict]:
+    """Run this pass's share of the epochs on a block. Each result row names the block as its holder."""
     learner = learners[at.part, at.trial]
     ratings = ratings.sorted_by("customer_id", "product_id")
     pool_ids = pool.product_id if pool is not None else np.empty(0, np.int64)
@@ -118,15 +118,20 @@ def learn(learners: dict, step: int, passes: int, blocks: int, at, ratings: Rows
     epochs = total * (step + 1) // passes - total * step // passes
     rng = np.random.default_rng([learner.settings.seed, step, at.block])
     for side, rows in learner.learn(block, current, epochs, rng).items():
-        yield dict(side=side, id=ids[side], vector=rows, origin=at.block, block=mix(ids[side]) % np.uint64(blocks))
+        yield dict(side=side, id=ids[side], vector=rows, holders=np.full((len(rows), 1), at.block))
 
 
-def merge(learners: dict, last: bool, at, learned: Rows) -> Iterator[dict]:
-    """Combine each vector's rows, and send the result back to the blocks they came from, or out if ``last``."""
-    learner = learners[at.part, at.trial]
+def add(at, learned: Rows) -> Iterator[dict]:
+    """One row per vector: the sum of its rows, with all their holders."""
     for side in np.unique(learned.side):
-        rows = learned[learned.side == side].sorted_by("id", "origin")
+        rows = learned[learned.side == side]
+        rows = rows[np.lexsort((rows.holders.values[np.cumsum(rows.holders.lengths) - 1], rows.id))]
         ids, first, position = np.unique(rows.id, return_index=True, return_inverse=True)
-        vectors = learner.merge(side, sum_by(position, rows.vector.matrix, len(ids)))
-        copies = first if last else slice(None)
-        yield dict(side=side, id=rows.id[copies], vector=vectors[position[copies]], block=rows.origin[copies])
+        holders = Ragged(rows.holders.values, np.add.reduceat(rows.holders.lengths, first))
+        yield dict(side=side, id=ids, vector=sum_by(position, rows.vector.matrix, len(ids)), holders=holders)
+
+
+def merge(learners: dict, at, learned: Rows) -> Iterator[dict]:
+    """The next value of each vector."""
+    for totals in add(at, learned):
+        yield dict(totals, vector=learners[at.part, at.trial].merge(totals["side"], totals["vector"]))

@@ -24,6 +24,9 @@ HOT_KEY_ROWS = Limit("spark.basketrec.hotKeyRows", 2_000_000)
 # Rows that one task holds at a time: the ratings of a customer block, or a table ranked by a plain window.
 BLOCK_ROWS = Limit("spark.basketrec.blockRows", 250_000)
 
+# Blocks whose updates to one vector a single task adds up; more are added in a tree.
+MERGE_FAN_IN = Limit("spark.basketrec.mergeFanIn", 4_096)
+
 # Products that one task scores its customers against, or draws its negative examples from.
 CHUNK_PRODUCTS = Limit("spark.basketrec.chunkProducts", 8_192)
 

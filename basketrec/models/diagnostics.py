@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from basketrec.frames import union_labelled
 from basketrec.functions.arrays import each_of
 from basketrec.models.embeddings import EmbeddingModel
-from basketrec.operators.distributions import kernel_density, spread, value_counts, with_bandwidth
+from basketrec.operators.distributions import bandwidths, kernel_density, value_counts
 from basketrec.workspace import materialize
 
 # A bin stands for its estimates by their mean, which errs by under a thousandth of the kernel's peak.
@@ -29,11 +29,11 @@ def estimate_density(model: EmbeddingModel, n_points: int = 201, points_per_unit
     keys, ratings = ["series"], value_counts(model.data.ratings, [], "rating")
     exact = ratings.withColumns({"squares": F.lit(0.0), "low": F.col("value"), "high": F.col("value")})
     moments = materialize(union_labelled("series", {"train": exact, "estimate": estimates(math.inf)}))
-    curves = materialize(with_bandwidth(spread(moments, keys, binned=True)).dropna())
-    bandwidth = curves.where(F.col("series") == "estimate").agg(F.max("bandwidth")).first()[0] or math.inf
+    curves = bandwidths(moments, keys, binned=True)
+    bandwidth = curves.frame.where(F.col("series") == "estimate").agg(F.max("bandwidth")).first()[0] or math.inf
 
     counts = union_labelled("series", {"train": ratings, "estimate": estimates(bandwidth / _BINS_PER_BANDWIDTH)})
-    points = curves.withColumn("point", each_of(n_points)).withColumn("x", F.col("point") / points_per_unit)
+    points = curves.frame.dropna().withColumn("point", each_of(n_points)).withColumn("x", F.col("point") / points_per_unit)
     return kernel_density(counts.select(*keys, "value", "weight"), curves, points, keys).select(
         "series", "point", "x", F.col("n").alias("n_values"), "bandwidth", "density"
     )

@@ -20,14 +20,14 @@ from basketrec.kernels import training
 from basketrec.kernels.training import Learner
 from basketrec.models.base import FIT, Recommender, TrainingData
 from basketrec.operators.joins import Lookup
-from basketrec.operators.tiles import Grid
+from basketrec.operators.tiles import Grid, customer_blocks
 from basketrec.workspace import materialize
 
-# Fixed rather than taken from the cluster, so that a seed gives the same model on any number of cores.
-FEWEST_BLOCKS = 8
+# Stands in for the cluster's size when blocks are cut, so that a seed gives the same model on any cluster.
+ASSUMED_CORES = 8
 
 _PASSES_PER_CHECKPOINT = 3
-_VECTORS = "part int, trial int, block int, side tinyint, id bigint, vector array<float>"
+_VECTORS = "part int, trial int, side tinyint, id bigint, vector array<float>, holders array<int>"
 
 
 def train(
@@ -47,24 +47,36 @@ def train(
         for part, summary in enumerate(data.parts)
         for trial, settings in enumerate(trials)
     }
-    blocks = max(FEWEST_BLOCKS, limits.pieces(data.largest("n_ratings"), limits.BLOCK_ROWS.of(data.ratings)))
+    blocks = customer_blocks(data.ratings, data.largest("n_ratings"), cores=ASSUMED_CORES)
     grid = Grid(data.n_ratings * len(trials), part=len(data.parts), trial=len(trials), block=blocks)
     inputs = {"ratings": materialize(grid.packed(_in_blocks(data, grid), data.largest("n_ratings") // blocks))}
     if draws_negatives:
         inputs["pool"] = _negative_pools(data, blocks)
 
     for step in range(passes):
-        last = step == passes - 1
-        learned = grid.run(partial(training.learn, learners, step, passes, blocks), f"{_VECTORS}, origin int", **inputs)
-        merged = grid.run(partial(training.merge, learners, last), _VECTORS, learned=learned)
-        inputs["vectors"] = materialize(merged) if last or (step + 1) % _PASSES_PER_CHECKPOINT == 0 else merged
+        learned = grid.run(partial(training.learn, learners, step, passes), _VECTORS, **inputs)
+        merged = _merge(learned, learners, grid)
+        if (passes - 1 - step) % _PASSES_PER_CHECKPOINT == 0:
+            merged = materialize(merged)
+        inputs["vectors"] = merged.selectExpr(*FIT, "side", "id", "vector", "explode(holders) AS block")
 
     entity = F.when(F.col("side") == training.CUSTOMER, "customer").otherwise("product")
-    return (
-        inputs["vectors"]
-        .where(F.col("side") != training.SHARED)
-        .select(*FIT, entity.alias("entity"), "id", F.col("vector").cast("array<double>"))
-    )
+    own = merged.where(F.col("side") != training.SHARED)
+    return own.select(*FIT, entity.alias("entity"), "id", F.col("vector").cast("array<double>"))
+
+
+def _merge(learned: DataFrame, learners: dict, grid: Grid) -> DataFrame:
+    """One row per vector, with the blocks that hold it. The rows of very many blocks are added up in a tree."""
+    fan_in, blocks = limits.MERGE_FAN_IN.of(learned), grid.axes["block"]
+
+    def gathered(rows: DataFrame, span: int) -> DataFrame:
+        return rows.selectExpr("*", f"int(pmod(xxhash64(id, holders[0] div {span}), {blocks})) AS block")
+
+    span = fan_in
+    while span < blocks:
+        learned = grid.run(training.add, _VECTORS, learned=gathered(learned, span))
+        span *= fan_in
+    return grid.run(partial(training.merge, learners), _VECTORS, learned=gathered(learned, span))
 
 
 def _in_blocks(data: TrainingData, grid: Grid) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from basketrec.frames import literal_frame
 from basketrec.functions.arrays import each_of
 from basketrec.functions.numeric import round_half_even
+from basketrec.operators.joins import Lookup
 from basketrec.operators.ordering import running_total
 from basketrec.workspace import materialize
 
@@ -32,7 +33,8 @@ def spread(counts: DataFrame, keys: Sequence[str], binned: bool = False) -> Data
     means = counts.groupBy(*keys).agg((F.sum(value * weight) / F.sum(weight)).alias("mean"))
     squares = F.sum(weight * (value - F.col("mean")) ** 2 + (F.col("squares") if binned else 0))
     return (
-        counts.join(means, list(keys))
+        Lookup.measured(means)
+        .join(counts, keys)
         .groupBy(*keys, "mean")
         .agg(
             F.sum(weight).alias("n"),
@@ -60,8 +62,10 @@ def describe(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
         below, above = value_at(F.floor(position)), value_at(F.ceil(position))
         return (below + (above - below) * (position - F.floor(position))).alias(f"p{pct}")
 
+    # One row per column.
+    spreads = F.broadcast(spread(counts, keys))
     described = (
-        counts.join(spread(counts, keys), keys)
+        counts.join(spreads, keys)
         .groupBy(*keys, "n", "mean", "stddev", F.col("low").alias("min_value"))
         .agg(*map(quantile, QUARTILES), F.max("value").alias("max_value"))
     )
@@ -98,11 +102,10 @@ def histogram(frame: DataFrame, keys: Sequence[str], column: str, bins: int = 10
     keys = list(keys)
     counts = materialize(value_counts(frame, keys, column))
     margin = F.when(F.min("value") == F.max("value"), 0.5).otherwise(0.0)
-    ranges = counts.groupBy(*keys).agg(
-        (F.min("value") - margin).alias("low"), (F.max("value") + margin).alias("high"), F.sum("weight").alias("total")
-    )
-    filled = counts.join(ranges, keys).groupBy(*keys, bin_of(bins).alias("bin")).agg(F.sum("weight").alias("n"))
-    every_bin = ranges.withColumn("bin", each_of(bins)).join(filled, [*keys, "bin"], "left").fillna({"n": 0})
+    ends = (F.min("value") - margin).alias("low"), (F.max("value") + margin).alias("high")
+    ranges = Lookup.measured(counts.groupBy(*keys).agg(*ends, F.sum("weight").alias("total")))
+    filled = ranges.join(counts, keys).groupBy(*keys, bin_of(bins).alias("bin")).agg(F.sum("weight").alias("n"))
+    every_bin = ranges.frame.withColumn("bin", each_of(bins)).join(filled, [*keys, "bin"], "left").fillna({"n": 0})
     width = (F.col("high") - F.col("low")) / bins
     return every_bin.select(
         *keys,
@@ -114,14 +117,13 @@ def histogram(frame: DataFrame, keys: Sequence[str], column: str, bins: int = 10
     )
 
 
-def with_bandwidth(spreads: DataFrame) -> DataFrame:
-    """Add the kernel ``bandwidth`` by Scott's rule; null for a group whose values are all equal."""
-    return spreads.withColumn(
-        "bandwidth", F.when(F.col("low") < F.col("high"), F.col("stddev") * F.pow("n", F.lit(-0.2)))
-    )
+def bandwidths(counts: DataFrame, keys: Sequence[str], binned: bool = False) -> Lookup:
+    """Each group's ``spread`` and kernel ``bandwidth`` by Scott's rule, which is null if all values are equal."""
+    bandwidth = F.when(F.col("low") < F.col("high"), F.col("stddev") * F.pow("n", F.lit(-0.2)))
+    return Lookup.measured(spread(counts, keys, binned).withColumn("bandwidth", bandwidth))
 
 
-def kernel_density(counts: DataFrame, curves: DataFrame, points: DataFrame, keys: Sequence[str]) -> DataFrame:
+def kernel_density(counts: DataFrame, curves: Lookup, points: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``points`` with the Gaussian kernel ``density`` at their ``x``.
 
     ``curves`` holds each group's ``n`` and ``bandwidth``, and ``points`` carries both along. The axis is cut
@@ -132,10 +134,11 @@ def kernel_density(counts: DataFrame, curves: DataFrame, points: DataFrame, keys
     def cell(position: str) -> Column:
         return F.floor(F.col(position) / (_KERNEL_REACH * F.col("bandwidth")))
 
-    values = counts.join(curves, keys).select(*keys, "value", "weight", cell("value").alias("cell"))
-    reached = points.withColumn("cell", F.explode(F.array(cell("x") - 1, cell("x"), cell("x") + 1)))
+    values = curves.join(counts, keys).select(*keys, "value", "weight", cell("value").alias("cell"))
+    reached = Lookup.measured(points.withColumn("cell", F.explode(F.array(cell("x") - 1, cell("x"), cell("x") + 1))))
     z = (F.col("x") - F.col("value")) / F.col("bandwidth")
-    masses = values.join(reached, [*keys, "cell"]).select(*points.columns, (F.col("weight") * F.exp(-z * z / 2)).alias("mass"))
+    mass = (F.col("weight") * F.exp(-z * z / 2)).alias("mass")
+    masses = reached.join(values, [*keys, "cell"]).select(*points.columns, mass)
     area = F.col("n") * F.col("bandwidth") * math.sqrt(2 * math.pi)
     return (
         masses.unionByName(points.withColumn("mass", F.lit(0.0)))
@@ -147,9 +150,9 @@ def kernel_density(counts: DataFrame, curves: DataFrame, points: DataFrame, keys
 def density_curves(frame: DataFrame, keys: Sequence[str], column: str, n_points: int = 1000) -> DataFrame:
     """A density curve per group that has two different values, reaching half its range beyond either end."""
     counts = materialize(value_counts(frame, keys, column))
-    curves = materialize(with_bandwidth(spread(counts, keys)).dropna())
+    curves = bandwidths(counts, keys)
     x = F.col("low") + (F.col("high") - F.col("low")) * (2 * F.col("point") / (n_points - 1) - 0.5)
-    points = curves.withColumn("point", each_of(n_points)).withColumn("x", x)
+    points = curves.frame.dropna().withColumn("point", each_of(n_points)).withColumn("x", x)
     density = F.when(F.col("density") >= 1e-12, F.col("density")).otherwise(0.0)
     return kernel_density(counts, curves, points, keys).select(*keys, "point", "x", "bandwidth", density.alias("density"))
 
@@ -157,8 +160,8 @@ def density_curves(frame: DataFrame, keys: Sequence[str], column: str, n_points:
 def value_distribution(frame: DataFrame, keys: Sequence[str], column: str, bins: int = 10) -> DataFrame:
     """Each value that occurs in a group with its ``count``, histogram ``bin`` and kernel ``density``."""
     counts = materialize(value_counts(frame, keys, column))
-    curves = materialize(with_bandwidth(spread(counts, keys)))
-    points = counts.join(curves, list(keys)).select(
+    curves = bandwidths(counts, keys)
+    points = curves.join(counts, keys).select(
         *keys, F.col("value").alias("x"), F.col("weight").alias("count"), bin_of(bins).alias("bin"), "n", "bandwidth"
     )
     return kernel_density(counts, curves, points, keys).select(*keys, F.col("x").alias("value"), "count", "bin", "density")

@@ -1,4 +1,4 @@
-"""Joins from a large, possibly skewed table to a table that holds one row per key."""
+"""Joins from a large, possibly skewed table to a table that holds few rows per key."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from basketrec import limits
 from basketrec.functions.arrays import each_of
 from basketrec.functions.hashing import bucket
-from basketrec.workspace import materialize_observed
+from basketrec.workspace import materialize_counted, materialize_observed
 
 # Only this many of the commonest keys are salted; any other key holds under a ten-thousandth of the rows.
 _HOT_KEYS = 10_000
@@ -19,7 +19,7 @@ _WORD_BYTES = 8
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table with one row per key, and an upper bound on its size."""
+    """A table with one or few rows per key, and an upper bound on its size."""
 
     frame: DataFrame
     size_bytes: int
@@ -51,16 +51,18 @@ class Lookup:
 
 
 def salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """Spread each hot key of ``facts`` over as many tasks as it needs, and copy its lookup row to them."""
+    """Spread each hot key of ``facts`` over as many tasks as it needs, and copy its lookup rows to them."""
     limit = limits.HOT_KEY_ROWS.of(facts)
     key_hash = F.xxhash64(*[F.col(key).cast(facts.schema[key].dataType) for key in keys])
-    hot = (
+    hot, n_hot = materialize_counted(
         facts.groupBy(key_hash.alias("_key"))
         .agg(F.ceil(F.count("*") / limit).alias("_slices"))
         .where("_slices > 1")
         .orderBy(F.desc("_slices"), "_key")
         .limit(_HOT_KEYS)
     )
+    if not n_hot:
+        return facts.join(lookup, keys, how)
     slices = F.coalesce("_slices", F.lit(1))
 
     def salted(frame: DataFrame, salt: Column) -> DataFrame:

@@ -1,8 +1,11 @@
 """Between ids and names. ``entity`` is ``product`` or ``customer``; names always compare exactly."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketrec.functions.arrays import or_empty
 from basketrec.operators.joins import Lookup
 
 
@@ -30,6 +33,21 @@ def with_names(rows: DataFrame, products: DataFrame, customers: DataFrame) -> Da
     return with_name(with_name(rows, customers, "customer"), products, "product")
 
 
+def arrays_by_name(rows: DataFrame, keys: Sequence[str], arrays: Sequence[str], products: DataFrame) -> DataFrame:
+    """``rows``, unique in ``keys``, with the product ids in the given arrays replaced by names, in the same order."""
+    entries = rows.unpivot(list(keys), list(arrays), "array", "ids").select(
+        *keys, "array", F.posexplode("ids").alias("position", "product_id")
+    )
+
+    def names(array: str) -> Column:
+        entry = F.when(F.col("array") == array, F.struct("position", "product_name"))
+        return F.sort_array(F.collect_list(entry))["product_name"].alias(array)
+
+    named = with_name(entries, products, "product").groupBy(*keys).agg(*map(names, arrays))
+    filled = rows.drop(*arrays).join(named, list(keys), "left").withColumns({array: or_empty(array) for array in arrays})
+    return filled.select(*rows.columns)
+
+
 def resolve_names(rows: DataFrame, listing: DataFrame, entity: str) -> DataFrame:
     """Each distinct ``name`` in ``rows`` with the smallest ``id`` listed under it and their number, ``n_ids``."""
     key, name = f"{entity}_id", F.col(f"{entity}_name").alias("name")

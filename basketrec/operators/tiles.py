@@ -22,16 +22,16 @@ from basketrec.kernels.columns import PACKED, on_arrow
 # The kernels travel inside the task closures, so executors need NumPy and Arrow but not this package.
 cloudpickle.register_pickle_by_value(kernels)
 
-# A block with fewer rows is not worth a task of its own.
-_SMALLEST_BLOCK = 512
+# Fewer rows than this are not worth a block, or a task, of their own.
+_SMALLEST_BLOCK, _SMALLEST_TASK = 1024, 4096
 
 _ROWS_PER_PACK = 16_384
 
 
-def customer_blocks(frame: DataFrame, rows: int, other_tiles: int = 1) -> int:
+def customer_blocks(frame: DataFrame, rows: int, other_tiles: int = 1, cores: int | None = None) -> int:
     """Enough blocks to keep each within the row limit and, with the other axes, every core busy."""
-    to_fill_cluster = limits.pieces(frame.sparkSession.sparkContext.defaultParallelism, other_tiles)
-    worthwhile = min(to_fill_cluster, limits.pieces(rows, _SMALLEST_BLOCK))
+    cores = cores or frame.sparkSession.sparkContext.defaultParallelism
+    worthwhile = min(limits.pieces(cores, other_tiles), limits.pieces(rows, _SMALLEST_BLOCK))
     return max(worthwhile, limits.pieces(rows, limits.BLOCK_ROWS.of(frame)))
 
 
@@ -65,11 +65,7 @@ class Grid:
         column. The kernel gets the tile's position and each input as ``Rows``. It yields dictionaries of
         arrays or constants; output columns named like an axis default to the tile's own position.
         """
-        any_input = next(iter(inputs.values()))
-        cores = any_input.sparkSession.sparkContext.defaultParallelism
-        by_size = limits.pieces(self.rows, limits.BLOCK_ROWS.of(any_input))
-        tasks = min(math.prod(self.axes.values()), max(cores, by_size))
-
+        tasks = self._tasks(next(iter(inputs.values())))
         payloads = {
             name: {column: kind for column, kind in frame.dtypes if column not in self.axes} for name, frame in inputs.items()
         }
@@ -81,6 +77,11 @@ class Grid:
         function = on_arrow(kernel, self.axes, {name: list(payload) for name, payload in payloads.items()}, to_arrow_schema(output))
         return rows.repartitionById(tasks, "_task").groupBy("_task", "_tile").applyInArrow(function, output)
 
+    def _tasks(self, frame: DataFrame) -> int:
+        worthwhile = min(frame.sparkSession.sparkContext.defaultParallelism, limits.pieces(self.rows, _SMALLEST_TASK))
+        needed = limits.pieces(self.rows, limits.BLOCK_ROWS.of(frame))
+        return min(math.prod(self.axes.values()), max(worthwhile, needed))
+
     def _addressed(self, frame: DataFrame, number: int, columns: dict[str, str], tasks: int) -> DataFrame:
         """One input with its tile and task, padded to the columns of all inputs."""
         present, tile = frame.columns, "0L"

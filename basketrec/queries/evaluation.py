@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketrec.operators import evaluation, lists
 from basketrec.operators.lists import LIST, LIST_SIZE, offered
-from basketrec.operators.names import with_name
+from basketrec.operators.names import arrays_by_name, with_name
 from basketrec.operators.ratings import train_and_test, triples
 from basketrec.operators.splitting import TEST, favourites
 from basketrec.sources.tables import Tables
+from basketrec.workspace import materialize
 
 
 def new_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,6 +24,13 @@ def customer_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_name(report, tables.customers, "customer").select(*LIST, "customer_name", *report.drop(*LIST).columns)
 
 
+def named_customer_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``customer_report`` for people to read, with product names in place of ids."""
+    report = materialize(customer_report(spark, data_dir))
+    arrays = [name for name, kind in report.dtypes if kind.startswith("array")]
+    return arrays_by_name(report, LIST, arrays, Tables(spark, data_dir).products)
+
+
 def hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run, the customers with one hit and with two, over those who tried anything new."""
     return evaluation.hit_rate(_outcomes(Tables(spark, data_dir)), thresholds=(1, 2))

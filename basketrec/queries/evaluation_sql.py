@@ -62,6 +62,13 @@ FROM invoice_lines WHERE {IS_COMPLETE} AND {HAS_UNITS} GROUP BY customer_id, pro
 
 CUSTOMER_REPORT = f"WITH {_REPORT} SELECT * FROM report"
 
+_ARRAYS = ("recommended", "prior", "will_buy", "hits", "prior_recommended", "new_products")
+
+NAMED_CUSTOMER_REPORT = f"""
+WITH {_REPORT}
+SELECT * EXCLUDE (names) REPLACE ({", ".join(f"[names[id] FOR id IN {array}] AS {array}" for array in _ARRAYS)})
+FROM (SELECT *, (SELECT map(list(product_id), list(product_name)) FROM product_names) AS names FROM report)"""
+
 HIT_RATES = f"""
 WITH {_REPORT}
 SELECT run_id, threshold, count(*) AS n_customers, count(*) FILTER (n_hits >= threshold) AS hit_customers,

@@ -83,10 +83,12 @@ class Table:
             self.replace(build(), label)
         return self.read()
 
-    def unused_folders(self) -> list[str]:
-        """Folders of superseded and abandoned writes, which may be cleared while no job uses the table."""
+    def unused_paths(self) -> list[str]:
+        """What superseded and abandoned writes left behind, which may be cleared while no job uses the table."""
         live = {commit.name for commit in self._live()}
-        return [f"{self.folder.path}/{name}" for name in self._attempts() if name not in live]
+        folders = [name for name in self._attempts() if name not in live]
+        markers = [f"{_MARKERS}/{commit.name}" for commit in self._commits() if commit.name not in live]
+        return [f"{self.folder.path}/{name}" for name in folders + markers]
 
     def _attempts(self) -> list[str]:
         return [name for name in self.folder.names() if name.partition("-")[0].isdigit()]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from basketrec import schemas
-from basketrec.workspace import materialize
+from basketrec.workspace import cached
 
 
 def read_arrivals(spark: SparkSession, inbox: str, files_per_batch: int = 1000) -> DataFrame:
@@ -77,4 +77,5 @@ class UpsertJob(StreamJob):
 
     def _store_batch(self, changed: DataFrame, batch_id: int) -> None:
         # Computing the batch is what advances the state store, so it must happen even if nothing is written.
-        self._store(materialize(changed), f"batch {batch_id}")
+        with cached(changed):
+            self._store(changed, f"batch {batch_id}")

@@ -10,6 +10,7 @@ TINY_LIMITS = {
     limits.BROADCAST_BYTES.key: 0,
     limits.HOT_KEY_ROWS.key: 20,
     limits.BLOCK_ROWS.key: 14,
+    limits.MERGE_FAN_IN.key: 4,
     limits.CHUNK_PRODUCTS.key: 6,
     limits.DENSE_PRODUCTS.key: 6,
     limits.SHARD_RATINGS.key: 14,

@@ -16,6 +16,7 @@ FIXED_ROWS = dict(
     grid_search_baseline=18,
     grid_search_knn=18,
     randomized_search_factor_models=20,
+    randomized_search_neighbour_models=15,
     ranking_search=12,
 )
 

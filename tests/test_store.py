@@ -15,7 +15,7 @@ def test_replace_supersedes_and_append_adds(spark, folder):
     table.replace(spark.range(10, 12))
     table.append(spark.range(20, 21))
     assert rows_of(Table(spark, folder).read()) == [(10,), (11,), (20,)]
-    assert len(table.unused_folders()) == 1
+    assert ["00000001-replace" in path for path in table.unused_paths()] == [True, True]
 
 
 def test_a_write_that_stops_leaves_the_old_rows(spark, folder):

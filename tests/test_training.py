@@ -52,6 +52,7 @@ def planted():
 def test_factorisations_fit_quantities_and_predict_frequencies(query, width, test_ratio, spark, sample_dir):
     fitted = query(spark, sample_dir).toPandas()
     assert set(fitted.factors.map(len)) == {width}
+    assert (np.stack(fitted.factors).min() >= 0) == (query is fitting.nmf)
     train, _ = read_splits(sample_dir)
     assert error_ratio(fitted[fitted.rating_kind == "quantity"], train, train) <= 0.7
     assert error_ratio(fitted[fitted.rating_kind == "frequency1"], *read_splits(sample_dir, "frequency1")) <= test_ratio
@@ -73,8 +74,16 @@ def test_the_gradient_baseline_stays_close_to_serial_descent(spark, sample_dir):
     assert np.abs(fitted.bias - list(serial.values())).max() < 0.02
 
 
-def test_non_negative_factors_stay_so_and_refuse_negative_ratings(spark, awkward_dir):
-    assert fitting.nmf(spark, awkward_dir).agg(F.min(F.array_min("factors"))).first()[0] >= 0
+def test_non_negative_factors_are_the_same_from_one_block_as_from_a_tree_of_many(spark, awkward_dir):
+    train, settings = triples(Tables(spark, awkward_dir).ratings), models.NonNegativeFactorization(merges=2)
+    in_one = settings.fit(train).parameters
+    with session_settings(spark, {limits.BLOCK_ROWS.key: 20, limits.MERGE_FAN_IN.key: 3}):
+        in_many = settings.fit(train).parameters
+    one, many = (np.stack(fitted.orderBy("entity", "id").toPandas().factors) for fitted in (in_one, in_many))
+    assert many.min() >= 0 and np.allclose(one, many, atol=1e-4)
+
+
+def test_non_negative_factors_refuse_negative_ratings(spark, awkward_dir):
     signed = triples(Tables(spark, awkward_dir).ratings).withColumn("rating", F.col("rating") - 1)
     with pytest.raises(models.UnsuitableRatings):
         models.NonNegativeFactorization().fit(signed)
@@ -116,8 +125,8 @@ def test_estimates_and_lists_follow_from_the_parameters_of_each_trial(algorithm,
         assert listed == {customer: products for customer, products in expected.items() if products}
 
 
-def test_a_seed_gives_the_same_model_whatever_the_layout(spark, small_dir):
-    train, ranker = triples(Tables(spark, small_dir).ratings), models.PairwiseRanker(epochs=4, merges=2)
+def test_a_seed_gives_the_same_model_whatever_the_layout(spark, sample_dir):
+    train, ranker = triples(Tables(spark, sample_dir).ratings), models.PairwiseRanker(epochs=4, merges=2)
     reordered = train.repartition(5).sortWithinPartitions(F.desc("rating"))
     assert_same_rows(ranker.fit(reordered).parameters.toArrow(), ranker.fit(train).parameters.toArrow())
 
@@ -144,7 +153,7 @@ def test_rankers_learn_as_much_in_blocks_with_chunked_negatives_as_in_one(schedu
 
     with session_settings(spark, {limits.CHUNK_PRODUCTS.key: 40}):
         in_blocks = fitted_scores()
-    monkeypatch.setattr(training, "FEWEST_BLOCKS", 1)
+    monkeypatch.setattr(training, "ASSUMED_CORES", 1)
     for scores, serial in zip(in_blocks, fitted_scores(), strict=True):
         auc, serial_auc = (brute_force.ranking_means(each, held_out)["auc"] for each in (scores, serial))
         assert auc > serial_auc - 0.02
