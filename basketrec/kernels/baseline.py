@@ -29,7 +29,8 @@ def block_terms(penalties: Sequence[float], at, ratings: Rows) -> Iterator[dict]
     for some in slices(lengths):
         cells = np.repeat(product[some] * size, lengths[some]) + product[spans(starts[some], lengths[some])]
         for matrix, weight in zip(terms, weights):
-            matrix[:, _COUPLING:] += np.bincount(cells, np.repeat(weight[some], lengths[some]), size * size).reshape(size, size)
+            shared = np.bincount(cells, np.repeat(weight[some], lengths[some]), size * size)
+            matrix[:, _COUPLING:] += shared.reshape(size, size)
     yield _as_row(product_ids, terms)
 
 

@@ -1,7 +1,8 @@
 """The nearest raters of one tile, for a block of customers.
 
 A *target* asks for one customer's neighbours, either among the raters of one product or among everybody. A
-*search* is a similarity measure with a minimum number of shared products; several searches share one pass.
+*search* says how similarity is measured and who qualifies; several searches share one pass. A rater's *level* is
+the sort key of their similarity, or ``UNQUALIFIED``.
 """
 
 from collections.abc import Iterator, Sequence
@@ -11,10 +12,9 @@ import numpy as np
 
 from basketrec.kernels.columns import Rows, locate, slices, sort_key
 from basketrec.kernels.scoring import ScoreSheet
-from basketrec.kernels.similarity import MEASURES, CoRatings, Raters
+from basketrec.kernels.similarity import CoRatings, Raters
 
-# The highest similarity, as a sort key.
-PERFECT = 10**9
+UNQUALIFIED, PERFECT = -1, 10**9
 
 _PLACE_BITS = 32
 _LAST_PLACE = (1 << _PLACE_BITS) - 1
@@ -23,6 +23,7 @@ _LAST_PLACE = (1 << _PLACE_BITS) - 1
 class Search(NamedTuple):
     similarity: str
     min_support: int
+    min_similarity: float
 
 
 class Average(NamedTuple):
@@ -34,12 +35,14 @@ class Average(NamedTuple):
 
 
 class Nearest(NamedTuple):
-    """Per target, its neighbours from the nearest on. Where they run out, ``level`` and ``similarity`` are 0."""
+    """A row per target with its neighbours from the nearest on, each as one of the raters' ``ratings``.
+
+    Where the neighbours run out, the level is ``UNQUALIFIED`` and the similarity 0.
+    """
 
     level: np.ndarray
     similarity: np.ndarray
     rating: np.ndarray
-    column: np.ndarray
 
     def mean(self, values: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The similarity-weighted mean of ``values``, or 0 without neighbours, and the number of neighbours."""
@@ -49,18 +52,38 @@ class Nearest(NamedTuple):
         return total / np.where(count > 0, weights.sum(axis=1), 1), count
 
 
-def _levels(pairs: CoRatings, searches: Sequence[Search], raters: Raters) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Per search, matrices of the similarities and their sort keys, which are 0 for a rater who does not qualify."""
-    measured, shape = {}, (-1, len(raters.customer_ids))
-    for measure, min_support in searches:
-        least = min(search.min_support for search in searches if search.similarity == measure)
-        if measure not in measured:
-            similarity = pairs.similarities(measure, least)
-            measured[measure] = similarity, np.maximum(sort_key(similarity).astype(np.int32), 0)
-        similarity, level = measured[measure]
-        if min_support > least:
-            level = level * (pairs.n_shared >= min_support)
-        yield similarity.reshape(shape), level.reshape(shape)
+class Comparison(NamedTuple):
+    """The result of one search: a row per customer and a column per rater."""
+
+    raters: Raters
+    similarity: np.ndarray
+    level: np.ndarray
+
+    def among_raters(self, rows: np.ndarray, product_ids: np.ndarray, depth: int) -> Nearest:
+        starts, lengths = self.raters.of_products(product_ids)
+        starts = np.where(lengths > 0, starts, 0)
+        keys = np.full((len(rows), depth), UNQUALIFIED << _PLACE_BITS | _LAST_PLACE)
+        order = np.argsort(product_ids, kind="stable")
+        for targets in np.split(order, np.unique(product_ids[order], return_index=True)[1])[1:]:
+            its_ratings = slice(starts[targets[0]], starts[targets[0]] + lengths[targets[0]])
+            best = _highest(self.level.take(self.cells(rows[targets], its_ratings)), depth)
+            keys[targets, : best.shape[1]] = best
+        level, place = _in_order(keys)
+        return self._nearest(rows, level, starts[:, None] + place)
+
+    def among_others(self, rows: np.ndarray, customer_ids: np.ndarray, depth: int) -> Nearest:
+        levels = self.level[rows]
+        own_column, is_rater = locate(self.raters.customer_ids, customer_ids)
+        levels[np.flatnonzero(is_rater), own_column[is_rater > 0]] = UNQUALIFIED
+        level, column = _in_order(_highest(levels, depth))
+        return self._nearest(rows, level, self.raters.first_rating[column])
+
+    def cells(self, rows: np.ndarray, ratings: np.ndarray | slice) -> np.ndarray:
+        """Flat positions of the given customers against the authors of the given ratings."""
+        return rows[:, None] * self.level.shape[1] + self.raters.column[ratings]
+
+    def _nearest(self, rows: np.ndarray, level: np.ndarray, rating: np.ndarray) -> Nearest:
+        return Nearest(level, self.similarity.take(self.cells(rows, rating)) * (level > UNQUALIFIED), rating)
 
 
 def _highest(levels: np.ndarray, depth: int) -> np.ndarray:
@@ -72,36 +95,27 @@ def _highest(levels: np.ndarray, depth: int) -> np.ndarray:
     return keys[:, -depth:]
 
 
-def _unpack(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _in_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Levels and places of the packed keys, best first."""
     keys = np.sort(keys, axis=1)[:, ::-1]
     return keys >> _PLACE_BITS, _LAST_PLACE - (keys & _LAST_PLACE)
 
 
-def _among_raters(similarity, level, rows, product_ids, raters: Raters, depth: int) -> Nearest:
-    starts, lengths = raters.of_products(product_ids)
-    starts = np.where(lengths > 0, starts, 0)
-    keys = np.full((len(rows), depth), _LAST_PLACE)
-    row_starts = rows[:, None] * level.shape[1]
-    order = np.argsort(product_ids, kind="stable")
-    for targets in np.split(order, np.unique(product_ids[order], return_index=True)[1])[1:]:
-        start, length = starts[targets[0]], lengths[targets[0]]
-        best = _highest(level.take(row_starts[targets] + raters.column[start : start + length]), depth)
-        keys[targets, : best.shape[1]] = best
-    found, place = _unpack(keys)
-    rating = starts[:, None] + place
-    column = raters.column[rating]
-    return Nearest(found, similarity.take(row_starts + column) * (found > 0), rating, column)
-
-
-def _among_others(similarity, level, rows, customer_ids, raters: Raters, depth: int) -> Nearest:
-    level = level[rows]
-    own_column, is_rater = locate(raters.customer_ids, customer_ids)
-    level[np.flatnonzero(is_rater), own_column[is_rater > 0]] = 0
-    found, column = _unpack(_highest(level, depth))
-    return Nearest(found, similarity[rows[:, None], column] * (found > 0), np.zeros_like(column), column)
+def _compare(pairs: CoRatings, searches: Sequence[Search], raters: Raters) -> list[Comparison]:
+    comparisons, measured, shape = [], {}, (-1, len(raters.customer_ids))
+    for measure, min_support, min_similarity in searches:
+        if measure not in measured:
+            least_support = min(search.min_support for search in searches if search.similarity == measure)
+            similarity = pairs.similarities(measure, least_support)
+            measured[measure] = similarity, sort_key(similarity).astype(np.int32)
+        similarity, key = measured[measure]
+        qualifies = (pairs.n_shared >= min_support) & (key >= round(min_similarity * PERFECT))
+        level = (key - UNQUALIFIED) * qualifies + UNQUALIFIED
+        comparisons.append(Comparison(raters, similarity.reshape(shape), level.reshape(shape)))
+    return comparisons
 
 
-def _customer_slices(history: Rows, raters: Raters, customer_ids, kept_cells) -> Iterator[tuple[np.ndarray, CoRatings]]:
+def _in_slices(customer_ids, kept_cells, history: Rows, raters: Raters) -> Iterator[tuple[np.ndarray, CoRatings]]:
     """The customers in slices small enough to compare with all raters at once."""
     if not len(raters.customer_ids):
         return
@@ -109,40 +123,45 @@ def _customer_slices(history: Rows, raters: Raters, customer_ids, kept_cells) ->
     customer = np.searchsorted(customer_ids, history.customer_id)
     co_ratings = np.bincount(customer, raters.of_products(history.product_id)[1], len(customer_ids))
     for some in slices(np.maximum(np.maximum(co_ratings, kept_cells), len(raters.customer_ids))):
-        yield customer_ids[some], CoRatings.between(customer_ids[some], history.of_customers(customer_ids[some]), raters)
+        ids = customer_ids[some]
+        yield ids, CoRatings.between(ids, history.of_customers(ids), raters)
 
 
-def _search(searches, depth, history, raters, targets) -> Iterator[tuple[Rows, np.ndarray, CoRatings, list[Nearest]]]:
+def _target_slices(targets: Rows, depth: int, history: Rows, raters: Raters) -> Iterator[tuple]:
+    """Some targets at a time, with the row of each one's customer in the slice's co-ratings."""
     targets = targets.sorted_by("customer_id")
     customer_ids, n_targets = np.unique(targets.customer_id, return_counts=True)
-    for some_ids, pairs in _customer_slices(history, raters, customer_ids, n_targets * depth):
-        mine = targets.of_customers(some_ids)
-        rows = np.searchsorted(some_ids, mine.customer_id)
-        pick, ids = (_among_raters, mine.product_id) if hasattr(mine, "product_id") else (_among_others, mine.customer_id)
-        yield mine, rows, pairs, [pick(*measured, rows, ids, raters, depth) for measured in _levels(pairs, searches, raters)]
+    for ids, pairs in _in_slices(customer_ids, n_targets * depth, history, raters):
+        mine = targets.of_customers(ids)
+        yield mine, np.searchsorted(ids, mine.customer_id), pairs
 
 
 def nearest(searches: Sequence[Search], depth: int, at, history: Rows, raters: Rows, targets: Rows) -> Iterator[dict]:
     """One row for each of a target's ``depth`` nearest raters whose level lies above the target's ``floor``."""
     raters = Raters(raters)
-    for mine, rows, pairs, results in _search(searches, depth, history, raters, targets):
-        for number, found in enumerate(results):
+    for mine, rows, pairs in _target_slices(targets, depth, history, raters):
+        for number, comparison in enumerate(_compare(pairs, searches, raters)):
+            if hasattr(mine, "product_id"):
+                found = comparison.among_raters(rows, mine.product_id, depth)
+            else:
+                found = comparison.among_others(rows, mine.customer_id, depth)
             kept = target, place = np.nonzero(found.level > mine.floor[:, None])
             yield dict(
                 vars(mine[target]),
                 search=number,
                 rank=place + 1,
-                neighbour_id=raters.customer_ids[found.column[kept]],
-                n_shared=pairs.n_shared[rows[target] * len(raters.customer_ids) + found.column[kept]],
+                neighbour_id=raters.ratings.customer_id[found.rating[kept]],
+                n_shared=pairs.n_shared[comparison.cells(rows, found.rating)[kept]],
                 similarity=found.similarity[kept],
-                values=raters.ratings.values.matrix[found.rating[kept]],
+                values=raters.values[found.rating[kept]],
             )
 
 
 def nearest_within(search: Search, depth: int, at, members: Rows) -> Iterator[dict]:
     """Every member's nearest fellow members."""
     customer_ids = np.unique(members.customer_id)
-    return nearest([search], depth, at, members, members, Rows(customer_id=customer_ids, floor=np.zeros(len(customer_ids))))
+    everyone = Rows(customer_id=customer_ids, floor=np.full(len(customer_ids), UNQUALIFIED))
+    return nearest([search], depth, at, history=members, raters=members, targets=everyone)
 
 
 def weighted_means(
@@ -151,10 +170,11 @@ def weighted_means(
     """Each target's averages, as ``trial``. Unless the raters are ``complete``, only those no rater can change."""
     raters = Raters(raters)
     depth = max(average.k for average in averages)
-    for mine, _, _, results in _search(searches, depth, history, raters, targets):
-        final = complete | np.all([found.level[:, -1] == PERFECT for found in results], axis=0)
-        for trial, average in enumerate(averages):
-            shift, count = results[average.search].mean(raters.ratings.values.matrix[:, average.value], average.k)
+    for mine, rows, pairs in _target_slices(targets, depth, history, raters):
+        found = [each.among_raters(rows, mine.product_id, depth) for each in _compare(pairs, searches, raters)]
+        final = complete | np.all([each.level[:, -1] == PERFECT for each in found], axis=0)
+        for trial, (search, k, value) in enumerate(averages):
+            shift, count = found[search].mean(raters.values[:, value], k)
             yield dict(vars(mine[final]), trial=trial, shift=shift[final], n_neighbours=count[final])
 
 
@@ -165,17 +185,15 @@ def top_products(
     raters, history = Raters(raters), history.sorted_by("customer_id")
     customers, products = customers.sorted_by("customer_id"), products.sorted_by("product_id")
     depth = max(average.k for average in averages)
-    for some_ids, pairs in _customer_slices(history, raters, customers.customer_id, len(products) * depth):
-        mine = customers.of_customers(some_ids)
-        sheet = ScoreSheet(some_ids, products.product_id, np.zeros((len(some_ids), len(products))))
+    for ids, pairs in _in_slices(customers.customer_id, len(products) * depth, history, raters):
+        mine = customers.of_customers(ids)
+        sheet = ScoreSheet(ids, products.product_id, np.zeros((len(ids), len(products))))
         counts = np.zeros(sheet.scores.shape, np.int64)
         unrated = rows, columns = sheet.cells_except(history)
-        results = [
-            _among_raters(*measured, rows, products.product_id[columns], raters, depth)
-            for measured in _levels(pairs, searches, raters)
-        ]
+        wanted = products.product_id[columns]
+        found = [each.among_raters(rows, wanted, depth) for each in _compare(pairs, searches, raters)]
         for trial, (search, k, value) in enumerate(averages):
-            shift, counts[unrated] = results[search].mean(raters.ratings.values.matrix[:, value], k)
+            shift, counts[unrated] = found[search].mean(raters.values[:, value], k)
             centre = mine.customer_offsets.matrix[rows, value] + products.product_offsets.matrix[columns, value]
             sheet.scores[unrated] = centre + mine.scales.matrix[rows, value] * shift
             cells, ranks = sheet.best_cells(n, history)

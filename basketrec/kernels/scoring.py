@@ -71,7 +71,9 @@ def other_products(at, customers: Rows, products: Rows, pairs: Rows) -> Iterator
         yield sheet.emit(sheet.cells_except(pairs))
 
 
-def binned_scores(low: float, high: float, step: float, at, customers: Rows, products: Rows, pairs: Rows) -> Iterator[dict]:
+def binned_scores(
+    low: float, high: float, step: float, at, customers: Rows, products: Rows, pairs: Rows
+) -> Iterator[dict]:
     """The clipped scores of all other pairs in bins ``step`` wide: count, mean, squared deviations and extremes."""
     pairs = pairs.sorted_by("customer_id")
     for sheet in embedding_sheets(customers, products):

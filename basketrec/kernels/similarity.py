@@ -10,7 +10,9 @@ class Raters:
 
     def __init__(self, ratings: Rows):
         self.ratings = ratings.sorted_by("product_id", "customer_id")
-        self.customer_ids, self.column = np.unique(self.ratings.customer_id, return_inverse=True)
+        self.values = self.ratings.values.matrix
+        # The distinct raters, one rating by each of them, and each rating's place among them.
+        self.customer_ids, self.first_rating, self.column, _ = np.unique_all(self.ratings.customer_id)
 
     def of_products(self, product_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where each product's ratings start, and how many there are."""

@@ -19,10 +19,11 @@ from basketrec import limits
 from basketrec.frames import union_all
 from basketrec.functions.arrays import each_of, or_empty
 from basketrec.functions.hashing import bucket
+from basketrec.functions.numeric import is_finite
+from basketrec.operators.cleaning import has_values
 from basketrec.operators.joins import Lookup
 from basketrec.operators.lists import LIST_SIZE
 from basketrec.operators.ordering import best_products
-from basketrec.operators.splitting import PAIR
 from basketrec.schemas import DOUBLE, INT, LONG, conform, schema_of
 
 FIT = ["part", "trial"]
@@ -42,6 +43,11 @@ def in_parts(frame: DataFrame) -> DataFrame:
     return frame if "part" in frame.columns else frame.withColumn("part", F.lit(0))
 
 
+def pair_keys(pairs: DataFrame) -> DataFrame:
+    """Just the part, customer and product of the rows that have all three."""
+    return in_parts(pairs).select("part", "customer_id", "product_id").dropna()
+
+
 def stack_parts(frames: Sequence[DataFrame]) -> DataFrame:
     """The frames as parts 0, 1 and so on of one."""
     return union_all(frame.withColumn("part", F.lit(part)) for part, frame in enumerate(frames))
@@ -52,6 +58,11 @@ def per_trial(frame: DataFrame, n_trials: int) -> DataFrame:
     return frame.withColumn("trial", each_of(n_trials) if n_trials > 1 else F.lit(0))
 
 
+def setting(trials: Sequence, name: str) -> Column:
+    """A setting of each row's own trial."""
+    return F.lit([getattr(trial, name) for trial in trials])[F.col("trial")]
+
+
 def of_customers(frame: DataFrame, customers: Customers) -> DataFrame:
     if customers is None:
         return frame
@@ -90,8 +101,11 @@ class TrainingData:
             F.stddev_pop("rating"),
             F.min("rating"),
             F.max("rating"),
-        )
-        found = {part: PartSummary(*values) for part, *values in summaries.collect()}
+            F.count_if(has_values("customer_id", "product_id") & is_finite("rating")) == F.count("*"),
+        ).collect()
+        if not all(is_sound for *_, is_sound in summaries):
+            raise UnsuitableRatings("every rating needs a customer, a product and a finite value")
+        found = {part: PartSummary(*figures) for part, *figures, _ in summaries}
         return cls(ratings, tuple(found.get(part, PartSummary()) for part in range(max(found, default=0) + 1)))
 
     @property
@@ -114,6 +128,10 @@ class TrainingData:
         """Add ``estimate``: the ``score`` clipped to the range of the part's ratings."""
         return scored.withColumn("estimate", F.least(F.greatest("score", self.constant("low")), self.constant("high")))
 
+    def product_lookup(self, products: DataFrame, n_trials: int = 1, array_length: int = 0) -> Lookup:
+        """A table of numbers with one row per part, trial and product, whose size the summary therefore bounds."""
+        return Lookup.counted(products, self.n_products * n_trials, array_length)
+
     def ids(self, entity: str) -> DataFrame:
         return self.ratings.select("part", f"{entity}_id").distinct()
 

@@ -67,14 +67,16 @@ class _Sweeps:
         penalties, parts = sorted({trial.reg_u for trial in self.trials}), len(self.data.parts)
         blocks = customer_blocks(self.residuals, self.data.largest("n_ratings"), parts)
         grid = Grid(self.data.n_ratings, part=parts, block=blocks)
-        terms = grid.run(partial(baseline.block_terms, penalties), _TERMS, ratings=grid.placed(self.residuals, block="customer_id"))
+        ratings = grid.placed(self.residuals, block="customer_id")
+        terms = grid.run(partial(baseline.block_terms, penalties), _TERMS, ratings=ratings)
         while blocks > _FAN_IN:
             blocks = limits.pieces(blocks, _FAN_IN)
             grid = Grid(grid.rows // _FAN_IN, part=parts, block=blocks)
             terms = grid.run(baseline.added_terms, _TERMS, blocks=terms.withColumn("block", F.col("block") % blocks))
 
         settings = [(trial.sweeps, penalties.index(trial.reg_u), trial.reg_i) for trial in self.trials]
-        schema = "part int, product_id bigint, n_ratings bigint, " + ", ".join(f"{column} double" for column in self.columns)
+        biases = ", ".join(f"{column} double" for column in self.columns)
+        schema = f"part int, product_id bigint, n_ratings bigint, {biases}"
         return materialize(Grid(0, part=parts).run(partial(baseline.product_biases, settings), schema, blocks=terms))
 
     def products_sweep_by_sweep(self) -> DataFrame:
@@ -87,12 +89,13 @@ class _Sweeps:
             rows = ratings.withColumns(dict.fromkeys(self.columns, F.lit(0.0)))
             for to_come in reversed(range(max(trial.sweeps for trial in self.trials))):
                 products = materialize(self._shrunk_means(rows, "product_id", [trial.reg_i for trial in self.trials]))
-                rows = ratings.join(self.customers(ratings, products, to_come).hint("shuffle_hash"), ["part", "customer_id"])
+                customers = self.customers(ratings, products, to_come)
+                rows = ratings.join(customers.hint("shuffle_hash"), ["part", "customer_id"])
         return products
 
     def customers(self, ratings: DataFrame, products: DataFrame, sweeps_to_come: int = 0) -> DataFrame:
         """A trial with fewer sweeps than the others keeps its customers at zero until its turn comes."""
-        rows = Lookup.counted(products, self.data.n_products).join(ratings, ["part", "product_id"])
+        rows = self.data.product_lookup(products).join(ratings, ["part", "product_id"])
         penalties = [trial.reg_u if trial.sweeps > sweeps_to_come else None for trial in self.trials]
         return self._shrunk_means(rows, "customer_id", penalties)
 

@@ -33,7 +33,11 @@ def estimate_density(model: EmbeddingModel, n_points: int = 201, points_per_unit
     bandwidth = curves.frame.where(F.col("series") == "estimate").agg(F.max("bandwidth")).first()[0] or math.inf
 
     counts = union_labelled("series", {"train": ratings, "estimate": estimates(bandwidth / _BINS_PER_BANDWIDTH)})
-    points = curves.frame.dropna().withColumn("point", each_of(n_points)).withColumn("x", F.col("point") / points_per_unit)
+    points = (
+        curves.frame.dropna()
+        .withColumn("point", each_of(n_points))
+        .withColumn("x", F.col("point") / points_per_unit)
+    )
     return kernel_density(counts.select(*keys, "value", "weight"), curves, points, keys).select(
         "series", "point", "x", F.col("n").alias("n_values"), "bandwidth", "density"
     )

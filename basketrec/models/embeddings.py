@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketrec import limits
-from basketrec.frames import union_labelled
+from basketrec.frames import union_all
 from basketrec.functions.numeric import dot
 from basketrec.kernels import scoring
-from basketrec.models.base import FIT, Customers, Model, TrainingData, in_parts, of_customers, per_trial
+from basketrec.models.base import FIT, Customers, Model, TrainingData, in_parts, of_customers, pair_keys, per_trial
 from basketrec.operators.joins import Lookup
 from basketrec.operators.ordering import best_products
 from basketrec.operators.splitting import PAIR
@@ -44,18 +44,13 @@ class Embeddings:
     @classmethod
     def stored(cls, customer_factors: DataFrame, product_factors: DataFrame, pairs: DataFrame) -> "Embeddings":
         """One model from its two tables, sized for use with about as many ratings as ``pairs`` holds."""
-        width = F.size("factors").alias("width")
-        tables = {"customers": customer_factors.select(), "pairs": pairs.select(), "products": product_factors.select(width)}
-        sizes = union_labelled("table", tables).agg(F.count("*"), F.count("width"), F.max("width")).first()
+        widths = product_factors.select(F.size("factors").alias("width"))
+        rows = union_all([widths, customer_factors.select(), pairs.select()])
+        sizes = rows.agg(F.count("*"), F.count("width"), F.max("width")).first()
         fit = dict.fromkeys(FIT, F.lit(0))
         sides = _side(customer_factors.withColumns(fit), "customer"), _side(product_factors.withColumns(fit), "product")
         return cls(*sides, 1, 1, *[size or 0 for size in sizes])
 
-    def as_table(self) -> DataFrame:
-        """Both sides in one table, told apart by ``entity``."""
-        sides = {"customer": self.customers, "product": self.products}
-        return union_labelled("entity", {name: side.withColumnRenamed(f"{name}_id", "id") for name, side in sides.items()})
-
     def score(self, pairs: DataFrame) -> DataFrame:
         """``pairs`` once per trial with a ``score``, to which unknown ids add nothing, and ``is_known``."""
 
@@ -77,18 +72,18 @@ class Embeddings:
     def top_products(self, n: int, excluded: DataFrame, customers: Customers = None) -> DataFrame:
         """Each customer's ``n`` highest-scoring products outside their ``excluded`` pairs, with ``rank``."""
         chosen = replace(self, customers=of_customers(self.customers, customers))
-        pairs = of_customers(in_parts(excluded), customers)
+        pairs = of_customers(excluded, customers)
         best = chosen._against_catalogue(partial(scoring.top_products, n), f"{_PAIR}, score double, rank int", pairs)
         return best if self._grid.axes["chunk"] == 1 else best_products(best, FIT, n)
 
     def other_products(self, excluded: DataFrame) -> DataFrame:
         """The score of every pair outside ``excluded``."""
-        return self._against_catalogue(scoring.other_products, f"{_PAIR}, score double", in_parts(excluded))
+        return self._against_catalogue(scoring.other_products, f"{_PAIR}, score double", excluded)
 
     def binned_scores(self, excluded: DataFrame, low: float, high: float, step: float) -> DataFrame:
         """The scores of ``other_products``, clipped to a range and summed up per task in bins ``step`` wide."""
         figures = "weight bigint, value double, squares double, low double, high double"
-        return self._against_catalogue(partial(scoring.binned_scores, low, high, step), figures, in_parts(excluded))
+        return self._against_catalogue(partial(scoring.binned_scores, low, high, step), figures, excluded)
 
     def standings(self, pairs: DataFrame) -> DataFrame:
         """Where each known pair stands among all products for its customer.
@@ -96,13 +91,15 @@ class Embeddings:
         ``ahead`` products rank before it and it has ``beaten`` others, a tie counting half, of ``n_products``.
         """
         grid, figures = self._grid, f"{_PAIR}, ahead bigint, beaten double, n_products bigint"
-        pairs = in_parts(pairs).select("part", *PAIR)
+        pairs = pair_keys(pairs)
         if grid.axes["chunk"] == 1:
+            # The tile holds every product, so it can score the pairs itself.
             unscored = pairs.withColumn("score", F.lit(None).cast("double"))
             return self._run(scoring.standings, figures, grid.placed(unscored, block="customer_id"))
         scored = self.score(pairs).where("is_known").drop("is_known")
         per_chunk = self._run(scoring.standings, figures, grid.placed(scored, block="customer_id"))
-        return per_chunk.groupBy(*FIT, *PAIR).agg(*[F.sum(name).alias(name) for name in ("ahead", "beaten", "n_products")])
+        totals = [F.sum(name).alias(name) for name in ("ahead", "beaten", "n_products")]
+        return per_chunk.groupBy(*FIT, *PAIR).agg(*totals)
 
     @property
     def _fits(self) -> int:
@@ -112,10 +109,11 @@ class Embeddings:
     def _grid(self) -> Grid:
         chunks = limits.pieces(self.n_products, limits.CHUNK_PRODUCTS.of(self.products))
         blocks = customer_blocks(self.customers, self.n_rows, self._fits * chunks)
-        return Grid(self.n_rows * self._fits * chunks, part=self.n_parts, trial=self.n_trials, chunk=chunks, block=blocks)
+        rows = self.n_rows * self._fits * chunks
+        return Grid(rows, part=self.n_parts, trial=self.n_trials, chunk=chunks, block=blocks)
 
     def _against_catalogue(self, kernel: Callable, figures: str, excluded: DataFrame) -> DataFrame:
-        pairs = self._grid.placed(excluded.select("part", *PAIR), block="customer_id", chunk="product_id")
+        pairs = self._grid.placed(pair_keys(excluded), block="customer_id", chunk="product_id")
         return self._run(kernel, figures, pairs)
 
     def _run(self, kernel: Callable, figures: str, pairs: DataFrame) -> DataFrame:
@@ -129,12 +127,13 @@ class Embeddings:
         )
 
 
-def sides_of(table: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The customers and the products of a table made by ``Embeddings.as_table``."""
-    customers, products = (
-        table.where(F.col("entity") == entity).withColumnRenamed("id", f"{entity}_id") for entity in ("customer", "product")
-    )
-    return customers, products
+def sides_of(parameters: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The customers and the products of a table by ``entity`` and ``id``."""
+
+    def side(entity: str) -> DataFrame:
+        return parameters.where(F.col("entity") == entity).withColumnRenamed("id", f"{entity}_id")
+
+    return side("customer"), side("product")
 
 
 def _side(frame: DataFrame, entity: str) -> DataFrame:

@@ -13,18 +13,17 @@ from pyspark.sql import functions as F
 
 from basketrec.kernels.factorization import FactorLearner, ImplicitFactorLearner
 from basketrec.kernels.non_negative import NonNegativeLearner
-from basketrec.models.base import FIT, Recommender, TrainingData, UnsuitableRatings, per_trial
+from basketrec.models.base import FIT, Recommender, TrainingData, UnsuitableRatings, per_trial, setting
 from basketrec.models.baseline import BaselineModel
 from basketrec.models.embeddings import EmbeddingModel, Embeddings, sides_of
 from basketrec.models.training import train
-from basketrec.operators.joins import Lookup
 from basketrec.operators.splitting import PAIR
 
 
 def _descend(data: TrainingData, trials: Sequence, learner: type[FactorLearner]) -> DataFrame:
     """Every id's ``bias``, ``factors`` and whatever its vector holds after them, as ``rest``."""
     vectors = train(data, trials, learner)
-    width = F.lit([trial.factors for trial in trials])[F.col("trial")]
+    width = setting(trials, "factors")
     return vectors.select(
         *FIT,
         "entity",
@@ -100,7 +99,7 @@ class ImplicitFactorization(Recommender):
         customers, products = sides_of(parameters)
 
         width, customer = max(trial.factors for trial in trials), [*FIT, "customer_id"]
-        lookup = Lookup.counted(products.select(*FIT, "product_id", "implicit_factors"), data.n_products * len(trials), width)
+        lookup = data.product_lookup(products.select(*FIT, "product_id", "implicit_factors"), len(trials), width)
         sums = ", ".join(f"sum(get(implicit_factors, {i})) / sqrt(count(*))" for i in range(width))
         histories = lookup.join(per_trial(data.ratings, len(trials)), [*FIT, "product_id"])
         added = histories.groupBy(*customer).agg(F.expr(f"array({sums})").alias("added"))

@@ -19,7 +19,7 @@ from basketrec import limits
 from basketrec.frames import union_all
 from basketrec.functions.numeric import sort_key
 from basketrec.kernels import neighbours
-from basketrec.kernels.neighbours import PERFECT, Average, Search
+from basketrec.kernels.neighbours import PERFECT, UNQUALIFIED, Average, Search
 from basketrec.kernels.similarity import MEASURES
 from basketrec.models.base import TrainingData
 from basketrec.operators.ordering import running_total, top_rows
@@ -28,7 +28,12 @@ from basketrec.operators.tiles import Grid, customer_blocks
 from basketrec.workspace import materialize, materialize_counted
 
 CUSTOMER = ["part", "customer_id"]
-NEIGHBOUR_COLUMNS = "search int, rank int, neighbour_id bigint, n_shared bigint, similarity double, values array<double>"
+NEIGHBOUR_LIST = ["customer_id", "rank", "neighbour_id", "n_shared", "similarity"]
+
+# The smallest similarity that is above zero when rounded to nine places.
+NOTICEABLE = 1e-9
+
+_NEIGHBOUR = "search int, rank int, neighbour_id bigint, n_shared bigint, similarity double, values array<double>"
 
 _WAVE_GROWTH = 8
 
@@ -36,10 +41,11 @@ _WAVE_GROWTH = 8
 _FIRST_SHARD_RATINGS = 62_500
 
 
-def checked_search(similarity: str, min_support: int) -> Search:
+def checked_search(similarity: str, min_support: int, min_similarity: float = NOTICEABLE) -> Search:
+    """A cosine or correlation that rounds to zero may be noise, so it never qualifies; a faint MSD is real."""
     if similarity not in MEASURES:
         raise ValueError(f"unknown similarity {similarity!r}; use one of {', '.join(MEASURES)}")
-    return Search(similarity, min_support)
+    return Search(similarity, max(min_support, 1), max(min_similarity, 0 if similarity == "msd" else NOTICEABLE))
 
 
 def closest(found: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
@@ -57,7 +63,9 @@ class NeighbourSearch:
     A shard holds ``shard_ratings``. If that is below the limit for a task, later waves give it several at once.
     """
 
-    def __init__(self, data: TrainingData, raters: DataFrame, searches: Sequence[Search], depth: int, shard_ratings: int):
+    def __init__(
+        self, data: TrainingData, raters: DataFrame, searches: Sequence[Search], depth: int, shard_ratings: int
+    ):
         self.data, self.searches, self.depth = data, list(searches), depth
         self.n_shards = limits.pieces(data.largest("n_ratings"), shard_ratings)
         self._raters, self._shard_ratings = raters, shard_ratings
@@ -66,8 +74,8 @@ class NeighbourSearch:
         """The neighbours of each target: a customer, or a customer and the product that they must have rated."""
         keys = targets.columns
         kernel = partial(neighbours.nearest, self.searches, self.depth)
-        schema = f"{targets.schema.toDDL()}, {NEIGHBOUR_COLUMNS}"
-        unsettled = targets.withColumn("floor", F.lit(0.0))
+        schema = f"{targets.schema.toDDL()}, {_NEIGHBOUR}"
+        unsettled = targets.withColumn("floor", F.lit(float(UNQUALIFIED)))
         if self.n_shards == 1:
             return self.run(kernel, schema, targets=unsettled)
 
@@ -104,8 +112,8 @@ class NeighbourSearch:
             "search = average.search AND rank <= average.k"
         )
         shift = F.sum(F.col("similarity") * F.col("values")[F.col("average.value")]) / F.sum("similarity")
-        averaged = used.groupBy(*keys, "trial").agg(shift.alias("shift"), F.count("*").cast("int").alias("n_neighbours"))
-        return settled.unionByName(averaged)
+        count = F.count("*").cast("int").alias("n_neighbours")
+        return settled.unionByName(used.groupBy(*keys, "trial").agg(shift.alias("shift"), count))
 
     def run(
         self,
@@ -151,7 +159,8 @@ class NeighbourSearch:
         """Targets that a later shard could still improve, with the ``floor`` that a rater must exceed to do so."""
         floor = F.when(F.count("*") == len(self.searches), F.min(sort_key("similarity")))
         floors = best.where(F.col("rank") == self.depth).groupBy(*keys).agg(floor.alias("floor"))
-        return targets.drop("floor").join(floors, keys, "left").fillna({"floor": 0.0}).where(F.col("floor") < PERFECT)
+        floored = targets.drop("floor").join(floors, keys, "left").fillna({"floor": UNQUALIFIED})
+        return floored.where(F.col("floor") < PERFECT)
 
 
 def nearest_customers(ratings: DataFrame, similarity: str = "msd", min_support: int = 1, k: int = 40) -> DataFrame:
@@ -161,9 +170,10 @@ def nearest_customers(ratings: DataFrame, similarity: str = "msd", min_support:
     """
     data = TrainingData.of(ratings)
     shard_ratings = min(_FIRST_SHARD_RATINGS, limits.SHARD_RATINGS.of(ratings))
-    search = NeighbourSearch(data, without_values(data.ratings), [checked_search(similarity, min_support)], k, shard_ratings)
+    searches = [checked_search(similarity, min_support)]
+    search = NeighbourSearch(data, without_values(data.ratings), searches, k, shard_ratings)
     can_qualify = F.count("*") >= min_support
     if similarity == "pearson":
         can_qualify &= F.min("rating") < F.max("rating")
     targets = data.ratings.groupBy(*CUSTOMER).agg(can_qualify.alias("able")).where("able").select(*CUSTOMER)
-    return search.nearest(targets).select("customer_id", "rank", "neighbour_id", "n_shared", "similarity")
+    return search.nearest(targets).select(*NEIGHBOUR_LIST)

@@ -1,7 +1,7 @@
 """Estimates from the ratings of the most similar customers (Herlocker et al. 1999)."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import partial
 from typing import Self
 
@@ -11,11 +11,21 @@ from pyspark.sql import functions as F
 from basketrec import limits
 from basketrec.kernels import neighbours
 from basketrec.kernels.neighbours import Average
-from basketrec.models.base import Customers, Model, Recommender, TrainingData, by_algorithm, of_customers, per_trial
+from basketrec.models.base import (
+    FIT,
+    Customers,
+    Model,
+    Recommender,
+    TrainingData,
+    by_algorithm,
+    of_customers,
+    pair_keys,
+    per_trial,
+    setting,
+)
 from basketrec.models.baseline import Baseline
 from basketrec.models.factorization import GradientBaseline
 from basketrec.models.neighbour_search import CUSTOMER, NeighbourSearch, checked_search
-from basketrec.operators.joins import Lookup
 from basketrec.operators.splitting import PAIR
 
 CENTRINGS = ("basic", "means", "zscore", "baseline")
@@ -29,14 +39,15 @@ class Neighbours(Recommender):
 
     ``centring`` says what is averaged: the ratings themselves (``basic``), their distance from each rater's mean
     (``means``), that distance in the rater's standard deviations (``zscore``), or their distance from the
-    estimate of ``baseline``.
+    estimate of ``baseline``. A neighbour must share ``min_support`` products and reach ``min_similarity``.
     """
 
     centring: str = "basic"
     k: int = 40
     similarity: str = "msd"
     min_support: int = 1
-    baseline: Baseline | GradientBaseline = field(default_factory=Baseline)
+    min_similarity: float = 0.0
+    baseline: Baseline | GradientBaseline = Baseline()
 
     def __post_init__(self):
         checked_search(self.similarity, self.min_support)
@@ -50,19 +61,16 @@ class Neighbours(Recommender):
     @classmethod
     def fit_trials(cls, data: TrainingData, trials: Sequence[Self]) -> "NeighbourModel":
         """Trials share one comparison of the customers, and those with the same measure also their neighbours."""
-        searches: dict = {}
-        centres: dict = {}
+        own_searches = [checked_search(trial.similarity, trial.min_support, trial.min_similarity) for trial in trials]
+        own_centres = [trial.baseline if trial.centring == "baseline" else trial.centring for trial in trials]
+        searches, centres = list(dict.fromkeys(own_searches)), list(dict.fromkeys(own_centres))
         averages = [
-            Average(
-                searches.setdefault(checked_search(trial.similarity, trial.min_support), len(searches)),
-                trial.k,
-                centres.setdefault(trial.baseline if trial.centring == "baseline" else trial.centring, len(centres)),
-            )
-            for trial in trials
+            Average(searches.index(search), trial.k, centres.index(centre))
+            for trial, search, centre in zip(trials, own_searches, own_centres)
         ]
-        centred = _Centres(data, list(centres))
+        centred = _Centres(data, centres)
         depth, shard_ratings = max(trial.k for trial in trials), limits.SHARD_RATINGS.of(data.ratings)
-        search = NeighbourSearch(data, centred.standardised_ratings(), list(searches), depth, shard_ratings)
+        search = NeighbourSearch(data, centred.standardised_ratings(), searches, depth, shard_ratings)
         return NeighbourModel(data, centred, search, averages, trials)
 
 
@@ -74,17 +82,17 @@ class _Centres:
 
     def __init__(self, data: TrainingData, centres: Sequence[str | Recommender]):
         self.data, self.count = data, len(centres)
-        mean = data.constant("mean")
-        own_spread = F.when(F.min("rating") < F.max("rating"), F.stddev_pop("rating")).otherwise(data.constant("stddev"))
-        customers = data.ratings.groupBy(*CUSTOMER).agg(F.avg("rating").alias("mean"), own_spread.alias("spread"))
+        mean, stddev = data.constant("mean"), data.constant("stddev")
+        spread = F.when(F.min("rating") < F.max("rating"), F.stddev_pop("rating")).otherwise(stddev)
+        customers = data.ratings.groupBy(*CUSTOMER).agg(F.avg("rating").alias("mean"), spread.alias("spread"))
         products = data.ids("product")
 
         baselines = {i: centre for i, centre in enumerate(centres) if isinstance(centre, Recommender)}
-        for algorithm, group in by_algorithm(baselines).items():
-            biases = algorithm.fit_trials(data, list(group.values())).embeddings
-            wide = [F.max(F.when(F.col("trial") == trial, F.col("bias"))).alias(f"bias_{i}") for trial, i in enumerate(group)]
-            customers = customers.join(biases.customers.groupBy(*CUSTOMER).agg(*wide), CUSTOMER)
-            products = products.join(biases.products.groupBy(*_PRODUCT).agg(*wide), _PRODUCT)
+        for algorithm, batch in by_algorithm(baselines).items():
+            fitted = algorithm.fit_trials(data, list(batch.values())).embeddings
+            biases = [F.expr(f"max(bias) FILTER (WHERE trial = {trial}) AS bias_{i}") for trial, i in enumerate(batch)]
+            customers = customers.join(fitted.customers.groupBy(*CUSTOMER).agg(*biases), CUSTOMER)
+            products = products.join(fitted.products.groupBy(*_PRODUCT).agg(*biases), _PRODUCT)
 
         def terms(i: int, centre: str | Recommender) -> tuple[Column, Column, Column]:
             if isinstance(centre, Recommender):
@@ -94,9 +102,8 @@ class _Centres:
 
         offsets, scales, product_offsets = (F.array(*column) for column in zip(*map(terms, range(self.count), centres)))
         self.customers = customers.select(*CUSTOMER, offsets.alias("customer_offsets"), scales.alias("scales"))
-        self.products = Lookup.counted(
-            products.select(*_PRODUCT, product_offsets.alias("product_offsets")), data.n_products, self.count
-        )
+        products = products.select(*_PRODUCT, product_offsets.alias("product_offsets"))
+        self.products = data.product_lookup(products, array_length=self.count)
 
     def attach(self, pairs: DataFrame) -> DataFrame:
         return self.products.join(pairs, _PRODUCT, "left").join(self.customers, CUSTOMER, "left")
@@ -120,13 +127,12 @@ class NeighbourModel(Model):
     trials: Sequence[Neighbours]
 
     def _score(self, pairs: DataFrame) -> DataFrame:
-        keys = ["part", *PAIR]
-        shifts = self.search.weighted_means(pairs.select(*keys).distinct(), self.averages)
-        rows = per_trial(self.centres.attach(pairs), len(self.trials)).join(shifts, [*keys, "trial"], "left")
+        shifts = self.search.weighted_means(pair_keys(pairs).distinct(), self.averages)
+        rows = per_trial(self.centres.attach(pairs), len(self.trials)).join(shifts, [*FIT, *PAIR], "left")
 
         mean = self.data.constant("mean")
-        centring = F.lit([trial.centring for trial in self.trials])[F.col("trial")]
-        value = F.lit([average.value for average in self.averages])[F.col("trial")]
+        centring = setting(self.trials, "centring")
+        value = setting(self.averages, "value")
         unknown = F.col("customer_offsets").isNull() | F.col("product_offsets").isNull()
         n_neighbours = F.coalesce("n_neighbours", F.lit(0))
         impossible = F.when(centring == "basic", n_neighbours == 0).otherwise(unknown & (centring != "baseline"))

@@ -11,7 +11,7 @@ from dataclasses import asdict
 from functools import partial
 from types import SimpleNamespace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketrec import limits
@@ -21,7 +21,7 @@ from basketrec.kernels.training import Learner
 from basketrec.models.base import FIT, Recommender, TrainingData
 from basketrec.operators.joins import Lookup
 from basketrec.operators.tiles import Grid, customer_blocks
-from basketrec.workspace import materialize
+from basketrec.workspace import materialize, materialize_observed
 
 # Stands in for the cluster's size when blocks are cut, so that a seed gives the same model on any cluster.
 ASSUMED_CORES = 8
@@ -36,10 +36,12 @@ def train(
     learner: type[Learner],
     passes: int | None = None,
     draws_negatives: bool = False,
+    until: Column | None = None,
 ) -> DataFrame:
     """The learned ``vector`` of every ``entity`` and ``id`` of each fit.
 
     A trial's epochs are spread evenly over the passes, of which there are by default as many as it has ``merges``.
+    Training ends early if at a checkpoint the shared ``vector`` of every fit meets the condition ``until``.
     """
     passes = passes or max(1, *[min(trial.merges, trial.epochs) for trial in trials])
     learners = {
@@ -53,11 +55,14 @@ def train(
     if draws_negatives:
         inputs["pool"] = _negative_pools(data, blocks)
 
+    done = F.bool_and(F.when(F.col("side") == training.SHARED, F.lit(False) if until is None else until))
     for step in range(passes):
         learned = grid.run(partial(training.learn, learners, step, passes), _VECTORS, **inputs)
         merged = _merge(learned, learners, grid)
         if (passes - 1 - step) % _PASSES_PER_CHECKPOINT == 0:
-            merged = materialize(merged)
+            merged, observed = materialize_observed(merged, done=done)
+            if observed["done"]:
+                break
         inputs["vectors"] = merged.selectExpr(*FIT, "side", "id", "vector", "explode(holders) AS block")
 
     entity = F.when(F.col("side") == training.CUSTOMER, "customer").otherwise("product")

@@ -16,7 +16,9 @@ log = logging.getLogger(__name__)
 def rating_error(predictions: DataFrame, keys: Sequence[str] = (), *extra: Column) -> DataFrame:
     """``rmse`` and ``mae`` of ``estimate`` against ``rating`` per group, after any ``extra`` aggregates."""
     error = F.col("estimate") - F.col("rating")
-    return predictions.groupBy(*keys).agg(*extra, F.sqrt(F.avg(error * error)).alias("rmse"), F.avg(F.abs(error)).alias("mae"))
+    return predictions.groupBy(*keys).agg(
+        *extra, F.sqrt(F.avg(error * error)).alias("rmse"), F.avg(F.abs(error)).alias("mae")
+    )
 
 
 def positives(ratings: DataFrame) -> DataFrame:

@@ -154,7 +154,8 @@ def density_curves(frame: DataFrame, keys: Sequence[str], column: str, n_points:
     x = F.col("low") + (F.col("high") - F.col("low")) * (2 * F.col("point") / (n_points - 1) - 0.5)
     points = curves.frame.dropna().withColumn("point", each_of(n_points)).withColumn("x", x)
     density = F.when(F.col("density") >= 1e-12, F.col("density")).otherwise(0.0)
-    return kernel_density(counts, curves, points, keys).select(*keys, "point", "x", "bandwidth", density.alias("density"))
+    smoothed = kernel_density(counts, curves, points, keys)
+    return smoothed.select(*keys, "point", "x", "bandwidth", density.alias("density"))
 
 
 def value_distribution(frame: DataFrame, keys: Sequence[str], column: str, bins: int = 10) -> DataFrame:
@@ -164,4 +165,5 @@ def value_distribution(frame: DataFrame, keys: Sequence[str], column: str, bins:
     points = curves.join(counts, keys).select(
         *keys, F.col("value").alias("x"), F.col("weight").alias("count"), bin_of(bins).alias("bin"), "n", "bandwidth"
     )
-    return kernel_density(counts, curves, points, keys).select(*keys, F.col("x").alias("value"), "count", "bin", "density")
+    smoothed = kernel_density(counts, curves, points, keys)
+    return smoothed.select(*keys, F.col("x").alias("value"), "count", "bin", "density")

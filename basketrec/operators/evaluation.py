@@ -32,7 +32,9 @@ def first_purchases(lines: DataFrame, cutoff: datetime = CUTOFF) -> DataFrame:
     return pairs.where(~earlier).join(customers, "customer_id").withColumnRenamed("delivered_at", "first_at")
 
 
-def list_outcomes(lists: DataFrame, train: DataFrame, test: DataFrame, sizes: Sequence[int] = (LIST_SIZE,)) -> DataFrame:
+def list_outcomes(
+    lists: DataFrame, train: DataFrame, test: DataFrame, sizes: Sequence[int] = (LIST_SIZE,)
+) -> DataFrame:
     """``n_hits``, ``n_matches`` and ``n_new`` of every list, cut to each size ``n``. All sizes share one pass."""
     known = train.select(*PAIR, F.lit(False).alias("is_new"))
     later = test.select(*PAIR).join(known, PAIR, "left").fillna({"is_new": True})
@@ -48,7 +50,11 @@ def list_outcomes(lists: DataFrame, train: DataFrame, test: DataFrame, sizes: Se
 
     per_list = entries.groupBy(*LIST).agg(F.array(*map(at_size, sizes)).alias("cuts"))
     new_counts = later.groupBy("customer_id").agg(F.count_if("is_new").alias("n_new"))
-    return per_list.join(new_counts, "customer_id", "left").fillna({"n_new": 0}).select(*LIST, F.inline("cuts"), "n_new")
+    return (
+        per_list.join(new_counts, "customer_id", "left")
+        .fillna({"n_new": 0})
+        .select(*LIST, F.inline("cuts"), "n_new")
+    )
 
 
 def hit_rate(outcomes: DataFrame, thresholds: Sequence[int] = (1,)) -> DataFrame:

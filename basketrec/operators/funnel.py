@@ -85,7 +85,9 @@ def _count_by_stage(rows: DataFrame) -> DataFrame:
         .withColumns({name: F.when(is_row, F.col(name)) for name in ("first_at", "last_at")})
         .withColumn("step", F.explode(F.sequence("first", "last")))
     )
-    cells = [{"step": step, "split": split} for step in range(len(STAGES)) for split in (splitting.TRAIN, splitting.TEST)]
+    cells = [
+        {"step": step, "split": split} for step in range(len(STAGES)) for split in (splitting.TRAIN, splitting.TEST)
+    ]
     counts = [
         F.sum(F.when(F.col("entity") == entity, F.col("n")).otherwise(0)).alias(name)
         for name, entity in {"n_rows": "row", **COUNTED_IDS}.items()

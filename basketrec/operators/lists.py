@@ -42,7 +42,9 @@ def list_frequency(lists: DataFrame, size: int = LIST_SIZE) -> DataFrame:
     counts = as_arrays(lists).groupBy("run_id", "product_ids").agg(F.count("*").alias("n_customers"))
     ids = F.col("product_ids")
     places = [F.get(ids, place).alias(f"top{place + 1}") for place in range(size)]
-    return counts.select("run_id", F.array_join(ids.cast("array<string>"), ",").alias("list_key"), *places, "n_customers")
+    return counts.select(
+        "run_id", F.array_join(ids.cast("array<string>"), ",").alias("list_key"), *places, "n_customers"
+    )
 
 
 def lists_with_product(lists: DataFrame, products: DataFrame, text: str, whole_name: bool = False) -> DataFrame:

@@ -44,7 +44,11 @@ def arrays_by_name(rows: DataFrame, keys: Sequence[str], arrays: Sequence[str],
         return F.sort_array(F.collect_list(entry))["product_name"].alias(array)
 
     named = with_name(entries, products, "product").groupBy(*keys).agg(*map(names, arrays))
-    filled = rows.drop(*arrays).join(named, list(keys), "left").withColumns({array: or_empty(array) for array in arrays})
+    filled = (
+        rows.drop(*arrays)
+        .join(named, list(keys), "left")
+        .withColumns({array: or_empty(array) for array in arrays})
+    )
     return filled.select(*rows.columns)
 
 
@@ -52,5 +56,10 @@ def resolve_names(rows: DataFrame, listing: DataFrame, entity: str) -> DataFrame
     """Each distinct ``name`` in ``rows`` with the smallest ``id`` listed under it and their number, ``n_ids``."""
     key, name = f"{entity}_id", F.col(f"{entity}_name").alias("name")
     wanted = rows.select(name).where("name is not null").distinct()
-    known = listing.select(name, key).distinct().groupBy("name").agg(F.min(key).alias("id"), F.count("*").alias("n_ids"))
+    known = (
+        listing.select(name, key)
+        .distinct()
+        .groupBy("name")
+        .agg(F.min(key).alias("id"), F.count("*").alias("n_ids"))
+    )
     return wanted.join(known, "name", "left").fillna({"n_ids": 0})

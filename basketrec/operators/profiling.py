@@ -111,7 +111,8 @@ def commonest_quantities(lines: DataFrame, cutoff: datetime = CUTOFF, n: int = 1
         .groupBy("scope", F.round("quantity", 6).alias("quantity"))
         .agg(F.sum("count").alias("n_lines"))
     )
-    return top_rows(counts, ["scope"], [F.desc("n_lines"), "quantity"], n).select("scope", "rank", "quantity", "n_lines")
+    commonest = top_rows(counts, ["scope"], [F.desc("n_lines"), "quantity"], n)
+    return commonest.select("scope", "rank", "quantity", "n_lines")
 
 
 def long_tail(lines: DataFrame) -> DataFrame:
@@ -147,7 +148,12 @@ def activity_counts(lines: DataFrame) -> DataFrame:
 def customer_activity(lines: DataFrame, n_top: int = 5) -> DataFrame:
     """``activity_counts`` with the customer's name, and a ``top_rank`` for each split's broadest buyers."""
     keys = ["split", "customer_id"]
-    names = lines.groupBy(*keys, "customer_name").count().groupBy(*keys).agg(F.min("customer_name").alias("customer_name"))
+    names = (
+        lines.groupBy(*keys, "customer_name")
+        .count()
+        .groupBy(*keys)
+        .agg(F.min("customer_name").alias("customer_name"))
+    )
     activity = materialize(names.join(activity_counts(lines), keys))
     broadest = top_rows(activity, ["split"], [F.desc("n_products"), "customer_id"], n_top, "top_rank")
     # Two splits of n_top customers each.

@@ -66,15 +66,11 @@ class Grid:
         arrays or constants; output columns named like an axis default to the tile's own position.
         """
         tasks = self._tasks(next(iter(inputs.values())))
-        payloads = {
-            name: {column: kind for column, kind in frame.dtypes if column not in self.axes} for name, frame in inputs.items()
-        }
-        columns = {column: kind for payload in payloads.values() for column, kind in payload.items()}
-        rows = reduce(
-            DataFrame.union, [self._addressed(frame, number, columns, tasks) for number, frame in enumerate(inputs.values())]
-        )
-        output = StructType.fromDDL(schema)
-        function = on_arrow(kernel, self.axes, {name: list(payload) for name, payload in payloads.items()}, to_arrow_schema(output))
+        payloads = {name: [c for c in frame.columns if c not in self.axes] for name, frame in inputs.items()}
+        types = {name: kind for frame in inputs.values() for name, kind in frame.dtypes if name not in self.axes}
+        addressed = [self._addressed(frame, number, types, tasks) for number, frame in enumerate(inputs.values())]
+        rows, output = reduce(DataFrame.union, addressed), StructType.fromDDL(schema)
+        function = on_arrow(kernel, self.axes, payloads, to_arrow_schema(output))
         return rows.repartitionById(tasks, "_task").groupBy("_task", "_tile").applyInArrow(function, output)
 
     def _tasks(self, frame: DataFrame) -> int:
@@ -82,7 +78,7 @@ class Grid:
         needed = limits.pieces(self.rows, limits.BLOCK_ROWS.of(frame))
         return min(math.prod(self.axes.values()), max(worthwhile, needed))
 
-    def _addressed(self, frame: DataFrame, number: int, columns: dict[str, str], tasks: int) -> DataFrame:
+    def _addressed(self, frame: DataFrame, number: int, types: dict[str, str], tasks: int) -> DataFrame:
         """One input with its tile and task, padded to the columns of all inputs."""
         present, tile = frame.columns, "0L"
         for axis, length in self.axes.items():
@@ -90,9 +86,11 @@ class Grid:
                 if axis not in present:
                     frame = frame.selectExpr("*", f"explode(sequence(0, {length - 1})) AS {axis}")
                 tile = f"({tile}) * {length} + {axis}"
-        # Padding is an empty array rather than a null one, which Spark converts to Arrow ten times more slowly.
-        payload = [
-            column if column in present else f"CAST({'array()' if kind.startswith('array') else 'NULL'} AS {kind}) AS {column}"
-            for column, kind in columns.items()
-        ]
-        return frame.selectExpr(f"int(({tile}) % {tasks}) AS _task", f"{tile} AS _tile", f"{number}Y AS _input", *payload)
+        address = f"int(({tile}) % {tasks}) AS _task", f"{tile} AS _tile", f"{number}Y AS _input"
+        payload = [name if name in present else f"{_padding(kind)} AS {name}" for name, kind in types.items()]
+        return frame.selectExpr(*address, *payload)
+
+
+def _padding(kind: str) -> str:
+    """An empty array rather than a null one, which Spark converts to Arrow many times more slowly."""
+    return f"CAST({'array()' if kind.startswith('array') else 'NULL'} AS {kind})"

@@ -53,4 +53,5 @@ def recommend_from_transactions(
     outcomes = evaluation.list_outcomes(lists.withColumn("run_id", F.lit(0)), train, test, [size])
     figures = evaluation.hit_rate(outcomes).first()
     log.info("lists scored on the test split: %s", figures)
-    return Recommendations(with_names(lists, products, customers).select(*NAMED_ENTRY, "estimate"), figures and figures.hit_rate)
+    named = with_names(lists, products, customers).select(*NAMED_ENTRY, "estimate")
+    return Recommendations(named, figures.hit_rate if figures else None)

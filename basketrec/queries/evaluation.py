@@ -20,7 +20,8 @@ def new_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each list, what the customer was offered, had bought, went on to buy and newly tried."""
     tables = Tables(spark, data_dir)
-    report = evaluation.customer_report(offered(tables.offer_lists, leave_one_out=False), *train_and_test(tables.ratings))
+    top = offered(tables.offer_lists, leave_one_out=False)
+    report = evaluation.customer_report(top, *train_and_test(tables.ratings))
     return with_name(report, tables.customers, "customer").select(*LIST, "customer_name", *report.drop(*LIST).columns)
 
 
@@ -45,7 +46,8 @@ def n_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean precision and recall at list sizes 3, 5 and 10, to choose among them."""
     tables = Tables(spark, data_dir)
     whole_lists = offered(tables.offer_lists, size=None, leave_one_out=False)
-    return evaluation.mean_precision_recall(evaluation.list_outcomes(whole_lists, *train_and_test(tables.ratings), (3, 5, 10)))
+    outcomes = evaluation.list_outcomes(whole_lists, *train_and_test(tables.ratings), sizes=(3, 5, 10))
+    return evaluation.mean_precision_recall(outcomes)
 
 
 def holdout_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,4 +102,5 @@ def _outcomes(tables: Tables) -> DataFrame:
 
 
 def _holdout_outcomes(tables: Tables) -> DataFrame:
-    return evaluation.holdout_outcomes(offered(tables.offer_lists, leave_one_out=True), favourites(triples(tables.ratings)))
+    hidden = favourites(triples(tables.ratings))
+    return evaluation.holdout_outcomes(offered(tables.offer_lists, leave_one_out=True), hidden)

@@ -97,7 +97,8 @@ FROM cut GROUP BY run_id, n"""
 
 HOLDOUT_HIT_RATES = f"""
 WITH {_FINDS}
-SELECT run_id, count(*) AS n_customers, count(*) FILTER (found) AS n_found, {half_even("n_found / n_customers")} AS loo_rate
+SELECT run_id, count(*) AS n_customers, count(*) FILTER (found) AS n_found,
+    {half_even("n_found / n_customers")} AS loo_rate
 FROM finds GROUP BY run_id"""
 
 HOLDOUT_FINDS = f"WITH {_FINDS} SELECT run_id, customer_id FROM finds WHERE found"

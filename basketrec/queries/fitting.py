@@ -10,7 +10,6 @@ from basketrec.models import diagnostics
 from basketrec.models.base import stack_parts
 from basketrec.models.embeddings import EmbeddingModel, sides_of
 from basketrec.operators.accuracy import rating_error
-from basketrec.operators.joins import Lookup
 from basketrec.operators.ratings import FREQUENCY1, QUANTITY, of_kind, train_and_test, triples
 from basketrec.operators.splitting import PAIR, TEST, TRAIN, in_both_splits
 from basketrec.sources.tables import Tables
@@ -27,7 +26,8 @@ def normal_predictor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def baseline_als(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer and product biases of the quantities after ten alternating sweeps."""
-    return _parameters(spark, data_dir, models.Baseline(), [QUANTITY]).select("entity", "id", "n_ratings", "bias", "global_mean")
+    fitted = _parameters(spark, data_dir, models.Baseline(), [QUANTITY])
+    return fitted.select("entity", "id", "n_ratings", "bias", "global_mean")
 
 
 def baseline_sgd(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,10 +74,11 @@ def co_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     ratings = Tables(spark, data_dir).ratings
     model = models.CoClustering().fit(triples(ratings, FREQUENCY1))
     customers, products = sides_of(model.parameters)
-    product_clusters = Lookup.counted(products.selectExpr("product_id", "cluster AS product_cluster"), model.data.n_products)
-    estimates = model.transform(product_clusters.join(of_kind(ratings, FREQUENCY1), "product_id", "left"))
-    return estimates.join(customers.selectExpr("customer_id", "cluster AS customer_cluster"), "customer_id", "left").select(
-        "split", *PAIR, _actual(), "customer_cluster", "product_cluster", "estimate"
+    product_clusters = model.data.product_lookup(products.selectExpr("product_id", "cluster AS product_cluster"))
+    return (
+        model.transform(product_clusters.join(of_kind(ratings, FREQUENCY1), "product_id", "left"))
+        .join(customers.selectExpr("customer_id", "cluster AS customer_cluster"), "customer_id", "left")
+        .select("split", *PAIR, _actual(), "customer_cluster", "product_cluster", "estimate")
     )
 
 
@@ -96,8 +97,9 @@ def predict_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 def holdout_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline's error on the test split of every rating kind; all kinds are fitted in the same sweeps."""
     ratings = Tables(spark, data_dir).ratings
-    kinds = F.lit(sorted(row.rating_kind for row in in_both_splits(ratings, "rating_kind").collect())).cast("array<string>")
-    parts = ratings.withColumn("part", (F.array_position(kinds, F.col("rating_kind")) - 1).cast("int")).where("part >= 0")
+    kinds = sorted(row.rating_kind for row in in_both_splits(ratings, "rating_kind").collect())
+    position = F.array_position(F.lit(kinds).cast("array<string>"), F.col("rating_kind"))
+    parts = ratings.where(position > 0).withColumn("part", (position - 1).cast("int"))
     train, test = (parts.where(F.col("split") == split) for split in (TRAIN, TEST))
     counts = F.count("*").alias("n_test"), F.count_if(~F.col("is_known")).alias("n_unknown")
     return rating_error(models.Baseline().fit(train).transform(test), ["rating_kind"], *counts)
@@ -120,4 +122,5 @@ def _parameters(spark: SparkSession, data_dir: str, recommender: models.Recommen
 
 
 def _ranking_embeddings(spark: SparkSession, data_dir: str, loss: str) -> DataFrame:
-    return _parameters(spark, data_dir, models.PairwiseRanker(loss), [QUANTITY]).select("entity", "id", "bias", "factors")
+    fitted = _parameters(spark, data_dir, models.PairwiseRanker(loss), [QUANTITY])
+    return fitted.select("entity", "id", "bias", "factors")

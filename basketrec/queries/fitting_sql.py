@@ -8,7 +8,8 @@ BASELINE_BIASES = f"""{_FITTED}
 SELECT 'customer' AS entity, customer_id AS id, n_ratings, bias, mu AS global_mean FROM bu10 JOIN scale USING (fit)
 UNION ALL SELECT 'product', product_id, n_ratings, bias, mu FROM bi10 JOIN scale USING (fit)"""
 
-UNSEEN_ESTIMATES = f"{_FITTED} SELECT customer_id, product_id, mu AS actual, estimate FROM ({baseline_estimates(UNSEEN)})"
+UNSEEN_ESTIMATES = f"""{_FITTED}
+SELECT customer_id, product_id, mu AS actual, estimate FROM ({baseline_estimates(UNSEEN)})"""
 
 HOLDOUT_ESTIMATES = f"""{_FITTED}
 SELECT customer_id, product_id, rating AS actual, estimate, is_known

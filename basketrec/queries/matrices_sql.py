@@ -10,7 +10,10 @@ _POSITIONS = ",".join(
     for entity in ("customer", "product")
 )
 _CELLS = """
-cells AS (SELECT customer_id, unnest((SELECT list(DISTINCT product_id) FROM train)) AS product_id FROM train GROUP BY customer_id)"""
+cells AS (
+    SELECT customer_id, unnest((SELECT list(DISTINCT product_id) FROM train)) AS product_id
+    FROM train GROUP BY customer_id
+)"""
 
 MATRIX_SUMMARY = f"""
 SELECT rating_kind, split, count(*) AS n_ratings, count(DISTINCT customer_id) AS n_customers,
@@ -39,11 +42,13 @@ UNION ALL SELECT 'product', * FROM product_positions"""
 SPARSE_ROWS = f"""
 WITH {splits("frequency1")}, {_POSITIONS},
 known AS (
-    SELECT split, customer_id, list(product_idx ORDER BY product_idx) AS places, list(rating ORDER BY product_idx) AS given
+    SELECT split, customer_id, list(product_idx ORDER BY product_idx) AS places,
+        list(rating ORDER BY product_idx) AS given
     FROM ratings JOIN product_positions USING (product_id) WHERE rating_kind = 'frequency1' AND rating <> 0 GROUP BY ALL
 )
 SELECT split, customer_id, customer_idx, coalesce(places, []) AS product_idx, coalesce(given, []) AS rating_values
-FROM (SELECT *, unnest(['train', 'test']) AS split FROM customer_positions) LEFT JOIN known USING (split, customer_id)"""
+FROM (SELECT *, unnest(['train', 'test']) AS split FROM customer_positions)
+LEFT JOIN known USING (split, customer_id)"""
 
 HOLDOUT_AUDIT = f"""
 WITH {splits()}, {FAVOURITES}, {NAMES}

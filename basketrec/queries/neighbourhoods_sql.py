@@ -52,7 +52,8 @@ def neighbour_estimates(pairs: str, measure: str = "msd", k: int = 40, min_suppo
             ) rater USING (fit, product_id)
             JOIN similarities USING (fit, customer_id, neighbour_id)
             WHERE n_shared >= {min_support} AND round(s, 9) > 0
-            QUALIFY row_number() OVER (PARTITION BY fit, p.customer_id, product_id ORDER BY round(s, 9) DESC, neighbour_id) <= {k}
+            QUALIFY row_number()
+                OVER (PARTITION BY fit, p.customer_id, product_id ORDER BY round(s, 9) DESC, neighbour_id) <= {k}
         ) GROUP BY fit, customer_id, product_id
     ) USING (fit, customer_id, product_id)"""
 
@@ -104,4 +105,5 @@ SLOPE_ONE_ESTIMATES = f"""{_TABLES}
 SELECT customer_id, product_id, actual, estimate, n_products, NOT is_known AS was_impossible
 FROM ({slope_one_estimates(_TEST)})"""
 
-SLOPE_ONE_LISTS = f"{_TABLES} SELECT customer_id, rank, product_id, estimate FROM ({top_five(slope_one_estimates(UNSEEN))})"
+SLOPE_ONE_LISTS = f"""{_TABLES}
+SELECT customer_id, rank, product_id, estimate FROM ({top_five(slope_one_estimates(UNSEEN))})"""

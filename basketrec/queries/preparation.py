@@ -14,15 +14,14 @@ def load_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product and customer lists reduced to one name per id, with how many rows and names each id had."""
     tables = Tables(spark, data_dir)
     stored = preparation.load_dimensions(spark, tables.products, tables.customers, scratch_folder(spark, "dimensions"))
-    renamed = {
-        entity: table.withColumnsRenamed({f"{entity}_id": "id", f"{entity}_name": "name"}) for entity, table in stored.items()
-    }
-    return union_labelled("entity", renamed)
+    columns = "id", "name", "source_rows", "distinct_names"
+    return union_labelled("entity", {entity: table.toDF(*columns) for entity, table in stored.items()})
 
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product sales only, under each product's latest id, with one row per invoice and product."""
-    return preparation.clean_transactions(Tables(spark, data_dir).invoice_lines, scratch_folder(spark, "cleaning")).lines
+    lines = Tables(spark, data_dir).invoice_lines
+    return preparation.clean_transactions(lines, scratch_folder(spark, "cleaning")).lines
 
 
 def split_and_align(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,8 @@ def _debiased(source: str) -> str:
     FROM (
         SELECT *, total // n + (2 * (total % n) > n OR (2 * (total % n) = n AND (total // n) % 2 = 1))::INT AS mean
         FROM (
-            SELECT *, 10 * round(rating * 100)::BIGINT AS own, sum(own) OVER product AS total, count(*) OVER product AS n
+            SELECT *, 10 * round(rating * 100)::BIGINT AS own,
+                sum(own) OVER product AS total, count(*) OVER product AS n
             FROM {source} WHERE rating_kind IN ('frequency1', 'frequency2')
             WINDOW product AS (PARTITION BY rating_kind, split, product_id)
         )
@@ -40,7 +41,10 @@ PREPARED = f"""{STAGES},
 plain AS MATERIALIZED (
     SELECT unnest(['quantity', 'frequency1', 'frequency2']) AS rating_kind, split, customer_id, product_id,
         unnest([units, {half_even("n_lines / n_invoices")}, {half_even("n_lines / n_quantities")}]) AS rating
-    FROM (SELECT split, customer_id, product_id, sum(quantity) AS units, count(*) AS n_lines FROM shared_products GROUP BY ALL)
+    FROM (
+        SELECT split, customer_id, product_id, sum(quantity) AS units, count(*) AS n_lines
+        FROM shared_products GROUP BY ALL
+    )
     JOIN (
         SELECT split, customer_id, count(DISTINCT invoice_id) AS n_invoices, count(DISTINCT quantity) AS n_quantities
         FROM shared_products GROUP BY ALL

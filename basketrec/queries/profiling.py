@@ -60,10 +60,9 @@ def ambiguous_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names on the lines, looked up in the product and customer lists."""
     tables = Tables(spark, data_dir)
-    listings = {"product": tables.products, "customer": tables.customers}
-    return union_labelled(
-        "entity", {entity: names.resolve_names(tables.invoice_lines, listing, entity) for entity, listing in listings.items()}
-    )
+    products = names.resolve_names(tables.invoice_lines, tables.products, "product")
+    customers = names.resolve_names(tables.invoice_lines, tables.customers, "customer")
+    return union_labelled("entity", {"product": products, "customer": customers})
 
 
 def quantity_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,13 +88,16 @@ def customer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def activity_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many customers have each number of products and of invoices, with histogram bin and density."""
     counts = profiling.activity_counts(split_by_time(Tables(spark, data_dir).invoice_lines))
-    measures = counts.selectExpr("split", "n_products AS products", "n_invoices AS invoices").unpivot("split", None, "measure", "n")
-    return distributions.value_distribution(measures, ["split", "measure"], "n").withColumnRenamed("count", "n_customers")
+    renamed = counts.selectExpr("split", "n_products AS products", "n_invoices AS invoices")
+    measures = renamed.unpivot("split", None, "measure", "n")
+    distribution = distributions.value_distribution(measures, ["split", "measure"], "n")
+    return distribution.withColumnRenamed("count", "n_customers")
 
 
 def rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """A ten-bin histogram of every rating kind and split."""
-    return distributions.histogram(Tables(spark, data_dir).ratings, _MATRIX, "rating").withColumnRenamed("n", "n_ratings")
+    bins = distributions.histogram(Tables(spark, data_dir).ratings, _MATRIX, "rating")
+    return bins.withColumnRenamed("n", "n_ratings")
 
 
 def rating_density(spark: SparkSession, data_dir: str) -> DataFrame:

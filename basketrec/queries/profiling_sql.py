@@ -45,7 +45,8 @@ DATASET_SUMMARY = " UNION ALL ".join(
 
 TIME_SUMMARY = f"""
 WITH {_DATED}
-SELECT split, sum(n)::BIGINT AS n_rows, count(*) AS n_times, first(delivered_at ORDER BY n DESC, delivered_at) AS top_time,
+SELECT split, sum(n)::BIGINT AS n_rows, count(*) AS n_times,
+    first(delivered_at ORDER BY n DESC, delivered_at) AS top_time,
     max(n) AS top_rows, min(delivered_at) AS first_at, max(delivered_at) AS last_at
 FROM (SELECT split, delivered_at, count(*) AS n FROM dated GROUP BY ALL) GROUP BY split"""
 
@@ -70,7 +71,8 @@ WITH sold AS (SELECT * FROM invoice_lines WHERE {HAS_UNITS}),
 scoped AS (
     SELECT 'raw' AS scope, quantity AS units FROM sold
     UNION ALL SELECT {SPLIT}, quantity FROM sold WHERE delivered_at IS NOT NULL
-    UNION ALL SELECT 'per_invoice', sum(quantity) FROM sold WHERE product_name IS NOT NULL GROUP BY invoice_id, product_name
+    UNION ALL SELECT 'per_invoice', sum(quantity) FROM sold WHERE product_name IS NOT NULL
+    GROUP BY invoice_id, product_name
 )
 SELECT scope, row_number() OVER (PARTITION BY scope ORDER BY n_lines DESC, quantity)::INT AS rank, quantity, n_lines
 FROM (SELECT scope, round(units, 6) AS quantity, count(*) AS n_lines FROM scoped GROUP BY ALL) QUALIFY rank <= 10"""
@@ -88,7 +90,9 @@ FROM activity WINDOW broadest AS (PARTITION BY split ORDER BY n_products DESC, c
 
 ACTIVITY_DISTRIBUTION = f"""
 WITH {_ACTIVITY},
-measured AS (SELECT split, unnest(['products', 'invoices']) AS measure, unnest([n_products, n_invoices]) AS own FROM activity),
+measured AS (
+    SELECT split, unnest(['products', 'invoices']) AS measure, unnest([n_products, n_invoices]) AS own FROM activity
+),
 curves AS (
     SELECT split, measure, min(own) AS lo, max(own) AS hi, stddev_samp(own) * pow(count(*), -0.2) AS h
     FROM measured GROUP BY split, measure
@@ -114,8 +118,8 @@ GROUP BY rating_kind, split, bin, lo, w, total"""
 
 RATING_DENSITIES = """
 WITH points AS (
-    SELECT rating_kind, split, min(rating) AS lo, max(rating) AS hi, stddev_samp(rating) * pow(count(*), -0.2) AS bandwidth,
-        unnest(range(1000)) AS point
+    SELECT rating_kind, split, min(rating) AS lo, max(rating) AS hi,
+        stddev_samp(rating) * pow(count(*), -0.2) AS bandwidth, unnest(range(1000)) AS point
     FROM ratings GROUP BY rating_kind, split HAVING lo < hi
 ),
 curves AS (

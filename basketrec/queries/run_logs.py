@@ -38,8 +38,12 @@ def log_evaluations(spark: SparkSession, data_dir: str) -> DataFrame:
     log = RunLogs(spark, scratch_folder(spark, "logs")).evaluation
     log.replace(tables.evaluation_log)
     lists = offered(tables.offer_lists, leave_one_out=False)
-    entries = bookkeeping.log_list_evaluations(lists, tables.ratings, tables.training_log, log, tables.path("offer_lists"))
-    return entries.select("run_id", "logged_at", "algorithm", "hit_customers", "eligible_customers", *schemas.HEADLINE_METRICS)
+    entries = bookkeeping.log_list_evaluations(
+        lists, tables.ratings, tables.training_log, log, tables.path("offer_lists")
+    )
+    return entries.select(
+        "run_id", "logged_at", "algorithm", "hit_customers", "eligible_customers", *schemas.HEADLINE_METRICS
+    )
 
 
 def read_run_logs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +75,9 @@ def metric_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 def extreme_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each family's best runs on every metric and its worst by hit rate."""
     extremes = comparison.extreme_runs(Tables(spark, data_dir).evaluation_log)
-    return extremes.select("metric", "extreme", "entry_id", "family", "run_id", "algorithm", "rating_kind", "metric_basis", "value")
+    return extremes.select(
+        "metric", "extreme", "entry_id", "family", "run_id", "algorithm", "rating_kind", "metric_basis", "value"
+    )
 
 
 def run_details(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,7 +47,8 @@ LEFT JOIN trained USING (run_id) WHERE threshold = 1 AND n = 5"""
 LOGGED_FIGURES = " UNION ALL ".join(
     f"""
     SELECT '{log}' AS log_name, entry_id, '{field}' AS field, run_id, {figure(field)} AS value,
-        CASE WHEN value IS NOT NULL THEN 'ok' WHEN coalesce({field}, '-') = '-' THEN 'absent' ELSE 'unreadable' END AS status
+        CASE WHEN value IS NOT NULL THEN 'ok' WHEN coalesce({field}, '-') = '-' THEN 'absent'
+            ELSE 'unreadable' END AS status
     FROM {log}_log"""
     for log, fields in _FIELDS.items()
     for field in fields
@@ -68,7 +69,8 @@ FROM runs"""
 
 METRIC_RANGES = f"""
 WITH {_RUNS}
-SELECT family, rating_kind, metric_basis, metric, count(value) AS n_values, min(value) AS min_value, max(value) AS max_value
+SELECT family, rating_kind, metric_basis, metric, count(value) AS n_values,
+    min(value) AS min_value, max(value) AS max_value
 FROM by_metric GROUP BY ALL"""
 
 EXTREME_RUNS = f"""

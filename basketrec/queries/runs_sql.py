@@ -16,7 +16,12 @@ LISTS_FROM_TRANSACTIONS = named_baseline_lists(f"{PREPARED}, {splits(source='pre
 
 BASELINE_HOLDOUT_LISTS = f"""
 WITH {splits()}, {FAVOURITES},
-{baseline("SELECT 0 AS fit, 15 AS reg_u, 10 AS reg_i, * FROM train ANTI JOIN favourites USING (customer_id, product_id)")},
-lists AS (SELECT customer_id, list(product_id ORDER BY rank) AS listed FROM ({top_five(baseline_estimates(UNSEEN))}) GROUP BY ALL)
-SELECT customer_id, product_id AS held_out_id, coalesce(listed, []) AS product_ids, list_contains(product_ids, product_id) AS found
+remaining AS (FROM train ANTI JOIN favourites USING (customer_id, product_id)),
+{baseline("SELECT 0 AS fit, 15 AS reg_u, 10 AS reg_i, * FROM remaining")},
+lists AS (
+    SELECT customer_id, list(product_id ORDER BY rank) AS listed
+    FROM ({top_five(baseline_estimates(UNSEEN))}) GROUP BY ALL
+)
+SELECT customer_id, product_id AS held_out_id, coalesce(listed, []) AS product_ids,
+    list_contains(product_ids, product_id) AS found
 FROM favourites SEMI JOIN fitted USING (customer_id) LEFT JOIN lists USING (customer_id)"""

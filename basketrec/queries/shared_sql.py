@@ -79,7 +79,8 @@ def baseline_estimates(pairs: str, sweeps: int = 10) -> str:
 
 
 UNSEEN = """
-    SELECT * FROM (SELECT DISTINCT fit, customer_id FROM fitted) JOIN (SELECT DISTINCT fit, product_id FROM fitted) USING (fit)
+    SELECT * FROM (SELECT DISTINCT fit, customer_id FROM fitted)
+    JOIN (SELECT DISTINCT fit, product_id FROM fitted) USING (fit)
     ANTI JOIN fitted USING (fit, customer_id, product_id)"""
 
 

@@ -54,7 +54,8 @@ _KNN_ESTIMATES = " UNION ALL ".join(
 )
 
 KNN_GRID = f"""
-WITH {_folded(3)}, {baseline("SELECT 15 AS reg_u, 10 AS reg_i, * FROM folded WHERE NOT held_out")}, {SIMILARITIES}, {PROFILES}
+WITH {_folded(3)}, {baseline("SELECT 15 AS reg_u, 10 AS reg_i, * FROM folded WHERE NOT held_out")},
+{SIMILARITIES}, {PROFILES}
 SELECT k, similarity, min_support, test_rmse,
     row_number() OVER (ORDER BY round(test_rmse, 9), k, similarity, min_support)::INT AS rank
 FROM ({_mean_errors(_KNN_ESTIMATES, "k, similarity, min_support")})"""

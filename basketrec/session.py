@@ -12,6 +12,9 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Tiles are bounded already, and measuring every Arrow batch after every row costs more than filling it.
     "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
+    # Iterative jobs run the same stages again and again; these let them reuse the generated code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.streaming.stateStore.providerClass": (

@@ -33,27 +33,28 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     forgives stray quotes and loose numbers, so the shape is checked before it and the types after it.
     """
     as_text = schemas.schema_of(**dict.fromkeys(_FIELDS, schemas.TEXT)).toDDL()
-    text = F.col("line_text")
+    text, raw, typed = F.col("line_text"), F.col("raw"), F.col("typed")
 
-    def typed(name: str) -> Column:
-        raw = F.nullif(F.col("raw")[name], F.lit(""))
-        return _PARSERS.get(_FIELDS[name], lambda same: same)(raw).alias(name)
+    def parsed(name: str) -> Column:
+        field = F.nullif(raw[name], F.lit(""))
+        return (field if _FIELDS[name] == schemas.TEXT else _PARSERS[_FIELDS[name]](field)).alias(name)
 
     def unreadable(*types) -> Column:
-        lost = [(F.col("raw")[name] != "") & F.col("typed")[name].isNull() for name in _FIELDS if _FIELDS[name] in types]
+        lost = [(raw[name] != "") & typed[name].isNull() for name in _FIELDS if _FIELDS[name] in types]
         return F.array_contains(F.array(*lost), True)
 
     problem = (
-        F.when(F.col("raw").isNull(), "shape")
-        .when(F.col("typed.invoice_id").isNull() | unreadable(schemas.LONG, schemas.DOUBLE), "number")
+        F.when(raw.isNull(), "shape")
+        .when(typed["invoice_id"].isNull() | unreadable(schemas.LONG, schemas.DOUBLE), "number")
         .when(unreadable(schemas.TIME), "time")
     )
+    fields = [F.when(F.isnull("problem"), typed[name]).alias(name) for name in _FIELDS]
     return (
         lines.where((F.col("line_no") != 1) & (text != ""))
         .withColumn("raw", F.when(text.rlike(_WELL_SHAPED), F.from_csv(text, as_text, _CSV_OPTIONS)))
-        .withColumn("typed", F.struct(*map(typed, _FIELDS)))
+        .withColumn("typed", F.struct(*map(parsed, _FIELDS)))
         .withColumn("problem", problem)
-        .select(*lines.columns, "problem", *[F.when(F.isnull("problem"), F.col("typed")[name]).alias(name) for name in _FIELDS])
+        .select(*lines.columns, "problem", *fields)
     )
 
 
@@ -70,7 +71,9 @@ class ExportLoader:
 
     def load_new_files(self, files_per_batch: int = 10_000) -> "ExportLoader":
         """Load every file that has not been loaded yet. After a stop, each file still counts exactly once."""
-        reader = self.spark.readStream.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True, lineSep="\n")
+        reader = self.spark.readStream.options(
+            maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True, lineSep="\n"
+        )
         raw = reader.text(self.inbox).select(
             self._relative_path().alias("file_name"),
             F.col("_metadata.file_block_start").alias("block_start"),

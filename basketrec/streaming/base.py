@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from basketrec import schemas
-from basketrec.workspace import cached
+from basketrec.workspace import materialize
 
 
 def read_arrivals(spark: SparkSession, inbox: str, files_per_batch: int = 1000) -> DataFrame:
@@ -76,6 +76,6 @@ class UpsertJob(StreamJob):
         return {"totals": self._totals().writeStream.outputMode("update").foreachBatch(self._store_batch)}
 
     def _store_batch(self, changed: DataFrame, batch_id: int) -> None:
-        # Computing the batch is what advances the state store, so it must happen even if nothing is written.
-        with cached(changed):
-            self._store(changed, f"batch {batch_id}")
+        # Computing the batch is what advances the state store, so it must happen exactly once, even if nothing is
+        # written. A cache would not do: self-joins of the batch bypass it.
+        self._store(materialize(changed), f"batch {batch_id}")

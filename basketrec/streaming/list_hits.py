@@ -22,7 +22,9 @@ class LiveListHits(UpsertJob):
     Purchases are summed per customer and product before they meet the offers, so that join has no hot key.
     """
 
-    def __init__(self, lines: DataFrame, offer_lists: DataFrame, folder: str, since: datetime = CUTOFF, size: int = LIST_SIZE):
+    def __init__(
+        self, lines: DataFrame, offer_lists: DataFrame, folder: str, since: datetime = CUTOFF, size: int = LIST_SIZE
+    ):
         super().__init__(lines, folder)
         self.since = since
         self.offers = offered(offer_lists, size, leave_one_out=False).withColumnRenamed("rank", "list_rank")
@@ -33,8 +35,12 @@ class LiveListHits(UpsertJob):
 
     def _totals(self) -> DataFrame:
         bought = purchases(self.lines).where(~delivered_before(self.since))
-        events = union_all([bought.select(*PAIR, "delivered_at"), first_sightings(bought, PAIR, "invoice_id", "invoices")])
-        return events.groupBy(*PAIR).agg(F.min("delivered_at").alias("first_hit_at"), F.sum("invoices").alias("n_invoices"))
+        events = union_all(
+            [bought.select(*PAIR, "delivered_at"), first_sightings(bought, PAIR, "invoice_id", "invoices")]
+        )
+        return events.groupBy(*PAIR).agg(
+            F.min("delivered_at").alias("first_hit_at"), F.sum("invoices").alias("n_invoices")
+        )
 
     def _store(self, changed: DataFrame, label: str) -> None:
         self.table.upsert(self.offers.join(changed, PAIR), label)

@@ -51,5 +51,5 @@ class LiveRatings(UpsertJob):
             .groupBy("customer_id")
             .agg(F.max("customer_invoices").alias("customer_invoices"))
         )
-        ratings = pairs.join(customers, "customer_id").withColumn("frequency1", rate("pair_invoices", "customer_invoices"))
-        self.table.upsert(ratings, label)
+        frequency = rate("pair_invoices", "customer_invoices")
+        self.table.upsert(pairs.join(customers, "customer_id").withColumn("frequency1", frequency), label)

@@ -69,26 +69,38 @@ def _invoice_lines(chance: random.Random) -> list[tuple]:
     lines = []
     for invoice in range(450):
         customer = chance.choice([WALK_IN] * 8 + CUSTOMERS[1:9] * 2 + [chance.choice(CUSTOMERS)])
-        time = CUTOFF + chance.choice([timedelta(days=chance.randint(-9, 9)), timedelta(microseconds=chance.randint(-1, 0))])
+        time = CUTOFF + chance.choice(
+            [timedelta(days=chance.randint(-9, 9)), timedelta(microseconds=chance.randint(-1, 0))]
+        )
         for product in chance.choices(PRODUCTS[time >= CUTOFF :], k=chance.randint(1, 4)):
             who = mostly(customer), mostly(NAMES[customer % len(NAMES)], *NAMES)
             what = mostly(product), mostly(usual_names[product])
-            amounts = [mostly(value, *BAD_NUMBERS) for value in (chance.choice([1.0, 1.0, 2.0, 0.25, 7.0]), 2.5, invoice + 1.0)]
+            amounts = [
+                mostly(value, *BAD_NUMBERS) for value in (chance.choice([1.0, 1.0, 2.0, 0.25, 7.0]), 2.5, invoice + 1.0)
+            ]
             line = (len(lines), invoice, *who, *what, mostly(time, None, CUTOFF), *amounts)
             lines += [line] * mostly(1, 2, 3)
     return lines
 
 
 def _ratings(chance: random.Random) -> list[tuple]:
-    values = {"quantity": [0.0, 1.0, 1.0, 1.0, 2.0, 0.1, 9.5], "frequency1": [0.0, 0.01, 0.02, 0.29, 1.0], "frequency2": [0.57]}
+    values = {
+        "quantity": [0.0, 1.0, 1.0, 1.0, 2.0, 0.1, 9.5],
+        "frequency1": [0.0, 0.01, 0.02, 0.29, 1.0],
+        "frequency2": [0.57],
+    }
     rows = []
-    for split, customers, products in (("train", CUSTOMERS[:-2], PRODUCTS[1:]), ("test", CUSTOMERS[:20] + CUSTOMERS[25:], PRODUCTS)):
+    for split, customers, products in (
+        ("train", CUSTOMERS[:-2], PRODUCTS[1:]), ("test", CUSTOMERS[:20] + CUSTOMERS[25:], PRODUCTS)
+    ):
         for customer in customers:
             count = len(products) if customer == WALK_IN else chance.choice([1, 2, 3, 5, 8, 11])
             for product in chance.sample(products, count):
                 rows += [(customer, product, chance.choice(scale), kind, split) for kind, scale in values.items()]
     always_alike = [(500, product, 0.1, "quantity", "train") for product in PRODUCTS[1:8]]
-    loner = [(501, 777, 3.0, "quantity", "train"), (501, 100, 1.0, "quantity", "test"), (500, 100, 1.0, "quantity", "test")]
+    loner = [
+        (501, 777, 3.0, "quantity", "train"), (501, 100, 1.0, "quantity", "test"), (500, 100, 1.0, "quantity", "test")
+    ]
     stray_kinds = [(1, 1, 1.0, "Quantity", "train"), (1, 1, 2.0, "other", "train"), (2, 1, 3.0, "other", "test")]
     return rows + always_alike + loner + stray_kinds
 
@@ -98,7 +110,9 @@ def _offer_lists(chance: random.Random) -> list[tuple]:
         (customer, run, run in (3, 4), rank, product)
         for run, customers in enumerate([CUSTOMERS, CUSTOMERS[::2], [998], [*CUSTOMERS, 998], [998]])
         for customer in customers
-        for rank, product in enumerate(chance.choice([PRODUCTS[:4], chance.sample(PRODUCTS, chance.randint(1, 10))]), start=1)
+        for rank, product in enumerate(
+            chance.choice([PRODUCTS[:4], chance.sample(PRODUCTS, chance.randint(1, 10))]), start=1
+        )
     ]
 
 
@@ -122,14 +136,21 @@ def _logs(chance: random.Random) -> dict[str, list[tuple]]:
     def texts(count):
         return chance.choices(["-", "grid", "{}"], k=count)
 
-    trials = [(run, trial, *labels(), *texts(2), *scores(9)) for run in range(15, 45) for trial in range(1, chance.randint(2, 7))]
+    trials = [
+        (run, trial, *labels(), *texts(2), *scores(9))
+        for run in range(15, 45)
+        for trial in range(1, chance.randint(2, 7))
+    ]
     results = [
         (study, "quantity", algorithm, *chance.choice([[0.0] * 4, [0.0, 0.0, None, 0.0], scores(4), scores(4)]))
         for study in range(25)
         for algorithm in ("nmf", "NMF", "slope_one")
     ]
     return dict(
-        training_log=[(entry, chance.randrange(20), CUTOFF, *labels(), *texts(3), *chance.choices(FIGURES, k=4)) for entry in range(30)],
+        training_log=[
+            (entry, chance.randrange(20), CUTOFF, *labels(), *texts(3), *chance.choices(FIGURES, k=4))
+            for entry in range(30)
+        ],
         evaluation_log=[
             (entry, chance.randrange(30), CUTOFF, *labels(), 5, *texts(1), 1, 2, 3, *chance.choices(FIGURES, k=7))
             for entry in range(120)

@@ -11,8 +11,11 @@ def read_splits(folder: str, kind: str = "quantity") -> tuple[pd.DataFrame, pd.D
 
 def score_matrix(parameters: pd.DataFrame, train: pd.DataFrame) -> pd.DataFrame:
     """Biases plus dot products for all customers and products, with the implicit term if there is one."""
-    customers, products = (parameters[parameters.entity == side].set_index("id").sort_index() for side in ("customer", "product"))
-    assert list(customers.index) == sorted(set(train.customer_id)) and list(products.index) == sorted(set(train.product_id))
+    customers, products = (
+        parameters[parameters.entity == side].set_index("id").sort_index() for side in ("customer", "product")
+    )
+    assert list(customers.index) == sorted(set(train.customer_id))
+    assert list(products.index) == sorted(set(train.product_id))
     scores = pd.DataFrame(0.0, customers.index, products.index)
     tastes = np.stack(customers.factors)
     if "implicit_factors" in parameters:
@@ -40,7 +43,9 @@ def estimates(parameters: pd.DataFrame, train: pd.DataFrame, pairs: pd.DataFrame
     def estimate(customer: int, product: int) -> float:
         if customer in scores.index and product in scores.columns:
             return scores.at[customer, product] + (0 if biases is None else mean)
-        return mean if biases is None else mean + biases.get(("customer", customer), 0) + biases.get(("product", product), 0)
+        if biases is None:
+            return mean
+        return mean + biases.get(("customer", customer), 0) + biases.get(("product", product), 0)
 
     return np.clip(list(map(estimate, pairs.customer_id, pairs.product_id)), train.rating.min(), train.rating.max())
 

@@ -59,8 +59,8 @@ def test_quartiles_are_within_their_rank_error(spark, tables_dir):
 
 @pytest.mark.parametrize("group_size", [192, 768])
 def test_approximate_neighbours_are_true_pairs_and_mostly_the_best(group_size, spark, tables_dir):
-    every_pair = f"WITH {shared_sql.splits()}, {shared_sql.baseline()}, {neighbourhoods_sql.SIMILARITIES} FROM similarities"
-    pairs = run_sql(tables_dir, every_pair).to_pandas()
+    tables = f"WITH {shared_sql.splits()}, {shared_sql.baseline()}, {neighbourhoods_sql.SIMILARITIES}"
+    pairs = run_sql(tables_dir, f"{tables} FROM similarities").to_pandas()
     best = run_sql(tables_dir, neighbourhoods_sql.NEAREST_BY_MSD).to_pandas()
     found = approx_nearest_customers(triples(Tables(spark, tables_dir).ratings), group_size=group_size).toPandas()
 

@@ -51,7 +51,9 @@ def test_cleaning_reports_its_counts_and_a_rerun_replaces_the_table(lines, folde
         cleaned = preparation.clean_transactions(lines, folder)
     assert cleaned.by_status == {"accepted": 10, "not_positive": 1, "non_product": 1}
     assert cleaned.n_merged == 9
-    assert rows_of(cleaned.lines.where("invoice_id = 1"), "line_id", "product_id", "quantity") == [(0, COFFEE, 2), (2, TEA, 1)]
+    assert rows_of(cleaned.lines.where("invoice_id = 1"), "line_id", "product_id", "quantity") == [
+        (0, COFFEE, 2), (2, TEA, 1)
+    ]
 
 
 def test_lines_with_missing_or_mistyped_columns_are_refused(lines, folder):
@@ -96,7 +98,9 @@ def test_kinds_are_found_by_any_alias_in_any_case():
 
 def test_a_product_mean_on_a_half_goes_to_the_even_thousandth(spark):
     frequencies = {1: [0.01, 0.0, 0.0, 0.0], 2: [0.03, 0.0, 0.0, 0.0]}
-    rows = [(i, product, value, "frequency1", "train") for product in (1, 2) for i, value in enumerate(frequencies[product])]
+    rows = [
+        (i, product, value, "frequency1", "train") for product in (1, 2) for i, value in enumerate(frequencies[product])
+    ]
     debiased = ratings.debias(frame(spark, rows, schemas.RATINGS.toDDL()))
     assert rows_of(debiased.select("product_id", "product_mean").distinct()) == [(1, 0.002), (2, 0.008)]
 

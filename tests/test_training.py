@@ -40,14 +40,17 @@ def planted():
     chance = np.random.default_rng(0)
     customers, products = np.divmod(np.arange(400 * 80), 80)
     own = customers % 4 == products % 4
-    cells = pd.DataFrame(dict(customer_id=customers, product_id=products, rating=1.0 + 3 * own + chance.integers(2, size=own.size)))
+    cells = pd.DataFrame(
+        dict(customer_id=customers, product_id=products, rating=1.0 + 3 * own + chance.integers(2, size=own.size))
+    )
     bought = cells[chance.random(own.size) < np.where(own, 0.6, 0.05)]
     held_out = chance.random(len(bought)) < 0.2
     return bought[~held_out], bought[held_out]
 
 
 @pytest.mark.parametrize(
-    "query, width, test_ratio", [(fitting.biased_mf, 100, 0.95), (fitting.svd_plus_plus, 20, 0.95), (fitting.nmf, 15, 0.99)]
+    "query, width, test_ratio",
+    [(fitting.biased_mf, 100, 0.95), (fitting.svd_plus_plus, 20, 0.95), (fitting.nmf, 15, 0.99)],
 )
 def test_factorisations_fit_quantities_and_predict_frequencies(query, width, test_ratio, spark, sample_dir):
     fitted = query(spark, sample_dir).toPandas()
@@ -99,7 +102,12 @@ def test_ranking_models_beat_popularity(query, spark, sample_dir):
 
 
 def test_co_clustering_lowers_the_train_error(spark, sample_dir):
-    train = fitting.co_clustering(spark, sample_dir).toPandas().query("split == 'train'").assign(rating=lambda rows: rows.actual)
+    train = (
+        fitting.co_clustering(spark, sample_dir)
+        .toPandas()
+        .query("split == 'train'")
+        .assign(rating=lambda rows: rows.actual)
+    )
     single = co_cluster_estimates(train.assign(customer_cluster=0, product_cluster=0))
     assert rmse(train.estimate, train) <= 0.95 * rmse(single, train)
 
@@ -111,13 +119,17 @@ def test_co_cluster_estimates_follow_from_the_clusters(spark, awkward_dir):
     assert np.allclose(rated.estimate, co_cluster_estimates(rated))
 
 
-@pytest.mark.parametrize("algorithm", [models.BiasedFactorization, models.ImplicitFactorization, models.NonNegativeFactorization])
+@pytest.mark.parametrize(
+    "algorithm", [models.BiasedFactorization, models.ImplicitFactorization, models.NonNegativeFactorization]
+)
 def test_estimates_and_lists_follow_from_the_parameters_of_each_trial(algorithm, spark, awkward_dir):
     train, test = train_and_test(Tables(spark, awkward_dir).ratings)
     trials = [algorithm(factors=3, epochs=4, merges=2), algorithm(factors=5, epochs=1)]
     model = algorithm.fit_trials(models.TrainingData.of(train), trials)
     known = train.toPandas()
-    results = [result.toPandas().groupby("trial") for result in (model.parameters, model.transform(test), model.recommend())]
+    results = [
+        result.toPandas().groupby("trial") for result in (model.parameters, model.transform(test), model.recommend())
+    ]
     for (_, parameters), (_, estimated), (_, lists) in zip(*results, strict=True):
         assert np.allclose(estimated.estimate, brute_force.estimates(parameters, known, estimated))
         expected = brute_force.top_five(brute_force.score_matrix(parameters, known), known)

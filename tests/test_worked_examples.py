@@ -38,7 +38,9 @@ def ratings(spark):
 
 @pytest.fixture
 def run(spark):
-    entries = [(0, who, rank, what) for who, (listed, *_) in HISTORIES.items() for rank, what in enumerate(listed, start=1)]
+    entries = [
+        (0, who, rank, what) for who, (listed, *_) in HISTORIES.items() for rank, what in enumerate(listed, start=1)
+    ]
     splits = ([(who, what, 1) for who, history in HISTORIES.items() for what in history[split]] for split in (1, 2))
     listed = frame(spark, entries, "run_id bigint, customer_id bigint, rank int, product_id bigint")
     return listed, *[frame(spark, rows, TRIPLES) for rows in splits]
@@ -54,6 +56,27 @@ def test_scores_of_the_unseen_pairs(recommender, ratings):
     assert best == [(A, pytest.approx(SCORES[recommender][3], abs=1e-6))]
 
 
+def test_a_wholesaler_keeps_neighbours_whose_similarity_rounds_to_zero_unless_told_otherwise(spark, ratings):
+    with_wholesaler = ratings.union(frame(spark, [(9, A, 1e6)], TRIPLES))
+    pair = frame(spark, [(9, B)], "customer_id bigint, product_id bigint")
+    faint = models.Neighbours().fit(with_wholesaler).transform(pair).first()
+    assert (faint.n_neighbours, faint.estimate) == (2, pytest.approx(2.5, abs=1e-5))
+    assert models.Neighbours(min_similarity=1e-9).fit(with_wholesaler).transform(pair).first().was_impossible
+
+
+@pytest.mark.parametrize("recommender", [models.Baseline(), models.Neighbours("means"), models.SlopeOne()], ids=str)
+def test_repeated_pairs_and_missing_ids_each_get_an_estimate(recommender, spark, ratings):
+    pairs = frame(spark, [(1, D), (1, D), (None, None)], "customer_id bigint, product_id bigint")
+    scores = [score for _, score in rows_of(recommender.fit(ratings).transform(pairs), "customer_id", "score")]
+    assert scores == pytest.approx([SCORES[recommender][0]] * 2 + [35 / 11], abs=1e-6)
+
+
+@pytest.mark.parametrize("row", [(None, A, 1.0), (9, A, None), (9, A, math.nan)])
+def test_unsound_ratings_are_refused(row, spark, ratings):
+    with pytest.raises(models.UnsuitableRatings):
+        models.Baseline().fit(ratings.union(frame(spark, [row], TRIPLES)))
+
+
 def test_even_the_random_control_recommends_only_new_products(ratings):
     listed = models.NormalPredictor().fit(ratings).recommend(5)
     assert rows_of(listed, "customer_id", "product_id") == [(1, D), (2, C), (3, B), (4, A), (4, C)]
@@ -61,7 +84,8 @@ def test_even_the_random_control_recommends_only_new_products(ratings):
 
 def test_the_headline_metrics(run):
     metrics = evaluation.headline_metrics(*run, size=2).first()
-    assert (metrics.hit_rate, metrics.precision_at_n, metrics.recall_at_n, metrics.list_uniqueness) == (0.67, 0.5, 0.39, 0.75)
+    assert (metrics.hit_rate, metrics.precision_at_n, metrics.recall_at_n) == (0.67, 0.5, 0.39)
+    assert metrics.list_uniqueness == 0.75
     assert evaluation.headline_metrics(*run, size=2, threshold=2).first().hit_rate == 0.33
 
 
@@ -79,7 +103,8 @@ def test_products_are_searched_by_part_or_whole_of_their_name(spark, run):
 
 def test_a_list_does_not_depend_on_who_else_gets_one(spark, awkward_dir):
     everyone = stored_model.factor_top_n(spark, awkward_dir, size=7)
-    for chosen, ids in [(10, [10]), ([10, 999, 12345], [10, 999]), (frame(spark, [(11,), (11,)], "customer_id bigint"), [11])]:
+    segment = frame(spark, [(11,), (11,)], "customer_id bigint")
+    for chosen, ids in [(10, [10]), ([10, 999, 12345], [10, 999]), (segment, [11])]:
         expected = rows_of(everyone.where(F.col("customer_id").isin(ids)), "customer_id", "rank", "product_id")
         assert rows_of(stored_model.factor_top_n(spark, awkward_dir, 7, chosen).drop("score")) == expected != []
 
@@ -87,7 +112,8 @@ def test_a_list_does_not_depend_on_who_else_gets_one(spark, awkward_dir):
 def test_halves_go_to_the_even_neighbour(spark):
     fractions = spark.range(-2000, 2000).selectExpr("id div 40 AS a", "pmod(id, 40) + 1 AS b")
     a, b = F.col("a"), F.col("b")
-    for dividend, divisor, whole, hundredths in fractions.select(a, b, divide_half_even(a, b), round_half_even(a / b, 2)).collect():
+    rounded = fractions.select(a, b, divide_half_even(a, b), round_half_even(a / b, 2))
+    for dividend, divisor, whole, hundredths in rounded.collect():
         assert whole == round(dividend / divisor) and hundredths == round(dividend / divisor * 100) / 100
 
 
