@@ -52,9 +52,8 @@ class Rows(SimpleNamespace):
         return self[np.lexsort([getattr(self, name) for name in reversed(names)])]
 
     def of_customers(self, customer_ids: np.ndarray) -> "Rows":
-        """The rows from the first to the last of the ascending ids; the rows must be sorted by customer."""
-        first = np.searchsorted(self.customer_id, customer_ids[0], "left")
-        return self[first : np.searchsorted(self.customer_id, customer_ids[-1], "right")]
+        """The rows of the given customers, in that order. The rows must be sorted by customer."""
+        return self[spans(*locate(self.customer_id, customer_ids))]
 
 
 def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -68,6 +67,12 @@ def locate(sorted_ids: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndar
     return starts, np.searchsorted(sorted_ids, ids, "right") - starts
 
 
+def groups(keys: np.ndarray) -> list[np.ndarray]:
+    """The positions of each distinct key."""
+    order = np.argsort(keys, kind="stable")
+    return np.split(order, np.flatnonzero(keys[order[1:]] != keys[order[:-1]]) + 1) if len(keys) else []
+
+
 def slices(costs: np.ndarray) -> Iterator[slice]:
     """Consecutive slices whose costs add up to about ``SLICE_CELLS``."""
     _, starts = np.unique((np.cumsum(costs) - costs) // SLICE_CELLS, return_index=True)

@@ -10,12 +10,15 @@ from typing import NamedTuple
 
 import numpy as np
 
-from basketrec.kernels.columns import Rows, locate, slices, sort_key
+from basketrec.kernels.columns import Rows, groups, locate, slices, sort_key
 from basketrec.kernels.scoring import ScoreSheet
 from basketrec.kernels.similarity import CoRatings, Raters
 
 UNQUALIFIED, PERFECT = -1, 10**9
 
+# Comparing two customers known to share a product costs about this many comparisons of any two.
+_NARROW_COST = 4
+
 _PLACE_BITS = 32
 _LAST_PLACE = (1 << _PLACE_BITS) - 1
 
@@ -63,8 +66,7 @@ class Comparison(NamedTuple):
         starts, lengths = self.raters.of_products(product_ids)
         starts = np.where(lengths > 0, starts, 0)
         keys = np.full((len(rows), depth), UNQUALIFIED << _PLACE_BITS | _LAST_PLACE)
-        order = np.argsort(product_ids, kind="stable")
-        for targets in np.split(order, np.unique(product_ids[order], return_index=True)[1])[1:]:
+        for targets in groups(product_ids):
             its_ratings = slice(starts[targets[0]], starts[targets[0]] + lengths[targets[0]])
             best = _highest(self.level.take(self.cells(rows[targets], its_ratings)), depth)
             keys[targets, : best.shape[1]] = best
@@ -76,7 +78,7 @@ class Comparison(NamedTuple):
         own_column, is_rater = locate(self.raters.customer_ids, customer_ids)
         levels[np.flatnonzero(is_rater), own_column[is_rater > 0]] = UNQUALIFIED
         level, column = _in_order(_highest(levels, depth))
-        return self._nearest(rows, level, self.raters.first_rating[column])
+        return self._nearest(rows, level, self.raters.any_rating[column])
 
     def cells(self, rows: np.ndarray, ratings: np.ndarray | slice) -> np.ndarray:
         """Flat positions of the given customers against the authors of the given ratings."""
@@ -116,10 +118,10 @@ def _compare(pairs: CoRatings, searches: Sequence[Search], raters: Raters) -> li
 
 
 def _in_slices(customer_ids, kept_cells, history: Rows, raters: Raters) -> Iterator[tuple[np.ndarray, CoRatings]]:
-    """The customers in slices small enough to compare with all raters at once."""
+    """The customers in slices small enough to compare with all raters at once. ``history`` is sorted by customer."""
     if not len(raters.customer_ids):
         return
-    history = history[np.isin(history.customer_id, customer_ids)].sorted_by("customer_id", "product_id")
+    history = history.of_customers(customer_ids)
     customer = np.searchsorted(customer_ids, history.customer_id)
     co_ratings = np.bincount(customer, raters.of_products(history.product_id)[1], len(customer_ids))
     for some in slices(np.maximum(np.maximum(co_ratings, kept_cells), len(raters.customer_ids))):
@@ -127,19 +129,33 @@ def _in_slices(customer_ids, kept_cells, history: Rows, raters: Raters) -> Itera
         yield ids, CoRatings.between(ids, history.of_customers(ids), raters)
 
 
-def _target_slices(targets: Rows, depth: int, history: Rows, raters: Raters) -> Iterator[tuple]:
-    """Some targets at a time, with the row of each one's customer in the slice's co-ratings."""
-    targets = targets.sorted_by("customer_id")
-    customer_ids, n_targets = np.unique(targets.customer_id, return_counts=True)
-    for ids, pairs in _in_slices(customer_ids, n_targets * depth, history, raters):
-        mine = targets.of_customers(ids)
-        yield mine, np.searchsorted(ids, mine.customer_id), pairs
+def _narrowed(targets: Rows, ratings: Rows) -> Iterator[tuple[Rows, Raters]]:
+    """All targets with all raters or, if that is less work, each product's targets with just its own raters."""
+    everyone = Raters.of(ratings)
+    if hasattr(targets, "product_id") and len(ratings):
+        comparisons = everyone.of_products(targets.product_id)[1].sum()
+        copied_raters = everyone.of_products(np.unique(targets.product_id))[1].sum()
+        narrow_work = _NARROW_COST * comparisons + copied_raters * len(ratings) / len(everyone.customer_ids)
+        if narrow_work < len(np.unique(targets.customer_id)) * len(everyone.customer_ids):
+            for same in groups(targets.product_id):
+                yield targets[same], everyone.who_rated(targets.product_id[same[0]])
+            return
+    yield targets, everyone
+
+
+def _target_slices(targets: Rows, depth: int, history: Rows, ratings: Rows) -> Iterator[tuple]:
+    """Some targets at a time with their raters, their co-ratings, and the row that each target has in those."""
+    history = history.sorted_by("customer_id", "product_id")
+    for some, raters in _narrowed(targets.sorted_by("customer_id"), ratings):
+        customer_ids, n_targets = np.unique(some.customer_id, return_counts=True)
+        for ids, pairs in _in_slices(customer_ids, n_targets * depth, history, raters):
+            mine = some.of_customers(ids)
+            yield mine, raters, pairs, np.searchsorted(ids, mine.customer_id)
 
 
-def nearest(searches: Sequence[Search], depth: int, at, history: Rows, raters: Rows, targets: Rows) -> Iterator[dict]:
+def nearest(searches: Sequence[Search], depth: int, at, history: Rows, shard: Rows, targets: Rows) -> Iterator[dict]:
     """One row for each of a target's ``depth`` nearest raters whose level lies above the target's ``floor``."""
-    raters = Raters(raters)
-    for mine, rows, pairs in _target_slices(targets, depth, history, raters):
+    for mine, raters, pairs, rows in _target_slices(targets, depth, history, shard):
         for number, comparison in enumerate(_compare(pairs, searches, raters)):
             if hasattr(mine, "product_id"):
                 found = comparison.among_raters(rows, mine.product_id, depth)
@@ -161,16 +177,15 @@ def nearest_within(search: Search, depth: int, at, members: Rows) -> Iterator[di
     """Every member's nearest fellow members."""
     customer_ids = np.unique(members.customer_id)
     everyone = Rows(customer_id=customer_ids, floor=np.full(len(customer_ids), UNQUALIFIED))
-    return nearest([search], depth, at, history=members, raters=members, targets=everyone)
+    return nearest([search], depth, at, history=members, shard=members, targets=everyone)
 
 
 def weighted_means(
-    searches: Sequence[Search], averages: Sequence[Average], complete: bool, at, history, raters, targets
+    searches: Sequence[Search], averages: Sequence[Average], complete: bool, at, history, shard, targets
 ) -> Iterator[dict]:
     """Each target's averages, as ``trial``. Unless the raters are ``complete``, only those no rater can change."""
-    raters = Raters(raters)
     depth = max(average.k for average in averages)
-    for mine, rows, pairs in _target_slices(targets, depth, history, raters):
+    for mine, raters, pairs, rows in _target_slices(targets, depth, history, shard):
         found = [each.among_raters(rows, mine.product_id, depth) for each in _compare(pairs, searches, raters)]
         final = complete | np.all([each.level[:, -1] == PERFECT for each in found], axis=0)
         for trial, (search, k, value) in enumerate(averages):
@@ -179,10 +194,10 @@ def weighted_means(
 
 
 def top_products(
-    searches: Sequence[Search], averages: Sequence[Average], n: int, at, history, raters, customers, products
+    searches: Sequence[Search], averages: Sequence[Average], n: int, at, history, shard, customers, products
 ) -> Iterator[dict]:
     """Each customer's ``n`` best unrated products, given all raters."""
-    raters, history = Raters(raters), history.sorted_by("customer_id")
+    raters, history = Raters.of(shard), history.sorted_by("customer_id", "product_id")
     customers, products = customers.sorted_by("customer_id"), products.sorted_by("product_id")
     depth = max(average.k for average in averages)
     for ids, pairs in _in_slices(customers.customer_id, len(products) * depth, history, raters):

@@ -1,18 +1,41 @@
 """Similarities between two sets of customers, over the products that each two of them both rated."""
 
+from functools import cached_property
+
 import numpy as np
 
 from basketrec.kernels.columns import Rows, locate, spans
 
 
 class Raters:
-    """The candidate neighbours of a tile: their ratings, sorted by product and then customer."""
+    """Candidate neighbours. Their ``ratings`` are sorted by product, and each has its author's ``column``."""
+
+    def __init__(self, by_customer: Rows):
+        self._by_customer = by_customer
+        order = np.argsort(by_customer.product_rank, kind="stable")
+        self.ratings = by_customer[order]
+        is_first = np.ones(len(order), bool)
+        is_first[1:] = by_customer.customer_id[1:] != by_customer.customer_id[:-1]
+        self.customer_ids, self.column = by_customer.customer_id[is_first], (np.cumsum(is_first) - 1)[order]
+        self.values = self.ratings.values
 
-    def __init__(self, ratings: Rows):
-        self.ratings = ratings.sorted_by("product_id", "customer_id")
-        self.values = self.ratings.values.matrix
-        # The distinct raters, one rating by each of them, and each rating's place among them.
-        self.customer_ids, self.first_rating, self.column, _ = np.unique_all(self.ratings.customer_id)
+    @classmethod
+    def of(cls, ratings: Rows) -> "Raters":
+        """Products are ranked in the narrowest integer type, which sorts in linear time."""
+        product_ids, rank = np.unique(ratings.product_id, return_inverse=True)
+        added = dict(values=ratings.values.matrix, product_rank=rank.astype(np.min_scalar_type(len(product_ids))))
+        return cls(Rows(**vars(ratings) | added).sorted_by("customer_id"))
+
+    def who_rated(self, product_id: int) -> "Raters":
+        start, length = self.of_products(product_id)
+        return Raters(self._by_customer.of_customers(self.ratings.customer_id[start : start + length]))
+
+    @cached_property
+    def any_rating(self) -> np.ndarray:
+        """For each rater, the position of one of their ratings."""
+        rating = np.empty(len(self.customer_ids), np.intp)
+        rating[self.column] = np.arange(len(self.column))
+        return rating
 
     def of_products(self, product_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where each product's ratings start, and how many there are."""

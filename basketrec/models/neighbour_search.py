@@ -138,7 +138,7 @@ class NeighbourSearch:
         }
         raters = self._sharded.where(F.col("shard").between(shards.start, shards.stop - 1))
         raters = raters.withColumn("shard", F.col("shard") % tiles)
-        return grid.run(kernel, schema, raters=grid.packed(raters, tile_ratings), **placed)
+        return grid.run(kernel, schema, shard=grid.packed(raters, tile_ratings), **placed)
 
     @cached_property
     def _sharded(self) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from basketrec import schemas
+from basketrec.session import session_settings
 from basketrec.workspace import materialize
 
 
@@ -33,17 +34,22 @@ class StreamJob(ABC):
         self.spark, self.folder = lines.sparkSession, folder
         self.lines = schemas.conform(lines, schemas.INVOICE_LINES, "arriving lines")
 
-    def start(self, every: str | None = None) -> list[StreamingQuery]:
-        """Look for new lines at an interval such as ``"1 minute"``, or else stop after those already there."""
-        trigger = {"processingTime": every} if every else {"availableNow": True}
-        return [
-            writer.option("checkpointLocation", f"{self.folder}/progress/{name}").trigger(**trigger).start()
-            for name, writer in self._writers().items()
-        ]
+    def start(self, every: str | None = None, state_partitions: int | None = None) -> list[StreamingQuery]:
+        """Look for new lines at an interval such as ``"1 minute"``, or else stop after those already there.
 
-    def run(self, every: str | None = None) -> Self:
+        The first start fixes the ``state_partitions`` for good; by default they are the session's shuffle partitions.
+        """
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        settings = {"spark.sql.shuffle.partitions": state_partitions} if state_partitions else {}
+        with session_settings(self.spark, settings):
+            return [
+                writer.option("checkpointLocation", f"{self.folder}/progress/{name}").trigger(**trigger).start()
+                for name, writer in self._writers().items()
+            ]
+
+    def run(self, every: str | None = None, state_partitions: int | None = None) -> Self:
         """``start``, and wait until the job ends. If one of its queries fails, the others are stopped."""
-        queries = self.start(every)
+        queries = self.start(every, state_partitions)
         try:
             while not all([query.awaitTermination(timeout=1) for query in queries]):
                 pass
