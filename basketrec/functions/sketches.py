@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 _LOG_REGISTERS = 15
 
 
-def estimate_distinct(column: str) -> Column:
-    """Aggregate: about how many distinct non-null values there are."""
-    sketch = F.hll_sketch_agg(column, _LOG_REGISTERS)
+def sketch_of(column: str) -> Column:
+    """Aggregate: a sketch of the non-null values. ``hll_union_agg`` merges such sketches."""
+    return F.hll_sketch_agg(column, _LOG_REGISTERS)
+
+
+def distinct_in(sketch: Column) -> Column:
+    """About how many distinct values went into the sketch."""
     # A sketch that was never merged estimates from the order of its input. Merging it with itself drops that.
     return F.hll_sketch_estimate(F.hll_union(sketch, sketch))

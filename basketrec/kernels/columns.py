@@ -82,6 +82,8 @@ def slices(costs: np.ndarray) -> Iterator[slice]:
 def sum_by(index: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:
     """A matrix of ``count`` rows, each the sum of the ``rows`` that ``index`` sends there."""
     width = rows.shape[1]
+    if rows.size > 4 * SLICE_CELLS and width > 1:
+        return np.hstack([sum_by(index, half, count) for half in np.array_split(rows, 2, axis=1)])
     cells = (index[:, None] * width + np.arange(width)).ravel()
     return np.bincount(cells, rows.ravel(), count * width).reshape(count, width)
 

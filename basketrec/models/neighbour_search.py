@@ -22,6 +22,7 @@ from basketrec.kernels import neighbours
 from basketrec.kernels.neighbours import PERFECT, UNQUALIFIED, Average, Search
 from basketrec.kernels.similarity import MEASURES
 from basketrec.models.base import TrainingData
+from basketrec.operators.joins import Lookup
 from basketrec.operators.ordering import running_total, top_rows
 from basketrec.operators.splitting import PAIR
 from basketrec.operators.tiles import Grid, customer_blocks
@@ -80,19 +81,18 @@ class NeighbourSearch:
             return self.run(kernel, schema, targets=unsettled)
 
         unsettled, n_targets = materialize_counted(unsettled)
-        settled, carried = [], []
-        for shards in self._waves():
-            history = self.data.ratings.join(unsettled, CUSTOMER, "left_semi")
-            found = self.run(kernel, schema, shards, n_targets, history, targets=unsettled)
-            best = closest(union_all([*carried, found]), [*keys, "search"], self.depth)
-            if shards.stop == self.n_shards:
-                break
+        best = self.run(kernel, schema, n_rows=max(self.data.n_ratings, n_targets), targets=unsettled)
+        settled = []
+        for shards in self._later_waves():
             best = materialize(best)
             unsettled, n_targets = materialize_counted(self._still_unsettled(unsettled, best, keys))
             if not n_targets:
                 break
-            settled.append(best.join(unsettled, keys, "left_anti"))
-            carried = [best.join(unsettled, keys, "left_semi")]
+            history, n_ratings = materialize_counted(self.data.ratings.join(unsettled, CUSTOMER, "left_semi"))
+            found = self.run(kernel, schema, shards, max(n_ratings, n_targets), history, targets=unsettled)
+            still_open = Lookup.counted(unsettled, n_targets)
+            settled.append(still_open.join(best, keys, "left_anti"))
+            best = closest(still_open.join(best, keys, "left_semi").unionByName(found), [*keys, "search"], self.depth)
         return union_all([*settled, best])
 
     def weighted_means(self, targets: DataFrame, averages: Sequence[Average]) -> DataFrame:
@@ -105,7 +105,7 @@ class NeighbourSearch:
 
         # Targets that the first shard settles are averaged in place; only the others list their neighbours.
         targets, n_targets = materialize_counted(targets)
-        settled = materialize(self.run(kernel, schema, n_targets=n_targets, targets=targets))
+        settled = materialize(self.run(kernel, schema, n_rows=max(self.data.n_ratings, n_targets), targets=targets))
         listed = self.nearest(targets.join(settled, keys, "left_anti"))
         settings = F.array(*[F.struct(*[F.lit(v).alias(name) for name, v in a._asdict().items()]) for a in averages])
         used = listed.select("*", F.posexplode(settings).alias("trial", "average")).where(
@@ -120,15 +120,18 @@ class NeighbourSearch:
         kernel: Callable,
         schema: str,
         shards: range = range(1),
-        n_targets: int = 0,
+        n_rows: int | None = None,
         history: DataFrame | None = None,
         **inputs: DataFrame,
     ) -> DataFrame:
-        """Run a kernel on each block of customers, with their ``history``, against each of the ``shards``."""
+        """Run a kernel on each block of customers, with their ``history``, against each of the ``shards``.
+
+        ``n_rows`` is the size of the customers' side, if that is not simply all ratings.
+        """
         parts, n_ratings = len(self.data.parts), self.data.largest("n_ratings")
         per_tile = min(len(shards), max(1, limits.SHARD_RATINGS.of(self._raters) // self._shard_ratings))
         tiles, tile_ratings = limits.pieces(len(shards), per_tile), min(n_ratings, per_tile * self._shard_ratings)
-        rows = max(n_ratings, n_targets // parts)
+        rows = n_ratings if n_rows is None else n_rows // parts
         blocks = customer_blocks(self._raters, rows, parts * tiles)
         grid = Grid(parts * tiles * (rows + blocks * tile_ratings), part=parts, shard=tiles, block=blocks)
         inputs["history"] = self.data.ratings if history is None else history
@@ -149,8 +152,8 @@ class NeighbourSearch:
         shards = ends.select(*CUSTOMER, F.expr(f"int((end - count) div {self._shard_ratings}) AS shard"))
         return materialize(self._raters.join(shards, CUSTOMER))
 
-    def _waves(self) -> Iterator[range]:
-        start, size = 0, 1
+    def _later_waves(self) -> Iterator[range]:
+        start, size = 1, _WAVE_GROWTH
         while start < self.n_shards:
             yield range(start, min(start + size, self.n_shards))
             start, size = start + size, size * _WAVE_GROWTH

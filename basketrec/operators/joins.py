@@ -69,7 +69,8 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str)
         marked = frame.withColumn("_key", key_hash).join(F.broadcast(hot), "_key", "left")
         return marked.select(*frame.columns, salt.alias("_salt"))
 
-    spread = salted(facts, bucket(slices, *facts.columns))
+    # The partition's number tells apart rows that are copies of each other.
+    spread = salted(facts, bucket(slices, F.spark_partition_id(), *facts.columns))
     return spread.join(salted(lookup, each_of(slices)), [*keys, "_salt"], how).drop("_salt")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from basketrec.frames import literal_frame, union_all, union_labelled
 from basketrec.functions.numeric import is_positive, nan_to_null
-from basketrec.functions.sketches import estimate_distinct
+from basketrec.functions.sketches import distinct_in, sketch_of
 from basketrec.operators.cleaning import has_values
 from basketrec.operators.ordering import number_rows, top_rows
 from basketrec.operators.splitting import CUTOFF, TEST, TRAIN, split_of
@@ -66,39 +66,36 @@ def time_summary(lines: DataFrame) -> DataFrame:
     )
 
 
-def dataset_summary(lines: DataFrame, cutoff: datetime = CUTOFF, exact: bool = True) -> DataFrame:
-    """Rows and distinct customers, products and invoices in the scopes ``all``, ``train`` and ``test``.
+def dataset_summary(lines: DataFrame, cutoff: datetime = CUTOFF) -> DataFrame:
+    """Rows and distinct customers, products and invoices in the scopes ``all``, ``train`` and ``test``."""
+    distinct = [F.count_distinct(key).alias(name) for name, key in COUNTED_IDS.items()]
+    scoped = _in_scopes(lines.withColumn("split", split_of(cutoff)), "all")
+    return _with_empty_scopes(scoped.groupBy("scope").agg(F.count("*").alias("n_rows"), *distinct))
 
-    Unless ``exact``, the distinct counts come from HyperLogLog sketches and no id is shuffled.
-    """
-    scopes = F.explode(F.array(F.lit("all"), split_of(cutoff))).alias("scope")
-    scoped = lines.select(scopes, *COUNTED_IDS.values()).where(has_values("scope"))
-    distinct = F.count_distinct("id") if exact else estimate_distinct("id")
-    counts = (
-        scoped.unpivot("scope", None, "entity", "id")
-        .groupBy("scope", "entity")
-        .agg(F.count("*").alias("n_rows"), distinct.alias("n_distinct"))
-    )
-    zeros = [{"scope": scope, "n_rows": 0} for scope in ("all", TRAIN, TEST)]
-    per_entity = [
-        _total(F.when(F.col("entity") == key, F.col("n_distinct"))).alias(name) for name, key in COUNTED_IDS.items()
-    ]
-    return (
-        union_all([counts, literal_frame(lines.sparkSession, zeros, "scope string, n_rows bigint")])
-        .groupBy("scope")
-        .agg(F.max("n_rows").alias("n_rows"), *per_entity)
-    )
+
+def approx_dataset_summary(lines: DataFrame, cutoff: datetime = CUTOFF) -> DataFrame:
+    """``dataset_summary`` with the distinct counts estimated from sketches, so that no id is shuffled."""
+    sketches = [sketch_of(key).alias(name) for name, key in COUNTED_IDS.items()]
+    per_split = lines.groupBy(split_of(cutoff).alias("split")).agg(F.count("*").alias("n_rows"), *sketches)
+    distinct = [distinct_in(F.hll_union_agg(name)).alias(name) for name in COUNTED_IDS]
+    scoped = _in_scopes(per_split, "all")
+    return _with_empty_scopes(scoped.groupBy("scope").agg(F.sum("n_rows").alias("n_rows"), *distinct))
+
+
+def _in_scopes(rows: DataFrame, overall: str) -> DataFrame:
+    """Each row once in the ``scope`` of its split, if it has one, and once in the overall scope."""
+    return rows.withColumn("scope", F.explode(F.array(F.lit(overall), "split"))).where(has_values("scope"))
+
+
+def _with_empty_scopes(summary: DataFrame) -> DataFrame:
+    scopes = literal_frame(summary.sparkSession, [{"scope": scope} for scope in ("all", TRAIN, TEST)], "scope string")
+    return scopes.join(summary, "scope", "left").fillna(0)
 
 
 def commonest_quantities(lines: DataFrame, cutoff: datetime = CUTOFF, n: int = 10) -> DataFrame:
     """The ``n`` commonest positive quantities on ``raw`` lines, in each split, and summed ``per_invoice``."""
     sold = lines.where(is_positive("quantity"))
-    on_lines = (
-        sold.groupBy(split_of(cutoff).alias("split"), "quantity")
-        .count()
-        .select(F.explode(F.array(F.lit("raw"), "split")).alias("scope"), "quantity", "count")
-        .where(has_values("scope"))
-    )
+    on_lines = _in_scopes(sold.groupBy(split_of(cutoff).alias("split"), "quantity").count(), "raw")
     on_invoices = (
         sold.where(has_values("product_name"))
         .groupBy("invoice_id", "product_name")
@@ -128,7 +125,7 @@ def long_tail(lines: DataFrame) -> DataFrame:
 
 def approx_long_tail(lines: DataFrame) -> DataFrame:
     """Per product name: lines sold and an estimate of its buyers, shuffling one sketch per name and mapper."""
-    buyers = estimate_distinct("customer_id")
+    buyers = distinct_in(sketch_of("customer_id"))
     return (
         lines.where(has_values("product_name", "customer_id"))
         .groupBy("product_name")
@@ -148,12 +145,7 @@ def activity_counts(lines: DataFrame) -> DataFrame:
 def customer_activity(lines: DataFrame, n_top: int = 5) -> DataFrame:
     """``activity_counts`` with the customer's name, and a ``top_rank`` for each split's broadest buyers."""
     keys = ["split", "customer_id"]
-    names = (
-        lines.groupBy(*keys, "customer_name")
-        .count()
-        .groupBy(*keys)
-        .agg(F.min("customer_name").alias("customer_name"))
-    )
+    names = lines.groupBy(*keys).agg(F.min("customer_name").alias("customer_name"))
     activity = materialize(names.join(activity_counts(lines), keys))
     broadest = top_rows(activity, ["split"], [F.desc("n_products"), "customer_id"], n_top, "top_rank")
     # Two splits of n_top customers each.

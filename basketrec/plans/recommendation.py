@@ -13,7 +13,8 @@ from basketrec.operators.lists import LIST_SIZE
 from basketrec.operators.names import with_names
 from basketrec.operators.ratings import QUANTITY, resolve_kind, train_and_test
 from basketrec.plans.preparation import prepare_ratings
-from basketrec.sources.store import Table, fingerprint
+from basketrec.sources.store import Table, fingerprint, source_files
+from basketrec.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -45,13 +46,15 @@ def recommend_from_transactions(
     """
     ratings = prepare_ratings(lines, folder, cutoff, min_invoices, resume=True)
     train, test = train_and_test(ratings, kind)
-    label = fingerprint(sorted(ratings.inputFiles()), recommender, resolve_kind(kind), size)
-    lists = Table(lines.sparkSession, f"{folder}/lists").ensure(
-        label, lambda: recommender.fit(train).recommend(size).select("customer_id", "rank", "product_id", "estimate")
-    )
+
+    def named_lists() -> DataFrame:
+        best = materialize(recommender.fit(train).recommend(size))
+        return with_names(best, products, customers).select(*NAMED_ENTRY, "estimate")
+
+    label = fingerprint(source_files(ratings, products, customers), recommender, resolve_kind(kind), size)
+    lists = Table(lines.sparkSession, f"{folder}/lists").ensure(label, named_lists)
 
     outcomes = evaluation.list_outcomes(lists.withColumn("run_id", F.lit(0)), train, test, [size])
     figures = evaluation.hit_rate(outcomes).first()
     log.info("lists scored on the test split: %s", figures)
-    named = with_names(lists, products, customers).select(*NAMED_ENTRY, "estimate")
-    return Recommendations(named, figures.hit_rate if figures else None)
+    return Recommendations(lists, figures.hit_rate if figures else None)

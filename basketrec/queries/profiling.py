@@ -39,7 +39,7 @@ def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same numbers from sketches, for data too large to count exactly."""
-    return profiling.dataset_summary(Tables(spark, data_dir).invoice_lines, exact=False)
+    return profiling.approx_dataset_summary(Tables(spark, data_dir).invoice_lines)
 
 
 def split_time_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Keeping the run logs and comparing the runs in them. Queries that add entries work on a stored copy."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,10 +82,17 @@ def extreme_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def run_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training record behind each ordinary run on quantities or the second frequency."""
+def run_details(
+    spark: SparkSession,
+    data_dir: str,
+    families: Collection[str] | None = None,
+    algorithms: Collection[str] | None = None,
+    rating_kinds: Collection[str] | None = (QUANTITY, FREQUENCY2),
+    leave_one_out: bool | None = False,
+) -> DataFrame:
+    """The training record behind each evaluation that passes the filters; None lets everything pass."""
     tables = Tables(spark, data_dir)
-    chosen = comparison.filter_runs(tables.evaluation_log, rating_kinds=(QUANTITY, FREQUENCY2), leave_one_out=False)
+    chosen = comparison.filter_runs(tables.evaluation_log, families, algorithms, rating_kinds, leave_one_out)
     return comparison.run_details(chosen, tables.training_log)
 
 

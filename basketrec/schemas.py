@@ -8,12 +8,12 @@ LONG, INT, DOUBLE = T.LongType(), T.IntegerType(), T.DoubleType()
 TEXT, FLAG, TIME = T.StringType(), T.BooleanType(), T.TimestampNTZType()
 VECTOR = T.ArrayType(DOUBLE)
 
-# For each declared type, the other types that convert to it without changing what a value means.
+# For each declared type, the other types that are converted to it. A zoned time becomes the session's local time.
 _WIDENED_FROM = {
     "bigint": {"tinyint", "smallint", "int"},
     "int": {"tinyint", "smallint"},
     "double": {"tinyint", "smallint", "int", "bigint", "float"},
-    "timestamp_ntz": {"date"},
+    "timestamp_ntz": {"date", "timestamp"},
     "array<double>": {"array<float>"},
 }
 

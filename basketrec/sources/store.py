@@ -28,6 +28,16 @@ def fingerprint(*parts: object) -> str:
     return hashlib.sha256(repr(parts).encode()).hexdigest()[:20]
 
 
+def source_files(*frames: DataFrame) -> str:
+    """A fingerprint of the names of the files that the frames read, which tells new input from a restart."""
+    return fingerprint([sorted(frame.inputFiles()) for frame in frames])
+
+
+def number_for(label: str) -> int:
+    """A positive 64-bit id that is the same whenever the label is."""
+    return int(fingerprint(label)[:15], 16)
+
+
 @dataclass(frozen=True)
 class Commit:
     number: int

@@ -8,9 +8,18 @@ from basketrec.models.approx_neighbours import approx_nearest_customers
 from basketrec.operators import profiling as profile
 from basketrec.operators import splitting
 from basketrec.operators.ratings import train_and_test, triples
-from basketrec.queries import fitting, fitting_sql, matrices, neighbourhoods_sql, profiling, profiling_sql, shared_sql
+from basketrec.queries import (
+    fitting,
+    fitting_sql,
+    matrices,
+    neighbourhoods,
+    neighbourhoods_sql,
+    profiling,
+    profiling_sql,
+    shared_sql,
+)
 from basketrec.sources.tables import Tables
-from tests.support import rows_of, run_sql
+from tests.support import data_dir, rows_of, run_sql
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
@@ -34,7 +43,7 @@ def test_distinct_counts_are_within_five_percent(spark, tables_dir):
 def test_distinct_estimates_ignore_repeats_and_layout(spark):
     ids = [f"id AS {name}" for name in profile.COUNTED_IDS.values()]
     lines = spark.range(100_000, numPartitions=1).selectExpr(*ids, "TIMESTAMP_NTZ '2020-01-01' AS delivered_at")
-    once, twice = (profile.dataset_summary(rows, exact=False) for rows in (lines, lines.union(lines).repartition(5)))
+    once, twice = map(profile.approx_dataset_summary, (lines, lines.union(lines).repartition(5)))
     assert rows_of(once.drop("n_rows")) == rows_of(twice.drop("n_rows"))
     assert once.where("scope = 'all'").first().n_invoices == pytest.approx(100_000, rel=0.03)
 
@@ -57,20 +66,32 @@ def test_quartiles_are_within_their_rank_error(spark, tables_dir):
         assert (lines[name] <= value).sum() >= (pct / 100 - 0.002) * n - 1
 
 
+def share_of_the_best(found, best) -> float:
+    """Found neighbours that are as close as the farthest true one, over the true ones."""
+    bar = found.customer_id.map(best.groupby("customer_id").similarity.min())
+    return (found.similarity.round(9) >= bar.round(9)).sum() / len(best)
+
+
 @pytest.mark.parametrize("group_size", [192, 768])
 def test_approximate_neighbours_are_true_pairs_and_mostly_the_best(group_size, spark, tables_dir):
     tables = f"WITH {shared_sql.splits()}, {shared_sql.baseline()}, {neighbourhoods_sql.SIMILARITIES}"
     pairs = run_sql(tables_dir, f"{tables} FROM similarities").to_pandas()
     best = run_sql(tables_dir, neighbourhoods_sql.NEAREST_BY_MSD).to_pandas()
-    found = approx_nearest_customers(triples(Tables(spark, tables_dir).ratings), group_size=group_size).toPandas()
+    train = triples(Tables(spark, tables_dir).ratings)
+    found = approx_nearest_customers(train, probes=4, group_size=group_size).toPandas()
 
     checked = found.merge(pairs, on=["customer_id", "neighbour_id", "n_shared"], validate="one_to_one")
     assert len(checked) == len(found) and np.allclose(checked.similarity, checked.msd)
     assert (found.customer_id != found.neighbour_id).all()
     in_order = found.assign(key=-found.similarity.round(9)).sort_values(["customer_id", "key", "neighbour_id"])
     assert (in_order["rank"] == in_order.groupby("customer_id").cumcount() + 1).all() and found["rank"].max() <= 40
-    bar = found.customer_id.map(best.groupby("customer_id").similarity.min())
-    assert (found.similarity.round(9) >= bar.round(9)).sum() >= 0.9 * len(best)
+    assert share_of_the_best(found, best) >= 0.9
+
+
+def test_the_default_groups_find_most_of_the_best_neighbours_among_thousands_of_customers(spark):
+    best = neighbourhoods.similarity_msd(spark, data_dir("sf0.1")).toPandas()
+    found = neighbourhoods.approx_neighbours(spark, data_dir("sf0.1")).toPandas()
+    assert share_of_the_best(found, best) >= 0.95
 
 
 def test_the_density_of_the_estimates_matches_one_over_all_pairs(spark, tables_dir):

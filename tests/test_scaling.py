@@ -38,6 +38,12 @@ def test_a_hot_key_is_spread_over_tasks(spark, skewed, tiny_limits):
         assert largest_task(Lookup.measured(spark.range(37).toDF("key")).join(skewed, "key")) < 200
 
 
+def test_copies_of_one_row_are_spread_over_tasks_too(spark, tiny_limits):
+    copies = spark.range(600, numPartitions=60).selectExpr("id div 1000 AS key")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert largest_task(Lookup.measured(spark.range(37).toDF("key")).join(copies, "key")) < 300
+
+
 def test_only_a_table_within_the_limit_is_broadcast(spark):
     notes = spark.range(10).selectExpr("id", "repeat('x', 1000) AS note")
     with session_settings(spark, {limits.BROADCAST_BYTES.key: 5000}):
