@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from basketrec.frames import union_all
 from basketrec.operators.cleaning import purchases
+from basketrec.operators.joins import Lookup
 from basketrec.operators.lists import LIST, LIST_SIZE, offered
 from basketrec.operators.splitting import CUTOFF, PAIR, delivered_before
 from basketrec.schemas import INT, LONG, TIME, schema_of
@@ -19,7 +20,7 @@ LIST_HITS = schema_of(run_id=LONG, customer_id=LONG, list_rank=INT, product_id=L
 class LiveListHits(UpsertJob):
     """Keeps the ``hits`` table: each offer of an ordinary run that its customer has bought ``since`` a given time.
 
-    Purchases are summed per customer and product before they meet the offers, so that join has no hot key.
+    Only purchases of offered pairs enter the state, which therefore grows with the hits and not with all sales.
     """
 
     def __init__(
@@ -34,7 +35,9 @@ class LiveListHits(UpsertJob):
         return self.table.read()
 
     def _totals(self) -> DataFrame:
-        bought = purchases(self.lines).where(~delivered_before(self.since))
+        pairs = Lookup.measured(self.offers.select(*PAIR).distinct())
+        offered_pairs = F.broadcast(pairs.frame) if pairs.is_small else pairs.frame
+        bought = purchases(self.lines).where(~delivered_before(self.since)).join(offered_pairs, PAIR)
         events = union_all(
             [bought.select(*PAIR, "delivered_at"), first_sightings(bought, PAIR, "invoice_id", "invoices")]
         )
