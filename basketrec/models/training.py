@@ -26,6 +26,9 @@ from basketrec.workspace import materialize, materialize_observed
 # Stands in for the cluster's size when blocks are cut, so that a seed gives the same model on any cluster.
 ASSUMED_CORES = 8
 
+# Parts among which those cores are shared at most, which leaves every part two of them.
+_PARTS_AT_ONCE = 4
+
 _PASSES_PER_CHECKPOINT = 3
 _VECTORS = "part int, trial int, side tinyint, id bigint, vector array<float>, holders array<int>"
 
@@ -49,8 +52,9 @@ def train(
         for part, summary in enumerate(data.parts)
         for trial, settings in enumerate(trials)
     }
-    blocks = customer_blocks(data.ratings, data.largest("n_ratings"), cores=ASSUMED_CORES)
-    grid = Grid(data.n_ratings * len(trials), part=len(data.parts), trial=len(trials), block=blocks)
+    parts = len(data.parts)
+    blocks = customer_blocks(data.ratings, data.largest("n_ratings"), min(parts, _PARTS_AT_ONCE), ASSUMED_CORES)
+    grid = Grid(data.n_ratings * len(trials), trial=len(trials), part=parts, block=blocks)
     inputs = {"ratings": materialize(grid.packed(_in_blocks(data, grid), data.largest("n_ratings") // blocks))}
     if draws_negatives:
         inputs["pool"] = _negative_pools(data, blocks)

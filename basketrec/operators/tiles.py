@@ -42,9 +42,9 @@ class Grid:
         self.rows = rows
         self.axes = axes
 
-    def hashed(self, axis: str, *keys: str | Column) -> Column:
-        """A position on ``axis`` for each key."""
-        return bucket(self.axes[axis], *keys).cast("int")
+    def hashed(self, axis: str, key: str) -> Column:
+        """A position on ``axis`` for each id, whichever integer type it comes in."""
+        return bucket(self.axes[axis], F.col(key).cast("long")).cast("int")
 
     def placed(self, frame: DataFrame, **keys: str) -> DataFrame:
         """``frame`` with a position on each given axis, hashed from the column named for it."""

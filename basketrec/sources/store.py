@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from basketrec.frames import literal_frame
+from basketrec.frames import literal_frame, union_all
 from basketrec.schemas import conform
 from basketrec.sources.files import Folder
 
@@ -117,7 +117,9 @@ class Table:
     def _read(self, commits: list[Commit]) -> DataFrame:
         if commits:
             reader = self.spark.read.schema(self._file_schema) if self._file_schema else self.spark.read
-            return reader.parquet(*map(self._path, commits))
+            paths = [self._path(commit) for commit in commits]
+            # Spark discovers partitions under one root only.
+            return union_all(map(reader.parquet, paths)) if self.partition_by else reader.parquet(*paths)
         if self._file_schema is None:
             raise FileNotFoundError(f"no table has been written to {self.folder.path}")
         return literal_frame(self.spark, [], self._file_schema.toDDL())

@@ -1,21 +1,8 @@
 import pytest
 
-from basketrec import limits
 from basketrec.session import build_session, session_settings
 from tests.awkward_tables import awkward_rows, write_tables
-from tests.support import data_dir
-
-# Small enough that a few hundred rows take the paths meant for very large tables.
-TINY_LIMITS = {
-    limits.BROADCAST_BYTES.key: 0,
-    limits.HOT_KEY_ROWS.key: 20,
-    limits.BLOCK_ROWS.key: 14,
-    limits.MERGE_FAN_IN.key: 4,
-    limits.CHUNK_PRODUCTS.key: 6,
-    limits.DENSE_PRODUCTS.key: 6,
-    limits.SHARD_RATINGS.key: 14,
-    "spark.sql.autoBroadcastJoinThreshold": -1,
-}
+from tests.support import TINY_LIMITS, data_dir
 
 
 @pytest.fixture(scope="session")

@@ -1,8 +1,10 @@
-"""Helpers for comparing results."""
+"""Helpers for building inputs, running queries and comparing results."""
 
 import io
 import math
 import os
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import redirect_stdout
 from pathlib import Path
 
@@ -12,8 +14,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from basketrec import limits
 from basketrec.frames import literal_frame
 
+# Small enough that a few hundred rows take the paths meant for very large tables.
+TINY_LIMITS = {
+    limits.BROADCAST_BYTES.key: 0,
+    limits.HOT_KEY_ROWS.key: 20,
+    limits.BLOCK_ROWS.key: 14,
+    limits.MERGE_FAN_IN.key: 4,
+    limits.CHUNK_PRODUCTS.key: 6,
+    limits.DENSE_PRODUCTS.key: 6,
+    limits.SHARD_RATINGS.key: 14,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+}
+
 
 def data_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
@@ -35,6 +50,15 @@ def physical_plan(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def run_selected(request, spark: SparkSession, folder: str) -> dict[Callable, Future]:
+    """For a fixture: the outcome of the ``query`` of each selected test that uses it. Side by side saves minutes."""
+    queries = [
+        item.callspec.params["query"] for item in request.session.items if request.fixturename in item.fixturenames
+    ]
+    with ThreadPoolExecutor(4) as pool:
+        return {query: pool.submit(lambda run: run(spark, folder).toArrow(), query) for query in queries}
+
+
 def run_sql(folder: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over the Parquet tables of a folder."""
     with duckdb.connect() as connection:

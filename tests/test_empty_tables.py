@@ -1,6 +1,7 @@
 import pytest
 
 from basketrec.queries.catalogue import all_queries
+from tests.support import run_selected
 
 # Reports whose rows are fixed; every other query has nothing to say about empty tables.
 FIXED_ROWS = dict(
@@ -21,6 +22,11 @@ FIXED_ROWS = dict(
 )
 
 
-@pytest.mark.parametrize("name", all_queries())
-def test_a_query_survives_empty_tables(name, spark, empty_dir):
-    assert len(all_queries()[name](spark, empty_dir).collect()) == FIXED_ROWS.get(name, 0)
+@pytest.fixture(scope="module")
+def empty_outcomes(request, spark, empty_dir):
+    return run_selected(request, spark, empty_dir)
+
+
+@pytest.mark.parametrize("query", list(all_queries().values()))
+def test_a_query_survives_empty_tables(query, empty_outcomes):
+    assert empty_outcomes[query].result().num_rows == FIXED_ROWS.get(query.__name__, 0)

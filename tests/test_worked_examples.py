@@ -5,11 +5,12 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from basketrec import models
+from basketrec import limits, models
 from basketrec.functions.numeric import divide_half_even, round_half_even
 from basketrec.functions.text import format_decimal, parse_decimal
 from basketrec.operators import evaluation, lists
 from basketrec.queries import stored_model
+from basketrec.session import session_settings
 from tests.support import frame, rows_of
 
 A, B, C, D, X, Y, Z = range(1, 8)
@@ -71,6 +72,13 @@ def test_repeated_pairs_and_missing_ids_each_get_an_estimate(recommender, spark,
     assert scores == pytest.approx([SCORES[recommender][0]] * 2 + [35 / 11], abs=1e-6)
 
 
+def test_narrower_ids_find_the_same_tiles(spark, ratings):
+    pairs = frame(spark, [(1, D), (2, C), (3, B), (4, A), (4, C)], "customer_id int, product_id smallint")
+    with session_settings(spark, {limits.BLOCK_ROWS.key: 1}):
+        scored = rows_of(models.SlopeOne().fit(ratings).transform(pairs), "customer_id", "product_id", "score")
+    assert [row[2] for row in scored] == pytest.approx(SCORES[models.SlopeOne()], abs=1e-6)
+
+
 @pytest.mark.parametrize("row", [(None, A, 1.0), (9, A, None), (9, A, math.nan)])
 def test_unsound_ratings_are_refused(row, spark, ratings):
     with pytest.raises(models.UnsuitableRatings):
