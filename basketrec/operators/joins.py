@@ -77,7 +77,7 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str)
 def _row_bytes(schema: T.StructType) -> Column:
     size = F.lit(_WORD_BYTES * (2 + len(schema))).cast("long")
     for field in schema:
-        if isinstance(field.dataType, T.StringType):
+        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
             size += F.coalesce(F.octet_length(field.name), F.lit(0))
         elif isinstance(field.dataType, T.ArrayType):
             size += _WORD_BYTES * F.coalesce(F.array_size(field.name), F.lit(0))

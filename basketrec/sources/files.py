@@ -14,6 +14,11 @@ class Folder:
         """The path from the file system's root, without scheme or host."""
         return self._file_system.makeQualified(self._locate()).toUri().getPath().rstrip("/")
 
+    @property
+    def uri(self) -> str:
+        """The full address, with scheme and escapes, for libraries that do not know Hadoop's default file system."""
+        return self._file_system.makeQualified(self._locate()).toUri().toASCIIString().rstrip("/")
+
     def has(self, *inside: str) -> bool:
         return self._file_system.exists(self._locate(*inside))
 
