@@ -1,59 +1,47 @@
-"""A lexicon of abusive terms, given as a list or learned from labelled documents."""
+"""A lexicon of abusive terms, and the words of a text that are looked up in it."""
 
-from collections import Counter
 from collections.abc import Iterable
-from dataclasses import dataclass, replace
-from functools import partial
+from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from basketrec.frames import literal_frame
-from basketrec.llm.automaton import LexiconAutomaton, Term
-from basketrec.llm.characters import OTHER, SPACE, LowerCased, Words, character_classes
-from basketrec.llm.columns import column, computed, whole_text
-from basketrec.llm.ragged import list_array
-from basketrec.llm.sampling import label_counts, sample_per_label
-from basketrec.operators.joins import Lookup
-from basketrec.workspace import materialize_observed
+
+from basketrec.llm.automaton import Term
+from basketrec.llm.characters import OTHER, SPACE, LowerCased, Words
 
 STEM_MARK = "*"
 
-# Signs that stand in for a letter when they are inside a word.
-_DISGUISES = [ord(sign) for sign in "*@$!"]
+# The chance that a term is abuse where nothing more is known, and the share of it that is left after 0, 1 or 2 edits.
+STRONGEST = 0.9
+_AFTER_EDITS = (1, 0.7, 0.5)
 
-# The chance that a term is abuse where nothing more is known: at best, and if it is misspelled.
-_STRONGEST, _MISSPELLED = 0.9, 0.4
-# A term that this many toxic documents hold is just strong enough to condemn a document alone.
-_CONVINCING_DOCUMENTS = 5
 # A word may have one edit from the first of these lengths on, and two from the second.
 _EDIT_LENGTHS = (4, 8)
-_STEM_LENGTHS = (4, 5, 6)
 
-# A candidate is this many times as common in toxic documents as in others. The commonest so many are considered.
-_LIFT, _CANDIDATES = 20, 4_000
-# A term must explain this many toxic documents that no other term does, and this share of all.
-_LEAST_GAIN, _LEAST_SHARE = 0.5, 0.001
+# Signs that stand in for a letter when they are inside a word.
+_DISGUISES = [ord(sign) for sign in "*@$!"]
+
+_USUAL_WORDS = 250
 
 
 @dataclass(frozen=True, eq=False)
 class Lexicon:
-    """Terms, the chance that each is abuse after no, one or two edits, and the ordinary words that resemble them."""
+    """Terms, the chance that each is abuse after no, one or two edits, and the ordinary words that resemble them.
+
+    ``calibration`` holds the weights of ``document_features`` in a document's log-odds.
+    """
 
     terms: tuple[Term, ...]
     strengths: np.ndarray
     ordinary_words: frozenset[str] = frozenset()
+    calibration: tuple[float, float, float] = (0.0, 3.0, 0.0)
 
     @classmethod
-    def of(cls, entries: Iterable[str] | dict[str, float]) -> "Lexicon":
+    def of(cls, entries: Iterable[str] | dict[str, float], ordinary_words: Iterable[str] = ()) -> "Lexicon":
         """From words, and stems that end in ``*``. A dictionary also gives the strength of each."""
-        given = entries if isinstance(entries, dict) else dict.fromkeys(entries, _STRONGEST)
-        exact = np.array(list(given.values()), float)
-        misspelled = exact * _MISSPELLED / _STRONGEST
-        return cls(tuple(map(_term, given)), np.column_stack([exact, misspelled, misspelled]))
+        given = entries if isinstance(entries, dict) else dict.fromkeys(entries, STRONGEST)
+        if not all(0 < strength < 1 for strength in given.values()):
+            raise ValueError("a strength must be between 0 and 1")
+        return cls(tuple(map(_term, given)), np.outer(list(given.values()), _AFTER_EDITS), frozenset(ordinary_words))
 
     @property
     def entries(self) -> list[str]:
@@ -68,44 +56,13 @@ def words_of(text: LowerCased) -> Words:
     return text.words(inside)
 
 
-def learn_lexicon(
-    docs: DataFrame,
-    labels: DataFrame,
-    toxic_sample: int = 4_000,
-    clean_sample: int = 12_000,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-    label_col: str = "toxic",
-) -> Lexicon:
-    """The words and stems that explain why documents are labelled 1, from a sample of about the given sizes.
-
-    Candidates are far commoner in toxic documents than in others. They are chosen greedily by how much they add to
-    the documents that earlier choices leave unexplained, which passes over words that merely keep abuse company.
-    Words of clean documents within the edits of a term are never matched, and the more of them a term has, the less
-    its other misspellings count.
-
-    Null labels and labels without a document are ignored, of conflicting labels 1 wins, and copies of a text count
-    once. Without toxic documents the lexicon is empty.
-    """
-    marked = labels.select(column(id_col).alias("doc_id"), (column(label_col).cast("int") == 1).alias("toxic"))
-    marked = marked.dropna().groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    wanted = {True: toxic_sample, False: clean_sample}
-    chosen = Lookup.measured(sample_per_label(marked, "toxic", "doc_id", label_counts(marked, "toxic"), wanted))
-    texts = chosen.join(docs.select(column(id_col).alias("doc_id"), whole_text(text_col).alias("text")), "doc_id")
-    distinct = texts.groupBy("text").agg(F.max("toxic").alias("toxic"))
-    sample, sizes = materialize_observed(distinct, toxic=F.count_if("toxic"), clean=F.count_if(~F.col("toxic")))
-    if not sizes["toxic"]:
-        return Lexicon.of([])
-
-    lexicon = Lexicon.of(_cover(_candidate_uses(sample, sizes["toxic"], sizes["clean"]), sizes["toxic"]))
-    look = partial(_near_misses, LexiconAutomaton(lexicon.terms), character_classes())
-    near = computed(look, F.col("text"), "misses array<struct<word string, term int, edits int>>")
-    ordinary = sample.where("NOT toxic").select(F.inline(near.misses)).distinct().collect()
-    crowding = np.zeros_like(lexicon.strengths)
-    for (term, edits), words in Counter((row.term, row.edits) for row in ordinary).items():
-        crowding[term, edits:] += words
-    words = frozenset(row.word for row in ordinary)
-    return replace(lexicon, strengths=lexicon.strengths / (1 + crowding), ordinary_words=words)
+def document_features(evidence: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+    """A constant and the logs of a document's evidence and length. One hit with an even chance is evidence 1."""
+    return np.column_stack([np.ones(len(evidence)), np.log(evidence), np.log(n_words / _USUAL_WORDS)])
+
+
+def logistic(log_odds: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(log_odds / 2)) / 2
 
 
 def _term(entry: str) -> Term:
@@ -115,67 +72,3 @@ def _term(entry: str) -> Term:
     if entry.endswith(STEM_MARK):
         return Term(spelling, is_stem=True)
     return Term(spelling, sum(len(spelling) >= length for length in _EDIT_LENGTHS))
-
-
-def _candidate_uses(sample: DataFrame, n_toxic: int, n_clean: int) -> pa.Table:
-    """How often each toxic ``document`` of the sample uses each candidate ``entry``."""
-    listed = computed(partial(_entries, character_classes()), F.col("text"), "used array<struct<entry string, n int>>")
-
-    def uses(documents: DataFrame) -> DataFrame:
-        return documents.select("toxic", F.xxhash64("text").alias("document"), F.inline(listed.used))
-
-    holders = F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean")
-    counts = uses(sample).groupBy("entry").agg(*holders)
-    telling = counts.where((F.col("toxic") > 1) & (F.col("toxic") * n_clean >= F.col("clean") * _LIFT * n_toxic))
-    commonest = telling.orderBy(F.desc("toxic"), "entry").limit(_CANDIDATES).collect()
-    candidates = literal_frame(sample.sparkSession, [row.asDict() for row in commonest], "entry string, clean long")
-    return uses(sample.where("toxic")).join(F.broadcast(candidates), "entry").drop("toxic").toArrow()
-
-
-def _cover(uses: pa.Table, n_toxic: int) -> dict[str, float]:
-    """The chosen entries and their strengths. Every use of a chosen entry halves what is unexplained of a document."""
-    if not len(uses):
-        return {}
-    uses = uses.sort_by("document")
-    # Of entries that explain equally much, a whole word wins, and then the longest stem.
-    entries = sorted(uses["entry"].unique().to_pylist(), key=lambda e: (e.endswith(STEM_MARK), -len(e), e))
-    entry = pc.index_in(uses["entry"], pa.array(entries)).to_numpy()
-    _, document = np.unique(uses["document"].to_numpy(), return_inverse=True)
-    toxic = np.bincount(entry)
-    clean = np.bincount(entry, uses["clean"].to_numpy()) / toxic
-    strengths = np.minimum(toxic / (toxic + (1 + clean) * _CONVINCING_DOCUMENTS), _STRONGEST)
-
-    left_over, unexplained = 0.5 ** uses["n"].to_numpy(), np.ones(document.max() + 1)
-    worth, chosen = toxic / (toxic + clean * _CONVINCING_DOCUMENTS), {}
-    while True:
-        gains = worth * np.bincount(entry, unexplained[document] * (1 - left_over))
-        best = gains.argmax()
-        if gains[best] < max(_LEAST_GAIN, _LEAST_SHARE * n_toxic):
-            return chosen
-        chosen[entries[best]], worth[best] = strengths[best], 0
-        unexplained[document[entry == best]] *= left_over[entry == best]
-
-
-def _entries(classes: np.ndarray, texts: pa.Array) -> dict:
-    """Each text's distinct words and stems, with their counts."""
-    words = words_of(LowerCased(texts, classes))
-    lengths, owners = words.ends - words.starts, np.repeat(np.arange(len(texts)), np.diff(words.bounds))
-    whole = pa.table(dict(text=owners, entry=words.spellings(slice(None))))
-    parts = [whole]
-    for length in _STEM_LENGTHS:
-        long_enough = whole.filter(lengths >= length)
-        stems = pc.utf8_replace_slice(long_enough["entry"], length, lengths.max(initial=length), STEM_MARK)
-        parts.append(long_enough.set_column(1, "entry", stems))
-    used = pa.concat_tables(parts).group_by(["text", "entry"], use_threads=False).aggregate([([], "count_all")])
-    used = used.sort_by("text")
-    fields = [used["entry"].combine_chunks(), used["count_all"].combine_chunks()]
-    bounds = np.searchsorted(used["text"].to_numpy(), np.arange(len(texts) + 1))
-    return dict(used=list_array(pa.StructArray.from_arrays(fields, ["entry", "n"]), bounds))
-
-
-def _near_misses(automaton: LexiconAutomaton, classes: np.ndarray, texts: pa.Array) -> dict:
-    words = words_of(LowerCased(texts, classes))
-    matches = automaton.match(words)
-    found, terms, edits = [values[matches.edits > 0] for values in matches]
-    misses = pa.StructArray.from_arrays([words.spellings(found), terms, edits], ["word", "term", "edits"])
-    return dict(misses=list_array(misses, np.searchsorted(found, words.bounds)))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from basketrec.llm import ann, warc
 from basketrec.llm.bpe import encode_documents
 from basketrec.llm.language import fit_language_model, identify_languages
-from basketrec.llm.lexicon import learn_lexicon
+from basketrec.llm.lexicon_learning import learn_lexicon
 from basketrec.llm.mixing import MixTarget, mix_sources, word_tokens
 from basketrec.llm.sharding import shard_documents, shared_paragraph_links
 from basketrec.llm.simhash import near_duplicate_classes

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from basketrec.llm.automaton import LexiconAutomaton
 from basketrec.llm.characters import LETTER, NUMBER, SPACE, LowerCased, Words, character_classes
 from basketrec.llm.columns import computed, spare_name, whole_text, with_fields
-from basketrec.llm.lexicon import Lexicon, words_of
+from basketrec.llm.lexicon import Lexicon, document_features, logistic, words_of
 from basketrec.llm.ragged import list_array
 
 # Words that report speech or mention a word, and words that address someone: English, German, French, Spanish.
@@ -51,16 +51,25 @@ class Context:
     addressing_words: tuple[str, ...] = ADDRESSING_WORDS
 
 
+def toxicity(text: Column, lexicon: Lexicon, context: Context = Context()) -> Column:
+    """A struct with ``score``, ``evidence``, ``n_words`` and ``hits`` of a text that is not null.
+
+    A hit has its span in code points, the word, the term, the edits between them, and the chance that it is abuse.
+    The evidence is the surprise, in bits, if none of them were; each repeat of a word adds half as much as the last.
+    The lexicon's calibration turns that and the text's length into the score.
+    """
+    return computed(_Scorer(lexicon, context), text, f"score double, evidence double, n_words long, hits {_HITS}")
+
+
 def score_toxicity(
     docs: DataFrame, lexicon: Lexicon, context: Context = Context(), text_col: str = "text"
 ) -> DataFrame:
-    """``docs`` with the ``hits`` in each whole text and its ``score``: the chance that at least one of them is abuse.
+    """``docs`` with the ``hits`` in each whole text and the other fields of ``toxicity``. Nothing is shuffled.
 
-    A hit has its span in code points, the word, the term, the edits between them and its own score. Nothing is
-    shuffled. A text without hits, also a null or empty one, scores 0. Every row, repeated or not, gives one row.
+    A text without hits, also a null or empty one, scores 0. Every row, repeated or not, gives one row.
     Other columns pass through, and those named like a result are replaced.
     """
-    return with_fields(docs, _scored(lexicon, context, text_col))
+    return with_fields(docs, toxicity(whole_text(text_col), lexicon, context))
 
 
 def drop_toxic(
@@ -68,11 +77,8 @@ def drop_toxic(
 ) -> DataFrame:
     """The unchanged rows that score below ``threshold``."""
     name = spare_name(docs, "toxicity")
-    return docs.withColumn(name, _scored(lexicon, context, text_col).score).where(F.col(name) < threshold).drop(name)
-
-
-def _scored(lexicon: Lexicon, context: Context, text_col: str) -> Column:
-    return computed(_Scorer(lexicon, context), whole_text(text_col), f"score double, hits {_HITS}")
+    scored = docs.withColumn(name, toxicity(whole_text(text_col), lexicon, context).score)
+    return scored.where(F.col(name) < threshold).drop(name)
 
 
 class _Scorer:
@@ -80,12 +86,13 @@ class _Scorer:
         self._lexicon, self._context = lexicon, context
         self._automaton, self._classes = LexiconAutomaton(lexicon.terms), character_classes()
         self._entries = pa.array(lexicon.entries, pa.string())
+        self._ordinary_words = pa.array(lexicon.ordinary_words, pa.string())
 
     def __call__(self, texts: pa.Array) -> dict:
         text = LowerCased(texts, self._classes)
         words = words_of(text)
         matches = self._automaton.match(words)
-        suspect = ~_among(words.spellings(matches.words), self._lexicon.ordinary_words)
+        suspect = ~_among(words.spellings(matches.words), self._ordinary_words)
         found, terms, edits = [values[suspect] for values in matches]
         owners = np.searchsorted(words.bounds, found, "right") - 1
 
@@ -93,13 +100,17 @@ class _Scorer:
         strengths = self._lexicon.strengths[terms, edits]
         raised = strengths * np.exp(self._shifts(words, found, owners, quoted))
         chances = raised / (raised + 1 - strengths)
-        harmless = np.ones(len(texts))
-        np.multiply.at(harmless, owners, 1 - chances)
-
-        hits = dict(start=words.starts[found], end=words.ends[found], word=words.spellings(found))
+        spellings, n_words = words.spellings(found), np.diff(words.bounds)
+        bits = -np.log2(1 - chances) * 0.5 ** _repeats(owners, spellings, chances)
+        evidence, scores = np.bincount(owners, bits, len(texts)), np.zeros(len(texts))
+        features = document_features(evidence[evidence > 0], n_words[evidence > 0])
+        scores[evidence > 0] = logistic((features * self._lexicon.calibration).sum(axis=1))
+
+        origins = text.bounds[owners]
+        hits = dict(start=words.starts[found] - origins, end=words.ends[found] - origins, word=spellings)
         hits |= dict(term=self._entries.take(terms), edits=edits, quoted=quoted, score=chances)
         listed = list_array(pa.record_batch(hits).to_struct_array(), np.searchsorted(found, words.bounds))
-        return dict(score=1 - harmless, hits=listed)
+        return dict(score=scores, evidence=evidence, n_words=n_words, hits=listed)
 
     def _shifts(self, words: Words, found: np.ndarray, owners: np.ndarray, quoted: np.ndarray) -> np.ndarray:
         context = self._context
@@ -130,5 +141,13 @@ class _Scorer:
         return opened & closed | (text.codes[line_starts] == ord(">"))
 
 
+def _repeats(owners: np.ndarray, spellings: pa.Array, chances: np.ndarray) -> np.ndarray:
+    """For each hit, how many stronger or earlier ones of the same word its text has."""
+    keys = owners * len(owners) + spellings.dictionary_encode().indices.to_numpy()
+    order, repeats = np.lexsort((-chances, keys)), np.empty(len(keys))
+    repeats[order] = np.arange(len(keys)) - np.searchsorted(keys[order], keys[order])
+    return repeats
+
+
 def _among(spellings: pa.Array, words) -> np.ndarray:
     return pc.is_in(spellings, pa.array(words, pa.string())).to_numpy(zero_copy_only=False)
