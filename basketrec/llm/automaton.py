@@ -46,7 +46,8 @@ class LexiconAutomaton:
         self._symbols[alphabet] = np.arange(1, len(alphabet) + 1)
         self._n_symbols = len(alphabet) + 1
 
-        self._children, self._allowance, self._ending, self._stems = [{}], [0], [[]], set()
+        # A stem's tail is a further node, which takes in whatever follows the stem.
+        self._children, self._allowance, self._ending, self._tails = [{}], [0], [[]], {}
         for number, term in enumerate(terms):
             path = [0]
             for letter in term.spelling:
@@ -54,8 +55,10 @@ class LexiconAutomaton:
             for node in path:
                 self._allowance[node] = max(self._allowance[node], term.max_edits)
             self._ending[path[-1]].append(number)
-            if term.is_stem:
-                self._stems.add(path[-1])
+            if term.is_stem and path[-1] not in self._tails:
+                tail = self._new_node()
+                self._tails |= {path[-1]: tail, tail: tail}
+                self._ending[tail].append(number)
         self._forget()
 
     def match(self, words: Words) -> Matches:
@@ -76,12 +79,15 @@ class LexiconAutomaton:
 
     def _child(self, node: int, symbol: int) -> int:
         if symbol not in self._children[node]:
-            self._children[node][symbol] = len(self._children)
-            self._children.append({})
-            self._allowance.append(0)
-            self._ending.append([])
+            self._children[node][symbol] = self._new_node()
         return self._children[node][symbol]
 
+    def _new_node(self) -> int:
+        self._children.append({})
+        self._allowance.append(0)
+        self._ending.append([])
+        return len(self._children) - 1
+
     def _forget(self) -> None:
         self._states, self._numbers = [], {}
         self._table = np.full((256, self._n_symbols), _UNKNOWN, np.int32)
@@ -103,7 +109,9 @@ class LexiconAutomaton:
             if owed != _NOTHING_OWED:
                 moves += [(node, edits, _NOTHING_OWED)] * (owed == symbol)
                 continue
-            moves.append((node, edits + (node not in self._stems), _NOTHING_OWED))
+            if node in self._tails:
+                moves.append((self._tails[node], edits, _NOTHING_OWED))
+            moves.append((node, edits + 1, _NOTHING_OWED))
             for letter, child in self._children[node].items():
                 moves.append((child, edits + (letter != symbol), _NOTHING_OWED))
                 if letter != symbol and symbol in self._children[child]:

@@ -7,6 +7,7 @@ divided again in the same way along its remaining axes, until no cell is too lar
 range are verified on their bits, and only a spanning forest of the links leaves the task. No link is lost.
 """
 
+import json
 from collections.abc import Iterator
 from functools import partial
 from itertools import count, islice, repeat
@@ -17,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketrec.frames import literal_frame, union_all
+from basketrec.frames import union_all
 from basketrec.limits import Limit
 from basketrec.llm.columns import column, computed, row_hash, spare_name, whole_text
 from basketrec.llm.components import connected_components
@@ -145,15 +146,15 @@ def _divided(points: DataFrame, masks: list[int], max_distance: int, limit: int)
     The two ends of a link agree in the very bits of one grid's axes. The finest grids use that, and so their cells
     hold no more fingerprints than the free bits can spell, even if very many have the same counts.
     """
-    grids = []
+    grids = {mask: [] for mask in masks}
     for mask in masks:
         axes = [axis for axis in _AXES if axis & mask]
         for grid in range(max_distance + 1):
             rest = [axis for place, axis in enumerate(axes) if place % (max_distance + 1) != grid]
             finest = 4 ** len(rest) <= limit or len(rest) <= max_distance
-            grids.append(dict(parent=mask, free=int(np.uint64(sum(rest)).view(np.int64)), finest=finest))
-    finer = literal_frame(points.sparkSession, grids, "parent long, free long, finest boolean")
-    placed = Lookup.counted(finer, len(grids)).join(points.withColumnRenamed("free", "parent"), "parent")
+            grids[mask].append(dict(free=int(np.uint64(sum(rest)).view(np.int64)), finest=finest))
+    finer = F.from_json(F.lit(json.dumps(grids)), "map<string, array<struct<free long, finest boolean>>>")
+    placed = points.select("fingerprint", "point", F.inline(finer[F.col("free").cast("string")]))
     return placed.withColumn("cell", F.expr("xxhash64(free, if(finest, fingerprint, point) & ~free)"))
 
 

@@ -37,8 +37,8 @@ class Context:
     """What the surroundings of a match add to its log-odds of being abuse.
 
     It is ``quoted`` between quotation marks of its line that are at most ``quote_reach`` characters away, or on a line
-    that starts with ``>``. It is ``reported`` or, failing both, ``addressed`` if such a word is among the ``window``
-    words on either side, and ``clustered`` if another match is.
+    that starts with ``>``. It is ``reported`` or ``addressed`` if such a word is among the ``window`` words on either
+    side, and ``clustered`` if another match is. The last two do not count inside a quotation.
     """
 
     window: int = 5
@@ -121,8 +121,8 @@ class _Scorer:
         reported = _among(spellings, context.reporting_words)[places].any(axis=1)
         addressed = _among(spellings, context.addressing_words)[places].any(axis=1)
         clustered = (np.isin(windows, found) & (windows != found[:, None])).any(axis=1)
-        distanced = context.quoted * quoted + context.reported * reported
-        return np.where(quoted | reported, distanced, context.addressed * addressed + context.clustered * clustered)
+        own_voice = context.addressed * addressed + context.clustered * clustered
+        return np.where(quoted, context.quoted, own_voice) + context.reported * reported
 
     def _quoted(self, text: LowerCased, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A mark opens if no word ends and no space follows there, and closes in the reverse case."""

@@ -79,7 +79,8 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
 def index_archives(spark: SparkSession, path: str) -> DataFrame:
     """The index of all records in the ``.warc.gz`` files at ``path``, whoever wrote them. Each file is read once."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(path)
-    return _map_rows(files.select(F.col("_metadata.file_path").alias("file")), _scan, INDEX)
+    uri = F.regexp_replace("_metadata.file_path", "^file:/+", "file:///")
+    return _map_rows(files.select(uri.alias("file")), _scan, INDEX)
 
 
 def read_records(selected: DataFrame, max_gap: int = 64 << 10) -> DataFrame:
