@@ -12,6 +12,8 @@ _START_SPREAD = 0.1
 class FactorLearner(GradientLearner):
     """Estimates the mean plus both biases plus the dot product of both factors."""
 
+    needs_whole_histories = False
+
     def start(self, side, ids):
         return np.column_stack([np.zeros(len(ids)), self._centred(side, ids, self.settings.factors)])
 
@@ -49,6 +51,8 @@ class FactorLearner(GradientLearner):
 class ImplicitFactorLearner(FactorLearner):
     """Adds to a customer's factors the implicit factors of their products, summed over the root of their number."""
 
+    needs_whole_histories = True
+
     def start(self, side, ids):
         width = self.settings.factors * (2 if side == PRODUCT else 1)
         return np.column_stack([np.zeros(len(ids)), self._centred(side, ids, width)])

@@ -26,6 +26,9 @@ class Block(NamedTuple):
 class Learner(ABC):
     """One model's arithmetic. ``settings`` holds at least ``epochs`` and ``seed``."""
 
+    # Whether what a rating teaches depends on the customer's other ratings, so that they must share a block.
+    needs_whole_histories = True
+
     def __init__(self, settings, mean: float):
         self.settings, self.mean = settings, np.float32(mean)
 
@@ -41,6 +44,10 @@ class Learner(ABC):
     def merge(self, side: int, totals: np.ndarray) -> np.ndarray:
         """The next vectors, from the sum of all blocks' rows."""
 
+    def epochs_before(self, step: int, passes: int) -> int:
+        """How many epochs are done when a pass begins."""
+        return self.settings.epochs * step // passes
+
     def uniform(self, stream: int, ids: np.ndarray, width: int) -> np.ndarray:
         """``width`` draws from (0, 1) per id."""
         salts = np.random.default_rng([self.settings.seed, stream]).integers(1 << 63, size=width, dtype=np.uint64)
@@ -101,10 +108,19 @@ def gather_sums(index: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def learn(learners: dict, step: int, passes: int, at, ratings: Rows, pool=None, vectors=None) -> Iterator[dict]:
-    """Run this pass's share of the epochs on a block. Each result row names the block as its holder."""
+    """Run this pass's share of the epochs on a block.
+
+    The first pass is told its ``pool`` of further products; a later one holds those whose vectors it is sent. Each
+    result row names the block as its holder, or the block's complement if it does not need that vector again.
+    """
+    if not len(ratings):
+        return
     learner = learners[at.part, at.trial]
     ratings = ratings.sorted_by("customer_id", "product_id")
-    pool_ids = pool.product_id if pool is not None else np.empty(0, np.int64)
+    if vectors is not None:
+        pool_ids = vectors.id[vectors.side == PRODUCT]
+    else:
+        pool_ids = pool.product_id if pool is not None else np.empty(0, np.int64)
     customer_ids, customers = np.unique(ratings.customer_id, return_inverse=True)
     product_ids, products = np.unique(np.concatenate([ratings.product_id, pool_ids]), return_inverse=True)
     block = Block(customers, products[: len(ratings)], ratings.rating.astype(np.float32))
@@ -114,11 +130,13 @@ def learn(learners: dict, step: int, passes: int, at, ratings: Rows, pool=None,
         current = [learner.start(side, ids[side]).astype(np.float32) for side in SIDES]
     else:
         current = [vectors[vectors.side == side].sorted_by("id").vector.matrix for side in SIDES]
-    total = learner.settings.epochs
-    epochs = total * (step + 1) // passes - total * step // passes
+    epochs = learner.epochs_before(step + 1, passes) - learner.epochs_before(step, passes)
     rng = np.random.default_rng([learner.settings.seed, step, at.block])
     for side, rows in learner.learn(block, current, epochs, rng).items():
-        yield dict(side=side, id=ids[side], vector=rows, holders=np.full((len(rows), 1), at.block))
+        holders = np.full((len(rows), 1), at.block)
+        if side == PRODUCT:
+            holders[np.bincount(block.products, minlength=len(rows)) == 0] = ~at.block
+        yield dict(side=side, id=ids[side], vector=rows, holders=holders)
 
 
 def add(at, learned: Rows) -> Iterator[dict]:

@@ -11,7 +11,7 @@ from basketrec.models.factorization import (
 )
 from basketrec.models.neighbours import CENTRINGS, Neighbours
 from basketrec.models.normal import NormalPredictor
-from basketrec.models.ranking import PairwiseRanker
+from basketrec.models.ranking import LOSSES, PairwiseRanker
 from basketrec.models.slope_one import SlopeOne
 
 # The eleven rating predictors that a study compares, with their default settings.
@@ -26,7 +26,11 @@ RATING_PREDICTORS: tuple[Recommender, ...] = (
     NonNegativeFactorization(),
 )
 
+# The ranking model with each of its losses.
+RANKERS: tuple[Recommender, ...] = tuple(map(PairwiseRanker, LOSSES))
+
 __all__ = [
+    "RANKERS",
     "RATING_PREDICTORS",
     "Baseline",
     "BiasedFactorization",

@@ -135,10 +135,11 @@ class TrainingData:
     def ids(self, entity: str) -> DataFrame:
         return self.ratings.select("part", f"{entity}_id").distinct()
 
-    def unseen_pairs(self, customers: Customers = None) -> DataFrame:
+    def unseen_pairs(self, customers: Customers = None, details: DataFrame | None = None) -> DataFrame:
         """Each customer with each product of their part that they have not rated.
 
-        Only histories are shuffled. The pairs come from subtracting them from chunks of the catalogue.
+        Only histories are shuffled. The pairs come from subtracting them from chunks of the catalogue, and carry the
+        columns of their customer's rows in ``details``.
         """
         chunks = limits.pieces(self.largest("n_products"), limits.CHUNK_PRODUCTS.of(self.ratings))
         chunk = bucket(chunks, "product_id").cast("int").alias("chunk")
@@ -149,7 +150,10 @@ class TrainingData:
             every_chunk = ratings.select("part", "customer_id").distinct().withColumn("chunk", each_of(chunks))
             seen = every_chunk.join(seen, every_chunk.columns, "left")
         unseen = F.explode(F.array_except("offered", or_empty("seen"))).alias("product_id")
-        return Lookup.measured(catalogue).join(seen, ["part", "chunk"]).select("part", "customer_id", unseen)
+        if details is not None:
+            seen = seen.join(details, ["part", "customer_id"])
+        carried = [name for name in seen.columns if name not in ("chunk", "seen")]
+        return Lookup.measured(catalogue).join(seen, ["part", "chunk"]).select(*carried, unseen)
 
 
 class Model(ABC):
@@ -192,6 +196,11 @@ class Recommender(ABC):
     def fit(self, ratings: DataFrame | TrainingData) -> Model:
         return self.fit_trials(TrainingData.of(ratings), [self])
 
+    @classmethod
+    def suits(cls, part: PartSummary) -> bool:
+        """Whether the algorithm can be fitted to such ratings."""
+        return True
+
     @classmethod
     @abstractmethod
     def fit_trials(cls, data: TrainingData, trials: Sequence[Self]) -> Model:
@@ -202,6 +211,15 @@ class Recommender(ABC):
         return json.dumps(asdict(self))
 
 
+class Restorable(Recommender):
+    """An algorithm whose model can be stored as its ``parameters``."""
+
+    @classmethod
+    @abstractmethod
+    def restore(cls, data: TrainingData, trials: Sequence[Self], parameters: DataFrame) -> Model:
+        """The model whose ``parameters`` were fitted to ``data`` and stored earlier."""
+
+
 def by_algorithm(trials: Mapping[int, Recommender]) -> dict[type[Recommender], dict[int, Recommender]]:
     """Numbered settings, divided into the batches that can be fitted together."""
     batches: dict[type[Recommender], dict[int, Recommender]] = {}

@@ -116,6 +116,14 @@ class BaselineModel(EmbeddingModel):
         sides = sides_of(biases.withColumn("factors", F.array().cast("array<double>")))
         return cls(data, Embeddings.fitted(*sides, data, n_trials, 0), biases, around_mean=True)
 
+    def predict_unseen(self) -> DataFrame:
+        """Sums of two biases need no tiles. A customer's bias is attached before their pairs are made."""
+        scorer = self.scorer
+        pairs = self.data.unseen_pairs(details=scorer.customers.selectExpr(*FIT, "customer_id", "bias AS own_bias"))
+        products = self.data.product_lookup(scorer.products.drop("factors"), scorer.n_trials)
+        scored = products.join(pairs, [*FIT, "product_id"])
+        return self.data.with_estimate(scored.selectExpr(*FIT, "customer_id", "product_id", "own_bias + bias AS score"))
+
     def _recommend(self, n: int, customers: Customers) -> DataFrame:
         scorer = self.scorer
         if scorer.n_products > limits.CHUNK_PRODUCTS.of(scorer.products):

@@ -1,7 +1,7 @@
 """Rating models that lower the squared error of the known ratings.
 
-``reg`` is the L2 penalty per rating. ``merges`` says how often the blocks of ``models.training`` exchange what
-they learned: more merges follow serial descent more closely, and each costs two shuffles.
+``reg`` is the L2 penalty per rating. ``merges`` says how often, at least, the blocks of ``models.training``
+exchange what they learned: more merges follow serial descent more closely, and each costs two shuffles.
 """
 
 from collections.abc import Sequence
@@ -13,7 +13,16 @@ from pyspark.sql import functions as F
 
 from basketrec.kernels.factorization import FactorLearner, ImplicitFactorLearner
 from basketrec.kernels.non_negative import NonNegativeLearner
-from basketrec.models.base import FIT, Recommender, TrainingData, UnsuitableRatings, per_trial, setting
+from basketrec.models.base import (
+    FIT,
+    PartSummary,
+    Recommender,
+    Restorable,
+    TrainingData,
+    UnsuitableRatings,
+    per_trial,
+    setting,
+)
 from basketrec.models.baseline import BaselineModel
 from basketrec.models.embeddings import EmbeddingModel, Embeddings, sides_of
 from basketrec.models.training import train
@@ -61,7 +70,7 @@ class GradientBaseline(Recommender):
 
 
 @dataclass(frozen=True)
-class BiasedFactorization(Recommender):
+class BiasedFactorization(Restorable):
     """The mean rating plus both biases plus the dot product of both factors (Koren, Bell and Volinsky 2009)."""
 
     factors: int = 100
@@ -75,7 +84,10 @@ class BiasedFactorization(Recommender):
 
     @classmethod
     def fit_trials(cls, data: TrainingData, trials: Sequence[Self]) -> EmbeddingModel:
-        parameters = _descend(data, trials, FactorLearner).drop("rest")
+        return cls.restore(data, trials, _descend(data, trials, FactorLearner).drop("rest"))
+
+    @classmethod
+    def restore(cls, data: TrainingData, trials: Sequence[Self], parameters: DataFrame) -> EmbeddingModel:
         return EmbeddingModel(data, _embeddings(*sides_of(parameters), data, trials), parameters, around_mean=True)
 
 
@@ -110,20 +122,29 @@ class ImplicitFactorization(Recommender):
 
 @dataclass(frozen=True)
 class NonNegativeFactorization(Recommender):
-    """The dot product of non-negative factors. An epoch sets every factor once to its best value."""
+    """The dot product of non-negative factors. Every epoch solves for all customers and then for all products.
+
+    Fitting has converged once an epoch lowers the penalised error by less than the share ``tolerance``.
+    """
 
     factors: int = 15
     epochs: int = 50
     reg: float = 0.06
-    merges: int = 6
+    tolerance: float = 1e-4
     seed: int = 0
 
     name = "nmf"
 
+    @classmethod
+    def suits(cls, part: PartSummary) -> bool:
+        return not part.n_ratings or part.low >= 0
+
     @classmethod
     def fit_trials(cls, data: TrainingData, trials: Sequence[Self]) -> EmbeddingModel:
-        if any(part.n_ratings and part.low < 0 for part in data.parts):
+        if not all(map(cls.suits, data.parts)):
             raise UnsuitableRatings("non-negative factors cannot fit negative ratings")
-        parameters = train(data, trials, NonNegativeLearner).withColumnRenamed("vector", "factors")
+        passes, converged = max(1, *[trial.epochs for trial in trials]), F.col("vector")[0] == 0
+        vectors = train(data, trials, NonNegativeLearner, passes, until=converged)
+        parameters = vectors.withColumnRenamed("vector", "factors")
         embeddings = _embeddings(*sides_of(parameters.withColumn("bias", F.lit(0.0))), data, trials)
         return EmbeddingModel(data, embeddings, parameters, needs_both=True)

@@ -43,10 +43,10 @@ def train(
 ) -> DataFrame:
     """The learned ``vector`` of every ``entity`` and ``id`` of each fit.
 
-    A trial's epochs are spread evenly over the passes, of which there are by default as many as it has ``merges``.
-    Training ends early if at a checkpoint the shared ``vector`` of every fit meets the condition ``until``.
+    A trial's epochs are spread over the passes. By default there are as many as it has ``merges``, and more in
+    proportion as the blocks multiply, up to one per epoch. Training ends early if at a checkpoint the shared
+    ``vector`` of every fit meets the condition ``until``.
     """
-    passes = passes or max(1, *[min(trial.merges, trial.epochs) for trial in trials])
     learners = {
         (part, trial): learner(SimpleNamespace(**asdict(settings), n_products=summary.n_products), summary.mean or 0.0)
         for part, summary in enumerate(data.parts)
@@ -55,9 +55,13 @@ def train(
     parts = len(data.parts)
     blocks = customer_blocks(data.ratings, data.largest("n_ratings"), min(parts, _PARTS_AT_ONCE), ASSUMED_CORES)
     grid = Grid(data.n_ratings * len(trials), trial=len(trials), part=parts, block=blocks)
-    inputs = {"ratings": materialize(grid.packed(_in_blocks(data, grid), data.largest("n_ratings") // blocks))}
+    crowding = limits.pieces(blocks, ASSUMED_CORES)
+    passes = passes or max(1, *[min(trial.merges * crowding, trial.epochs) for trial in trials])
+    placed = _in_blocks(data, grid, learner.needs_whole_histories)
+    inputs = {"ratings": materialize(grid.packed(placed, data.largest("n_ratings") // blocks))}
+    pooled = partial(_pool_blocks, data, blocks, trials[0].seed)
     if draws_negatives:
-        inputs["pool"] = _negative_pools(data, blocks)
+        inputs["pool"] = data.ids("product").withColumn("block", F.explode(pooled("product_id", 0)))
 
     done = F.bool_and(F.when(F.col("side") == training.SHARED, F.lit(False) if until is None else until))
     for step in range(passes):
@@ -67,7 +71,12 @@ def train(
             merged, observed = materialize_observed(merged, done=done)
             if observed["done"]:
                 break
-        inputs["vectors"] = merged.selectExpr(*FIT, "side", "id", "vector", "explode(holders) AS block")
+        receivers = F.filter("holders", lambda holder: holder >= 0)
+        if draws_negatives:
+            is_product = F.col("side") == training.PRODUCT
+            receivers = F.when(is_product, F.array_union(receivers, pooled("id", step + 1))).otherwise(receivers)
+        vectors = merged.select(*FIT, "side", "id", "vector", F.explode(receivers).alias("block"))
+        inputs = dict(ratings=inputs["ratings"], vectors=vectors)
 
     entity = F.when(F.col("side") == training.CUSTOMER, "customer").otherwise("product")
     own = merged.where(F.col("side") != training.SHARED)
@@ -79,7 +88,8 @@ def _merge(learned: DataFrame, learners: dict, grid: Grid) -> DataFrame:
     fan_in, blocks = limits.MERGE_FAN_IN.of(learned), grid.axes["block"]
 
     def gathered(rows: DataFrame, span: int) -> DataFrame:
-        return rows.selectExpr("*", f"int(pmod(xxhash64(id, holders[0] div {span}), {blocks})) AS block")
+        branch = f"greatest(holders[0], ~holders[0]) div {span}"
+        return rows.selectExpr("*", f"int(pmod(xxhash64(id, {branch}), {blocks})) AS block")
 
     span = fan_in
     while span < blocks:
@@ -88,10 +98,13 @@ def _merge(learned: DataFrame, learners: dict, grid: Grid) -> DataFrame:
     return grid.run(partial(training.merge, learners), _VECTORS, learned=gathered(learned, span))
 
 
-def _in_blocks(data: TrainingData, grid: Grid) -> DataFrame:
-    """Ratings by block. A customer stays in one block unless their ratings alone would overfill it."""
+def _in_blocks(data: TrainingData, grid: Grid, whole_histories: bool) -> DataFrame:
+    """Ratings by block. A history that alone would overfill one is divided, but only if that is all one to the model.
+
+    A whole history has one rating per product at most.
+    """
     limit = limits.BLOCK_ROWS.of(data.ratings)
-    if data.largest("n_products") <= limit:
+    if whole_histories or data.largest("n_products") <= limit:
         return grid.placed(data.ratings, block="customer_id")
     customer = ["part", "customer_id"]
     oversized = data.ratings.groupBy(*customer).agg(F.ceil(F.count("*") / limit).alias("pieces")).where("pieces > 1")
@@ -100,8 +113,11 @@ def _in_blocks(data: TrainingData, grid: Grid) -> DataFrame:
     return Lookup.measured(oversized).join(data.ratings, customer, "left").withColumn("block", block).drop("pieces")
 
 
-def _negative_pools(data: TrainingData, blocks: int) -> DataFrame:
-    """The products that each block draws negatives from: all of them, or one chunk of a larger catalogue."""
-    chunks = min(blocks, limits.pieces(data.largest("n_products"), limits.CHUNK_PRODUCTS.of(data.ratings)))
-    its_blocks = F.sequence(bucket(chunks, "product_id").cast("int"), F.lit(blocks - 1), F.lit(chunks))
-    return materialize(data.ids("product")).withColumn("block", F.explode(its_blocks))
+def _pool_blocks(data: TrainingData, blocks: int, seed: int, product: str, step: int) -> Column:
+    """The blocks that may draw a product as a negative in one pass, besides those that rate it.
+
+    Every pass deals the whole catalogue anew into as many hands as it takes to fit each into a task. Any product is
+    thus equally likely to be any customer's negative, and a block is sent only the vectors of its hand.
+    """
+    hands = min(blocks, limits.pieces(data.largest("n_products"), limits.CHUNK_PRODUCTS.of(data.ratings)))
+    return F.sequence(bucket(hands, product, F.lit(seed), F.lit(step)).cast("int"), F.lit(blocks - 1), F.lit(hands))

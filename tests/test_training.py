@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketrec import limits, models
+from basketrec.kernels.co_clustering import co_cluster_effects
 from basketrec.models import training
 from basketrec.operators.ratings import train_and_test, triples
+from basketrec.operators.splitting import PAIR
 from basketrec.queries import fitting
 from basketrec.session import session_settings
 from basketrec.sources.tables import Tables
@@ -78,7 +80,7 @@ def test_the_gradient_baseline_stays_close_to_serial_descent(spark, sample_dir):
 
 
 def test_non_negative_factors_are_the_same_from_one_block_as_from_a_tree_of_many(spark, awkward_dir):
-    train, settings = triples(Tables(spark, awkward_dir).ratings), models.NonNegativeFactorization(merges=2)
+    train, settings = triples(Tables(spark, awkward_dir).ratings), models.NonNegativeFactorization(epochs=3)
     in_one = settings.fit(train).parameters
     with session_settings(spark, {limits.BLOCK_ROWS.key: 20, limits.MERGE_FAN_IN.key: 3}):
         in_many = settings.fit(train).parameters
@@ -86,6 +88,25 @@ def test_non_negative_factors_are_the_same_from_one_block_as_from_a_tree_of_many
     assert many.min() >= 0 and np.allclose(one, many, atol=1e-4)
 
 
+def test_every_epoch_of_the_non_negative_factors_moves_both_sides_until_they_converge(spark, awkward_dir):
+    train = triples(Tables(spark, awkward_dir).ratings)
+    trials = [models.NonNegativeFactorization(epochs=epochs, tolerance=0) for epochs in (7, 8, 9)]
+    trials += [models.NonNegativeFactorization(epochs=epochs, tolerance=0.2) for epochs in (8, 9)]
+    parameters = models.NonNegativeFactorization.fit_trials(models.TrainingData.of(train), trials).parameters
+    fits = [fit for _, fit in parameters.orderBy("entity", "id").toPandas().groupby("trial")]
+    known = train.toPandas()
+
+    def penalised_error(fit: pd.DataFrame) -> float:
+        factors = fit.set_index(["entity", "id"]).factors
+        tastes, traits = (np.stack(factors[side][known[f"{side}_id"]]) for side in ("customer", "product"))
+        return ((known.rating - (tastes * traits).sum(axis=1)) ** 2).sum() + 0.06 * (tastes**2 + traits**2).sum()
+
+    for earlier, later in zip(fits, fits[1:3]):
+        moved = (np.stack(earlier.factors) != np.stack(later.factors)).any(axis=1)
+        assert set(later.entity[moved]) == {"customer", "product"} and penalised_error(later) < penalised_error(earlier)
+    assert np.allclose(np.stack(fits[3].factors), np.stack(fits[4].factors))
+
+
 def test_non_negative_factors_refuse_negative_ratings(spark, awkward_dir):
     signed = triples(Tables(spark, awkward_dir).ratings).withColumn("rating", F.col("rating") - 1)
     with pytest.raises(models.UnsuitableRatings):
@@ -112,6 +133,19 @@ def test_co_clustering_lowers_the_train_error(spark, sample_dir):
     assert rmse(train.estimate, train) <= 0.95 * rmse(single, train)
 
 
+def test_co_clustering_stops_only_where_nobody_would_move(spark, awkward_dir):
+    train = triples(Tables(spark, awkward_dir).ratings, "frequency1")
+    fitted = models.CoClustering(epochs=60).fit(train).parameters.toPandas().set_index(["entity", "id"]).cluster
+    rated = train.toPandas()
+    rows, columns = (fitted[side][rated[f"{side}_id"]].to_numpy() for side in ("customer", "product"))
+    cells = [np.histogram2d(rows, columns, [range(4)] * 2, weights=weights)[0] for weights in (None, rated.rating)]
+    effects = co_cluster_effects(*cells, rated.rating.mean())
+    residuals = rated.rating - sum(rated.groupby(key).rating.transform("mean") for key in PAIR)
+    for key, own, choices in (("customer_id", rows, effects.T[columns]), ("product_id", columns, effects[rows])):
+        errors = pd.DataFrame((residuals.to_numpy()[:, None] - choices) ** 2).groupby(rated[key]).transform("sum")
+        assert (errors.to_numpy()[np.arange(len(own)), own] <= errors.min(axis=1) + 1e-5).all()
+
+
 def test_co_cluster_estimates_follow_from_the_clusters(spark, awkward_dir):
     rated = fitting.co_clustering(spark, awkward_dir).toPandas()
     assert set(rated.customer_cluster.dropna()) | set(rated.product_cluster.dropna()) <= {0, 1, 2}
@@ -124,7 +158,7 @@ def test_co_cluster_estimates_follow_from_the_clusters(spark, awkward_dir):
 )
 def test_estimates_and_lists_follow_from_the_parameters_of_each_trial(algorithm, spark, awkward_dir):
     train, test = train_and_test(Tables(spark, awkward_dir).ratings)
-    trials = [algorithm(factors=3, epochs=4, merges=2), algorithm(factors=5, epochs=1)]
+    trials = [algorithm(factors=3, epochs=4), algorithm(factors=5, epochs=1)]
     model = algorithm.fit_trials(models.TrainingData.of(train), trials)
     known = train.toPandas()
     results = [
@@ -153,6 +187,25 @@ def test_factors_find_planted_tastes_when_a_customer_is_split_over_blocks(spark,
     assert error_ratio(fitted, train, held_out) < 0.75
 
 
+def test_implicit_factors_take_in_the_whole_of_a_history_that_overfills_a_block(spark):
+    history = spark.range(60).selectExpr("7L AS customer_id", "id AS product_id", "if(id = 0, 50D, 1D) AS rating")
+    with session_settings(spark, {limits.BLOCK_ROWS.key: 10}):
+        trials = [models.ImplicitFactorization(factors=2, epochs=epochs, reg=0) for epochs in (0, 1)]
+        fitted = models.ImplicitFactorization.fit_trials(models.TrainingData.of(history), trials).parameters
+    products = fitted.where("entity = 'product'").orderBy("id").toPandas()
+    before, after = (np.stack(fit.implicit_factors) for _, fit in products.groupby("trial"))
+    assert np.abs(after - before).min() > 1e-5 and np.allclose(after - before, (after - before)[0], atol=1e-6)
+
+
+def test_any_product_can_be_any_customers_negative_however_the_catalogue_is_dealt(spark):
+    """Only customer 0 has positives, so a product moves only if it is drawn against them."""
+    rows = "if(id < 200, 0, id) AS customer_id", "id AS product_id", "double(id < 200) AS rating"
+    ranker = models.PairwiseRanker("bpr", epochs=12, merges=12)
+    with session_settings(spark, {limits.CHUNK_PRODUCTS.key: 120, limits.BLOCK_ROWS.key: 60}):
+        fitted = ranker.fit(spark.range(240).selectExpr(*rows)).parameters.where("entity = 'product'").toPandas()
+    assert len(fitted) == 240 and (np.sign(fitted.bias) == np.where(fitted.id < 200, 1, -1)).all()
+
+
 @pytest.mark.parametrize("schedule", ["adagrad", "adadelta"])
 def test_rankers_learn_as_much_in_blocks_with_chunked_negatives_as_in_one(schedule, spark, planted, monkeypatch):
     train, held_out = planted
