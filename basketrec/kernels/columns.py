@@ -126,6 +126,8 @@ def _to_batch(columns: dict, schema: pa.Schema) -> pa.RecordBatch:
     length = max(len(column) for column in columns.values() if not np.isscalar(column))
 
     def convert(column, data_type: pa.DataType) -> pa.Array:
+        if column is None:
+            return pa.nulls(length, data_type)
         if not pa.types.is_list(data_type):
             return pa.array(np.full(length, column) if np.isscalar(column) else column).cast(data_type)
         if not isinstance(column, Ragged):
@@ -133,4 +135,4 @@ def _to_batch(columns: dict, schema: pa.Schema) -> pa.RecordBatch:
         offsets = pa.array(np.append(0, np.cumsum(column.lengths)), pa.int32())
         return pa.ListArray.from_arrays(offsets, pa.array(column.values).cast(data_type.value_type), data_type)
 
-    return pa.RecordBatch.from_arrays([convert(columns[field.name], field.type) for field in schema], schema=schema)
+    return pa.record_batch([convert(columns.get(field.name), field.type) for field in schema], schema=schema)

@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from basketrec.kernels.columns import Rows, groups, locate, slices, sort_key
+from basketrec.kernels.columns import Ragged, Rows, groups, locate, slices, sort_key
 from basketrec.kernels.scoring import ScoreSheet
 from basketrec.kernels.similarity import CoRatings, Raters
 
@@ -48,11 +48,13 @@ class Nearest(NamedTuple):
     rating: np.ndarray
 
     def mean(self, values: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The similarity-weighted mean of ``values``, or 0 without neighbours, and the number of neighbours."""
-        weights = self.similarity[:, :k]
-        count = np.count_nonzero(weights, axis=1)
-        total = np.einsum("tk,tk->t", weights, values[self.rating[:, :k]])
-        return total / np.where(count > 0, weights.sum(axis=1), 1), count
+        return _weighted_mean(self.similarity[:, :k], values[self.rating[:, :k]])
+
+
+def _weighted_mean(weights: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's similarity-weighted mean, or 0 without neighbours, and its number of neighbours."""
+    count = np.count_nonzero(weights, axis=1)
+    return np.einsum("tk,tk->t", weights, values) / np.where(count > 0, weights.sum(axis=1), 1), count
 
 
 class Comparison(NamedTuple):
@@ -174,10 +176,10 @@ def nearest(searches: Sequence[Search], depth: int, at, history: Rows, shard: Ro
 
 
 def nearest_within(search: Search, depth: int, at, members: Rows) -> Iterator[dict]:
-    """Every member's nearest fellow members."""
-    customer_ids = np.unique(members.customer_id)
-    everyone = Rows(customer_id=customer_ids, floor=np.full(len(customer_ids), UNQUALIFIED))
-    return nearest([search], depth, at, history=members, shard=members, targets=everyone)
+    """Every member's nearest fellow members above their ``floor``."""
+    customer_ids, first = np.unique(members.customer_id, return_index=True)
+    everyone = Rows(customer_id=customer_ids, floor=members.floor[first])
+    return nearest([search], depth, at, history=members, shard=members, targets=everyone[everyone.floor < PERFECT])
 
 
 def weighted_means(
@@ -193,23 +195,95 @@ def weighted_means(
             yield dict(vars(mine[final]), trial=trial, shift=shift[final], n_neighbours=count[final])
 
 
+class Shortlists(NamedTuple):
+    """The neighbours so far of some pairs: ``similarity[pair, search, place]`` and their ``values`` along a last axis.
+
+    Where the neighbours run out, the similarity is 0.
+    """
+
+    similarity: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def of(cls, found: Sequence[Nearest], raters: Raters) -> "Shortlists":
+        similarity, rating = (np.stack(each, axis=1) for each in zip(*[(f.similarity, f.rating) for f in found]))
+        return cls(similarity, raters.values.take(rating, axis=0))
+
+    def after(self, carried: Rows) -> "Shortlists":
+        """The best of these and of the packed neighbours from earlier shards, whose smaller ids win ties."""
+        n_pairs, n_searches, depth = self.similarity.shape
+        filled = np.arange(depth) < carried.lengths.values.reshape(n_pairs, n_searches, 1)
+        earlier = Shortlists(np.zeros_like(self.similarity), np.zeros_like(self.values))
+        earlier.similarity[filled] = carried.similarities.values
+        earlier.values[filled] = carried.neighbour_values.values.reshape(-1, self.values.shape[3])
+        similarity, values = (np.concatenate(both, axis=2) for both in zip(earlier, self))
+        levels = np.where(similarity > 0, sort_key(similarity), UNQUALIFIED)
+        best = np.argsort(-levels, axis=2, kind="stable")[:, :, :depth]
+        return Shortlists(np.take_along_axis(similarity, best, 2), np.take_along_axis(values, best[..., None], 2))
+
+    def mean(self, average: Average) -> tuple[np.ndarray, np.ndarray]:
+        search, k, value = average
+        return _weighted_mean(self.similarity[:, search, :k], self.values[:, search, :k, value])
+
+    def packed(self, pairs: Rows, wanted: np.ndarray) -> dict:
+        """One row of arrays per customer, which holds their ``wanted`` pairs."""
+        pairs, similarity, values = pairs[wanted], self.similarity[wanted], self.values[wanted]
+        customer_ids, first, n_pairs = np.unique(pairs.customer_id, return_index=True, return_counts=True)
+        lengths = np.count_nonzero(similarity, axis=2)
+        n_neighbours = np.add.reduceat(lengths.sum(axis=1), first)
+        return dict(
+            customer_id=customer_ids,
+            open_ids=Ragged(pairs.product_id, n_pairs),
+            lengths=Ragged(lengths.ravel(), n_pairs * lengths.shape[1]),
+            similarities=Ragged(similarity[similarity > 0], n_neighbours),
+            neighbour_values=Ragged(values[similarity > 0].ravel(), n_neighbours * values.shape[3]),
+        )
+
+
 def top_products(
-    searches: Sequence[Search], averages: Sequence[Average], n: int, at, history, shard, customers, products
+    searches: Sequence[Search],
+    averages: Sequence[Average],
+    n: int,
+    last_for: Sequence[bool],
+    at,
+    history: Rows,
+    shard: Rows,
+    customers: Rows,
+    products: Rows,
+    carried: Rows | None = None,
 ) -> Iterator[dict]:
-    """Each customer's ``n`` best unrated products, given all raters."""
-    raters, history = Raters.of(shard), history.sorted_by("customer_id", "product_id")
-    customers, products = customers.sorted_by("customer_id"), products.sorted_by("product_id")
-    depth = max(average.k for average in averages)
-    for ids, pairs in _in_slices(customers.customer_id, len(products) * depth, history, raters):
+    """Each customer's ``n`` best among the unrated products that this shard settles, and the others packed in a row.
+
+    The first shard makes the candidates, and later ones go on with those that were ``carried`` to them. A pair is
+    settled once all its neighbours are perfect, or if this shard is the ``last_for`` its part.
+    """
+    history, products = history.sorted_by("customer_id", "product_id"), products.sorted_by("product_id")
+    customers, depth = customers.sorted_by("customer_id"), max(average.k for average in averages)
+    if carried is not None:
+        carried = carried.sorted_by("customer_id")
+        customers = customers.of_customers(carried.customer_id)
+    raters = Raters.of(shard)
+    for ids, co_ratings in _in_slices(customers.customer_id, len(products) * depth * len(searches), history, raters):
         mine = customers.of_customers(ids)
-        sheet = ScoreSheet(ids, products.product_id, np.zeros((len(ids), len(products))))
+        sheet = ScoreSheet(ids, products.product_id, np.full((len(ids), len(products)), -np.inf))
+        if carried is None:
+            rows, columns = sheet.cells_except(history)
+        else:
+            earlier = carried.of_customers(ids)
+            rows = np.repeat(np.arange(len(ids)), earlier.open_ids.lengths)
+            columns = np.searchsorted(products.product_id, earlier.open_ids.values)
+        pairs = Rows(customer_id=ids[rows], product_id=products.product_id[columns])
+        found = [each.among_raters(rows, pairs.product_id, depth) for each in _compare(co_ratings, searches, raters)]
+        lists = Shortlists.of(found, raters) if carried is None else Shortlists.of(found, raters).after(earlier)
+
+        settled = last_for[at.part] | (sort_key(lists.similarity[:, :, -1]) == PERFECT).all(axis=1)
+        if not settled.all():
+            yield lists.packed(pairs, ~settled)
         counts = np.zeros(sheet.scores.shape, np.int64)
-        unrated = rows, columns = sheet.cells_except(history)
-        wanted = products.product_id[columns]
-        found = [each.among_raters(rows, wanted, depth) for each in _compare(pairs, searches, raters)]
-        for trial, (search, k, value) in enumerate(averages):
-            shift, counts[unrated] = found[search].mean(raters.values[:, value], k)
-            centre = mine.customer_offsets.matrix[rows, value] + products.product_offsets.matrix[columns, value]
-            sheet.scores[unrated] = centre + mine.scales.matrix[rows, value] * shift
+        for trial, average in enumerate(averages):
+            shift, counts[rows, columns] = lists.mean(average)
+            offsets, scales = (terms.matrix[rows, average.value] for terms in (mine.customer_offsets, mine.scales))
+            scores = offsets + products.product_offsets.matrix[columns, average.value] + scales * shift
+            sheet.scores[rows, columns] = np.where(settled, scores, -np.inf)
             cells, ranks = sheet.best_cells(n, history)
             yield dict(sheet.emit(cells), trial=trial, rank=ranks, n_neighbours=counts[cells])

@@ -21,12 +21,12 @@ from basketrec.functions.numeric import sort_key
 from basketrec.kernels import neighbours
 from basketrec.kernels.neighbours import PERFECT, UNQUALIFIED, Average, Search
 from basketrec.kernels.similarity import MEASURES
-from basketrec.models.base import TrainingData
+from basketrec.models.base import FIT, Customers, TrainingData, of_customers
 from basketrec.operators.joins import Lookup
-from basketrec.operators.ordering import running_total, top_rows
+from basketrec.operators.ordering import best_products, running_total, top_rows
 from basketrec.operators.splitting import PAIR
 from basketrec.operators.tiles import Grid, customer_blocks
-from basketrec.workspace import materialize, materialize_counted
+from basketrec.workspace import materialize, materialize_counted, materialize_observed
 
 CUSTOMER = ["part", "customer_id"]
 NEIGHBOUR_LIST = ["customer_id", "rank", "neighbour_id", "n_shared", "similarity"]
@@ -36,6 +36,12 @@ NOTICEABLE = 1e-9
 
 _NEIGHBOUR = "search int, rank int, neighbour_id bigint, n_shared bigint, similarity double, values array<double>"
 
+_LISTED = "part int, trial int, customer_id bigint, product_id bigint, score double, n_neighbours int, rank int"
+_CARRIED = dict(open_ids="bigint", lengths="int", similarities="double", neighbour_values="double")
+
+# This many packed neighbours take the room of one row in a block.
+_NEIGHBOURS_PER_ROW = 16
+
 _WAVE_GROWTH = 8
 
 # Where everybody is a candidate, a few thousand customers settle most targets.
@@ -61,14 +67,22 @@ def without_values(ratings: DataFrame) -> DataFrame:
 class NeighbourSearch:
     """Searches among ``raters``: the ratings of ``data``, each with an array of ``values`` to be averaged.
 
-    A shard holds ``shard_ratings``. If that is below the limit for a task, later waves give it several at once.
+    A shard holds ``shard_ratings``. If that is below the limit for a task, later waves give it several at once. If
+    the raters are only some of the customers, ``rater_ratings`` bounds their ratings in a part.
     """
 
     def __init__(
-        self, data: TrainingData, raters: DataFrame, searches: Sequence[Search], depth: int, shard_ratings: int
+        self,
+        data: TrainingData,
+        raters: DataFrame,
+        searches: Sequence[Search],
+        depth: int,
+        shard_ratings: int,
+        rater_ratings: int | None = None,
     ):
         self.data, self.searches, self.depth = data, list(searches), depth
-        self.n_shards = limits.pieces(data.largest("n_ratings"), shard_ratings)
+        self._rater_ratings = data.largest("n_ratings") if rater_ratings is None else rater_ratings
+        self.n_shards = limits.pieces(self._rater_ratings, shard_ratings)
         self._raters, self._shard_ratings = raters, shard_ratings
 
     def nearest(self, targets: DataFrame) -> DataFrame:
@@ -115,6 +129,24 @@ class NeighbourSearch:
         count = F.count("*").cast("int").alias("n_neighbours")
         return settled.unionByName(used.groupBy(*keys, "trial").agg(shift.alias("shift"), count))
 
+    def top_products(self, averages: Sequence[Average], n: int, **inputs: DataFrame) -> DataFrame:
+        """Each customer's ``n`` best unrated products. No row is ever made for a candidate or for its neighbours.
+
+        The blocks of customers meet the shards in turn. A tile emits the best of the products that it settles, and
+        hands the neighbours of the others on to the next shard, in one row of arrays per customer.
+        """
+        schema = ", ".join([_LISTED, *[f"{name} array<{kind}>" for name, kind in _CARRIED.items()]])
+        last_shards, n_rows, listed = self._last_shards(), self.data.n_ratings, []
+        for shard in range(max(last_shards) + 1):
+            kernel = partial(neighbours.top_products, self.searches, averages, n, [shard == s for s in last_shards])
+            found = self.run(kernel, schema, range(shard, shard + 1), n_rows, **inputs)
+            if shard < max(last_shards):
+                found, seen = materialize_observed(found, neighbours=F.sum(F.array_size("similarities")))
+                inputs["carried"] = found.where("open_ids IS NOT NULL").select(*CUSTOMER, *_CARRIED)
+                n_rows = self.data.n_ratings + (seen["neighbours"] or 0) // _NEIGHBOURS_PER_ROW
+            listed.append(found.where("open_ids IS NULL").drop(*_CARRIED))
+        return best_products(union_all(listed), FIT, n) if len(listed) > 1 else listed[0]
+
     def run(
         self,
         kernel: Callable,
@@ -130,7 +162,8 @@ class NeighbourSearch:
         """
         parts, n_ratings = len(self.data.parts), self.data.largest("n_ratings")
         per_tile = min(len(shards), max(1, limits.SHARD_RATINGS.of(self._raters) // self._shard_ratings))
-        tiles, tile_ratings = limits.pieces(len(shards), per_tile), min(n_ratings, per_tile * self._shard_ratings)
+        tiles = limits.pieces(len(shards), per_tile)
+        tile_ratings = min(self._rater_ratings, per_tile * self._shard_ratings)
         rows = n_ratings if n_rows is None else n_rows // parts
         blocks = customer_blocks(self._raters, rows, parts * tiles)
         grid = Grid(parts * tiles * (rows + blocks * tile_ratings), part=parts, shard=tiles, block=blocks)
@@ -147,11 +180,16 @@ class NeighbourSearch:
     def _sharded(self) -> DataFrame:
         if self.n_shards == 1:
             return self._raters.withColumn("shard", F.lit(0))
-        counts = self.data.ratings.groupBy(*CUSTOMER).count()
+        # A history that is longer than a shard counts as just filling one, so that no shard stays empty.
+        counts = self._raters.groupBy(*CUSTOMER).agg(F.least(F.count("*"), F.lit(self._shard_ratings)).alias("count"))
         ends = running_total(counts, ["part"], ["customer_id"], F.col("count"), "end")
         shards = ends.select(*CUSTOMER, F.expr(f"int((end - count) div {self._shard_ratings}) AS shard"))
         return materialize(self._raters.join(shards, CUSTOMER))
 
+    def _last_shards(self) -> list[int]:
+        found = dict(self._sharded.groupBy("part").max("shard").collect()) if self.n_shards > 1 else {}
+        return [found.get(part, 0) for part in range(len(self.data.parts))]
+
     def _later_waves(self) -> Iterator[range]:
         start, size = 1, _WAVE_GROWTH
         while start < self.n_shards:
@@ -166,17 +204,29 @@ class NeighbourSearch:
         return floored.where(F.col("floor") < PERFECT)
 
 
-def nearest_customers(ratings: DataFrame, similarity: str = "msd", min_support: int = 1, k: int = 40) -> DataFrame:
-    """Each customer's ``k`` most similar others, over the products that both rated.
+def nearest_customers(
+    ratings: DataFrame | TrainingData,
+    similarity: str = "msd",
+    min_support: int = 1,
+    k: int = 40,
+    customers: Customers = None,
+) -> DataFrame:
+    """The ``k`` most similar others of each of the ``customers``, over the products that both rated.
 
-    A pair qualifies if it shares ``min_support`` products and its similarity is above zero.
+    A pair qualifies if it shares ``min_support`` products and its similarity is above zero. Customers who cannot
+    qualify take no part. Of customers with the very same ratings only the first ``k + 1`` are candidates, because
+    they win every tie against the rest.
     """
-    data = TrainingData.of(ratings)
-    shard_ratings = min(_FIRST_SHARD_RATINGS, limits.SHARD_RATINGS.of(ratings))
-    searches = [checked_search(similarity, min_support)]
-    search = NeighbourSearch(data, without_values(data.ratings), searches, k, shard_ratings)
+    data, search = TrainingData.of(ratings), checked_search(similarity, min_support)
     can_qualify = F.count("*") >= min_support
     if similarity == "pearson":
         can_qualify &= F.min("rating") < F.max("rating")
-    targets = data.ratings.groupBy(*CUSTOMER).agg(can_qualify.alias("able")).where("able").select(*CUSTOMER)
-    return search.nearest(targets).select(*NEIGHBOUR_LIST)
+    digests = [F.bit_xor(F.xxhash64(F.lit(half), "product_id", "rating")).alias(half) for half in ("high", "low")]
+    histories = data.ratings.groupBy(*CUSTOMER).agg(can_qualify.alias("able"), F.count("*").alias("n"), *digests)
+    able = histories.where("able")
+    candidates, seen = materialize_observed(top_rows(able, ["part", "high", "low"], CUSTOMER, k + 1), n=F.sum("n"))
+
+    raters = without_values(data.ratings.join(candidates, CUSTOMER, "left_semi"))
+    shard_ratings = min(_FIRST_SHARD_RATINGS, limits.SHARD_RATINGS.of(raters))
+    among = NeighbourSearch(data, raters, [search], k, shard_ratings, rater_ratings=seen["n"] or 0)
+    return among.nearest(of_customers(able, customers).select(*CUSTOMER)).select(*NEIGHBOUR_LIST)

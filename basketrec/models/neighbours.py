@@ -2,14 +2,12 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketrec import limits
-from basketrec.kernels import neighbours
 from basketrec.kernels.neighbours import Average
 from basketrec.models.base import (
     FIT,
@@ -150,11 +148,9 @@ class NeighbourModel(Model):
         )
 
     def _recommend(self, n: int, customers: Customers) -> DataFrame:
-        if self.search.n_shards > 1:
-            return super()._recommend(n, customers).drop("was_impossible")
-        return self.search.run(
-            partial(neighbours.top_products, self.search.searches, self.averages, n),
-            "part int, trial int, customer_id bigint, product_id bigint, score double, n_neighbours int, rank int",
+        return self.search.top_products(
+            self.averages,
+            n,
             history=of_customers(self.data.ratings, customers),
             customers=of_customers(self.centres.customers, customers),
             products=self.centres.products.frame,

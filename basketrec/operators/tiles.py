@@ -63,7 +63,7 @@ class Grid:
 
         A row goes to the position in its column named like an axis, or to all positions if it has no such
         column. The kernel gets the tile's position and each input as ``Rows``. It yields dictionaries of
-        arrays or constants; output columns named like an axis default to the tile's own position.
+        arrays or constants; output columns named like an axis default to the tile's own position, and others to null.
         """
         tasks = self._tasks(next(iter(inputs.values())))
         payloads = {name: [c for c in frame.columns if c not in self.axes] for name, frame in inputs.items()}

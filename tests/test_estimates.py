@@ -2,9 +2,13 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from basketrec import limits
+from basketrec.functions.hashing import uniform
 from basketrec.models import NormalPredictor
 from basketrec.models.approx_neighbours import approx_nearest_customers
+from basketrec.models.neighbour_search import nearest_customers
 from basketrec.operators import profiling as profile
 from basketrec.operators import splitting
 from basketrec.operators.ratings import train_and_test, triples
@@ -18,8 +22,9 @@ from basketrec.queries import (
     profiling_sql,
     shared_sql,
 )
+from basketrec.session import session_settings
 from basketrec.sources.tables import Tables
-from tests.support import data_dir, rows_of, run_sql
+from tests.support import assert_same_rows, data_dir, rows_of, run_sql
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
@@ -94,6 +99,20 @@ def test_the_default_groups_find_most_of_the_best_neighbours_among_thousands_of_
     assert share_of_the_best(found, best) >= 0.95
 
 
+@pytest.mark.parametrize("kind, spread", [("frequency1", 0), ("quantity", 1)])
+def test_the_search_goes_on_until_it_is_good_enough_where_ratings_do_not_tie(spark, kind, spread):
+    factor = 1 + spread * (uniform(0, "spread", *splitting.PAIR) - 0.5)
+    train = triples(Tables(spark, data_dir("sf0.1")).ratings, kind).withColumn("rating", F.col("rating") * factor)
+    assert share_of_the_best(approx_nearest_customers(train).toPandas(), nearest_customers(train).toPandas()) >= 0.93
+
+
+def test_the_search_is_finished_exactly_once_its_groups_would_outgrow_a_task(spark, awkward_dir):
+    train = triples(Tables(spark, awkward_dir).ratings)
+    with session_settings(spark, {limits.SHARD_RATINGS.key: 60}):
+        found = approx_nearest_customers(train, probes=1, group_size=4, recall=1).toArrow()
+    assert_same_rows(found, run_sql(awkward_dir, neighbourhoods_sql.NEAREST_BY_MSD))
+
+
 def test_the_density_of_the_estimates_matches_one_over_all_pairs(spark, tables_dir):
     series = {
         "estimate": run_sql(tables_dir, fitting_sql.UNSEEN_ESTIMATES)["estimate"].to_numpy(),

@@ -7,14 +7,16 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from basketrec import limits, workspace
+from basketrec.kernels.columns import PACKED
+from basketrec.models.neighbour_search import nearest_customers
 from basketrec.operators import cleaning
 from basketrec.operators.joins import Lookup
 from basketrec.operators.ordering import running_total
 from basketrec.operators.tiles import Grid
-from basketrec.queries import evaluation, fitting, neighbourhoods, profiling, stored_model
+from basketrec.queries import evaluation, fitting, neighbourhoods, neighbourhoods_sql, profiling, stored_model
 from basketrec.session import session_settings
 from basketrec.sources.tables import Tables
-from tests.support import frame, physical_plan, rows_of
+from tests.support import assert_same_rows, frame, physical_plan, rows_of, run_sql
 
 
 @pytest.fixture
@@ -94,6 +96,35 @@ def test_no_plan_has_a_cross_join_or_a_row_wise_python_function(query, spark, sm
     assert not [node for node in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if node in plan]
 
 
+@pytest.fixture
+def tile_runs(monkeypatch):
+    """The grid, the inputs and the result of every run on tiles."""
+    runs, run = [], Grid.run
+
+    def recorded(grid, kernel, schema, **inputs):
+        runs.append(SimpleNamespace(grid=grid, inputs=inputs, result=run(grid, kernel, schema, **inputs)))
+        return runs[-1].result
+
+    monkeypatch.setattr(Grid, "run", recorded)
+    return runs
+
+
+def test_copied_and_hopeless_histories_are_not_sent_to_the_tiles(spark, tile_runs):
+    copies = spark.range(3000).selectExpr("id div 3 AS customer_id", "id % 3 AS product_id", "1D + id % 6 AS rating")
+    too_short = spark.range(1000, 3000).selectExpr("id AS customer_id", "id % 3 AS product_id", "id / 7 AS rating")
+    found = nearest_customers(copies.union(too_short), "cosine", min_support=3, k=2)
+    assert found.count() == 2000 and rows_of(found.where("customer_id = 999"), "neighbour_id") == [(1,), (3,)]
+    [run] = tile_runs
+    assert run.inputs["shard"].agg(F.sum(F.size(PACKED + "rating"))).first()[0] == 2 * 3 * 3
+
+
+def test_lists_from_several_shards_need_only_a_few_rows_per_customer(spark, sample_dir, tile_runs):
+    with session_settings(spark, {limits.SHARD_RATINGS.key: 1500}):
+        lists = neighbourhoods.knn_top_n(spark, sample_dir).toArrow()
+    assert_same_rows(lists, run_sql(sample_dir, neighbourhoods_sql.KNN_LISTS))
+    assert len(tile_runs) >= 3 and max(run.result.count() for run in tile_runs) <= len(lists) // 5 * 6
+
+
 def session_without_checkpoint_folder(master: str, setting: str | None = None):
     chosen = []
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
