@@ -13,7 +13,8 @@ from basketrec.operators.lists import LIST_SIZE
 from basketrec.operators.names import with_names
 from basketrec.operators.ratings import QUANTITY, resolve_kind, train_and_test
 from basketrec.plans.preparation import prepare_ratings
-from basketrec.sources.store import Table, fingerprint, source_files
+from basketrec.sources.provenance import input_label
+from basketrec.sources.store import Table, fingerprint
 from basketrec.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -39,19 +40,22 @@ def recommend_from_transactions(
     size: int = LIST_SIZE,
     cutoff: datetime = splitting.CUTOFF,
     min_invoices: int = splitting.MIN_INVOICES,
+    run_key: str | None = None,
 ) -> Recommendations:
     """Prepare ratings, fit, and store ``size`` new products for every active customer as ``lists``.
 
-    Stages that an earlier call stored in ``folder`` from the same files and settings are reused.
+    Stages that an earlier call stored in ``folder`` from the same input and settings are reused. Input that is not
+    read from files counts as the same only under the same ``run_key``.
     """
-    ratings = prepare_ratings(lines, folder, cutoff, min_invoices, resume=True)
+    ratings = prepare_ratings(lines, folder, cutoff, min_invoices, resume=True, run_key=run_key)
     train, test = train_and_test(ratings, kind)
 
     def named_lists() -> DataFrame:
         best = materialize(recommender.fit(train).recommend(size))
         return with_names(best, products, customers).select(*NAMED_ENTRY, "estimate")
 
-    label = fingerprint(source_files(ratings, products, customers), recommender, resolve_kind(kind), size)
+    source = input_label(ratings, products, customers, run_key=run_key)
+    label = fingerprint(source, recommender, resolve_kind(kind), size)
     lists = Table(lines.sparkSession, f"{folder}/lists").ensure(label, named_lists)
 
     outcomes = evaluation.list_outcomes(lists.withColumn("run_id", F.lit(0)), train, test, [size])

@@ -7,15 +7,17 @@ expects one writer at a time.
 """
 
 import hashlib
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import takewhile
+from itertools import chain, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from basketrec.frames import literal_frame, union_all
+from basketrec.functions.hashing import bucket
 from basketrec.schemas import conform
 from basketrec.sources.files import Folder
 
@@ -28,11 +30,6 @@ def fingerprint(*parts: object) -> str:
     return hashlib.sha256(repr(parts).encode()).hexdigest()[:20]
 
 
-def source_files(*frames: DataFrame) -> str:
-    """A fingerprint of the names of the files that the frames read, which tells new input from a restart."""
-    return fingerprint([sorted(frame.inputFiles()) for frame in frames])
-
-
 def number_for(label: str) -> int:
     """A positive 64-bit id that is the same whenever the label is."""
     return int(fingerprint(label)[:15], 16)
@@ -139,29 +136,71 @@ class Table:
 
 
 class KeyedTable(Table):
-    """A table with one row per key. An upsert writes only the changed rows; the newest row of a key wins."""
+    """A table with one row per key. An upsert writes only the changed rows; the newest row of a key wins.
 
-    # Once this many upserts have piled up, the next one folds them into a single copy.
+    Rows are hashed into ``buckets`` by their first key. Each bucket is read and compacted on its own, so an upsert
+    costs no more than the buckets that it touches. The first write fixes their number.
+    """
+
+    # Once this many upserts have piled up in a bucket, the next one folds them into a single copy.
     COMPACT_AFTER = 32
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]):
+    partition_by = ("_bucket",)
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], buckets: int = 1):
         super().__init__(spark, path, schema)
-        self.keys = list(keys)
-        self._file_schema = StructType([*schema]).add("_commit", "integer")
+        self.keys, self._buckets = list(keys), buckets
+        self._bucket = bucket(buckets, F.col(self.keys[0]).cast(schema[self.keys[0]].dataType))
+        self._listings: dict[Commit, list[str]] = {}
+
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that share their first key with any of ``rows``. Only their buckets are read."""
+        return self._read(self._live(), self._touched(rows)).join(rows, self.keys[0], "left_semi")
 
     def upsert(self, changes: DataFrame, label: str) -> None:
         """Insert or overwrite the rows of ``changes``, which holds each key once."""
-        if len(self._live()) < self.COMPACT_AFTER:
-            self.append(changes, label)
-        elif not self.has(label):
-            self.replace(self.read().join(changes, self.keys, "left_anti").unionByName(changes), label)
+        self.append(changes, label)
 
-    def _read(self, commits: list[Commit]) -> DataFrame:
-        rows = super()._read(commits)
-        if len(commits) > 1:
+    def unused_paths(self) -> list[str]:
+        live = self._live()
+        needed = {path for paths in self._piles(live).values() for path in paths}
+        written = [f"{self._path(commit)}/{name}" for commit in live for name in self._listings[commit]]
+        return super().unused_paths() + [path for path in written if path not in needed]
+
+    def _touched(self, rows: DataFrame) -> set[int]:
+        return {number for (number,) in rows.select(self._bucket).distinct().collect()}
+
+    def _piles(self, commits: list[Commit]) -> dict[int, list[str]]:
+        """The folders that make up each bucket: its latest whole copy, and the changes since."""
+        piles = defaultdict(list)
+        for commit in commits:
+            if commit not in self._listings:
+                self._listings[commit] = [name for name in self.folder.names(commit.name) if "_bucket=" in name]
+            for name in self._listings[commit]:
+                number, _, buckets, extent = name.removeprefix("_bucket=").split("-")
+                if int(buckets) != self._buckets:
+                    raise ValueError(f"{self.folder.path} has {buckets} buckets, not {self._buckets}")
+                if extent == "whole":
+                    piles[int(number)].clear()
+                piles[int(number)].append(f"{self._path(commit)}/{name}")
+        return piles
+
+    def _read(self, commits: list[Commit], buckets: set[int] | None = None) -> DataFrame:
+        piles = [paths for number, paths in self._piles(commits).items() if buckets is None or number in buckets]
+        if not piles:
+            return literal_frame(self.spark, [], self.schema.toDDL())
+        rows = self.spark.read.schema(StructType([*self.schema]).add("_commit", "integer")).parquet(*chain(*piles))
+        if max(map(len, piles)) > 1:
             values = [name for name in self.schema.names if name not in self.keys]
             rows = rows.groupBy(*self.keys).agg(*[F.max_by(name, "_commit").alias(name) for name in values])
         return rows.select(*self.schema.names)
 
     def _as_stored(self, frame: DataFrame, commit: Commit) -> DataFrame:
-        return frame.withColumn("_commit", F.lit(commit.number))
+        live = self._live()
+        folded = {number for number, paths in self._piles(live).items() if len(paths) >= self.COMPACT_AFTER}
+        if folded:
+            folded &= self._touched(frame)
+            frame = self._read(live, folded).join(frame, self.keys, "left_anti").unionByName(frame)
+        extent = F.when(self._bucket.isin(folded), "whole").otherwise("changes")
+        name = F.format_string(f"%d-of-{self._buckets}-%s", self._bucket, extent)
+        return frame.withColumns({"_commit": F.lit(commit.number), "_bucket": name}).hint("rebalance", "_bucket")

@@ -34,8 +34,7 @@ class LiveProductIds(UpsertJob):
         self.sightings.upsert(changed, label)
         latest = F.max(F.struct("last_at", "product_id"))
         current = (
-            self.sightings.read()
-            .join(changed, "product_name", "left_semi")
+            self.sightings.read_around(changed)
             .groupBy("product_name")
             .agg(
                 latest["product_id"].alias("product_id"),

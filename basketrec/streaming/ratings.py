@@ -20,12 +20,13 @@ class LiveRatings(UpsertJob):
     """Keeps the ``ratings`` table current.
 
     Invoices are remembered under keys that include the invoice and totals are combined before the shuffle, so
-    the walk-in account spreads over all tasks like any other customer.
+    the walk-in account spreads over all tasks like any other customer. A batch reads only those of the table's
+    ``buckets`` that hold its customers, so there should be many more of them than customers in a batch.
     """
 
-    def __init__(self, lines: DataFrame, folder: str):
+    def __init__(self, lines: DataFrame, folder: str, buckets: int = 16):
         super().__init__(lines, folder)
-        self.table = KeyedTable(self.spark, f"{folder}/ratings", LIVE_RATINGS, PAIR)
+        self.table = KeyedTable(self.spark, f"{folder}/ratings", LIVE_RATINGS, PAIR, buckets)
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -40,7 +41,7 @@ class LiveRatings(UpsertJob):
     def _store(self, changed: DataFrame, label: str) -> None:
         """A new invoice changes all of a customer's frequencies. Totals only grow, so the largest is the newest."""
         is_pair = F.col("product_id").isNotNull()
-        stored = self.table.read().join(changed, "customer_id", "left_semi")
+        stored = self.table.read_around(changed)
         pairs = (
             union_all([stored, changed.where(is_pair).withColumnRenamed("invoices", "pair_invoices")])
             .groupBy(*PAIR)

@@ -54,6 +54,24 @@ def rmse(estimated, pairs: pd.DataFrame) -> float:
     return float(np.sqrt(np.mean((estimated - pairs.rating) ** 2)))
 
 
+def serial_baseline_errors(rated: pd.DataFrame, fold: int, rates: pd.Series) -> np.ndarray:
+    """RMSE on the fold and on the rest after 15, 20 and 30 epochs at each rate, one rating at a time."""
+    rated = rated.sort_values(["customer_id", "product_id"])
+    customers, products = (rated[key].factorize()[0] for key in ("customer_id", "product_id"))
+    ids, fitted = np.column_stack([customers, products + len(rated)]), (rated.fold != fold).to_numpy()
+    ratings, rates = rated.rating.to_numpy(), rates.to_numpy()
+    mean, biases, errors = ratings[fitted].mean(), np.zeros((2 * len(rated), len(rates))), []
+    for epoch in range(1, 31):
+        for pair, rating in zip(ids[fitted], ratings[fitted]):
+            own = biases[pair]
+            biases[pair] = own + rates * (rating - mean - own[0] - own[1] - 0.02 * own)
+        if epoch in (15, 20, 30):
+            estimated = np.clip(mean + biases[ids].sum(axis=1), ratings[fitted].min(), ratings[fitted].max())
+            squares = (estimated - ratings[:, None]) ** 2
+            errors.append(np.sqrt([squares[~fitted].mean(axis=0), squares[fitted].mean(axis=0)]).T)
+    return np.vstack(errors)
+
+
 def popularity(train: pd.DataFrame) -> pd.DataFrame:
     buyers, customers = train.groupby("product_id").size(), np.unique(train.customer_id)
     return pd.DataFrame(np.tile(buyers.to_numpy(float), (len(customers), 1)), customers, buyers.index)

@@ -15,7 +15,9 @@ FIXED_ROWS = dict(
     ranking_summary=1,
     cross_validate_algorithms=11,
     grid_search_baseline=18,
+    grid_search_baseline_sgd=21,
     grid_search_knn=18,
+    compare_algorithm_lists=14,
     randomized_search_factor_models=20,
     randomized_search_neighbour_models=15,
     ranking_search=12,

@@ -69,6 +69,22 @@ def test_the_newest_row_of_a_key_wins_across_compactions(spark, folder, monkeypa
     assert rows_of(table.read()) == [(1, "d"), (2, None), (3, "c")]
 
 
+def test_a_bucket_is_read_and_compacted_without_the_others(spark, folder, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "COMPACT_AFTER", 2)
+    table = KeyedTable(spark, folder, schema_of(id=LONG, note=TEXT), ["id"], buckets=4)
+    table.upsert(spark.range(40).selectExpr("id", "'old' AS note"), "all")
+    first_files, one = set(table.read().inputFiles()), spark.range(7, 8)
+    for note in ("newer", "newest"):
+        table.upsert(one.withColumn("note", F.lit(note)), note)
+
+    assert rows_of(table.read()) == [(key, "newest" if key == 7 else "old") for key in range(40)]
+    assert rows_of(table.read_around(one)) == [(7, "newest")] and len(table.read_around(one).inputFiles()) == 1
+    assert len(first_files) == 4 and len(first_files & set(table.read().inputFiles())) == 3
+    assert len(table.unused_paths()) == 2
+    with pytest.raises(ValueError, match="has 4 buckets"):
+        KeyedTable(spark, folder, table.schema, ["id"], buckets=8).read()
+
+
 def test_the_rating_store_replaces_only_the_kinds_and_splits_it_is_given(spark, folder):
     store = RatingStore(spark, folder)
     store.replace(frame(spark, [(1, 1, 1.0, kind, split) for kind in "ab" for split in "xy"], RATING_COLUMNS))
