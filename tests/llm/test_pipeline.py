@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+from itertools import chain
 
 import pytest
 
@@ -60,10 +61,15 @@ def test_each_stage_removes_what_is_planted_for_it_and_nothing_else(spark, plant
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_a_stage_takes_odd_rows_and_leaves_other_columns_alone(spark, planted_dir, name, stage):
     rows = [(doc_id, text, "xx", None, None) for doc_id, text in odd_rows()] + [(None,) * 5]
+    rows += [(50, prose(random.Random(1), 60_000), None, None, None)] * 2
     docs = with_clashes(frame(spark, rows, DOCUMENTS), "score", "fingerprint", "epoch", "weight", "hits")
     result = stage(spark, docs, planted_dir)
-    expected = dict(language_id=len(rows) - 4, simhash_near_dedup=len(rows) - 6).get(name, len(rows))
-    assert rows_of(result, "score", "fingerprint", "epoch", "weight", "hits") == [("mine",) * 5] * expected
+    ids, *others = zip(*rows_of(result, "doc_id", "score", "fingerprint", "epoch", "weight", "hits"))
+    assert set(chain(*others)) == {"mine"} and ids.count(50) == (1 if name == "simhash_near_dedup" else 2)
+    if name == "language_id":
+        assert {None, 0, 1, 2}.isdisjoint(ids)
+    else:
+        assert len(ids) == len(rows) - (7 if name == "simhash_near_dedup" else 0)
 
 
 def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):
