@@ -19,11 +19,13 @@ from basketrec.workspace import scratch_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or are in none of the languages that the documents are labelled with.
+    """Drop texts that are null, have no letter, or score below 0.65 in every known language, as even mixtures do.
 
-    Kept rows are unchanged, repeated or not. With no labelled document at all, no language is known and none stays.
+    Kept rows are unchanged, repeated or not. The languages are learned from the documents of the input folder; if
+    none of those is labelled, no language is known and no text stays.
     """
-    return keep_identified(docs, fit_language_model(docs))
+    model = fit_language_model(read_table(spark, sf_dir, "documents").where(~is_held_out()))
+    return keep_identified(docs, model, min_score=0.65)
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
