@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketrec.frames import union_all
 from basketrec.kernels.columns import Ragged, Rows, groups, slices, spans
 from basketrec.limits import Limit, pieces
 from basketrec.llm.columns import column
@@ -21,6 +22,7 @@ SHARD_COMPONENTS = Limit("spark.basketrec.shardComponents", 1 << 21)
 
 # An index has this many shards as soon as each gets this many vectors, on any cluster.
 _FEWEST_SHARDS, _SMALLEST_SHARD = 8, 128
+_WAVE_GROWTH = 8
 # A shorter vector counts as this long, since its links take room too.
 _SHORTEST = 64
 _NODES = "shard int, node int, vec_ids array<long>, vector array<double>, level int, neighbours array<int>"
@@ -69,7 +71,7 @@ def build_index(
 
 
 def nearest_neighbours(
-    index: Index, queries: DataFrame, k: int, beam: int = 160, id_col: str = "vec_id", vector_col: str = "embedding"
+    index: Index, queries: DataFrame, k: int, beam: int = 320, id_col: str = "vec_id", vector_col: str = "embedding"
 ) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``k`` best vectors found for each query, or all if fewer.
 
@@ -108,13 +110,24 @@ def _usable(vectors: DataFrame, id_col: str, vector_col: str) -> tuple[DataFrame
 
 
 def _merged(index: Index, queries: DataFrame, explore: Callable, k: int, id_col: str, vector_col: str) -> DataFrame:
+    """Shards are searched in growing waves. A query takes the ``k``-th score so far along as its ``floor``, so the
+    results that are shuffled for it grow only with the logarithm of the number of shards.
+    """
     if k < 1:
         raise ValueError("k must be positive")
     usable, rows, blocks = _usable(queries, id_col, vector_col)
-    grid = Grid(index.vectors * blocks + rows * index.shards * k, shard=index.shards, block=blocks)
-    search = partial(_search, explore, k)
-    found = grid.run(search, _FOUND, nodes=index.nodes, queries=grid.placed(usable, block="vec_id"))
-    return top_rows(found, ["query_id"], [F.desc("score"), "vec_id"], k).select("query_id", "rank", "vec_id", "score")
+    asking, earlier, done = usable.withColumn("floor", F.lit(-np.inf)), [], 0
+    while True:
+        shards = min(index.shards, max(_FEWEST_SHARDS, done * _WAVE_GROWTH)) - done
+        nodes = index.nodes.withColumn("shard", F.col("shard") - done).where(F.col("shard").between(0, shards - 1))
+        grid = Grid(shards * (index.vectors // index.shards * blocks + rows * k), shard=shards, block=blocks)
+        found = grid.run(partial(_search, explore, k), _FOUND, nodes=nodes, queries=grid.placed(asking, block="vec_id"))
+        best, done = top_rows(union_all([found, *earlier]), ["query_id"], [F.desc("score"), "vec_id"], k), done + shards
+        if done == index.shards:
+            return best.select("query_id", "rank", "vec_id", "score")
+        earlier = [materialize(best)]
+        floors = earlier[0].where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS floor")
+        asking = usable.join(floors, "vec_id", "left").fillna({"floor": -np.inf})
 
 
 def _build(links: int, beam: int, seed: int, at, members: Rows) -> Iterator[dict]:
@@ -149,14 +162,15 @@ def _scan(nodes: Rows) -> tuple[Callable, int]:
 def _search(explore: Callable, k: int, at, nodes: Rows, queries: Rows) -> Iterator[dict]:
     for length in np.intersect1d(nodes.vector.lengths, queries.vector.lengths):
         shard = nodes[nodes.vector.lengths == length].sorted_by("node")
-        asking = queries[queries.vector.lengths == length]
+        asking = queries[queries.vector.lengths == length].sorted_by("vec_id")
         reach, width = explore(shard)
         for batch in slices(np.full(len(asking), width)):
             vectors = asking.vector.matrix[batch]
-            yield _best(shard, asking.vec_id[batch], vectors, reach(vectors), k)
+            best = _best(shard, asking.vec_id[batch], vectors, reach(vectors), k)
+            yield vars(best[best.score >= asking.floor[np.searchsorted(asking.vec_id, best.query_id)]])
 
 
-def _best(shard: Rows, query_ids: np.ndarray, queries: np.ndarray, reached: np.ndarray, k: int) -> dict:
+def _best(shard: Rows, query_ids: np.ndarray, queries: np.ndarray, reached: np.ndarray, k: int) -> Rows:
     """Each query's ``k`` best ids at the nodes that it reached, by exact score."""
     vectors, scores = shard.vector.matrix, np.empty(reached.shape)
     for rows in slices(np.full(len(queries), reached.shape[1] * queries.shape[1])):
@@ -176,4 +190,4 @@ def _best(shard: Rows, query_ids: np.ndarray, queries: np.ndarray, reached: np.n
     )
     found = found[found.query_id != found.vec_id]
     found = found[np.lexsort((found.vec_id, -found.score, found.query_id))]
-    return vars(found[np.arange(len(found)) - np.searchsorted(found.query_id, found.query_id) < k])
+    return found[np.arange(len(found)) - np.searchsorted(found.query_id, found.query_id) < k]
