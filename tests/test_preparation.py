@@ -1,5 +1,6 @@
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -78,9 +79,22 @@ def test_a_rerun_after_a_stop_leaves_one_complete_copy(lines, folder, monkeypatc
     derive = ratings.derive_ratings
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
         patch.setattr(ratings, "derive_ratings", lambda aligned: failing(derive(aligned), F.col("rating") == 0.335))
-        preparation.prepare_ratings(lines, folder, min_invoices=1)
+        preparation.prepare_ratings(lines, folder, min_invoices=1, run_key="june")
     monkeypatch.setattr(preparation, "clean_transactions", lambda *_, **__: pytest.fail("cleaned twice"))
-    assert preparation.prepare_ratings(lines, folder, min_invoices=1, resume=True).count() == 5 * 5
+    assert preparation.prepare_ratings(lines, folder, min_invoices=1, resume=True, run_key="june").count() == 5 * 5
+
+
+@pytest.mark.parametrize("from_file", [True, False])
+def test_resuming_with_changed_lines_gives_their_ratings(spark, lines, folder, tmp_path, from_file):
+    def total_quantity(given):
+        if from_file:
+            pq.write_table(given.toArrow(), tmp_path / "lines.parquet")
+            given = spark.read.parquet(str(tmp_path / "lines.parquet"))
+        prepared = preparation.prepare_ratings(given, folder, min_invoices=1, resume=True)
+        return ratings.triples(prepared).agg(F.sum("rating")).first()[0]
+
+    doubled = spark.createDataFrame(lines.withColumn("quantity", 2 * F.col("quantity")).toArrow(), lines.schema)
+    assert (total_quantity(lines), total_quantity(doubled)) == (8, 16)
 
 
 def test_one_kind_and_split_is_read_without_the_others(store):

@@ -15,7 +15,7 @@ from basketrec.session import session_settings
 from basketrec.sources.tables import Tables
 from tests import brute_force
 from tests.brute_force import read_splits, rmse
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, data_dir
 
 
 def error_ratio(parameters: pd.DataFrame, train: pd.DataFrame, pairs: pd.DataFrame) -> float:
@@ -206,6 +206,17 @@ def test_any_product_can_be_any_customers_negative_however_the_catalogue_is_deal
     assert len(fitted) == 240 and (np.sign(fitted.bias) == np.where(fitted.id < 200, 1, -1)).all()
 
 
+def test_sixty_four_blocks_find_as_many_buyers_as_one(spark, monkeypatch):
+    train, test = (spark.createDataFrame(split) for split in read_splits(data_dir("sf0.1")))
+    data, trials = models.TrainingData.of(train), [models.PairwiseRanker(seed=seed) for seed in range(2)]
+    monkeypatch.setattr(training, "customer_blocks", lambda *_: blocks)
+    buyers = {}
+    for blocks in (1, 64):
+        lists = models.PairwiseRanker.fit_trials(data, trials).recommend()
+        buyers[blocks] = lists.join(test, PAIR).select("trial", "customer_id").distinct().count()
+    assert buyers[64] >= 0.97 * buyers[1]
+
+
 @pytest.mark.parametrize("schedule", ["adagrad", "adadelta"])
 def test_rankers_learn_as_much_in_blocks_with_chunked_negatives_as_in_one(schedule, spark, planted, monkeypatch):
     train, held_out = planted
