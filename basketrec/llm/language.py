@@ -91,7 +91,7 @@ def keep_identified(
     docs: DataFrame,
     model: LanguageModel,
     languages: list[str] | None = None,
-    min_score: float = 0.65,
+    min_score: float = 0.5,
     penalty: float = 2.0,
     text_col: str = "text",
 ) -> DataFrame:
