@@ -19,13 +19,13 @@ from basketrec.workspace import scratch_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or score below 0.65 in every known language, as even mixtures do.
+    """Drop texts that are null, have no letter, or in which no known language has a majority. Bilingual texts stay.
 
     Kept rows are unchanged, repeated or not. The languages are learned from the documents of the input folder; if
     none of those is labelled, no language is known and no text stays.
     """
     model = fit_language_model(read_table(spark, sf_dir, "documents").where(~is_held_out()))
-    return keep_identified(docs, model, min_score=0.65)
+    return keep_identified(docs, model, min_score=0.5)
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
