@@ -64,19 +64,19 @@ def compare_versions(
     occurs. Every row, repeated or not, gives one row, and nothing is shuffled. Other columns pass through, and those
     named like a result are replaced.
     """
-    holder = spare_name(docs, "sketches")
+    digests = F.transform(F.array(*map(whole_text, [text_col, *versions.values()])), paragraph_digests)
+    sketched = F.transform(digests, lambda found: _record(digests=found, sketch=_sketch(found, F.lit(width))))
 
-    def sketched(name: str) -> Column:
-        digests = paragraph_digests(whole_text(name))
-        return _given(digests, lambda found: _record(digests=found, sketch=_sketch(found, F.lit(width))))
+    def outcome(texts: Column) -> Column:
+        changes = F.transform(F.slice(texts, 2, len(versions)), lambda new: _compared(texts[0], new, width))
+        return _record(fingerprints=F.transform(texts.sketch, _written), changes=changes)
 
-    held = docs.withColumn(holder, F.array(*map(sketched, [text_col, *versions.values()])))
-    old = held[holder][0]
-    results = {"fingerprint": _written(old.sketch)}
-    for place, name in enumerate(versions, 1):
-        new = held[holder][place]
-        results |= {f"{name}_fingerprint": _written(new.sketch), f"{name}_change": _compared(old, new, width)}
-    return held.withColumns(results).drop(holder)
+    holder = spare_name(docs, "sketches")
+    fingerprints, changes = F.col(holder).fingerprints, F.col(holder).changes
+    results = {"fingerprint": fingerprints[0]}
+    for place, name in enumerate(versions):
+        results |= {f"{name}_fingerprint": fingerprints[place + 1], f"{name}_change": changes[place]}
+    return docs.withColumn(holder, _given(sketched, outcome)).withColumns(results).drop(holder)
 
 
 def _given(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -152,7 +152,6 @@ def _difference(old: Column, new: Column) -> Column:
 
 def _peeled(difference: Column, attempts: Column) -> Column:
     """Take all exposed digests out at once, round after round. Cells are left over if that gets stuck."""
-    none = F.array().cast("array<long>")
 
     def exposed(cells: Column, sign: int) -> Column:
         alone = F.filter(cells, lambda cell: (cell.n == sign) & (F.xxhash64(cell.digest) == cell.check))
@@ -174,29 +173,34 @@ def _peeled(difference: Column, attempts: Column) -> Column:
             ended = state.stuck | _is_decoded(state)
             return F.when(ended, state).otherwise(_given(found, lambda bound: take_out(state, bound)))
 
-        start = _record(cells=sketch.cells, removed=none, added=none, stuck=F.lit(False), attempts=attempts)
-        return F.aggregate(F.sequence(F.lit(1), F.lit(_PEELING_ROUNDS)), start, step)
+        return F.aggregate(F.sequence(F.lit(1), F.lit(_PEELING_ROUNDS)), _unpeeled(sketch, attempts), step)
 
     return _given(difference, peel)
 
 
+def _unpeeled(sketch: Column, attempts: Column) -> Column:
+    none = F.array().cast("array<long>")
+    return _record(cells=sketch.cells, removed=none, added=none, stuck=F.lit(False), attempts=attempts)
+
+
 def _is_decoded(outcome: Column) -> Column:
-    return F.size(outcome.cells) == 0
+    return (F.size(outcome.cells) == 0) & (outcome.attempts > 0)
 
 
 def _compared(old: Column, new: Column, width: int) -> Column:
-    def retry(outcome: Column, wider: Column) -> Column:
-        cells = _summed(F.concat(_entries(old.digests, 1, wider), _entries(new.digests, -1, wider)))
-        again = _peeled(_record(width=wider, cells=cells), outcome.attempts + 1)
-        return F.when(_is_decoded(outcome), outcome).otherwise(again)
+    def attempt(outcome: Column, tried: Column) -> Column:
+        def sketch_of(text: Column) -> Column:
+            return F.when(tried == width, text.sketch).otherwise(_sketch(text.digests, tried))
+
+        difference = _given(F.transform(F.array(old, new), sketch_of), lambda both: _difference(both[0], both[1]))
+        return F.when(_is_decoded(outcome), outcome).otherwise(_peeled(difference, outcome.attempts + 1))
 
     def finish(outcome: Column) -> Column:
         failure = F.raise_error(F.lit("two versions differ by more than the widest sketch can hold"))
         return F.when(_is_decoded(outcome), _change(old.sketch, outcome)).otherwise(failure)
 
-    widths = [width << shift for shift in range(_GROWTH_BITS, 32, _GROWTH_BITS) if width << shift < _WIDEST]
-    first = _peeled(_difference(old.sketch, new.sketch), F.lit(1))
-    return F.aggregate(F.lit([*widths, _WIDEST]), first, retry, finish)
+    widths = [width << shift for shift in range(0, 32, _GROWTH_BITS) if width << shift < _WIDEST]
+    return F.aggregate(F.lit([*widths, _WIDEST]), _unpeeled(old.sketch, F.lit(0)), attempt, finish)
 
 
 def _change(old: Column, outcome: Column) -> Column:
