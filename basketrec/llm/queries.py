@@ -32,47 +32,47 @@ def is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
 
 
-def simhash_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash of three-word shingles, and the smallest id that steps of two bits at most lead to."""
-    classes = near_duplicate_classes(read_table(spark, sf_dir, "documents"), shingle_words=3, max_distance=2)
+    classes = near_duplicate_classes(read_table(spark, data_dir, "documents"), shingle_words=3, max_distance=2)
     return classes.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
-def temperature_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
+def temperature_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training schedule that evens out the sources: a row for each time that a document is drawn."""
-    documents = read_table(spark, sf_dir, "documents")
+    documents = read_table(spark, data_dir, "documents")
     counted = materialize(documents.select("doc_id", "source", word_tokens().alias("n_tokens")))
     return mix_sources(counted, TRAINING_MIX, tokens=F.col("n_tokens"))
 
 
-def balanced_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
+def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sixteen shards of nearly equal bytes that keep equal texts, and where they can versions of a text, together."""
-    documents = read_table(spark, sf_dir, "documents")
+    documents = read_table(spark, data_dir, "documents")
     manifest = shard_documents(documents, shared_paragraph_links(documents), shards=16)
     law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return manifest.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
 
 
-def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's leading language and its mixture, by a model of the documents that are not held out."""
-    documents = read_table(spark, sf_dir, "documents")
+    documents = read_table(spark, data_dir, "documents")
     model = fit_language_model(documents.where(~is_held_out()))
     return identify_languages(documents.select("doc_id", "text"), model).select(
         "doc_id", is_held_out().alias("held_out"), "lang_pred", "score", F.to_json("languages").alias("languages")
     )
 
 
-def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it overflows a context of 1,024."""
     vocabulary = read_tokenizer_json(tokenizer_file(COUNTING_TOKENIZER))
-    counted = count_tokens(read_table(spark, sf_dir, "documents").select("doc_id", "text"), vocabulary)
+    counted = count_tokens(read_table(spark, data_dir, "documents").select("doc_id", "text"), vocabulary)
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
 
 
-def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being toxic, by a lexicon learned from the labels that are not held out."""
-    documents = read_table(spark, sf_dir, "documents").select("doc_id", "text")
-    lexicon = learn_lexicon(documents, read_table(spark, sf_dir, "labels").where(~is_held_out()))
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    lexicon = learn_lexicon(documents, read_table(spark, data_dir, "labels").where(~is_held_out()))
     return score_toxicity(documents, lexicon).select(
         "doc_id",
         is_held_out().alias("held_out"),
@@ -82,22 +82,22 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def warc_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, with revisits for repeated payloads, and report every record as it is read back."""
-    index = warc.write_archives(read_table(spark, sf_dir, "pages"), scratch_folder(spark, "warc"))
+    index = warc.write_archives(read_table(spark, data_dir, "pages"), scratch_folder(spark, "warc"))
     records = warc.read_records(index)
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
 
 
-def embedding_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 embeddings with the largest inner product for every twentieth one."""
-    embeddings = read_table(spark, sf_dir, "embeddings")
+    embeddings = read_table(spark, data_dir, "embeddings")
     return ann.nearest_neighbours(ann.build_index(embeddings), embeddings.where("vec_id % 20 = 0"), k=20)
 
 
-def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and report digests of its ids and of the bytes that they give back."""
     vocabulary = read_rank_file(tokenizer_file(ENCODING_RANKS))
-    documents = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     digests = F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     return encode_documents(documents, vocabulary, packed=True, decode=True).select("doc_id", "n_tokens", *digests)
