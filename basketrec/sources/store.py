@@ -164,19 +164,25 @@ class KeyedTable(Table):
     def unused_paths(self) -> list[str]:
         live = self._live()
         needed = {path for paths in self._piles(live).values() for path in paths}
-        written = [f"{self._path(commit)}/{name}" for commit in live for name in self._listings[commit]]
+        written = [f"{self._path(commit)}/{name}" for commit in live for name in self._bucket_folders(commit)]
         return super().unused_paths() + [path for path in written if path not in needed]
 
     def _touched(self, rows: DataFrame) -> set[int]:
         return {number for (number,) in rows.select(self._bucket).distinct().collect()}
 
+    def _bucket_folders(self, commit: Commit) -> list[str]:
+        if commit not in self._listings:
+            names = self.folder.names(commit.name)
+            if any(name.startswith("part-") for name in names):
+                raise ValueError(f"{self.folder.path} was written without buckets")
+            self._listings[commit] = [name for name in names if name.startswith("_bucket=")]
+        return self._listings[commit]
+
     def _piles(self, commits: list[Commit]) -> dict[int, list[str]]:
         """The folders that make up each bucket: its latest whole copy, and the changes since."""
         piles = defaultdict(list)
         for commit in commits:
-            if commit not in self._listings:
-                self._listings[commit] = [name for name in self.folder.names(commit.name) if "_bucket=" in name]
-            for name in self._listings[commit]:
+            for name in self._bucket_folders(commit):
                 number, _, buckets, extent = name.removeprefix("_bucket=").split("-")
                 if int(buckets) != self._buckets:
                     raise ValueError(f"{self.folder.path} has {buckets} buckets, not {self._buckets}")

@@ -85,6 +85,12 @@ def test_a_bucket_is_read_and_compacted_without_the_others(spark, folder, monkey
         KeyedTable(spark, folder, table.schema, ["id"], buckets=8).read()
 
 
+def test_a_table_without_buckets_is_not_taken_for_an_empty_keyed_one(spark, folder):
+    Table(spark, folder).append(spark.range(3))
+    with pytest.raises(ValueError, match="without buckets"):
+        KeyedTable(spark, folder, schema_of(id=LONG), ["id"]).read()
+
+
 def test_the_rating_store_replaces_only_the_kinds_and_splits_it_is_given(spark, folder):
     store = RatingStore(spark, folder)
     store.replace(frame(spark, [(1, 1, 1.0, kind, split) for kind in "ab" for split in "xy"], RATING_COLUMNS))
