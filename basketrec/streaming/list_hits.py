@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from basketrec.frames import union_all
 from basketrec.operators.cleaning import purchases
 from basketrec.operators.joins import Lookup
-from basketrec.operators.lists import LIST, LIST_SIZE, offered
+from basketrec.operators.lists import LIST_SIZE, offered
 from basketrec.operators.splitting import CUTOFF, PAIR, delivered_before
 from basketrec.schemas import INT, LONG, TIME, schema_of
 from basketrec.sources.store import KeyedTable
@@ -16,34 +16,44 @@ from basketrec.streaming.base import UpsertJob, first_sightings
 
 LIST_HITS = schema_of(run_id=LONG, customer_id=LONG, list_rank=INT, product_id=LONG, first_hit_at=TIME, n_invoices=LONG)
 
+_PLACE = ["customer_id", "run_id", "list_rank"]
+_OFFER = [*_PLACE, "product_id"]
+
 
 class LiveListHits(UpsertJob):
     """Keeps the ``hits`` table: each offer of an ordinary run that its customer has bought ``since`` a given time.
 
     Only purchases of offered pairs enter the state, which therefore grows with the hits and not with all sales.
+    The offer lists are read once per start. A batch joins that copy, and writes only to its customers' ``buckets``.
     """
 
     def __init__(
-        self, lines: DataFrame, offer_lists: DataFrame, folder: str, since: datetime = CUTOFF, size: int = LIST_SIZE
+        self,
+        lines: DataFrame,
+        offer_lists: DataFrame,
+        folder: str,
+        since: datetime = CUTOFF,
+        size: int = LIST_SIZE,
+        buckets: int = 16,
     ):
         super().__init__(lines, folder)
         self.since = since
         self.offers = offered(offer_lists, size, leave_one_out=False).withColumnRenamed("rank", "list_rank")
-        self.table = KeyedTable(self.spark, f"{folder}/hits", LIST_HITS, [*LIST, "list_rank"])
+        self.table = KeyedTable(self.spark, f"{folder}/hits", LIST_HITS, _PLACE, buckets)
 
     def result(self) -> DataFrame:
         return self.table.read()
 
     def _totals(self) -> DataFrame:
-        pairs = Lookup.measured(self.offers.select(*PAIR).distinct())
-        offered_pairs = F.broadcast(pairs.frame) if pairs.is_small else pairs.frame
-        bought = purchases(self.lines).where(~delivered_before(self.since)).join(offered_pairs, PAIR)
+        stored = Lookup.measured(self.offers.select(*_OFFER))
+        offers = F.broadcast(stored.frame) if stored.is_small else stored.frame
+        bought = purchases(self.lines).where(~delivered_before(self.since)).join(offers, PAIR)
         events = union_all(
-            [bought.select(*PAIR, "delivered_at"), first_sightings(bought, PAIR, "invoice_id", "invoices")]
+            [bought.select(*_OFFER, "delivered_at"), first_sightings(bought, _OFFER, "invoice_id", "invoices")]
         )
-        return events.groupBy(*PAIR).agg(
+        return events.groupBy(*_OFFER).agg(
             F.min("delivered_at").alias("first_hit_at"), F.sum("invoices").alias("n_invoices")
         )
 
     def _store(self, changed: DataFrame, label: str) -> None:
-        self.table.upsert(self.offers.join(changed, PAIR), label)
+        self.table.upsert(changed, label)
