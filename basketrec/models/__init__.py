@@ -11,6 +11,7 @@ from basketrec.models.factorization import (
 )
 from basketrec.models.neighbours import CENTRINGS, Neighbours
 from basketrec.models.normal import NormalPredictor
+from basketrec.models.peers import Peers
 from basketrec.models.ranking import LOSSES, PairwiseRanker
 from basketrec.models.slope_one import SlopeOne
 
@@ -42,6 +43,7 @@ __all__ = [
     "NonNegativeFactorization",
     "NormalPredictor",
     "PairwiseRanker",
+    "Peers",
     "Recommender",
     "SlopeOne",
     "TrainingData",
