@@ -13,8 +13,10 @@ NO_NODE = -1
 _AT_ONCE = 256
 # Every step of a search expands this many of its best open nodes.
 _EXPANDED_PER_STEP = 4
+# New links that a node weighs against its present ones at a time.
+_ARRIVALS = 4
 # Vector components that are gathered at a time.
-_GATHERED = 1 << 19
+_GATHERED = 1 << 16
 
 
 @dataclass(frozen=True, eq=False)
@@ -81,11 +83,13 @@ class Graph:
         return nodes, scores
 
     def _scores(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        """The inner product of each query with the nodes in its row."""
-        scores = np.empty(nodes.shape, np.float32)
-        for rows in self._portions(nodes):
-            scores[rows] = (self.vectors.take(nodes[rows], axis=0) @ queries[rows, :, None])[:, :, 0]
-        return np.where(nodes == NO_NODE, -np.inf, scores)
+        """The inner product of each query with the nodes in its row. Empty places, which are most, cost nothing."""
+        scores, places = np.full(nodes.size, -np.inf, np.float32), np.flatnonzero(nodes != NO_NODE)
+        step = max(1, _GATHERED // queries.shape[1])
+        for some in np.split(places, range(step, len(places), step)):
+            asking = queries.take(some // nodes.shape[1], axis=0)
+            scores[some] = np.einsum("ij,ij->i", self.vectors.take(nodes.take(some), axis=0), asking)
+        return scores.reshape(nodes.shape)
 
     def _portions(self, nodes: np.ndarray) -> list[slice]:
         step = max(1, _GATHERED // (nodes.shape[1] * max(nodes.shape[1], self.vectors.shape[1])))
@@ -105,15 +109,21 @@ class Graph:
 
         sources, targets = np.repeat(new, chosen.shape[1]), chosen.ravel()
         lacking = (targets != NO_NODE) & (layer[targets] != sources[:, None]).all(axis=1)
-        sources, targets = sources[lacking], targets[lacking]
-        while len(targets):
-            receivers, first = np.unique(targets, return_index=True)
-            used = (layer[receivers] != NO_NODE).sum(axis=1)
-            full = used == layer.shape[1]
-            layer[receivers[~full], used[~full]] = sources[first[~full]]
-            contenders = np.column_stack([layer[receivers[full]], sources[first[full]]])
-            layer[receivers[full]] = self._select(receivers[full], contenders, layer.shape[1])
-            sources, targets = np.delete(sources, first), np.delete(targets, first)
+        self._link_back(sources[lacking], targets[lacking])
+
+    def _link_back(self, sources: np.ndarray, targets: np.ndarray) -> None:
+        """Each target takes in a few of its sources at a time, and chooses anew if it then has too many links."""
+        layer, order = self.layers[0], np.argsort(targets, kind="stable")
+        sources, targets, width = sources[order], targets[order], layer.shape[1]
+        turns, places = np.divmod(np.arange(len(targets)) - np.searchsorted(targets, targets), _ARRIVALS)
+        for turn in np.unique(turns):
+            now = turns == turn
+            receivers, rows = np.unique(targets[now], return_inverse=True)
+            contenders = np.pad(layer[receivers], [(0, 0), (0, _ARRIVALS)], constant_values=NO_NODE)
+            contenders[rows, (contenders != NO_NODE).sum(axis=1)[rows] + places[now]] = sources[now]
+            full = contenders[:, width] != NO_NODE
+            contenders[full, :width] = self._select(receivers[full], contenders[full], width)
+            layer[receivers] = contenders[:, :width]
 
     def _select(self, owners: np.ndarray, candidates: np.ndarray, count: int) -> np.ndarray:
         """The nearest candidates, but last those that are nearer to a chosen one than to the owner."""
