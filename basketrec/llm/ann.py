@@ -25,7 +25,7 @@ _FEWEST_SHARDS, _SMALLEST_SHARD = 8, 128
 _WAVE_GROWTH = 8
 # A shorter vector counts as this long, since its links take room too.
 _SHORTEST = 64
-_NODES = "shard int, node int, vec_ids array<long>, vector array<double>, level int, neighbours array<int>"
+_NODES = "shard int, node int, vec_ids array<long>, vector {vector}, level int, neighbours array<int>"
 _FOUND = "query_id long, vec_id long, score double"
 
 
@@ -42,7 +42,7 @@ class Index:
 
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> "Index":
-        nodes = spark.read.schema(_NODES).parquet(path)
+        nodes = spark.read.parquet(path)
         last_shard, vectors = nodes.agg(F.max("shard"), F.sum(F.size("vec_ids"))).first()
         return cls(nodes, (last_shard or 0) + 1, vectors or 0)
 
@@ -66,7 +66,8 @@ def build_index(
     usable, rows, blocks = _usable(vectors, id_col, vector_col)
     shards = max(blocks, min(_FEWEST_SHARDS, pieces(rows, _SMALLEST_SHARD)))
     grid = Grid(rows * beam, shard=shards)
-    nodes = grid.run(partial(_build, links, beam, seed), _NODES, members=grid.placed(usable, shard="vec_id"))
+    schema = _NODES.format_map(dict(usable.dtypes))
+    nodes = grid.run(partial(_build, links, beam, seed), schema, members=grid.placed(usable, shard="vec_id"))
     return Index(materialize(nodes), shards, rows)
 
 
@@ -97,10 +98,10 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
 
 
 def _usable(vectors: DataFrame, id_col: str, vector_col: str) -> tuple[DataFrame, int, int]:
-    """One valid vector per id, their number, and how many blocks they need."""
-    typed = vectors.select(
-        column(id_col).cast("long").alias("vec_id"), column(vector_col).cast("array<double>").alias("vector")
-    )
+    """One valid vector per id, their number, and how many blocks they need. Floats are widened only for scoring."""
+    typed = vectors.select(column(id_col).cast("long").alias("vec_id"), column(vector_col).alias("vector"))
+    if dict(typed.dtypes)["vector"] != "array<float>":
+        typed = typed.withColumn("vector", F.col("vector").cast("array<double>"))
     finite = F.forall("vector", lambda component: F.abs(component) < float("inf"))
     valid = typed.where(F.col("vec_id").isNotNull() & finite & F.exists("vector", lambda component: component != 0))
     single = valid.groupBy("vec_id").agg(F.min("vector").alias("vector"))

@@ -58,6 +58,16 @@ def test_a_graph_has_nested_layers_and_a_narrow_search_finds_the_best():
     assert (graph.search(asked, beam=32) == (asked @ vectors.T).argmax(axis=1)[:, None]).any(axis=1).mean() > 0.95
 
 
+def test_floats_are_stored_as_they_are_and_scored_in_double_precision(spark, folder):
+    vectors = dict(enumerate(shaped("scattered", 40).astype(np.float32).tolist()))
+    floats = frame(spark, list(vectors.items()), "vec_id long, embedding array<float>")
+    ann.build_index(floats).write(folder)
+    index = ann.Index.read(spark, folder)
+    assert dict(index.nodes.dtypes)["vector"] == "array<float>"
+    for asking in (floats, frame(spark, list(vectors.items()), VECTORS)):
+        assert rows_of(ann.nearest_neighbours(index, asking, k=20)) == brute_force(vectors, vectors, 20)
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     good = {-7: [1.0, 0.0], 2: [1.0, 0.0], 2**62: [1.0, 0.0], 4: [1.0, 5.0], 5: [-3.0, 1e-300], 6: [1e150, -1.0]}
     bad = [None, [], [0.0, -0.0], [1.0, None], [float("nan"), 1.0], [1.0, float("-inf")]]
