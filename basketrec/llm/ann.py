@@ -1,5 +1,6 @@
 """Approximate search for the largest inner products: a small-world graph per shard, and a merge of their results."""
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -25,6 +26,8 @@ _FEWEST_SHARDS, _SMALLEST_SHARD = 8, 128
 _WAVE_GROWTH = 8
 # A shorter vector counts as this long, since its links take room too.
 _SHORTEST = 64
+# Queries of a block on which a beam is tried. Beyond the widest beam, scanning a shard costs less than walking it.
+_TRIAL_QUERIES, _WIDEST_BEAM = 128, 2_048
 _NODES = "shard int, node int, vec_ids array<long>, vector {vector}, level int, neighbours array<int>"
 _FOUND = "query_id long, vec_id long, score double"
 
@@ -72,15 +75,26 @@ def build_index(
 
 
 def nearest_neighbours(
-    index: Index, queries: DataFrame, k: int, beam: int = 320, id_col: str = "vec_id", vector_col: str = "embedding"
+    index: Index,
+    queries: DataFrame,
+    k: int,
+    min_recall: float = 0.98,
+    id_col: str = "vec_id",
+    vector_col: str = "embedding",
 ) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``k`` best vectors found for each query, or all if fewer.
 
     Every block of queries searches every shard's graph. What it finds is scored exactly, in double precision on the
     original vectors, and ties go to the smaller id. A query never finds its own id. Queries are subject to the same
-    rules as the rows of an index. A wider ``beam`` finds more of the true neighbours; see ``recall``.
+    rules as the rows of an index.
+
+    How wide a search must be depends on the data. Each task therefore doubles its beam until a sample of its queries
+    reaches ``min_recall`` against brute force, on as many neighbours as one shard is likely to contribute. A shard on
+    which no beam does is searched exactly.
     """
-    return _merged(index, queries, partial(_walk, max(beam, 2 * k + 2)), k, id_col, vector_col)
+    share = max(k, 0) / index.shards
+    depth = min(k, math.ceil(share + 2 * math.sqrt(share)))
+    return _merged(index, queries, partial(_walk, 2 * k + 2, depth, min_recall), k, id_col, vector_col)
 
 
 def exact_neighbours(
@@ -148,15 +162,19 @@ def _build(links: int, beam: int, seed: int, at, members: Rows) -> Iterator[dict
         yield dict(node=np.arange(len(vectors)), vec_ids=vec_ids, vector=vectors, level=levels, neighbours=neighbours)
 
 
-def _walk(beam: int, nodes: Rows) -> tuple[Callable, int]:
+def _walk(beam: int, depth: int, min_recall: float, nodes: Rows, trial: np.ndarray) -> tuple[Callable, int]:
     """A function from queries to the nodes that the graph leads them to, and how many those are."""
     links = nodes.neighbours.values.reshape((nodes.level + 1).sum(), -1)
     level_of_row = spans(np.zeros(len(nodes), int), nodes.level + 1)
     graph = Graph.of(nodes.vector.matrix, [links[level_of_row == level] for level in range(nodes.level[0] + 1)])
+    while graph.recall(trial, beam, depth) < min_recall:
+        if beam >= len(nodes) or 2 * beam > _WIDEST_BEAM:
+            return _scan(nodes, trial)
+        beam *= 2
     return partial(graph.search, beam=beam), beam
 
 
-def _scan(nodes: Rows) -> tuple[Callable, int]:
+def _scan(nodes: Rows, trial: np.ndarray) -> tuple[Callable, int]:
     return lambda queries: np.broadcast_to(np.arange(len(nodes)), (len(queries), len(nodes))), len(nodes)
 
 
@@ -164,7 +182,7 @@ def _search(explore: Callable, k: int, at, nodes: Rows, queries: Rows) -> Iterat
     for length in np.intersect1d(nodes.vector.lengths, queries.vector.lengths):
         shard = nodes[nodes.vector.lengths == length].sorted_by("node")
         asking = queries[queries.vector.lengths == length].sorted_by("vec_id")
-        reach, width = explore(shard)
+        reach, width = explore(shard, asking.vector.matrix[:: pieces(len(asking), _TRIAL_QUERIES)])
         for batch in slices(np.full(len(asking), width)):
             vectors = asking.vector.matrix[batch]
             best = _best(shard, asking.vec_id[batch], vectors, reach(vectors), k)
@@ -173,7 +191,7 @@ def _search(explore: Callable, k: int, at, nodes: Rows, queries: Rows) -> Iterat
 
 def _best(shard: Rows, query_ids: np.ndarray, queries: np.ndarray, reached: np.ndarray, k: int) -> Rows:
     """Each query's ``k`` best ids at the nodes that it reached, by exact score."""
-    vectors, scores = shard.vector.matrix, np.empty(reached.shape)
+    vectors, queries, scores = shard.vector.matrix, queries.astype(np.float64), np.empty(reached.shape)
     for rows in slices(np.full(len(queries), reached.shape[1] * queries.shape[1])):
         # Adding from left to right gives equal vectors equal scores in every shard.
         scores[rows] = (vectors[reached[rows]] * queries[rows, None, :]).cumsum(axis=2)[:, :, -1]

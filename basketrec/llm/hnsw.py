@@ -48,6 +48,13 @@ class Graph:
         batches = np.split(_single_precision(queries, axis=1), range(_AT_ONCE, len(queries), _AT_ONCE))
         return np.vstack([self._descend(batch, beam)[0] for batch in batches])
 
+    def recall(self, queries: np.ndarray, beam: int, depth: int) -> float:
+        """The share of the queries' ``depth`` best nodes, by brute force, for which ``search`` finds one as good."""
+        scores, depth = _single_precision(queries, axis=1) @ self.vectors.T, min(depth, len(self.vectors))
+        found = self.search(queries, beam)
+        good = np.take_along_axis(scores, found, axis=1) >= np.partition(scores, -depth, axis=1)[:, [-depth]]
+        return np.minimum((good & (found != NO_NODE)).sum(axis=1), depth).mean() / depth
+
     def _descend(self, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
         nodes = np.zeros((len(queries), 1), np.int32)
         for layer in self.layers[:0:-1]:

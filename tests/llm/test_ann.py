@@ -58,6 +58,17 @@ def test_a_graph_has_nested_layers_and_a_narrow_search_finds_the_best():
     assert (graph.search(asked, beam=32) == (asked @ vectors.T).argmax(axis=1)[:, None]).any(axis=1).mean() > 0.95
 
 
+def test_the_beam_widens_until_the_wanted_recall_is_measured(spark):
+    vectors = dict(enumerate(np.random.default_rng(0).normal(size=(6_000, 64)).tolist()))
+    rows = frame(spark, list(vectors.items()), VECTORS)
+    sparse, exact = ann.build_index(rows, links=4, beam=16), brute_force(vectors, range(0, 6_000, 20), 20)
+    narrow, wide = (
+        share_found(rows_of(ann.nearest_neighbours(sparse, rows.where("vec_id % 20 = 0"), 20, wanted)), exact)
+        for wanted in (0, 0.98)
+    )
+    assert narrow < 0.9 and wide >= 0.97
+
+
 def test_floats_are_stored_as_they_are_and_scored_in_double_precision(spark, folder):
     vectors = dict(enumerate(shaped("scattered", 40).astype(np.float32).tolist()))
     floats = frame(spark, list(vectors.items()), "vec_id long, embedding array<float>")
