@@ -30,6 +30,9 @@ MERGE_FAN_IN = Limit("spark.basketrec.mergeFanIn", 4_096)
 # Products that one task scores its customers against, or draws its negative examples from.
 CHUNK_PRODUCTS = Limit("spark.basketrec.chunkProducts", 8_192)
 
+# Slope One deviations between two products that one task holds.
+CHUNK_DEVIATIONS = Limit("spark.basketrec.chunkDeviations", 4_000_000)
+
 # Largest catalogue for which one task holds a dense product-by-product matrix.
 DENSE_PRODUCTS = Limit("spark.basketrec.denseProducts", 1_200)
 

@@ -1,5 +1,6 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
+import atexit
 import tempfile
 import threading
 import uuid
@@ -15,7 +16,10 @@ _setup = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may do without the setting."""
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may do without the setting.
+
+    It then gets a new temporary folder, which is cleared when the process ends.
+    """
     context = spark.sparkContext
     with _setup:
         in_use = context.getCheckpointDir()
@@ -23,7 +27,9 @@ def shared_folder(spark: SparkSession) -> str:
         if not folder:
             if context.master.partition("[")[0] != "local":
                 raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-            folder = tempfile.mkdtemp(prefix="basketrec-")
+            own = tempfile.TemporaryDirectory(prefix="basketrec-", ignore_cleanup_errors=True)
+            atexit.register(own.cleanup)
+            folder = own.name
         if not in_use:
             context.setCheckpointDir(folder)
     return folder.rstrip("/")

@@ -1,13 +1,16 @@
 """The building blocks that keep large and skewed data spread out, and the shape of the plans they give."""
 
+import os
 from types import SimpleNamespace
 
+import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from basketrec import limits, workspace
 from basketrec.kernels.columns import PACKED
+from basketrec.models import SlopeOne
 from basketrec.models.neighbour_search import nearest_customers
 from basketrec.operators import cleaning
 from basketrec.operators.joins import Lookup
@@ -125,6 +128,23 @@ def test_lists_from_several_shards_need_only_a_few_rows_per_customer(spark, samp
     assert len(tile_runs) >= 3 and max(run.result.count() for run in tile_runs) <= len(lists) // 5 * 6
 
 
+def test_slope_one_sends_a_history_only_once_for_a_large_sparse_catalogue(spark, tile_runs):
+    ratings = np.zeros((700, 2100))
+    for customer, row in enumerate(ratings):
+        row[(3 * customer + np.arange(6)) % len(row)] = np.random.default_rng(customer).uniform(1, 5, 6)
+    rows = [(*pair, ratings[*pair]) for pair in np.argwhere(ratings).tolist()]
+    lists = SlopeOne().fit(frame(spark, rows, "customer_id long, product_id long, rating double")).recommend(3)
+    assert tile_runs[-1].grid.axes["chunk"] == 1
+
+    rated = np.sign(ratings)
+    raters = rated.T @ rated
+    deviations = (rated.T @ ratings - ratings.T @ rated) / np.maximum(raters, 1)
+    shifts = np.where(rated, -np.inf, rated @ deviations / np.maximum(rated @ np.sign(raters), 1))
+    best = np.argsort(-shifts, axis=1, kind="stable")[:, :3]
+    expected = [(customer, place + 1, product) for (customer, place), product in np.ndenumerate(best)]
+    assert rows_of(lists, "customer_id", "rank", "product_id") == expected
+
+
 def session_without_checkpoint_folder(master: str, setting: str | None = None):
     chosen = []
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
@@ -141,3 +161,14 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_a_local_session_gets_a_folder_of_its_own():
     session, chosen = session_without_checkpoint_folder("local[2]")
     assert chosen == [] and [workspace.shared_folder(session)] == chosen
+
+
+def test_only_a_folder_that_the_session_made_itself_is_cleared_at_exit(monkeypatch, tmp_path):
+    at_exit = []
+    monkeypatch.setattr(workspace.atexit, "register", at_exit.append)
+    named = workspace.shared_folder(session_without_checkpoint_folder("local", str(tmp_path))[0])
+    own = workspace.shared_folder(session_without_checkpoint_folder("local")[0])
+    [clear] = at_exit
+    assert os.path.isdir(own)
+    clear()
+    assert os.path.isdir(named) and not os.path.exists(own)
