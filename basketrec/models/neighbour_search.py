@@ -12,7 +12,7 @@ the similarity they must beat.
 from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketrec import limits
@@ -64,11 +64,26 @@ def without_values(ratings: DataFrame) -> DataFrame:
     return ratings.withColumn("values", F.array().cast("array<double>"))
 
 
+def histories(data: TrainingData, *figures: Column) -> DataFrame:
+    """Per customer: ``n`` ratings, the ``high`` and ``low`` half of a digest of them, and any further ``figures``."""
+    digests = [F.bit_xor(F.xxhash64(F.lit(half), "product_id", "rating")).alias(half) for half in ("high", "low")]
+    return data.ratings.groupBy(*CUSTOMER).agg(F.count("*").alias("n"), *digests, *figures)
+
+
+def first_of_equals(ratings: DataFrame, candidates: DataFrame, count: int) -> tuple[DataFrame, int]:
+    """The ``ratings`` of the first ``count`` of the ``candidates`` that have equal ``histories``, and their number.
+
+    Equal histories are equally similar to everyone and ties go to the smaller id, so the rest are never chosen.
+    """
+    kept, seen = materialize_observed(top_rows(candidates, ["part", "high", "low"], CUSTOMER, count), n=F.sum("n"))
+    return ratings.join(kept, CUSTOMER, "left_semi"), seen["n"] or 0
+
+
 class NeighbourSearch:
     """Searches among ``raters``: the ratings of ``data``, each with an array of ``values`` to be averaged.
 
-    A shard holds ``shard_ratings``. If that is below the limit for a task, later waves give it several at once. If
-    the raters are only some of the customers, ``rater_ratings`` bounds their ratings in a part.
+    A shard holds ``shard_ratings``. If that is below the limit for a task, later waves give it several at once. The
+    raters may be only some of the customers; ``rater_ratings`` bounds their ratings in a part.
     """
 
     def __init__(
@@ -78,10 +93,10 @@ class NeighbourSearch:
         searches: Sequence[Search],
         depth: int,
         shard_ratings: int,
-        rater_ratings: int | None = None,
+        rater_ratings: int,
     ):
         self.data, self.searches, self.depth = data, list(searches), depth
-        self._rater_ratings = data.largest("n_ratings") if rater_ratings is None else rater_ratings
+        self._rater_ratings = min(data.largest("n_ratings"), rater_ratings)
         self.n_shards = limits.pieces(self._rater_ratings, shard_ratings)
         self._raters, self._shard_ratings = raters, shard_ratings
 
@@ -221,12 +236,8 @@ def nearest_customers(
     can_qualify = F.count("*") >= min_support
     if similarity == "pearson":
         can_qualify &= F.min("rating") < F.max("rating")
-    digests = [F.bit_xor(F.xxhash64(F.lit(half), "product_id", "rating")).alias(half) for half in ("high", "low")]
-    histories = data.ratings.groupBy(*CUSTOMER).agg(can_qualify.alias("able"), F.count("*").alias("n"), *digests)
-    able = histories.where("able")
-    candidates, seen = materialize_observed(top_rows(able, ["part", "high", "low"], CUSTOMER, k + 1), n=F.sum("n"))
-
-    raters = without_values(data.ratings.join(candidates, CUSTOMER, "left_semi"))
+    able = histories(data, can_qualify.alias("able")).where("able")
+    raters, rater_ratings = first_of_equals(without_values(data.ratings), able, k + 1)
     shard_ratings = min(_FIRST_SHARD_RATINGS, limits.SHARD_RATINGS.of(raters))
-    among = NeighbourSearch(data, raters, [search], k, shard_ratings, rater_ratings=seen["n"] or 0)
+    among = NeighbourSearch(data, raters, [search], k, shard_ratings, rater_ratings)
     return among.nearest(of_customers(able, customers).select(*CUSTOMER)).select(*NEIGHBOUR_LIST)

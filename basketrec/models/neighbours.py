@@ -23,7 +23,7 @@ from basketrec.models.base import (
 )
 from basketrec.models.baseline import Baseline
 from basketrec.models.factorization import GradientBaseline
-from basketrec.models.neighbour_search import CUSTOMER, NeighbourSearch, checked_search
+from basketrec.models.neighbour_search import CUSTOMER, NeighbourSearch, checked_search, first_of_equals, histories
 from basketrec.operators.splitting import PAIR
 
 CENTRINGS = ("basic", "means", "zscore", "baseline")
@@ -68,7 +68,11 @@ class Neighbours(Recommender):
         ]
         centred = _Centres(data, centres)
         depth, shard_ratings = max(trial.k for trial in trials), limits.SHARD_RATINGS.of(data.ratings)
-        search = NeighbourSearch(data, centred.standardised_ratings(), searches, depth, shard_ratings)
+        raters, rater_ratings = centred.standardised_ratings(), data.largest("n_ratings")
+        # Thinning out equal raters changes no result, and pays only where it can save shards.
+        if rater_ratings > shard_ratings:
+            raters, rater_ratings = first_of_equals(raters, histories(data), depth)
+        search = NeighbourSearch(data, raters, searches, depth, shard_ratings, rater_ratings)
         return NeighbourModel(data, centred, search, averages, trials)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basketrec import limits
+from basketrec.frames import column, spare_name
 from basketrec.functions.arrays import each_of
 from basketrec.functions.hashing import bucket
 from basketrec.workspace import materialize_counted, materialize_observed
@@ -51,27 +52,36 @@ class Lookup:
 
 
 def salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """Spread each hot key of ``facts`` over as many tasks as it needs, and copy its lookup rows to them."""
+    """Spread each hot key of ``facts`` over as many tasks as it needs, and copy its lookup rows to them.
+
+    The other columns of ``facts`` may have any name and type.
+    """
     limit = limits.HOT_KEY_ROWS.of(facts)
+    hashed, n_slices, salt = (spare_name(facts, stem) for stem in ("key", "slices", "salt"))
     key_hash = F.xxhash64(*[F.col(key).cast(facts.schema[key].dataType) for key in keys])
     hot, n_hot = materialize_counted(
-        facts.groupBy(key_hash.alias("_key"))
-        .agg(F.ceil(F.count("*") / limit).alias("_slices"))
-        .where("_slices > 1")
-        .orderBy(F.desc("_slices"), "_key")
+        facts.groupBy(key_hash.alias(hashed))
+        .agg(F.ceil(F.count("*") / limit).alias(n_slices))
+        .where(F.col(n_slices) > 1)
+        .orderBy(F.desc(n_slices), hashed)
         .limit(_HOT_KEYS)
     )
     if not n_hot:
         return facts.join(lookup, keys, how)
-    slices = F.coalesce("_slices", F.lit(1))
+    slices = F.coalesce(n_slices, F.lit(1))
 
-    def salted(frame: DataFrame, salt: Column) -> DataFrame:
-        marked = frame.withColumn("_key", key_hash).join(F.broadcast(hot), "_key", "left")
-        return marked.select(*frame.columns, salt.alias("_salt"))
+    def salted(frame: DataFrame, value: Column) -> DataFrame:
+        marked = frame.withColumn(hashed, key_hash).join(F.broadcast(hot), hashed, "left")
+        return marked.select(*map(column, frame.columns), value.alias(salt))
 
     # The partition's number tells apart rows that are copies of each other.
-    spread = salted(facts, bucket(slices, F.spark_partition_id(), *facts.columns))
-    return spread.join(salted(lookup, each_of(slices)), [*keys, "_salt"], how).drop("_salt")
+    spread = salted(facts, bucket(slices, F.spark_partition_id(), *map(_hashable, facts.schema)))
+    return spread.join(salted(lookup, each_of(slices)), [*keys, salt], how).drop(salt)
+
+
+def _hashable(field: T.StructField) -> Column:
+    """Spark refuses to hash maps and variants, however deeply nested, so all but numbers go by their text."""
+    return column(field.name) if isinstance(field.dataType, T.NumericType) else column(field.name).cast("string")
 
 
 def _row_bytes(schema: T.StructType) -> Column:

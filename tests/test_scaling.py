@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from basketrec import limits, workspace
 from basketrec.kernels.columns import PACKED
-from basketrec.models import SlopeOne
+from basketrec.models import Neighbours, SlopeOne
 from basketrec.models.neighbour_search import nearest_customers
 from basketrec.operators import cleaning
 from basketrec.operators.joins import Lookup
@@ -38,6 +38,12 @@ def test_a_salted_join_gives_the_rows_of_a_plain_one(how, spark, skewed, tiny_li
     assert rows_of(Lookup.measured(lookup).join(skewed, "key", how)) == rows_of(skewed.join(lookup, "key", how))
 
 
+def test_a_salted_join_leaves_columns_of_any_name_and_type_alone(spark, skewed, tiny_limits):
+    facts = skewed.selectExpr("*", "1 AS _key", "2 AS _SALT", "3 AS _slices", "4 AS `a.b`", "map('k', id) AS tags")
+    lookup = spark.range(20).toDF("key")
+    assert rows_of(Lookup.measured(lookup).join(facts, "key")) == rows_of(facts.join(lookup, "key"))
+
+
 def test_a_hot_key_is_spread_over_tasks(spark, skewed, tiny_limits):
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         assert largest_task(Lookup.measured(spark.range(37).toDF("key")).join(skewed, "key")) < 200
@@ -121,6 +127,21 @@ def test_copied_and_hopeless_histories_are_not_sent_to_the_tiles(spark, tile_run
     assert run.inputs["shard"].agg(F.sum(F.size(PACKED + "rating"))).first()[0] == 2 * 3 * 3
 
 
+def test_estimates_need_only_the_first_few_of_equal_raters(spark, tile_runs):
+    ratings = spark.range(3000).selectExpr("id div 3 AS customer_id", "id % 4 AS product_id", "1D + id % 6 AS rating")
+
+    def results() -> list:
+        model = Neighbours("means", k=3).fit(ratings)
+        return [model.recommend().toArrow(), model.transform(ratings).toArrow()]
+
+    among_all = results()
+    with session_settings(spark, {limits.SHARD_RATINGS.key: 100}):
+        for pruned, expected in zip(results(), among_all):
+            assert_same_rows(pruned, expected)
+    assert len(tile_runs) == 4
+    assert tile_runs[-1].inputs["shard"].agg(F.sum(F.size(PACKED + "rating"))).first()[0] == 4 * 3 * 3
+
+
 def test_lists_from_several_shards_need_only_a_few_rows_per_customer(spark, sample_dir, tile_runs):
     with session_settings(spark, {limits.SHARD_RATINGS.key: 1500}):
         lists = neighbourhoods.knn_top_n(spark, sample_dir).toArrow()
