@@ -9,10 +9,9 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketrec.frames import union_all
+from basketrec.frames import column, union_all
 from basketrec.kernels.columns import Ragged, Rows, groups, slices, spans
 from basketrec.limits import Limit, pieces
-from basketrec.llm.columns import column
 from basketrec.llm.hnsw import NO_NODE, Graph
 from basketrec.operators.ordering import top_rows
 from basketrec.operators.tiles import Grid

@@ -7,7 +7,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from basketrec.llm.columns import column, computed, whole_text, with_fields
+from basketrec.frames import column
+from basketrec.llm.columns import computed, whole_text, with_fields
 from basketrec.llm.merging import merge_pieces
 from basketrec.llm.pretokens import PreTokenizer
 from basketrec.llm.ragged import binary_array, bounds_of, flat_bytes, list_array

@@ -14,7 +14,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketrec.llm.columns import spare_name, whole_text
+from basketrec.frames import spare_name
+from basketrec.llm.columns import whole_text
 
 # Cells per table in a fingerprint, which then decodes up to about 30 differing paragraphs by itself.
 WIDTH = 16

@@ -9,8 +9,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketrec.frames import column
 from basketrec.llm.characters import LowerCased, character_classes
-from basketrec.llm.columns import column, computed, whole_text
+from basketrec.llm.columns import computed, whole_text
 from basketrec.llm.lexicon import STEM_MARK, STRONGEST, Lexicon, document_features, logistic, words_of
 from basketrec.llm.ragged import list_array
 from basketrec.llm.sampling import label_counts, sample_per_label
@@ -20,8 +21,8 @@ from basketrec.workspace import materialize, materialize_observed
 
 _STEM_LENGTHS = range(4, 9)
 
-# A candidate is this many times as common in toxic documents as in others. The commonest so many are considered.
-_LIFT, _CANDIDATES = 16, 4_000
+# A candidate is this many times as common in toxic documents as in others.
+_LIFT = 16
 # A matched word that is less than this many times as common in toxic documents is an ordinary word.
 _ORDINARY_LIFT = 4
 # A term must explain this many toxic documents that no other term does, and this share of all.
@@ -40,12 +41,14 @@ def learn_lexicon(
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "toxic",
+    max_candidates: int = 4_000,
 ) -> Lexicon:
     """The words and stems that explain why documents are labelled 1, from a sample of about the given sizes.
 
     Candidates are far commoner in toxic documents than in others. They are chosen greedily by how much they add to
     the documents that earlier choices leave unexplained, which passes over words that merely keep abuse company.
-    Ordinary words that a term would match are then excepted, and the scores are calibrated on the sample.
+    Ordinary words that a term would match are then excepted, and the scores are calibrated on the sample. The
+    commonest ``max_candidates`` take part, which with the sample's size bounds what the choice holds in memory.
 
     Null labels and labels without a document are ignored, of conflicting labels 1 wins, and copies of a text count
     once. Without toxic documents the lexicon is empty.
@@ -62,7 +65,8 @@ def learn_lexicon(
 
     vocabulary = materialize(_uses(sample).groupBy("word").agg(*[count.alias(name) for name, count in counts.items()]))
     odds = sizes["in_toxic"] / max(sizes["in_clean"], 1)
-    covered = Lookup.measured(_candidate_words(vocabulary, odds)).join(_uses(sample.where("toxic")), "word")
+    candidates = Lookup.measured(_candidate_words(vocabulary, odds, max_candidates))
+    covered = candidates.join(_uses(sample.where("toxic")), "word")
     lexicon = Lexicon.of(_cover(covered.toArrow(), sizes["in_toxic"]))
     return _calibrated(_with_ordinary_words(lexicon, vocabulary, odds), sample)
 
@@ -79,7 +83,7 @@ def _list_words(classes: np.ndarray, texts: pa.Array) -> dict:
     return dict(words=list_array(words.spellings(slice(None)), words.bounds))
 
 
-def _candidate_words(vocabulary: DataFrame, odds: float) -> DataFrame:
+def _candidate_words(vocabulary: DataFrame, odds: float, most: int) -> DataFrame:
     """Every candidate ``entry`` with its uses in clean documents, once for each ``word`` that it covers."""
     stems = [
         F.when(F.length("word") > length, F.concat(F.substring("word", 1, length), F.lit(STEM_MARK)))
@@ -88,7 +92,7 @@ def _candidate_words(vocabulary: DataFrame, odds: float) -> DataFrame:
     entries = vocabulary.withColumn("entry", F.explode(F.array_compact(F.array("word", *stems))))
     summed = entries.groupBy("entry").agg(F.sum("in_toxic").alias("in_toxic"), F.sum("in_clean").alias("in_clean"))
     telling = summed.where((F.col("in_toxic") > 1) & (F.col("in_toxic") >= F.col("in_clean") * odds * _LIFT))
-    candidates = telling.orderBy(F.desc("in_toxic"), "entry").limit(_CANDIDATES).select("entry", "in_clean")
+    candidates = telling.orderBy(F.desc("in_toxic"), "entry").limit(most).select("entry", "in_clean")
     return entries.where("in_toxic > 0").select("entry", "word").join(F.broadcast(candidates), "entry")
 
 

@@ -7,8 +7,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketrec.frames import column, spare_name
 from basketrec.functions.hashing import bucket
-from basketrec.llm.columns import column, row_hash, spare_name, whole_text, with_fields
+from basketrec.llm.columns import row_hash, whole_text, with_fields
 from basketrec.llm.prefix_sums import total_before
 from basketrec.operators.joins import Lookup
 from basketrec.workspace import materialize, materialize_counted

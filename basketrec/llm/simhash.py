@@ -18,9 +18,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketrec.frames import union_all
+from basketrec.frames import column, spare_name, union_all
 from basketrec.limits import Limit
-from basketrec.llm.columns import column, computed, row_hash, spare_name, whole_text
+from basketrec.llm.columns import computed, row_hash, whole_text
 from basketrec.llm.components import connected_components
 from basketrec.operators.joins import Lookup
 from basketrec.workspace import materialize, materialize_counted, materialize_observed

@@ -8,9 +8,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketrec.frames import spare_name
 from basketrec.llm.automaton import LexiconAutomaton
 from basketrec.llm.characters import LETTER, NUMBER, SPACE, LowerCased, Words, character_classes
-from basketrec.llm.columns import computed, spare_name, whole_text, with_fields
+from basketrec.llm.columns import computed, whole_text, with_fields
 from basketrec.llm.lexicon import Lexicon, document_features, logistic, words_of
 from basketrec.llm.ragged import list_array
 

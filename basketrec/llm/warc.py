@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from basketrec.frames import column
 from basketrec.limits import pieces
-from basketrec.llm.columns import column
 from basketrec.llm.warc_records import Page, info_record, members, page_record, parse_record
 from basketrec.operators.joins import Lookup
 from basketrec.sources.files import Folder

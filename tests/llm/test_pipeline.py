@@ -7,9 +7,11 @@ from itertools import chain
 import pytest
 
 import corpus_pipeline
+from basketrec import limits
 from basketrec.llm.bpe import decode_documents
 from basketrec.llm.queries import ENCODING_RANKS, read_table
 from basketrec.llm.vocabulary import read_rank_file, tokenizer_file
+from basketrec.session import session_settings
 from tests.llm.support import DOCUMENTS, SYLLABLES, odd_rows, prose, with_clashes, write_table
 from tests.support import frame, rows_of
 
@@ -72,5 +74,15 @@ def test_a_stage_takes_odd_rows_and_leaves_other_columns_alone(spark, planted_di
         assert len(ids) == len(rows) - (7 if name == "simhash_near_dedup" else 0)
 
 
+@pytest.mark.parametrize("stage", [corpus_pipeline.remove_near_duplicates, corpus_pipeline.balance_sources])
+def test_decisions_too_large_to_broadcast_give_the_same_rows(spark, planted_dir, stage):
+    planted = read_table(spark, planted_dir, "documents")
+    repeated = frame(spark, [(999, "one row many times", "ka", "web", 18)] * 200, DOCUMENTS)
+    docs = with_clashes(planted.union(repeated), "_key", "_salt", "_slices")
+    expected = rows_of(stage(spark, docs, planted_dir))
+    with session_settings(spark, {limits.BROADCAST_BYTES.key: 0, limits.HOT_KEY_ROWS.key: 50}):
+        assert rows_of(stage(spark, docs, planted_dir)) == expected
+
+
 def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [], [])).collect() == []
