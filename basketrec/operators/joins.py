@@ -33,7 +33,9 @@ class Lookup:
 
     @classmethod
     def counted(cls, frame: DataFrame, rows: int, array_length: int = 0) -> "Lookup":
-        """For a table of numbers whose row count and array length are known already."""
+        """For a table of numbers whose row count and array length are known already. One with text is measured."""
+        if _holds_text(frame.schema):
+            return cls.measured(frame)
         return cls(frame, rows * _WORD_BYTES * (2 + len(frame.columns) + array_length))
 
     @property
@@ -85,10 +87,29 @@ def _hashable(field: T.StructField) -> Column:
 
 
 def _row_bytes(schema: T.StructType) -> Column:
-    size = F.lit(_WORD_BYTES * (2 + len(schema))).cast("long")
-    for field in schema:
-        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
-            size += F.coalesce(F.octet_length(field.name), F.lit(0))
-        elif isinstance(field.dataType, T.ArrayType):
-            size += _WORD_BYTES * F.coalesce(F.array_size(field.name), F.lit(0))
-    return size
+    fixed = F.lit(_WORD_BYTES * (2 + len(schema))).cast("long")
+    return sum((_bytes(column(field.name), field.dataType) for field in schema if _varies(field.dataType)), fixed)
+
+
+def _varies(kind: T.DataType) -> bool:
+    return isinstance(kind, (T.StringType, T.BinaryType, T.ArrayType, T.StructType, T.MapType, T.VariantType))
+
+
+def _holds_text(kind: T.DataType) -> bool:
+    """Whether a value's size depends on more than the lengths of its arrays."""
+    if isinstance(kind, T.StructType):
+        return any(_holds_text(field.dataType) for field in kind)
+    return _holds_text(kind.elementType) if isinstance(kind, T.ArrayType) else _varies(kind)
+
+
+def _bytes(value: Column, kind: T.DataType) -> Column:
+    """What a value takes beyond the word that its row or array has for it."""
+    if isinstance(kind, T.StructType):
+        size = sum((_bytes(value[field.name], field.dataType) for field in kind), F.lit(_WORD_BYTES * len(kind)))
+    elif isinstance(kind, T.ArrayType):
+        size = _WORD_BYTES * F.array_size(value).cast("long")
+        if _varies(kind.elementType):
+            size = F.aggregate(value, size, lambda total, element: total + _bytes(element, kind.elementType))
+    else:
+        size = F.octet_length(value.cast("string")) if _varies(kind) else F.lit(0)
+    return F.coalesce(size, F.lit(0))

@@ -62,6 +62,12 @@ def test_only_a_table_within_the_limit_is_broadcast(spark):
         assert not Lookup.measured(notes).is_small
 
 
+@pytest.mark.parametrize("shape", ["{}", "binary({})", "struct(id, {})", "array(struct({}), NULL)", "map(id, {})"])
+def test_text_counts_towards_the_size_however_it_is_nested(spark, shape):
+    notes = spark.range(10).selectExpr("id", shape.format("repeat('x', 1000)") + " AS `a.note`")
+    assert 10_000 < Lookup.counted(notes, 10).size_bytes == Lookup.measured(notes).size_bytes < 11_000
+
+
 def test_a_running_total_never_needs_a_whole_group_in_one_task(spark, skewed, tiny_limits):
     rows, order = skewed.fillna(-1), [F.desc(F.col("id") % 7), "id"]
     plain = rows.withColumn("total", F.sum("id").over(Window.partitionBy("key").orderBy(*order)))
