@@ -11,6 +11,7 @@ the similarity they must beat.
 
 from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property, partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -64,26 +65,38 @@ def without_values(ratings: DataFrame) -> DataFrame:
     return ratings.withColumn("values", F.array().cast("array<double>"))
 
 
-def histories(data: TrainingData, *figures: Column) -> DataFrame:
+def _histories(data: TrainingData, *figures: Column) -> DataFrame:
     """Per customer: ``n`` ratings, the ``high`` and ``low`` half of a digest of them, and any further ``figures``."""
     digests = [F.bit_xor(F.xxhash64(F.lit(half), "product_id", "rating")).alias(half) for half in ("high", "low")]
     return data.ratings.groupBy(*CUSTOMER).agg(F.count("*").alias("n"), *digests, *figures)
 
 
-def first_of_equals(ratings: DataFrame, candidates: DataFrame, count: int) -> tuple[DataFrame, int]:
-    """The ``ratings`` of the first ``count`` of the ``candidates`` that have equal ``histories``, and their number.
+class Candidates(NamedTuple):
+    """The ``histories`` of the customers who may be neighbours, and how many ratings they have in all."""
+
+    histories: DataFrame
+    n_ratings: int
+
+    @classmethod
+    def first_of_equals(cls, histories: DataFrame, count: int) -> "Candidates":
+        """Equal histories are equally similar to everyone and ties go to the smaller id, so ``count`` are enough."""
+        firsts = top_rows(histories, ["part", "high", "low"], CUSTOMER, count).select(*CUSTOMER, "n")
+        kept, seen = materialize_observed(firsts, n=F.sum("n"))
+        return cls(kept, seen["n"] or 0)
 
-    Equal histories are equally similar to everyone and ties go to the smaller id, so the rest are never chosen.
-    """
-    kept, seen = materialize_observed(top_rows(candidates, ["part", "high", "low"], CUSTOMER, count), n=F.sum("n"))
-    return ratings.join(kept, CUSTOMER, "left_semi"), seen["n"] or 0
+
+class _Shards(NamedTuple):
+    """The ratings with their ``shard``, and the last shard of each part."""
+
+    raters: DataFrame
+    last: list[int]
 
 
 class NeighbourSearch:
     """Searches among ``raters``: the ratings of ``data``, each with an array of ``values`` to be averaged.
 
-    A shard holds ``shard_ratings``. If that is below the limit for a task, later waves give it several at once. The
-    raters may be only some of the customers; ``rater_ratings`` bounds their ratings in a part.
+    A shard holds ``shard_ratings``. If that is below the limit for a task, later waves give it several at once. Only
+    ``candidates`` are searched: by default everyone, less the copies that can never win where that may save shards.
     """
 
     def __init__(
@@ -93,12 +106,15 @@ class NeighbourSearch:
         searches: Sequence[Search],
         depth: int,
         shard_ratings: int,
-        rater_ratings: int,
+        candidates: Candidates | None = None,
     ):
         self.data, self.searches, self.depth = data, list(searches), depth
-        self._rater_ratings = min(data.largest("n_ratings"), rater_ratings)
+        n_ratings = data.largest("n_ratings")
+        if candidates is None and n_ratings > shard_ratings:
+            candidates = Candidates.first_of_equals(_histories(data), depth)
+        self._rater_ratings = min(n_ratings, candidates.n_ratings) if candidates else n_ratings
         self.n_shards = limits.pieces(self._rater_ratings, shard_ratings)
-        self._raters, self._shard_ratings = raters, shard_ratings
+        self._raters, self._candidates, self._shard_ratings = raters, candidates, shard_ratings
 
     def nearest(self, targets: DataFrame) -> DataFrame:
         """The neighbours of each target: a customer, or a customer and the product that they must have rated."""
@@ -151,7 +167,7 @@ class NeighbourSearch:
         hands the neighbours of the others on to the next shard, in one row of arrays per customer.
         """
         schema = ", ".join([_LISTED, *[f"{name} array<{kind}>" for name, kind in _CARRIED.items()]])
-        last_shards, n_rows, listed = self._last_shards(), self.data.n_ratings, []
+        last_shards, n_rows, listed = self._shards.last, self.data.n_ratings, []
         for shard in range(max(last_shards) + 1):
             kernel = partial(neighbours.top_products, self.searches, averages, n, [shard == s for s in last_shards])
             found = self.run(kernel, schema, range(shard, shard + 1), n_rows, **inputs)
@@ -187,23 +203,23 @@ class NeighbourSearch:
             name: grid.placed(frame, block="customer_id") if "customer_id" in frame.columns else frame
             for name, frame in inputs.items()
         }
-        raters = self._sharded.where(F.col("shard").between(shards.start, shards.stop - 1))
+        raters = self._shards.raters.where(F.col("shard").between(shards.start, shards.stop - 1))
         raters = raters.withColumn("shard", F.col("shard") % tiles)
         return grid.run(kernel, schema, shard=grid.packed(raters, tile_ratings), **placed)
 
     @cached_property
-    def _sharded(self) -> DataFrame:
+    def _shards(self) -> _Shards:
+        parts, raters = range(len(self.data.parts)), self._raters
         if self.n_shards == 1:
-            return self._raters.withColumn("shard", F.lit(0))
+            chosen = raters.join(self._candidates.histories, CUSTOMER, "left_semi") if self._candidates else raters
+            return _Shards(chosen.withColumn("shard", F.lit(0)), [0] * len(parts))
         # A history that is longer than a shard counts as just filling one, so that no shard stays empty.
-        counts = self._raters.groupBy(*CUSTOMER).agg(F.least(F.count("*"), F.lit(self._shard_ratings)).alias("count"))
-        ends = running_total(counts, ["part"], ["customer_id"], F.col("count"), "end")
-        shards = ends.select(*CUSTOMER, F.expr(f"int((end - count) div {self._shard_ratings}) AS shard"))
-        return materialize(self._raters.join(shards, CUSTOMER))
-
-    def _last_shards(self) -> list[int]:
-        found = dict(self._sharded.groupBy("part").max("shard").collect()) if self.n_shards > 1 else {}
-        return [found.get(part, 0) for part in range(len(self.data.parts))]
+        counts = self._candidates.histories.withColumn("n", F.least("n", F.lit(self._shard_ratings)))
+        ends = running_total(counts, ["part"], ["customer_id"], F.col("n"), "end")
+        shards = ends.select(*CUSTOMER, F.expr(f"int((end - n) div {self._shard_ratings}) AS shard"))
+        last = {str(part): F.max(F.when(F.col("part") == part, F.col("shard"))) for part in parts}
+        placed, seen = materialize_observed(raters.join(shards, CUSTOMER), **last)
+        return _Shards(placed, [seen[part] or 0 for part in last])
 
     def _later_waves(self) -> Iterator[range]:
         start, size = 1, _WAVE_GROWTH
@@ -236,8 +252,8 @@ def nearest_customers(
     can_qualify = F.count("*") >= min_support
     if similarity == "pearson":
         can_qualify &= F.min("rating") < F.max("rating")
-    able = histories(data, can_qualify.alias("able")).where("able")
-    raters, rater_ratings = first_of_equals(without_values(data.ratings), able, k + 1)
+    able = _histories(data, can_qualify.alias("able")).where("able")
+    raters, candidates = without_values(data.ratings), Candidates.first_of_equals(able, k + 1)
     shard_ratings = min(_FIRST_SHARD_RATINGS, limits.SHARD_RATINGS.of(raters))
-    among = NeighbourSearch(data, raters, [search], k, shard_ratings, rater_ratings)
+    among = NeighbourSearch(data, raters, [search], k, shard_ratings, candidates)
     return among.nearest(of_customers(able, customers).select(*CUSTOMER)).select(*NEIGHBOUR_LIST)
