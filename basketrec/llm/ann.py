@@ -181,7 +181,7 @@ def _search(explore: Callable, k: int, at, nodes: Rows, queries: Rows) -> Iterat
     for length in np.intersect1d(nodes.vector.lengths, queries.vector.lengths):
         shard = nodes[nodes.vector.lengths == length].sorted_by("node")
         asking = queries[queries.vector.lengths == length].sorted_by("vec_id")
-        reach, width = explore(shard, asking.vector.matrix[:: pieces(len(asking), _TRIAL_QUERIES)])
+        reach, width = explore(shard, asking.vector.matrix[:: math.ceil(len(asking) / _TRIAL_QUERIES)])
         for batch in slices(np.full(len(asking), width)):
             vectors = asking.vector.matrix[batch]
             best = _best(shard, asking.vec_id[batch], vectors, reach(vectors), k)

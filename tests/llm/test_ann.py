@@ -1,6 +1,10 @@
+import subprocess
+import sys
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark import cloudpickle
 
 from basketrec.llm import ann, queries
 from basketrec.llm.hnsw import NO_NODE, Graph
@@ -99,6 +103,12 @@ def test_a_stored_index_of_many_shards_answers_blocks_of_queries(spark, folder):
     assert ann.recall(found.where("rank > 1"), exact) == pytest.approx(0.8)
 
 
+def test_the_task_code_loads_where_the_package_is_missing():
+    load = "import pickle, sys; sys.modules['basketrec'] = None; pickle.load(sys.stdin.buffer)"
+    tasks = cloudpickle.dumps([ann._build, ann._search, ann._walk])
+    subprocess.run([sys.executable, "-c", load], input=tasks, check=True)
+
+
 def test_no_vectors_or_no_queries_give_no_rows(spark):
     none, one = frame(spark, [], VECTORS), frame(spark, [(0, [1.0])], VECTORS)
     for indexed, asking in ((none, one), (one, none), (one, one)):
