@@ -25,6 +25,9 @@ _SMALLEST_BAND = 32
 # Comparisons are made in this fraction of a slice, which stays in the processor's cache.
 _SLICE_SHARE = 8
 
+# Few pairs share this many products. They are picked out with a product-by-rater table of at most this many cells.
+_RARE_SUPPORT, _LARGEST_TABLE = 3, 8_000_000
+
 
 class _Histories:
     """Some customers' ratings end to end, with the products numbered from 0 to ``n_products - 1``."""
@@ -58,6 +61,9 @@ class _Run:
     def met_by(self, histories: _Histories, targets: np.ndarray, min_support: int) -> Iterator[tuple]:
         """Some targets at a time, their cells that share ``min_support`` products with a rater, and the co-ratings."""
         width = len(self.raters)
+        if min_support >= _RARE_SUPPORT and histories.n_products * width <= _LARGEST_TABLE:
+            yield from self._counted_first(histories, targets, min_support)
+            return
         history = histories.of(targets)
         costs = np.bincount(history.owner, self.counts[history.product], len(targets))
         for some in slices(np.maximum(costs, width) * _SLICE_SHARE):
@@ -77,6 +83,26 @@ class _Run:
                 pair, n_shared = renumbered[pair], n_shared[cells]
             yield targets[some], cells, CoRatings(pair, x, self.ratings.rating[theirs], n_shared)
 
+    def _counted_first(self, histories: _Histories, targets: np.ndarray, min_support: int) -> Iterator[tuple]:
+        """Shared products are counted in a table of bytes, and only the few supported pairs get their co-ratings."""
+        width = len(self.raters)
+        rated, ratings = np.zeros((histories.n_products, width), bool), np.empty((histories.n_products, width))
+        rated[self.ratings.product, self.ratings.owner] = True
+        ratings[self.ratings.product, self.ratings.owner] = self.ratings.rating
+        targets = targets[np.argsort(-histories.lengths[targets], kind="stable")]
+        for rows in (targets[some] for some in slices(histories.lengths[targets] * width // _SLICE_SHARE)):
+            starts, lengths = histories.starts[rows], histories.lengths[rows]
+            n_shared = np.zeros((len(rows), width), np.min_scalar_type(lengths[0]))
+            for place, longer in enumerate(np.searchsorted(-lengths, -np.arange(lengths[0]))):
+                n_shared[:longer] += rated.view(np.uint8)[histories.products[starts[:longer] + place]]
+            cells = np.flatnonzero(n_shared >= min_support)
+            row, column = np.divmod(cells, width)
+            own = spans(starts[row], lengths[row])
+            theirs = histories.products[own].astype(np.intp) * width + np.repeat(column, lengths[row])
+            both, n_shared = np.flatnonzero(rated.take(theirs)), n_shared.take(cells).astype(np.intp)
+            pair = np.repeat(np.arange(len(cells)), n_shared)
+            yield rows, cells, CoRatings(pair, histories.ratings[own[both]], ratings.take(theirs[both]), n_shared)
+
 
 def _admit(best: Nearest, targets: np.ndarray, new: Nearest) -> None:
     """Merge candidates, one for each of ``targets``, into the lists of ``best``. Equal targets stand together."""

@@ -91,3 +91,7 @@ def assert_same_estimates_by_product(spark, trials: list[Neighbours]) -> None:
 def test_settings_that_share_a_search_get_their_own_estimates_from_sharded_best_sellers(spark):
     trials = [Neighbours("means", 2, "cosine", 5), Neighbours("zscore", 3, "pearson"), Neighbours("baseline", 4)]
     assert_same_estimates_by_product(spark, trials)
+
+
+def test_pairs_that_share_too_few_products_are_not_measured():
+    assert 0 < pairs_measured(Search("cosine", 5, 1e-9), 1000) < 1000**2 / 100
