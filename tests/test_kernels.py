@@ -99,3 +99,27 @@ def test_rows_are_summed_by_index(slice_cells):
     with patch.object(columns, "SLICE_CELLS", slice_cells):
         sums = columns.sum_by(np.array([2, 0, 2]), np.arange(9.0).reshape(3, 3), 4)
     assert sums.tolist() == [[3, 4, 5], [0, 0, 0], [6, 8, 10], [0, 0, 0]]
+
+
+def test_the_closest_raters_overall_answer_for_most_of_the_catalogue():
+    chance = np.random.default_rng(0)
+    pairs = np.argwhere(chance.random((20_000, 40)) < np.geomspace(0.5, 0.0005, 40))
+    values = Ragged(np.empty(0), np.zeros(len(pairs), int))
+    rated = pair_rows(pairs, rating=chance.geometric(0.3, len(pairs)).astype(float), values=values)
+    wanted = pair_rows(np.argwhere(np.ones((20, 41))), floor=np.full(20 * 41, neighbours.UNQUALIFIED))
+    cells, walked = neighbours.Comparison.cells, []
+
+    def counted(*arguments) -> np.ndarray:
+        walked[-1] += cells(*arguments).size
+        return cells(*arguments)
+
+    def found() -> list[tuple]:
+        walked.append(0)
+        with patch.object(neighbours.Comparison, "cells", counted):
+            batches = neighbours.nearest([neighbours.Search("msd", 1, 0)], 10, None, rated, rated, wanted)
+            return emitted(batches, "customer_id", "product_id", "rank", "neighbour_id", "similarity")
+
+    from_the_closest = found()
+    with patch.object(neighbours, "_FEWEST_CLOSEST", math.inf):
+        assert from_the_closest == found()
+    assert walked[0] < walked[1] / 10
