@@ -74,6 +74,11 @@ def test_a_scan_that_stops_early_finds_the_neighbours_of_a_full_comparison(ratin
             assert emitted(rater_scan.nearest([search], 2, None, *sides), *names) == expected
 
 
+def test_comparisons_grow_with_the_buyers_of_a_product_and_not_with_their_square():
+    few, many = (pairs_measured(Search("msd", 1, 0), count) for count in (1000, 8000))
+    assert many <= 8 * few and many < 8000**2 / 50
+
+
 def assert_same_estimates_by_product(spark, trials: list[Neighbours]) -> None:
     cells = spark.range(1200).where("pmod(hash(id), 12) >= id % 12")
     ratings = cells.selectExpr("id div 12 AS customer_id", "id % 12 AS product_id", "1D + pmod(hash(-id), 2) AS rating")
