@@ -48,6 +48,29 @@ class FactorLearner(GradientLearner):
         return error, own[PRODUCT][:, 1:]
 
 
+class BiasLearner(FactorLearner):
+    """The same steps for a model without factors, where all but the errors follows from counting a batch's ids."""
+
+    def epoch(self, block, vectors, efforts, rng):
+        rate, reg = np.float32(self.settings.learning_rate), np.float32(self.settings.reg)
+        shuffled = batches(len(block.ratings), rng)
+        per_visit = rate * np.array([2 + reg, 1, reg], np.float32)
+        reach, *effort = np.outer(per_visit, np.arange(len(shuffled[0]) + 1)).astype(np.float32)
+        biases = [vectors[side][:, 0] for side in (CUSTOMER, PRODUCT)]
+        for batch in shuffled:
+            index = block.customers[batch], block.products[batch]
+            own = [bias[ids] for bias, ids in zip(biases, index)]
+            error = block.ratings[batch] - self.mean - own[CUSTOMER] - own[PRODUCT]
+            for side, ids in enumerate(index):
+                count = len(biases[side])
+                moved = ids if len(ids) < count else slice(None)
+                visits = np.bincount(ids, minlength=count)[moved]
+                pull = np.bincount(ids, rate * (error - reg * own[side]), count)[moved].astype(np.float32)
+                biases[side][moved] += pull / (1 + reach[visits])
+                for total, by_visits in zip(efforts[side].T, effort):
+                    total[moved] += by_visits[visits]
+
+
 class ImplicitFactorLearner(FactorLearner):
     """Adds to a customer's factors the implicit factors of their products, summed over the root of their number."""
 

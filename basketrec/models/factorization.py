@@ -11,7 +11,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketrec.kernels.factorization import FactorLearner, ImplicitFactorLearner
+from basketrec.kernels.factorization import BiasLearner, FactorLearner, ImplicitFactorLearner
 from basketrec.kernels.non_negative import NonNegativeLearner
 from basketrec.models.base import (
     FIT,
@@ -62,7 +62,7 @@ class GradientBaseline(Recommender):
 
     @classmethod
     def fit_trials(cls, data: TrainingData, trials: Sequence[Self]) -> BaselineModel:
-        biases = _descend(data, trials, FactorLearner).drop("factors", "rest")
+        biases = _descend(data, trials, BiasLearner).drop("factors", "rest")
         by_entity = data.ratings.select("part", *[F.col(key).alias(key.removesuffix("_id")) for key in PAIR])
         counts = by_entity.unpivot("part", None, "entity", "id").groupBy("part", "entity", "id").count()
         counted = biases.join(counts.withColumnRenamed("count", "n_ratings"), ["part", "entity", "id"])

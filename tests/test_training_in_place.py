@@ -1,10 +1,14 @@
 """Training that keeps the customers in their blocks, and scoring that shuffles a pair only once."""
 
+from dataclasses import asdict
+from types import SimpleNamespace
 from unittest.mock import patch
 
+import numpy as np
 import pytest
 
 from basketrec import limits, models
+from basketrec.kernels import factorization
 from basketrec.kernels.training import CUSTOMER, Block
 from basketrec.models import training
 from basketrec.session import session_settings
@@ -42,3 +46,13 @@ def test_customers_are_not_shuffled_between_passes_and_the_model_is_the_same(spa
         assert sides and CUSTOMER not in sides
         with patch.object(training, "_stays_in_place", return_value=False):
             assert in_place == rows_of(trials[0].fit_trials(data, trials).parameters)
+
+
+def test_biases_alone_take_the_very_steps_of_the_general_descent():
+    chance, settings = np.random.default_rng(0), SimpleNamespace(**asdict(models.GradientBaseline()))
+    block = Block(chance.integers(300, size=5000), chance.integers(20, size=5000), chance.random(5000, np.float32))
+    general, special = (
+        learner(settings, 0.5).learn(block, [np.zeros((300, 1)), np.zeros((20, 1))], 3, np.random.default_rng(1))
+        for learner in (factorization.FactorLearner, factorization.BiasLearner)
+    )
+    assert all(np.array_equal(general[side], special[side]) for side in general)
