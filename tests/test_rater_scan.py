@@ -11,6 +11,7 @@ from basketrec.kernels import columns, neighbours, rater_scan
 from basketrec.kernels.columns import Ragged, Rows
 from basketrec.kernels.neighbours import Average, Search
 from basketrec.models import Neighbours, TrainingData
+from basketrec.models.neighbours import CENTRINGS
 from basketrec.models.rater_search import RatersByProduct
 from basketrec.session import session_settings
 from tests.support import assert_same_rows
@@ -100,3 +101,7 @@ def test_settings_that_share_a_search_get_their_own_estimates_from_sharded_best_
 
 def test_pairs_that_share_too_few_products_are_not_measured():
     assert 0 < pairs_measured(Search("cosine", 5, 1e-9), 1000) < 1000**2 / 100
+
+
+def test_targets_that_the_first_shard_settles_keep_their_estimates(spark):
+    assert_same_estimates_by_product(spark, [Neighbours(centring, k=2) for centring in CENTRINGS])
