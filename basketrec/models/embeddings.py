@@ -59,7 +59,11 @@ class Embeddings:
 
         rows = per_trial(in_parts(pairs), self.n_trials)
         products = Lookup.counted(renamed(self.products, "product"), self._fits * self.n_products, self.width)
-        with_customer = rows.join(renamed(self.customers, "customer"), [*FIT, "customer_id"], "left")
+        # A pair is shuffled once, and is multiplied by meeting its customer's row of each trial.
+        customers = renamed(self.customers, "customer")
+        met = in_parts(pairs).drop("trial").join(customers, ["part", "customer_id"], "left")
+        trials = F.when(F.col("trial").isNull(), F.lit(list(range(self.n_trials)))).otherwise(F.array("trial"))
+        with_customer = met.withColumn("trial", F.explode(trials) if self.n_trials > 1 else F.lit(0))
         terms = [F.col("_customer_bias"), F.col("_product_bias")]
         if self.width:
             terms.append(dot("_customer_factors", "_product_factors"))
