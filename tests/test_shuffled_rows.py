@@ -37,3 +37,8 @@ def test_a_pair_is_shuffled_once_for_all_trials_of_a_factorisation(data):
 def test_a_pair_is_shuffled_once_for_all_trials_of_a_neighbour_model(data):
     scored = models.Neighbours.fit_trials(data, [models.Neighbours(k=k) for k in range(1, 10)]).transform(data.ratings)
     assert max(shuffles(scored))[0] < 3 * data.n_ratings
+
+
+def test_peer_lists_shuffle_one_row_per_peer(data):
+    model = models.Peers(recall=0).fit(data)
+    assert max(shuffles(model.recommend()))[0] == model.peers.count()
