@@ -42,3 +42,9 @@ def test_a_pair_is_shuffled_once_for_all_trials_of_a_neighbour_model(data):
 def test_peer_lists_shuffle_one_row_per_peer(data):
     model = models.Peers(recall=0).fit(data)
     assert max(shuffles(model.recommend()))[0] == model.peers.count()
+
+
+def test_peer_estimates_are_summed_in_tasks_of_bounded_size(spark, data):
+    model = models.Peers(recall=0).fit(data)
+    with session_settings(spark, {limits.BLOCK_ROWS.key: 400}):
+        assert max(shuffles(model.transform(data.ratings))) == (200 * 40, 200 * 40 // 400)
