@@ -27,6 +27,7 @@ from basketrec.models.baseline import BaselineModel
 from basketrec.models.embeddings import EmbeddingModel, Embeddings, sides_of
 from basketrec.models.training import train
 from basketrec.operators.splitting import PAIR
+from basketrec.operators.tiles import customer_blocks
 
 
 def _descend(data: TrainingData, trials: Sequence, learner: type[FactorLearner]) -> DataFrame:
@@ -113,7 +114,9 @@ class ImplicitFactorization(Recommender):
         width, customer = max(trial.factors for trial in trials), [*FIT, "customer_id"]
         lookup = data.product_lookup(products.select(*FIT, "product_id", "implicit_factors"), len(trials), width)
         sums = ", ".join(f"sum(get(implicit_factors, {i})) / sqrt(count(*))" for i in range(width))
-        histories = lookup.join(per_trial(data.ratings, len(trials)), [*FIT, "product_id"])
+        blocks = customer_blocks(data.ratings, data.n_ratings)
+        by_customer = data.ratings.repartition(blocks, "part", "customer_id")
+        histories = lookup.join(per_trial(by_customer, len(trials)), [*FIT, "product_id"])
         added = histories.groupBy(*customer).agg(F.expr(f"array({sums})").alias("added"))
         taste = F.transform("factors", lambda factor, i: factor + F.col("added")[i])
         tastes = customers.join(added, customer).withColumn("factors", taste)

@@ -39,6 +39,12 @@ def test_a_pair_is_shuffled_once_for_all_trials_of_a_neighbour_model(data):
     assert max(shuffles(scored))[0] < 3 * data.n_ratings
 
 
+def test_sums_of_implicit_factors_are_not_shuffled(data):
+    trials = [models.ImplicitFactorization(2, epochs=1, seed=seed) for seed in range(6)]
+    tastes = models.ImplicitFactorization.fit_trials(data, trials).embeddings.customers
+    assert max(shuffles(tastes))[0] <= data.n_ratings
+
+
 def test_peer_lists_shuffle_one_row_per_peer(data):
     model = models.Peers(recall=0).fit(data)
     assert max(shuffles(model.recommend()))[0] == model.peers.count()
