@@ -53,6 +53,11 @@ class Nearest(NamedTuple):
     similarity: np.ndarray
     rating: np.ndarray
 
+    @classmethod
+    def empty(cls, n_targets: int, depth: int) -> "Nearest":
+        shape = n_targets, depth
+        return cls(np.full(shape, UNQUALIFIED), np.zeros(shape), np.zeros(shape, np.intp))
+
     def mean(self, values: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         return _weighted_mean(self.similarity[:, :k], values[self.rating[:, :k]])
 

@@ -6,13 +6,19 @@ in growing runs, the most promising first, and a target leaves as soon as no lat
 * No similarity exceeds 1 and ties go to the smaller id, so perfect neighbours that were met in id order are final.
 * If a customer with ``n`` ratings has rated the product too, a rater whose rating of it is ``d`` away has an MSD
   similarity of ``n / (n + d²)`` at most.
+
+By MSD, targets with enough perfect neighbours need no scan, and those whom these rules would not release soon leave it.
+Both are settled by ``kernels.agreement``.
 """
 
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 
-from basketrec.kernels.columns import Ragged, Rows, groups, slices, sort_key, spans
+from basketrec.kernels import agreement
+from basketrec.kernels.agreement import highest_level
+from basketrec.kernels.columns import Rows, groups, slices, sort_key, spans
+from basketrec.kernels.histories import Histories
 from basketrec.kernels.neighbours import PERFECT, UNQUALIFIED, Average, Nearest, Search, averaged
 from basketrec.kernels.similarity import MEASURES, CoRatings
 
@@ -28,37 +34,23 @@ _SLICE_SHARE = 8
 # Few pairs share this many products. They are picked out with a product-by-rater table of at most this many cells.
 _RARE_SUPPORT, _LARGEST_TABLE = 3, 8_000_000
 
+# Meeting a rater in a run costs about this many times as much as meeting them together with all others.
+_RUN_COST = 3
 
-class _Histories:
-    """Some customers' ratings end to end, with the products numbered from 0 to ``n_products - 1``."""
-
-    def __init__(self, products: np.ndarray, ratings: Ragged, n_products: int):
-        self.products, self.ratings, self.lengths = products, ratings.values, ratings.lengths
-        self.starts, self.n_products = np.cumsum(self.lengths) - self.lengths, n_products
-
-    def of(self, rows: np.ndarray) -> Rows:
-        """The ratings of ``rows``, each with the position of its ``owner`` among them."""
-        cells = spans(self.starts[rows], self.lengths[rows])
-        owner = np.repeat(np.arange(len(rows)), self.lengths[rows])
-        return Rows(owner=owner, product=self.products[cells], rating=self.ratings[cells])
-
-    def can_qualify(self, search: Search) -> np.ndarray:
-        able = self.lengths >= search.min_support
-        if search.similarity == "pearson":
-            able &= np.minimum.reduceat(self.ratings, self.starts) < np.maximum.reduceat(self.ratings, self.starts)
-        return able
+# A target stays in the runs until they have cost this fraction of meeting all raters at once.
+_TRIAL_SHARE = 4
 
 
 class _Run:
     """The ratings of some raters, by product."""
 
-    def __init__(self, histories: _Histories, raters: np.ndarray):
+    def __init__(self, histories: Histories, raters: np.ndarray):
         ratings = histories.of(raters)
         self.raters, self.ratings = raters, ratings[np.argsort(ratings.product, kind="stable")]
         self.counts = np.bincount(ratings.product, minlength=histories.n_products)
         self.starts = np.cumsum(self.counts) - self.counts
 
-    def met_by(self, histories: _Histories, targets: np.ndarray, min_support: int) -> Iterator[tuple]:
+    def met_by(self, histories: Histories, targets: np.ndarray, min_support: int) -> Iterator[tuple]:
         """Some targets at a time, their cells that share ``min_support`` products with a rater, and the co-ratings."""
         width = len(self.raters)
         if min_support >= _RARE_SUPPORT and histories.n_products * width <= _LARGEST_TABLE:
@@ -83,18 +75,18 @@ class _Run:
                 pair, n_shared = renumbered[pair], n_shared[cells]
             yield targets[some], cells, CoRatings(pair, x, self.ratings.rating[theirs], n_shared)
 
-    def _counted_first(self, histories: _Histories, targets: np.ndarray, min_support: int) -> Iterator[tuple]:
+    def _counted_first(self, histories: Histories, targets: np.ndarray, min_support: int) -> Iterator[tuple]:
         """Shared products are counted in a table of bytes, and only the few supported pairs get their co-ratings."""
         width = len(self.raters)
         rated, ratings = np.zeros((histories.n_products, width), bool), np.empty((histories.n_products, width))
         rated[self.ratings.product, self.ratings.owner] = True
         ratings[self.ratings.product, self.ratings.owner] = self.ratings.rating
-        targets = targets[np.argsort(-histories.lengths[targets], kind="stable")]
+        targets = histories.longest_first(targets)
         for rows in (targets[some] for some in slices(histories.lengths[targets] * width // _SLICE_SHARE)):
             starts, lengths = histories.starts[rows], histories.lengths[rows]
             n_shared = np.zeros((len(rows), width), np.min_scalar_type(lengths[0]))
-            for place, longer in enumerate(np.searchsorted(-lengths, -np.arange(lengths[0]))):
-                n_shared[:longer] += rated.view(np.uint8)[histories.products[starts[:longer] + place]]
+            for own in histories.by_place(rows):
+                n_shared[: len(own)] += rated.view(np.uint8)[histories.products[own]]
             cells = np.flatnonzero(n_shared >= min_support)
             row, column = np.divmod(cells, width)
             own = spans(starts[row], lengths[row])
@@ -120,17 +112,29 @@ def _admit(best: Nearest, targets: np.ndarray, new: Nearest) -> None:
         held[rows] = values[chosen]
 
 
-def _highest_level(n_ratings: np.ndarray, distance: np.ndarray) -> np.ndarray:
-    """The level that no rater at this distance can exceed, with one unit to spare for rounding."""
-    return sort_key(n_ratings / (n_ratings + distance**2)) + 1
+def _far_from_done(best: Nearest, mine: Histories, rows: np.ndarray, ahead: np.ndarray, n_raters: int) -> np.ndarray:
+    """Which targets have so many of the ascending distances ``ahead`` in reach that meeting all raters costs less."""
+    if n_raters >= _RUN_COST * len(ahead):
+        return np.zeros(len(rows), bool)
+    return best.level[rows, -1] <= highest_level(mine.lengths[rows], ahead[n_raters // _RUN_COST])
 
 
-def _scan(found: dict[Search, Nearest], mine: _Histories, theirs: _Histories, waiting: dict, distance) -> None:
-    """Fill the lists of the targets ``waiting`` for each search, from the raters in order of ``distance`` and id."""
+def _scan(found: dict[Search, Nearest], mine: Histories, theirs: Histories, waiting: dict, distance, left) -> None:
+    """Fill the lists of the targets ``waiting`` for each search, from the raters in order of ``distance`` and id.
+
+    For the searches in ``left``, targets that are far from done are flagged there instead.
+    """
     order, support = np.argsort(distance, kind="stable"), min(map(_support, waiting))
     order = order[theirs.lengths[order] >= support]
     start, length = 0, _FIRST_RUN * next(iter(found.values())).level.shape[1]
-    while start < len(order) and (waiting := {search: rows for search, rows in waiting.items() if len(rows)}):
+    while start < len(order):
+        if (start + length) * _RUN_COST * _TRIAL_SHARE >= len(order):
+            for search in waiting.keys() & left.keys():
+                rows = waiting[search]
+                left[search][rows] = _far_from_done(found[search], mine, rows, distance[order[start:]], len(order))
+                waiting[search] = rows[~left[search][rows]]
+        if not (waiting := {search: rows for search, rows in waiting.items() if len(rows)}):
+            break
         run, targets = _Run(theirs, order[start : start + length]), np.unique(np.concatenate(list(waiting.values())))
         for some, cells, pairs in run.met_by(mine, targets, support):
             per_target = np.diff(np.searchsorted(cells, np.arange(len(some) + 1) * len(run.raters)))
@@ -145,38 +149,52 @@ def _scan(found: dict[Search, Nearest], mine: _Histories, theirs: _Histories, wa
         next_distance = distance[order[min(start, len(order) - 1)]]
         for search, rows in waiting.items():
             last = found[search].level[rows, -1]
-            waiting[search] = rows[(last < PERFECT) & (last <= _highest_level(mine.lengths[rows], next_distance))]
+            waiting[search] = rows[(last < PERFECT) & (last <= highest_level(mine.lengths[rows], next_distance))]
 
 
 def _support(search: Search) -> int:
     return max(search.min_support, 2 if search.similarity == "pearson" else 1)
 
 
-def _bands(targets: Rows, raters: Rows) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _can_qualify(search: Search, mine: Histories) -> np.ndarray:
+    able = mine.lengths >= search.min_support
+    if search.similarity == "pearson":
+        ratings, starts = mine.of(slice(None)).rating, np.cumsum(mine.lengths) - mine.lengths
+        able &= np.minimum.reduceat(ratings, starts) < np.maximum.reduceat(ratings, starts)
+    return able
+
+
+def _bands(targets: Rows, raters: Rows, wanted: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Targets who rated the product alike, or not at all, and how far each rater's rating at least is from theirs."""
-    lengths, is_own = targets.ratings.lengths, targets.rated_ids.values == targets.product_id[0]
+    lengths = targets.ratings.lengths
+    is_own = (targets.rated_ids.values == targets.product_id[0]) & np.repeat(wanted, lengths)
     rows, own = np.repeat(np.arange(len(targets)), lengths)[is_own], targets.ratings.values[is_own]
-    yield np.setdiff1d(np.arange(len(targets)), rows), np.zeros(len(raters))
+    yield np.setdiff1d(np.flatnonzero(wanted), rows), np.zeros(len(raters))
     _, value, counts = np.unique(own, return_inverse=True, return_counts=True)
     for band in groups(((np.cumsum(counts) - counts) // _SMALLEST_BAND)[value]):
         distance = np.abs(raters.rating - np.clip(raters.rating, own[band].min(), own[band].max()))
         # All who could round to a perfect similarity must be met in id order.
-        yield rows[band], np.where(_highest_level(lengths.max(), distance) >= PERFECT, 0, distance)
+        yield rows[band], np.where(highest_level(lengths.max(), distance) >= PERFECT, 0, distance)
 
 
 def _nearest(searches: Sequence[Search], depth: int, targets: Rows, raters: Rows) -> list[Nearest]:
     """Per search, the neighbours of one product's targets as positions in ``raters``, who are in id order."""
-    product_ids, numbers = np.unique(np.append(targets.rated_ids.values, raters.rated_ids.values), return_inverse=True)
-    numbers = np.split(numbers.astype(np.min_scalar_type(len(product_ids))), [len(targets.rated_ids.values)])
-    mine, theirs = (_Histories(own, side.ratings, len(product_ids)) for own, side in zip(numbers, (targets, raters)))
-    shape = len(targets), depth
-    found = {each: Nearest(np.full(shape, UNQUALIFIED), np.zeros(shape), np.zeros(shape, np.intp)) for each in searches}
+    mine, theirs = Histories.of_both(targets, raters)
+    found = {search: Nearest.empty(len(targets), depth) for search in searches}
+    unsettled = {search: _can_qualify(search, mine) for search in searches}
+    left = {search: np.zeros(len(targets), bool) for search in searches if agreement.applies_to(search)}
+    for search in left:
+        decidable = np.flatnonzero(agreement.decidable(mine))
+        unsettled[search] &= ~agreement.settle_perfect(found[search], mine, theirs, decidable)
     for support in set(map(_support, searches)):
-        able = {search: mine.can_qualify(search) for search in searches if _support(search) == support}
-        everyone = [(np.arange(len(targets)), np.zeros(len(raters)))]
-        is_bounded = all(search.similarity == "msd" for search in able)
-        for rows, distance in _bands(targets, raters) if is_bounded and len(raters) > _FIRST_RUN * depth else everyone:
-            _scan(found, mine, theirs, {search: rows[can[rows]] for search, can in able.items()}, distance)
+        able = {search: can for search, can in unsettled.items() if _support(search) == support}
+        bands = [(np.arange(len(targets)), np.zeros(len(raters)))]
+        if all(search.similarity == "msd" for search in able) and len(raters) > _FIRST_RUN * depth:
+            bands = _bands(targets, raters, np.any(list(able.values()), axis=0))
+        for rows, distance in bands:
+            _scan(found, mine, theirs, {search: rows[can[rows]] for search, can in able.items()}, distance, left)
+    for search, flags in left.items():
+        agreement.Crowd(theirs).settle(found[search], search, mine, np.flatnonzero(flags))
     return [found[search] for search in searches]
 
 
