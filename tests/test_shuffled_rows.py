@@ -54,3 +54,9 @@ def test_peer_estimates_are_summed_in_tasks_of_bounded_size(spark, data):
     model = models.Peers(recall=0).fit(data)
     with session_settings(spark, {limits.BLOCK_ROWS.key: 400}):
         assert max(shuffles(model.transform(data.ratings))) == (200 * 40, 200 * 40 // 400)
+
+
+def test_a_pair_is_shuffled_once_for_the_standings_of_all_trials(data):
+    trials = [models.PairwiseRanker(epochs=1, seed=seed) for seed in range(4)]
+    standings = models.PairwiseRanker.fit_trials(data, trials).embeddings.standings(data.ratings)
+    assert max(shuffles(standings))[0] <= data.n_ratings and standings.count() == 4 * data.n_ratings
