@@ -106,29 +106,44 @@ def _teams(widths: Sequence[int]) -> list[list[int]]:
 def _train_in_place(
     learners: dict, teams: list[list[int]], grid: Grid, passes: int, done: Column, kept: Column, **inputs: DataFrame
 ) -> DataFrame:
-    """A block is one row per team of trials. Each pass maps those rows to the next, and drops the earlier ones."""
+    """A block is one row per team of trials. Each pass maps those rows to the next, and drops the earlier ones.
+
+    Only every few passes are they written to a checkpoint. In between they stay on the executors, and lost ones are
+    learned again from that checkpoint and the merged vectors since.
+    """
     parts, blocks = grid.axes["part"], grid.axes["block"]
     homes = Grid(grid.rows, team=len(teams), part=parts, block=blocks)
     offered = homes.run(training.settle, f"part int, {_SETTLED}", **inputs)
     team = F.lit([number for number, trials in enumerate(teams) for _ in trials])[F.col("trial")].alias("team")
     common = F.collect_list(F.struct("trial", "side", "id", "vector")).alias("common")
     schema = StructType.fromDDL(f"{_VECTORS}, {_SETTLED}")
-    arrow_schema, superseded = to_arrow_schema(schema), []
-    for step in range(passes):
-        kernel = partial(training.learn_in_place, learners, teams, step, passes, arrow_schema)
-        learned, seen = materialize_observed(offered.mapInArrow(kernel, schema), reported=F.count("id"))
-        reported = learned.where("state IS NULL").drop("team", "block", "state")
-        merged, seen = materialize_observed(_merge(reported, learners, Grid(seen["reported"], **grid.axes)), done=done)
-        for stored in superseded:
-            discard(stored)
-        superseded = [learned, merged]
-        settled = learned.where("state IS NOT NULL").select("part", "team", "block", "state")
-        if seen["done"]:
-            break
-        offered = settled.join(F.broadcast(merged.groupBy("part", team).agg(common)), ["part", "team"])
-    customers = settled.mapInArrow(partial(training.settled_customers, teams, arrow_schema), schema)
-    everyone = merged.unionByName(customers.select(*merged.columns))
-    vectors = materialize(everyone.drop("holders").withColumn("vector", kept))
+    arrow_schema, superseded, held = to_arrow_schema(schema), [], []
+    try:
+        for step in range(passes):
+            kernel = partial(training.learn_in_place, learners, teams, step, passes, arrow_schema)
+            learned = offered.mapInArrow(kernel, schema)
+            if step % _PASSES_PER_CHECKPOINT:
+                held.append(learned.persist())
+            else:
+                learned, seen = materialize_observed(learned, reported=F.count("id"))
+                for stored in superseded:
+                    discard(stored)
+                superseded, reports = [learned], Grid(seen["reported"], **grid.axes)
+            reported = learned.where("id IS NOT NULL").drop("team", "block", "state")
+            merged, seen = materialize_observed(_merge(reported, learners, reports), done=done)
+            superseded.append(merged)
+            while held and held[0] is not learned:
+                held.pop(0).unpersist()
+            settled = learned.where("id IS NULL").select("part", "team", "block", "state")
+            if seen["done"]:
+                break
+            offered = settled.join(F.broadcast(merged.groupBy("part", team).agg(common)), ["part", "team"])
+        customers = settled.mapInArrow(partial(training.settled_customers, teams, arrow_schema), schema)
+        everyone = merged.unionByName(customers.select(*merged.columns))
+        vectors = materialize(everyone.drop("holders").withColumn("vector", kept))
+    finally:
+        for frame in held:
+            frame.unpersist()
     for stored in superseded:
         discard(stored)
     return vectors

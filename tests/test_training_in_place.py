@@ -56,3 +56,18 @@ def test_biases_alone_take_the_very_steps_of_the_general_descent():
         for learner in (factorization.FactorLearner, factorization.BiasLearner)
     )
     assert all(np.array_equal(general[side], special[side]) for side in general)
+
+
+def test_the_blocks_are_written_only_every_few_passes_and_the_model_is_the_same(spark, data):
+    settings, stored, store = models.BiasedFactorization(3, epochs=5), [], training.materialize_observed
+
+    def watched(frame, **aggregates):
+        stored.append(frame.columns)
+        return store(frame, **aggregates)
+
+    with session_settings(spark, {limits.BLOCK_ROWS.key: 500}):
+        with patch.object(training, "materialize_observed", watched):
+            in_place = rows_of(settings.fit(data).parameters)
+        assert sum("state" in columns for columns in stored) == 2
+        with patch.object(training, "_stays_in_place", return_value=False):
+            assert in_place == rows_of(settings.fit(data).parameters)
