@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from basketrec.kernels.ranking import Catalogue, Positives, RankingLearner
-from basketrec.kernels.training import CUSTOMER, PRODUCT, Block
+from basketrec.kernels.training import CUSTOMER, PRODUCT, Block, gather_sums
 from basketrec.models import PairwiseRanker
 
 
@@ -50,3 +50,23 @@ def test_the_kth_order_loss_pushes_up_the_fifth_best_of_ten_purchases():
     # The fifth smallest of ten uniform draws has the mean 5/11 and a deviation of 0.144.
     assert places.mean() == pytest.approx(5 / 11, abs=0.015) and places.std() == pytest.approx(0.144, abs=0.015)
     assert (pushed_up("warp", liked, biases) / 2000).std() > 0.27
+
+
+def test_a_drawn_product_is_looked_up_without_a_search_unless_the_block_is_huge(monkeypatch):
+    liked = np.random.default_rng(0).random((30, 12)) < 0.4
+    pairs = np.indices(liked.shape).reshape(2, -1)
+    tabled = Positives(block_of(liked), *liked.shape)
+    monkeypatch.setattr("basketrec.kernels.ranking._LARGEST_TABLE", liked.size - 1)
+    assert np.array_equal(Positives(block_of(liked), *liked.shape).hold(*pairs), liked.ravel())
+    monkeypatch.setattr(np, "searchsorted", None)
+    assert np.array_equal(tabled.hold(*pairs), liked.ravel())
+
+
+@pytest.mark.parametrize("n_rows", [0, 1, 500])
+def test_the_steps_of_a_batch_are_summed_by_id(n_rows):
+    chance = np.random.default_rng(0)
+    index, rows = chance.integers(400, size=n_rows), chance.random((n_rows, 3), np.float32)
+    expected = np.zeros((400, 3))
+    np.add.at(expected, index, rows)
+    touched, sums = gather_sums(index, rows)
+    assert np.array_equal(touched, np.unique(index)) and np.array_equal(sums, expected[touched].astype(np.float32))
