@@ -37,7 +37,7 @@ def test_the_neighbours_are_the_same_whenever_a_target_leaves_the_scan(run_cost,
         assert emitted(rater_scan.nearest([search], 5, None, *sides), *names) == expected
 
 
-@pytest.mark.parametrize("centring", ["means", "basic", "zscore"])
+@pytest.mark.parametrize("centring", ["means", "basic", "zscore", "baseline"])
 def test_perfect_neighbours_give_the_estimates_of_a_full_comparison(spark, centring):
     cells = spark.range(1200).where("pmod(hash(id), 2) = 0")
     ratings = cells.selectExpr("id div 6 AS customer_id", "id % 6 AS product_id", "1D + id % 12 AS rating")
