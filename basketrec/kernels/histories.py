@@ -35,7 +35,7 @@ class Histories:
     def of_both(cls, targets: Rows, raters: Rows) -> tuple["Histories", "Histories"]:
         """The ``rated_ids`` and ``ratings`` of two sets of rows, numbered alike."""
         product_ids, products = numbered(np.append(targets.rated_ids.values, raters.rated_ids.values))
-        ratings = np.append(targets.ratings.values, raters.ratings.values)
+        ratings = np.concatenate([targets.ratings.values, raters.ratings.values], dtype=float)
         values, value = numbered(ratings)
         given, marks = numbered(products.astype(np.int64) * len(values) + value)
         legend = Rows(product=given // len(values), rating=values[given % len(values)])

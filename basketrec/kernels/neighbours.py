@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from basketrec.kernels.columns import Ragged, Rows, groups, locate, slices, sort_key
+from basketrec.kernels.columns import Ragged, Rows, groups, locate, slices, sort_key, spans
 from basketrec.kernels.scoring import ScoreSheet
 from basketrec.kernels.similarity import CoRatings, Raters
 
@@ -61,6 +61,23 @@ class Nearest(NamedTuple):
     def mean(self, values: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         return _weighted_mean(self.similarity[:, :k], values[self.rating[:, :k]])
 
+    def admit(self, targets: np.ndarray, new: "Nearest") -> None:
+        """Merge candidates, one for each of ``targets``, into the lists. Equal targets stand together."""
+        if not len(targets):
+            return
+        first = np.flatnonzero(np.diff(targets, prepend=-1))
+        rows, counts, depth = targets[first], np.diff(first, append=len(targets)), self.level.shape[1]
+        level, similarity, rater = (np.append(values, held[rows]) for values, held in zip(new, self))
+        keys, width = ((PERFECT - level) << 32) + rater, depth + counts.max()
+        table = np.full((len(rows), width), np.iinfo(np.int64).max)
+        table[:, :depth] = keys[len(targets) :].reshape(-1, depth)
+        table.ravel()[spans(np.arange(len(rows)) * width + depth, counts)] = keys[: len(targets)]
+        places = np.argsort(table, axis=1, kind="stable")[:, :depth]
+        held_from = len(targets) + depth * np.arange(len(rows))
+        chosen = places + np.where(places < depth, held_from[:, None], first[:, None] - depth)
+        for held, values in zip(self, (level, similarity, rater)):
+            held[rows] = values[chosen]
+
 
 def _weighted_mean(weights: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each row's similarity-weighted mean, or 0 without neighbours, and its number of neighbours."""

@@ -4,7 +4,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 
-from basketrec.kernels import agreement
+from basketrec.kernels import agreement, sieve
 from basketrec.kernels.columns import Rows, groups, slices, sort_key
 from basketrec.kernels.histories import Histories
 from basketrec.kernels.neighbours import Average, Nearest, Search, averaged
@@ -36,7 +36,7 @@ def top_products(
             if raters.n_shards[its[0]] > 1:
                 yield dict(customer_id=block.customer_id[is_new & ~settled], product_id=product_id)
             else:
-                agreement.Crowd(theirs[its]).settle(found, search, mine, np.flatnonzero(is_new & ~settled))
+                sieve.settle(found, search, mine, theirs[its], np.flatnonzero(is_new & ~settled))
                 settled = is_new
             means = averaged([found], averages, raters.values.matrix[its])
             product_offsets = products.product_offsets.matrix[np.searchsorted(products.product_id, product_id), centres]

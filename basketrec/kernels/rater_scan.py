@@ -7,17 +7,17 @@ in growing runs, the most promising first, and a target leaves as soon as no lat
 * If a customer with ``n`` ratings has rated the product too, a rater whose rating of it is ``d`` away has an MSD
   similarity of ``n / (n + d²)`` at most.
 
-By MSD, targets with enough perfect neighbours need no scan, and those whom these rules would not release soon leave it.
-Both are settled by ``kernels.agreement``.
+By MSD, targets with enough perfect neighbours need no scan and are settled by ``kernels.agreement``. The others go to
+``kernels.sieve``, unless they are very few.
 """
 
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 
-from basketrec.kernels import agreement
+from basketrec.kernels import agreement, sieve
 from basketrec.kernels.agreement import highest_level
-from basketrec.kernels.columns import Rows, groups, slices, sort_key, spans
+from basketrec.kernels.columns import Ragged, Rows, groups, slices, sort_key, spans
 from basketrec.kernels.histories import Histories
 from basketrec.kernels.neighbours import PERFECT, UNQUALIFIED, Average, Nearest, Search, averaged
 from basketrec.kernels.similarity import MEASURES, CoRatings
@@ -34,11 +34,8 @@ _SLICE_SHARE = 8
 # Few pairs share this many products. They are picked out with a product-by-rater table of at most this many cells.
 _RARE_SUPPORT, _LARGEST_TABLE = 3, 8_000_000
 
-# Meeting a rater in a run costs about this many times as much as meeting them together with all others.
-_RUN_COST = 3
-
-# A target stays in the runs until they have cost this fraction of meeting all raters at once.
-_TRIAL_SHARE = 4
+# Meeting a rater in a run, and setting up a sieve, cost about as much as sifting this many raters.
+_RUN_COST, _SIEVE_COST = 3, 20_000
 
 
 class _Run:
@@ -96,43 +93,12 @@ class _Run:
             yield rows, cells, CoRatings(pair, histories.ratings[own[both]], ratings.take(theirs[both]), n_shared)
 
 
-def _admit(best: Nearest, targets: np.ndarray, new: Nearest) -> None:
-    """Merge candidates, one for each of ``targets``, into the lists of ``best``. Equal targets stand together."""
-    first = np.flatnonzero(np.diff(targets, prepend=-1))
-    rows, counts, depth = targets[first], np.diff(first, append=len(targets)), best.level.shape[1]
-    level, similarity, rater = (np.append(values, held[rows]) for values, held in zip(new, best))
-    keys, width = ((PERFECT - level) << 32) + rater, depth + counts.max()
-    table = np.full((len(rows), width), np.iinfo(np.int64).max)
-    table[:, :depth] = keys[len(targets) :].reshape(-1, depth)
-    table.ravel()[spans(np.arange(len(rows)) * width + depth, counts)] = keys[: len(targets)]
-    places = np.argsort(table, axis=1)[:, :depth]
-    held_from = len(targets) + depth * np.arange(len(rows))
-    chosen = places + np.where(places < depth, held_from[:, None], first[:, None] - depth)
-    for held, values in zip(best, (level, similarity, rater)):
-        held[rows] = values[chosen]
-
-
-def _far_from_done(best: Nearest, mine: Histories, rows: np.ndarray, ahead: np.ndarray, n_raters: int) -> np.ndarray:
-    """Which targets have so many of the ascending distances ``ahead`` in reach that meeting all raters costs less."""
-    if n_raters >= _RUN_COST * len(ahead):
-        return np.zeros(len(rows), bool)
-    return best.level[rows, -1] <= highest_level(mine.lengths[rows], ahead[n_raters // _RUN_COST])
-
-
-def _scan(found: dict[Search, Nearest], mine: Histories, theirs: Histories, waiting: dict, distance, left) -> None:
-    """Fill the lists of the targets ``waiting`` for each search, from the raters in order of ``distance`` and id.
-
-    For the searches in ``left``, targets that are far from done are flagged there instead.
-    """
+def _scan(found: dict[Search, Nearest], mine: Histories, theirs: Histories, waiting: dict, distance) -> None:
+    """Fill the lists of the targets ``waiting`` for each search, from the raters in order of ``distance`` and id."""
     order, support = np.argsort(distance, kind="stable"), min(map(_support, waiting))
     order = order[theirs.lengths[order] >= support]
     start, length = 0, _FIRST_RUN * next(iter(found.values())).level.shape[1]
     while start < len(order):
-        if (start + length) * _RUN_COST * _TRIAL_SHARE >= len(order):
-            for search in waiting.keys() & left.keys():
-                rows = waiting[search]
-                left[search][rows] = _far_from_done(found[search], mine, rows, distance[order[start:]], len(order))
-                waiting[search] = rows[~left[search][rows]]
         if not (waiting := {search: rows for search, rows in waiting.items() if len(rows)}):
             break
         run, targets = _Run(theirs, order[start : start + length]), np.unique(np.concatenate(list(waiting.values())))
@@ -144,7 +110,7 @@ def _scan(found: dict[Search, Nearest], mine: Histories, theirs: Histories, wait
                 kept = np.flatnonzero(level >= np.repeat(np.maximum(best.level[some, -1], floor), per_target))
                 if len(kept):
                     row, column = np.divmod(cells[kept], len(run.raters))
-                    _admit(best, some[row], Nearest(level[kept].astype(np.int64), similarity[kept], run.raters[column]))
+                    best.admit(some[row], Nearest(level[kept].astype(np.int64), similarity[kept], run.raters[column]))
         start, length = start + length, max(length, min(2 * length, _LONGEST_RUN))
         next_distance = distance[order[min(start, len(order) - 1)]]
         for search, rows in waiting.items():
@@ -164,11 +130,18 @@ def _can_qualify(search: Search, mine: Histories) -> np.ndarray:
     return able
 
 
+def _own_ratings(targets: Rows) -> np.ndarray:
+    """Each target's rating of the product in question, or NaN."""
+    own, cells = np.full(len(targets), np.nan), np.flatnonzero(targets.rated_ids.values == targets.product_id[0])
+    own[np.searchsorted(np.cumsum(targets.ratings.lengths), cells, "right")] = targets.ratings.values[cells]
+    return own
+
+
 def _bands(targets: Rows, raters: Rows, wanted: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Targets who rated the product alike, or not at all, and how far each rater's rating at least is from theirs."""
-    lengths = targets.ratings.lengths
-    is_own = (targets.rated_ids.values == targets.product_id[0]) & np.repeat(wanted, lengths)
-    rows, own = np.repeat(np.arange(len(targets)), lengths)[is_own], targets.ratings.values[is_own]
+    lengths, own = targets.ratings.lengths, _own_ratings(targets)
+    rows = np.flatnonzero(wanted & ~np.isnan(own))
+    own = own[rows]
     yield np.setdiff1d(np.flatnonzero(wanted), rows), np.zeros(len(raters))
     _, value, counts = np.unique(own, return_inverse=True, return_counts=True)
     for band in groups(((np.cumsum(counts) - counts) // _SMALLEST_BAND)[value]):
@@ -177,24 +150,36 @@ def _bands(targets: Rows, raters: Rows, wanted: np.ndarray) -> Iterator[tuple[np
         yield rows[band], np.where(highest_level(lengths.max(), distance) >= PERFECT, 0, distance)
 
 
+def _settle_perfect(best: Nearest, mine: Histories, theirs: Histories, own: np.ndarray, given: np.ndarray) -> None:
+    """A target who rated the product can agree fully only with the raters who have ``given`` it their ``own`` rating."""
+    decidable, depth = agreement.decidable(mine), best.level.shape[1]
+    agreement.settle_perfect(best, mine, theirs, np.flatnonzero(decidable & np.isnan(own)))
+    alike = {given[same[0]]: same for same in groups(given) if len(same) >= depth}
+    buyers = np.flatnonzero(decidable & np.isin(own, list(alike)))
+    for rows in (buyers[same] for same in groups(own[buyers])):
+        raters = alike[own[rows[0]]]
+        settled = np.flatnonzero(agreement.settle_perfect(best, mine, theirs[raters], rows))
+        best.rating[settled] = raters[best.rating[settled]]
+
+
 def _nearest(searches: Sequence[Search], depth: int, targets: Rows, raters: Rows) -> list[Nearest]:
     """Per search, the neighbours of one product's targets as positions in ``raters``, who are in id order."""
     mine, theirs = Histories.of_both(targets, raters)
     found = {search: Nearest.empty(len(targets), depth) for search in searches}
     unsettled = {search: _can_qualify(search, mine) for search in searches}
-    left = {search: np.zeros(len(targets), bool) for search in searches if agreement.applies_to(search)}
-    for search in left:
-        decidable = np.flatnonzero(agreement.decidable(mine))
-        unsettled[search] &= ~agreement.settle_perfect(found[search], mine, theirs, decidable)
-    for support in set(map(_support, searches)):
+    for search in filter(agreement.applies_to, searches):
+        ratings = _own_ratings(targets), raters.rating
+        _settle_perfect(found[search], mine, theirs, *ratings)
+        unsettled[search] &= found[search].level[:, -1] < PERFECT
+        if (_RUN_COST - 1) * np.count_nonzero(unsettled[search]) * len(raters) > _SIEVE_COST:
+            sieve.settle(found[search], search, mine, theirs, np.flatnonzero(unsettled.pop(search)), ratings)
+    for support in set(map(_support, unsettled)):
         able = {search: can for search, can in unsettled.items() if _support(search) == support}
         bands = [(np.arange(len(targets)), np.zeros(len(raters)))]
         if all(search.similarity == "msd" for search in able) and len(raters) > _FIRST_RUN * depth:
             bands = _bands(targets, raters, np.any(list(able.values()), axis=0))
         for rows, distance in bands:
-            _scan(found, mine, theirs, {search: rows[can[rows]] for search, can in able.items()}, distance, left)
-    for search, flags in left.items():
-        agreement.Crowd(theirs).settle(found[search], search, mine, np.flatnonzero(flags))
+            _scan(found, mine, theirs, {search: rows[can[rows]] for search, can in able.items()}, distance)
     return [found[search] for search in searches]
 
 
@@ -235,3 +220,36 @@ def nearest(searches: Sequence[Search], depth: int, at, targets: Rows, raters: R
                 similarity=each.similarity[kept],
                 values=theirs.values.matrix[each.rating[kept]],
             )
+
+
+def shortlists(searches: Sequence[Search], depth: int, at, targets: Rows, raters: Rows) -> Iterator[dict]:
+    """The rows of ``nearest`` as one row of arrays per target, search and piece, with the id of its first neighbour."""
+    for found in (Rows(**rows) for rows in nearest(searches, depth, at, targets, raters)):
+        if len(found):
+            first = np.flatnonzero(np.append(True, found.customer_id[1:] != found.customer_id[:-1]))
+            lengths = np.diff(first, append=len(found))
+            yield dict(
+                {name: getattr(found, name)[first] for name in ("customer_id", "product_id", "neighbour_id")},
+                search=found.search,
+                similarities=Ragged(found.similarity, lengths),
+                values=Ragged(found.values.ravel(), lengths * found.values.shape[1]),
+            )
+
+
+def merged_means(n_searches: int, averages: Sequence[Average], at, lists: Rows) -> Iterator[dict]:
+    """Each target's ``shifts`` and ``counts`` over the nearest of all its ``shortlists``.
+
+    Shards are ranges of ids, so lists in the order of any of their neighbours keep tied neighbours in id order.
+    """
+    lists, depth = lists.sorted_by("product_id", "customer_id", "neighbour_id"), max(each.k for each in averages)
+    changes = (lists.customer_id[1:] != lists.customer_id[:-1]) | (lists.product_id[1:] != lists.product_id[:-1])
+    is_first, similarity = np.append(True, changes), lists.similarities.values
+    target, search = (np.repeat(each, lists.similarities.lengths) for each in (np.cumsum(is_first) - 1, lists.search))
+    found = [Nearest.empty(np.count_nonzero(is_first), depth) for _ in range(n_searches)]
+    for number, best in enumerate(found):
+        own = np.flatnonzero(search == number)
+        # Targets with about as many neighbours are merged together, so that few lists are padded.
+        for some in (own[same] for same in groups(np.bincount(target[own])[target[own]] // depth)):
+            best.admit(target[some], Nearest(sort_key(similarity[some]).astype(np.int64), similarity[some], some))
+    means = averaged(found, averages, lists.values.values.reshape(len(similarity), -1))
+    yield dict(means, customer_id=lists.customer_id[is_first], product_id=lists.product_id[is_first])

@@ -40,6 +40,7 @@ NEIGHBOUR_LIST = ["customer_id", "rank", "neighbour_id", "n_shared", "similarity
 NOTICEABLE = 1e-9
 
 _NEIGHBOUR = "search int, rank int, neighbour_id bigint, n_shared bigint, similarity double, values array<double>"
+_SHORTLIST = "search int, neighbour_id bigint, similarities array<double>, values array<double>"
 
 _LISTED = "part int, trial int, customer_id bigint, product_id bigint, score double, n_neighbours int, rank int"
 _CARRIED = dict(open_ids="bigint", lengths="int", similarities="double", neighbour_values="double")
@@ -47,6 +48,9 @@ _CARRIED = dict(open_ids="bigint", lengths="int", similarities="double", neighbo
 # This many packed neighbours take the room of one row in a block.
 _NEIGHBOURS_PER_ROW = 16
 
+# While the lists of several shards are merged, only this many do.
+_MERGED_PER_ROW = 8
+
 _WAVE_GROWTH = 8
 
 # Where everybody is a candidate, a few thousand customers settle most targets.
@@ -164,13 +168,13 @@ class NeighbourSearch:
         if not seen["unsettled"]:
             return settled
 
-        kernel = partial(rater_scan.nearest, self.searches, self.depth)
-        found = raters.run(kernel, f"{pair}, {_NEIGHBOUR}", unsettled, all_shards=True)
-        listed = closest(found.drop("rank", "n_shared"), [*keys, "search"], self.depth)
-        weights = [F.expr(f"if(search = {search} AND rank <= {k}, similarity, NULL)") for search, k, _ in averages]
-        shifts = [F.sum(weight * F.col("values")[a.value]) / F.sum(weight) for weight, a in zip(weights, averages)]
-        counts = F.array(*[F.count(weight).cast("int") for weight in weights])
-        return settled.unionByName(listed.groupBy(*keys).agg(F.array(*shifts).alias("shifts"), counts.alias("counts")))
+        kernel = partial(rater_scan.shortlists, self.searches, self.depth)
+        lists = raters.run(kernel, f"{pair}, {_SHORTLIST}", unsettled, all_shards=True)
+        parts, n_lists = len(self.data.parts), seen["unsettled"] * raters.most_shards * len(self.searches)
+        rows = n_lists * limits.pieces(self.depth, _MERGED_PER_ROW)
+        grid = Grid(rows, part=parts, block=customer_blocks(lists, rows // parts, parts))
+        kernel = partial(rater_scan.merged_means, len(self.searches), averages)
+        return settled.unionByName(grid.run(kernel, schema, lists=grid.placed(lists, block="customer_id")))
 
     @property
     def lists_by_product(self) -> bool:

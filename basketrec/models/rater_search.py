@@ -19,6 +19,8 @@ from basketrec.workspace import materialize, materialize_observed
 
 _CUSTOMER, _PRODUCT = ["part", "customer_id"], ["part", "product_id"]
 
+_NARROW = dict(rated_ids="array<int>", ratings="array<float>")
+
 # A row with a history takes the room of this many plain rows in a block.
 _ROWS_PER_HISTORY = 4
 
@@ -34,7 +36,8 @@ class RatersByProduct:
 
     def __init__(self, data: TrainingData, raters: DataFrame, shard_ratings: int):
         self._data, self._blocks = data, customer_blocks(raters, data.n_ratings)
-        sizes = data.ratings.groupBy(*_CUSTOMER).agg(F.least(F.count("*"), F.lit(shard_ratings)).alias("n"))
+        self._histories = _stored_histories(data.ratings, self._blocks)
+        sizes = self._histories.select(*_CUSTOMER, F.least(F.array_size("ratings"), F.lit(shard_ratings)).alias("n"))
         sized = materialize(raters.join(sizes, _CUSTOMER))
         n_shards = F.ceil(F.sum("n") / shard_ratings).cast("int").alias("n_shards")
         per_product = sized.groupBy(*_PRODUCT).agg(n_shards, F.count("*").alias("n_raters"), F.sum("n").alias("n"))
@@ -42,7 +45,8 @@ class RatersByProduct:
         self._products, seen = materialize_observed(per_product, most=F.max("n_shards"), first=first_shards)
         self._shard_ratings, self._first_ratings = shard_ratings, seen["first"] or 0
         self._raters = sized.select(*raters.columns, F.lit(0).alias("shard"))
-        if (seen["most"] or 0) > 1:
+        self.most_shards = seen["most"] or 0
+        if self.most_shards > 1:
             crowded = data.product_lookup(self._products.where("n_shards > 1"))
             ends = running_total(crowded.join(sized, _PRODUCT, "left_semi"), _PRODUCT, _CUSTOMER, F.col("n"), "end")
             sharded = ends.select(*raters.columns, F.expr(f"int((end - n) div {shard_ratings}) AS shard"))
@@ -93,7 +97,17 @@ class RatersByProduct:
         )
 
     def _with_histories(self, rows: DataFrame) -> DataFrame:
-        rows, ratings = (side.repartition(self._blocks, *_CUSTOMER) for side in (rows, self._data.ratings))
-        histories = ratings.groupBy(*_CUSTOMER).agg(collect_in_order("product_id", "rating").alias("history"))
-        arrays = histories.selectExpr(*_CUSTOMER, "history.product_id AS rated_ids", "history.rating AS ratings")
-        return rows.join(arrays.hint("shuffle_hash"), _CUSTOMER)
+        rows, histories = (side.repartition(self._blocks, *_CUSTOMER) for side in (rows, self._histories))
+        return rows.join(histories.hint("shuffle_hash"), _CUSTOMER)
+
+
+def _stored_histories(ratings: DataFrame, blocks: int) -> DataFrame:
+    """Each customer's ``rated_ids`` and ``ratings``. As they are sent many times, in 32 bits where that is exact."""
+    by_customer = ratings.repartition(blocks, "customer_id").groupBy(*_CUSTOMER)
+    histories = by_customer.agg(collect_in_order("product_id", "rating").alias("history"))
+    stored, fit = materialize_observed(
+        histories.selectExpr(*_CUSTOMER, "history.product_id AS rated_ids", "history.rating AS ratings"),
+        rated_ids=F.expr("every(rated_ids <=> CAST(try_cast(rated_ids AS array<int>) AS array<bigint>))"),
+        ratings=F.expr("every(ratings <=> CAST(CAST(ratings AS array<float>) AS array<double>))"),
+    )
+    return stored.withColumns({name: F.col(name).cast(kind) for name, kind in _NARROW.items() if fit[name]})
