@@ -53,7 +53,9 @@ def test_few_raters_are_measured_per_target_where_no_ratings_tie(count):
     assert (means["counts"] == 10).all() and sum(measured) < 40 * count
 
 
-@pytest.mark.parametrize(("centring", "first_product", "step"), [("zscore", 0, 0.25)])
+@pytest.mark.parametrize(
+    ("centring", "first_product", "step"), [("zscore", 0, 0.25), ("baseline", 2**40, 0.1)]
+)
 def test_the_neighbours_from_a_shard_travel_as_one_row(spark, centring, first_product, step):
     values = f"{first_product} + id % 4 AS product_id", f"{step}D * pmod(hash(id), 50) AS rating"
     ratings = spark.range(600).selectExpr("id div 4 AS customer_id", *values)
