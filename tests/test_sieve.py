@@ -54,7 +54,7 @@ def test_few_raters_are_measured_per_target_where_no_ratings_tie(count):
 
 
 @pytest.mark.parametrize(
-    ("centring", "first_product", "step"), [("zscore", 0, 0.25), ("baseline", 2**40, 0.1)]
+    ("centring", "first_product", "step"), [("zscore", 0, 0.25), ("baseline", 2**40, 0.1), ("basic", -2, 1)]
 )
 def test_the_neighbours_from_a_shard_travel_as_one_row(spark, centring, first_product, step):
     values = f"{first_product} + id % 4 AS product_id", f"{step}D * pmod(hash(id), 50) AS rating"
