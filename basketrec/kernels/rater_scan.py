@@ -9,6 +9,9 @@ in growing runs, the most promising first, and a target leaves as soon as no lat
 
 By MSD, targets with enough perfect neighbours need no scan and are settled by ``kernels.agreement``. The others go to
 ``kernels.sieve``, unless they are very few.
+
+Where the first shard of a best seller leaves a target open, the neighbours found there still set a ``floor`` for the
+true ones. By MSD, that also bounds how far their ratings of the product can lie from the target's own.
 """
 
 from collections.abc import Iterator, Sequence
@@ -150,9 +153,9 @@ def _bands(targets: Rows, raters: Rows, wanted: np.ndarray) -> Iterator[tuple[np
         yield rows[band], np.where(highest_level(lengths.max(), distance) >= PERFECT, 0, distance)
 
 
-def _settle_perfect(best: Nearest, mine: Histories, theirs: Histories, own: np.ndarray, given: np.ndarray) -> None:
+def _settle_perfect(best: Nearest, mine: Histories, theirs: Histories, decidable, own, given: np.ndarray) -> None:
     """A target who rated the product can agree fully only with the raters who have ``given`` it their ``own`` rating."""
-    decidable, depth = agreement.decidable(mine), best.level.shape[1]
+    depth = best.level.shape[1]
     agreement.settle_perfect(best, mine, theirs, np.flatnonzero(decidable & np.isnan(own)))
     alike = {given[same[0]]: same for same in groups(given) if len(same) >= depth}
     buyers = np.flatnonzero(decidable & np.isin(own, list(alike)))
@@ -162,17 +165,26 @@ def _settle_perfect(best: Nearest, mine: Histories, theirs: Histories, own: np.n
         best.rating[settled] = raters[best.rating[settled]]
 
 
-def _nearest(searches: Sequence[Search], depth: int, targets: Rows, raters: Rows) -> list[Nearest]:
-    """Per search, the neighbours of one product's targets as positions in ``raters``, who are in id order."""
+def _floors(targets: Rows) -> np.ndarray:
+    """The lowest level that is of use to each target. Those that come without a ``floor`` take any."""
+    return getattr(targets, "floor", np.zeros(len(targets), np.int64))
+
+
+def _nearest(searches: Sequence[Search], depth: int, targets: Rows, raters: Rows, draft: bool = False) -> list[Nearest]:
+    """Per search, the neighbours of one product's targets as positions in ``raters``, who are in id order.
+
+    In a ``draft``, a target that is known to lack perfect neighbours may get near raters instead of the nearest.
+    """
     mine, theirs = Histories.of_both(targets, raters)
     found = {search: Nearest.empty(len(targets), depth) for search in searches}
     unsettled = {search: _can_qualify(search, mine) for search in searches}
     for search in filter(agreement.applies_to, searches):
-        ratings = _own_ratings(targets), raters.rating
-        _settle_perfect(found[search], mine, theirs, *ratings)
+        ratings, decidable = (_own_ratings(targets), raters.rating), agreement.decidable(mine)
+        _settle_perfect(found[search], mine, theirs, decidable, *ratings)
         unsettled[search] &= found[search].level[:, -1] < PERFECT
         if (_RUN_COST - 1) * np.count_nonzero(unsettled[search]) * len(raters) > _SIEVE_COST:
-            sieve.settle(found[search], search, mine, theirs, np.flatnonzero(unsettled.pop(search)), ratings)
+            rows = np.flatnonzero(unsettled.pop(search))
+            sieve.settle(found[search], search, mine, theirs, rows, ratings, _floors(targets), draft & decidable)
     for support in set(map(_support, unsettled)):
         able = {search: can for search, can in unsettled.items() if _support(search) == support}
         bands = [(np.arange(len(targets)), np.zeros(len(raters)))]
@@ -183,8 +195,19 @@ def _nearest(searches: Sequence[Search], depth: int, targets: Rows, raters: Rows
     return [found[search] for search in searches]
 
 
-def _by_product(searches: Sequence[Search], depth: int, targets: Rows, raters: Rows) -> Iterator[tuple]:
-    """The targets, raters and neighbours of each ``piece`` of each product that has both."""
+def _bounds(searches: Sequence[Search], targets: Rows, reached: np.ndarray) -> dict:
+    """For full lists that have ``reached`` these levels: the ``floor`` of their true neighbours, with one unit to spare
+    for rounding, and the ``lowest`` and ``highest`` rating that those can have given the product.
+    """
+    floor, own = np.maximum(reached - 1, 0), _own_ratings(targets)
+    distance = np.sqrt(targets.ratings.lengths * (PERFECT / np.maximum(floor, 1) - 1))
+    bounded = all(search.similarity == "msd" for search in searches) & (floor > 0) & ~np.isnan(own)
+    lowest, highest = np.where(bounded, own - distance, -np.inf), np.where(bounded, own + distance, np.inf)
+    return dict(floor=floor, lowest=lowest, highest=highest)
+
+
+def _by_piece(targets: Rows, raters: Rows) -> Iterator[tuple[Rows, Rows]]:
+    """The targets, and the raters in id order, of each ``piece`` of each product that has both."""
 
     def pieces(rows: Rows) -> dict:
         of_piece = [same[some] for same in groups(rows.product_id) for some in groups(rows.piece[same])]
@@ -192,26 +215,28 @@ def _by_product(searches: Sequence[Search], depth: int, targets: Rows, raters: R
 
     asked, offered = pieces(targets), pieces(raters)
     for key in asked.keys() & offered.keys():
-        mine, theirs = targets[asked[key]], raters[offered[key][np.argsort(raters.customer_id[offered[key]])]]
-        yield mine, theirs, _nearest(searches, depth, mine, theirs)
+        yield targets[asked[key]], raters[offered[key][np.argsort(raters.customer_id[offered[key]])]]
 
 
 def weighted_means(searches: Sequence[Search], averages: Sequence[Average], at, targets, raters) -> Iterator[dict]:
-    """Each target's ``shifts`` and ``counts`` of neighbours, one per average, and whether they are ``final``."""
-    for mine, theirs, found in _by_product(searches, max(average.k for average in averages), targets, raters):
+    """Each target's ``shifts`` and ``counts`` of neighbours by average, whether they are ``final``, and its bounds."""
+    for mine, theirs in _by_piece(targets, raters):
+        is_whole = mine.n_shards[0] == 1
+        found = _nearest(searches, max(average.k for average in averages), mine, theirs, draft=not is_whole)
+        reached = np.min([each.level[:, -1] for each in found], axis=0)
         yield dict(
-            averaged(found, averages, theirs.values.matrix),
+            averaged(found, averages, theirs.values.matrix) | _bounds(searches, mine, reached),
             customer_id=mine.customer_id,
             product_id=mine.product_id,
-            final=(mine.n_shards == 1) | np.all([each.level[:, -1] == PERFECT for each in found], axis=0),
+            final=is_whole | (reached == PERFECT),
         )
 
 
 def nearest(searches: Sequence[Search], depth: int, at, targets: Rows, raters: Rows) -> Iterator[dict]:
-    """One row for each of a target's ``depth`` nearest raters in each piece."""
-    for mine, theirs, found in _by_product(searches, depth, targets, raters):
-        for number, each in enumerate(found):
-            kept = target, _ = np.nonzero(each.level > UNQUALIFIED)
+    """One row for each of a target's ``depth`` nearest raters in each piece, unless they lie below its ``floor``."""
+    for mine, theirs in _by_piece(targets, raters):
+        for number, each in enumerate(_nearest(searches, depth, mine, theirs)):
+            kept = target, _ = np.nonzero(each.level >= _floors(mine)[:, None])
             yield dict(
                 customer_id=mine.customer_id[target],
                 product_id=mine.product_id[target],
@@ -223,33 +248,34 @@ def nearest(searches: Sequence[Search], depth: int, at, targets: Rows, raters: R
 
 
 def shortlists(searches: Sequence[Search], depth: int, at, targets: Rows, raters: Rows) -> Iterator[dict]:
-    """The rows of ``nearest`` as one row of arrays per target, search and piece, with the id of its first neighbour."""
+    """The rows of ``nearest`` as one row of arrays per target, search and piece."""
     for found in (Rows(**rows) for rows in nearest(searches, depth, at, targets, raters)):
         if len(found):
             first = np.flatnonzero(np.append(True, found.customer_id[1:] != found.customer_id[:-1]))
             lengths = np.diff(first, append=len(found))
             yield dict(
-                {name: getattr(found, name)[first] for name in ("customer_id", "product_id", "neighbour_id")},
+                {name: getattr(found, name)[first] for name in ("customer_id", "product_id")},
                 search=found.search,
+                neighbour_ids=Ragged(found.neighbour_id, lengths),
                 similarities=Ragged(found.similarity, lengths),
                 values=Ragged(found.values.ravel(), lengths * found.values.shape[1]),
             )
 
 
 def merged_means(n_searches: int, averages: Sequence[Average], at, lists: Rows) -> Iterator[dict]:
-    """Each target's ``shifts`` and ``counts`` over the nearest of all its ``shortlists``.
-
-    Shards are ranges of ids, so lists in the order of any of their neighbours keep tied neighbours in id order.
-    """
-    lists, depth = lists.sorted_by("product_id", "customer_id", "neighbour_id"), max(each.k for each in averages)
+    """Each target's ``shifts`` and ``counts`` over the nearest of all its ``shortlists``."""
+    lists, depth = lists.sorted_by("product_id", "customer_id"), max(each.k for each in averages)
     changes = (lists.customer_id[1:] != lists.customer_id[:-1]) | (lists.product_id[1:] != lists.product_id[:-1])
-    is_first, similarity = np.append(True, changes), lists.similarities.values
+    is_first = np.append(True, changes)
     target, search = (np.repeat(each, lists.similarities.lengths) for each in (np.cumsum(is_first) - 1, lists.search))
+    # Ties go to the earlier position, so each target's neighbours are put in id order.
+    order = np.lexsort((lists.neighbour_ids.values, target))
+    search, similarity = search[order], lists.similarities.values[order]
     found = [Nearest.empty(np.count_nonzero(is_first), depth) for _ in range(n_searches)]
     for number, best in enumerate(found):
         own = np.flatnonzero(search == number)
         # Targets with about as many neighbours are merged together, so that few lists are padded.
         for some in (own[same] for same in groups(np.bincount(target[own])[target[own]] // depth)):
             best.admit(target[some], Nearest(sort_key(similarity[some]).astype(np.int64), similarity[some], some))
-    means = averaged(found, averages, lists.values.values.reshape(len(similarity), -1))
+    means = averaged(found, averages, lists.values.values.reshape(len(similarity), -1)[order])
     yield dict(means, customer_id=lists.customer_id[is_first], product_id=lists.product_id[is_first])

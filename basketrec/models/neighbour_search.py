@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from basketrec import limits
 from basketrec.frames import union_all
-from basketrec.functions.numeric import sort_key
+from basketrec.functions.numeric import is_finite, sort_key
 from basketrec.kernels import agreement, neighbours, overlaps, rater_lists, rater_scan
 from basketrec.kernels.neighbours import PERFECT, UNQUALIFIED, Average, Search
 from basketrec.kernels.similarity import MEASURES
@@ -39,8 +39,10 @@ NEIGHBOUR_LIST = ["customer_id", "rank", "neighbour_id", "n_shared", "similarity
 # The smallest similarity that is above zero when rounded to nine places.
 NOTICEABLE = 1e-9
 
+_TARGET = "part int, customer_id bigint, product_id bigint"
 _NEIGHBOUR = "search int, rank int, neighbour_id bigint, n_shared bigint, similarity double, values array<double>"
-_SHORTLIST = "search int, neighbour_id bigint, similarities array<double>, values array<double>"
+_SHORTLIST = "search int, neighbour_ids array<bigint>, similarities array<double>, values array<double>"
+_BOUNDS = "floor bigint, lowest double, highest double"
 
 _LISTED = "part int, trial int, customer_id bigint, product_id bigint, score double, n_neighbours int, rank int"
 _CARRIED = dict(open_ids="bigint", lengths="int", similarities="double", neighbour_values="double")
@@ -53,6 +55,9 @@ _MERGED_PER_ROW = 8
 
 _WAVE_GROWTH = 8
 
+# Where targets would visit more shards than this on average, a visit beforehand to tighten their bounds pays.
+_MANY_VISITS = 3
+
 # Where everybody is a candidate, a few thousand customers settle most targets.
 _FIRST_SHARD_RATINGS = 62_500
 
@@ -79,6 +84,22 @@ def _histories(data: TrainingData, *figures: Column) -> DataFrame:
     return data.ratings.groupBy(*CUSTOMER).agg(F.count("*").alias("n"), *digests, *figures)
 
 
+def _planned_visits(raters: RatersByProduct, kernel: Callable, targets: DataFrame, n: int) -> tuple[DataFrame, int]:
+    """The shards that the ``n`` targets must visit within their bounds, and how many visits those are.
+
+    The more shards a product has, the looser are the bounds from its first. ``kernel`` then takes them again in the
+    shard of each target's own rating. Both hold, so the tighter are kept.
+    """
+    bounded = is_finite("lowest") & is_finite("highest")
+    visits, seen = materialize_observed(raters.visits(targets), all=F.count("*"), bounded=F.count_if(bounded))
+    if seen["bounded"] <= _MANY_VISITS * n:
+        return visits, seen["all"]
+    discard(visits)
+    again = raters.run(kernel, f"{_TARGET}, {_BOUNDS}", raters.middle_visits(targets.where(bounded)), all_shards=True)
+    tighter = F.max("floor").alias("floor"), F.max("lowest").alias("lowest"), F.min("highest").alias("highest")
+    return materialize_counted(raters.visits(targets.unionByName(again).groupBy("part", *PAIR).agg(*tighter)))
+
+
 class Candidates(NamedTuple):
     """The ``histories`` of the customers who may be neighbours, and how many ratings they have in all."""
 
@@ -153,25 +174,25 @@ class NeighbourSearch:
 
     def weighted_means(self, targets: DataFrame, averages: Sequence[Average]) -> DataFrame:
         """Per target, as arrays by average: the ``shifts`` that the neighbours suggest, and their ``counts``."""
-        keys, pair = ["part", *PAIR], "part int, customer_id bigint, product_id bigint"
-        schema = f"{pair}, shifts array<double>, counts array<int>"
+        keys, schema = ["part", *PAIR], f"{_TARGET}, shifts array<double>, counts array<int>"
         if self.n_shards == 1 and self._rater_ratings <= limits.BLOCK_ROWS.of(targets):
             return self.run(partial(neighbours.weighted_means, self.searches, averages), schema, targets=targets)
 
         # Targets that their product's first shard settles are averaged in place; only the others list their neighbours.
         raters = RatersByProduct(self.data, self._candidate_raters(), self._shard_ratings)
         kernel, targets = partial(rater_scan.weighted_means, self.searches, averages), materialize(targets)
-        means = raters.run(kernel, f"{schema}, final boolean", targets, all_shards=False)
+        means = raters.run(kernel, f"{schema}, final boolean, {_BOUNDS}", targets, all_shards=False)
         means, seen = materialize_observed(means, unsettled=F.count_if(~F.col("final")))
         discard(targets)
-        settled, unsettled = means.where("final").drop("final"), means.where("NOT final").select(*keys)
+        settled = means.where("final").select(*keys, "shifts", "counts")
         if not seen["unsettled"]:
             return settled
 
+        unsettled = means.where("NOT final").drop("final", "shifts", "counts")
+        visits, n_visits = _planned_visits(raters, kernel, unsettled, seen["unsettled"])
         kernel = partial(rater_scan.shortlists, self.searches, self.depth)
-        lists = raters.run(kernel, f"{pair}, {_SHORTLIST}", unsettled, all_shards=True)
-        parts, n_lists = len(self.data.parts), seen["unsettled"] * raters.most_shards * len(self.searches)
-        rows = n_lists * limits.pieces(self.depth, _MERGED_PER_ROW)
+        lists = raters.run(kernel, f"{_TARGET}, {_SHORTLIST}", visits, all_shards=True)
+        parts, rows = len(self.data.parts), n_visits * len(self.searches) * limits.pieces(self.depth, _MERGED_PER_ROW)
         grid = Grid(rows, part=parts, block=customer_blocks(lists, rows // parts, parts))
         kernel = partial(rater_scan.merged_means, len(self.searches), averages)
         return settled.unionByName(grid.run(kernel, schema, lists=grid.placed(lists, block="customer_id")))

@@ -1,23 +1,29 @@
 """Brings the targets of a product together with its raters, each with their whole history in one row.
 
-A product's raters are cut, in id order, into shards whose histories fit a task, and its targets into slices. One
-shard with one slice is a ``piece``, so a best seller is spread over many tasks.
+A product's raters are cut into shards whose histories fit a task, and a shard's targets into slices. One shard with
+one slice is a ``piece``, so a best seller is spread over many tasks.
+
+Every target meets the first shard in id order, which settles most. For the others all raters are cut in the order of
+their ratings, so that a target need only visit the shards with ratings near its own.
 """
 
 from collections.abc import Callable
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketrec import limits
 from basketrec.functions.arrays import collect_in_order, each_of
 from basketrec.functions.hashing import bucket
 from basketrec.models.base import TrainingData
+from basketrec.operators.joins import Lookup
 from basketrec.operators.ordering import running_total
 from basketrec.operators.tiles import Grid, customer_blocks
 from basketrec.workspace import materialize, materialize_observed
 
 _CUSTOMER, _PRODUCT = ["part", "customer_id"], ["part", "product_id"]
+_SHARD = [*_PRODUCT, "shard"]
 
 _NARROW = dict(rated_ids="array<int>", ratings="array<float>")
 
@@ -30,6 +36,35 @@ _CELLS_PER_TASK = 16
 # For lists, a chunk of the catalogue has about this many shards of raters, and a core gets about this many tiles.
 _SHARDS_PER_CHUNK, _TILES_PER_CORE = 3, 4
 
+# A shard's size is judged from about this many of its raters, and so is right to within a few percent.
+_SAMPLED_PER_SHARD = 1024
+
+
+class _Cuts:
+    """Where, in some ``order`` of a best seller's raters, each shard starts and stops. Other products have one shard.
+
+    The ``sample`` decides only how even the shards are. Every rater lies in exactly one, as the outer ones are open.
+    """
+
+    def __init__(self, sample: DataFrame, order: list[str], shard_ratings: int):
+        self._place, shard = F.struct(*order), F.expr(f"int((end - n) div {shard_ratings}) AS shard")
+        ends = running_total(sample, _PRODUCT, order, F.col("n"), "end")
+        shards = ends.groupBy(*_PRODUCT, shard).agg(F.min(self._place).alias("start"))
+        shards = shards.withColumn("stop", F.lead("start").over(Window.partitionBy(*_PRODUCT).orderBy("shard")))
+        self._shards = Lookup.measured(shards.withColumn("start", F.when(F.col("shard") > 0, F.col("start"))))
+
+    def placed(self, raters: DataFrame) -> DataFrame:
+        """Each rater with their ``shard``."""
+        return self._in_shards(raters, (self._place < F.col("start")) | (self._place >= F.col("stop")))
+
+    def reached(self, targets: DataFrame) -> DataFrame:
+        """Each target with every ``shard`` that may hold a rating from its ``lowest`` to its ``highest``."""
+        return self._in_shards(targets, F.expr("highest < start.rating OR lowest > stop.rating"))
+
+    def _in_shards(self, rows: DataFrame, outside: Column) -> DataFrame:
+        inside = self._shards.join(rows, _PRODUCT, "left").where(~F.coalesce(outside, F.lit(False)))
+        return inside.select(*rows.columns, F.coalesce("shard", F.lit(0)).alias("shard"))
+
 
 class RatersByProduct:
     """``raters`` are whole histories out of ``data``, each rating with its ``values``."""
@@ -44,37 +79,46 @@ class RatersByProduct:
         first_shards = F.sum(F.least("n", F.lit(shard_ratings)))
         self._products, seen = materialize_observed(per_product, most=F.max("n_shards"), first=first_shards)
         self._shard_ratings, self._first_ratings = shard_ratings, seen["first"] or 0
-        self._raters = sized.select(*raters.columns, F.lit(0).alias("shard"))
-        self.most_shards = seen["most"] or 0
-        if self.most_shards > 1:
+        self._raters = sized.select(*raters.columns)
+        self._first_raters = self._raters.withColumn("shard", F.lit(0))
+        if (seen["most"] or 0) > 1:
             crowded = data.product_lookup(self._products.where("n_shards > 1"))
-            ends = running_total(crowded.join(sized, _PRODUCT, "left_semi"), _PRODUCT, _CUSTOMER, F.col("n"), "end")
-            sharded = ends.select(*raters.columns, F.expr(f"int((end - n) div {shard_ratings}) AS shard"))
-            self._raters = crowded.join(self._raters, _PRODUCT, "left_anti").unionByName(sharded)
+            self._sample = materialize(crowded.join(_sampled(sized, shard_ratings), _PRODUCT, "left_semi"))
+            by_id = _Cuts(self._sample, ["customer_id"], shard_ratings)
+            self._first_raters = by_id.placed(self._raters).where("shard = 0")
+
+    def visits(self, targets: DataFrame) -> DataFrame:
+        """Targets of best sellers, once for each ``shard`` with ratings from their ``lowest`` to their ``highest``."""
+        return self._by_rating.reached(targets)
+
+    def middle_visits(self, targets: DataFrame) -> DataFrame:
+        """Of each target's ``visits`` only that to the middle of its range, where its own rating lies."""
+        return self._by_rating.placed(targets.withColumn("rating", F.expr("lowest / 2 + highest / 2"))).drop("rating")
 
     def run(self, kernel: Callable, schema: str, targets: DataFrame, all_shards: bool) -> DataFrame:
-        """Run a kernel on the ``targets`` and the first shard, or all shards, of their products' ``raters``."""
+        """Run a kernel on the ``targets`` and their products' first ``raters``, or on ``visits`` to all shards."""
+        if all_shards:
+            raters, targets = self._by_rating.placed(self._raters), targets.drop("lowest", "highest")
+        else:
+            raters, targets = self._first_raters, targets.withColumn("shard", F.lit(0))
         per_slice = limits.pieces(limits.BLOCK_ROWS.of(targets), _ROWS_PER_HISTORY)
-        n_shards = F.col("n_shards") if all_shards else F.lit(1)
-        asked = targets.groupBy(*_PRODUCT).count().withColumn("n_slices", F.ceil(F.col("count") / per_slice))
-        sent = F.sum(n_shards * (F.col("count") + F.col("n_slices") * F.col("n_raters") / F.col("n_shards")))
-        asked, seen = materialize_observed(asked.join(self._products, _PRODUCT), rows=sent)
-        layout = self._data.product_lookup(asked.select(*_PRODUCT, "n_shards", "n_slices"))
+        asked = targets.groupBy(*_SHARD).count().withColumn("n_slices", F.ceil(F.col("count") / per_slice))
+        sent = F.sum(F.col("count") + F.col("n_slices") * F.col("n_raters") / F.col("n_shards"))
+        asked, seen = materialize_observed(asked.join(self._products, _PRODUCT), rows=sent, shards=F.count("*"))
+        layout = Lookup.counted(asked.select(*_SHARD, "n_shards", "n_slices"), seen["shards"])
         rows = int(seen["rows"] or 0) * _ROWS_PER_HISTORY
         grid = Grid(rows, part=len(self._data.parts), cell=_CELLS_PER_TASK * customer_blocks(targets, rows))
 
         def placed(side: DataFrame) -> DataFrame:
-            side = side.withColumn("piece", F.col("shard") * F.col("n_slices") + F.col("slice"))
+            side = side.withColumn("piece", F.shiftleft(F.col("shard").cast("long"), 32) + F.col("slice"))
             cell = bucket(grid.axes["cell"], F.col("part").cast("int"), F.col("product_id").cast("long"), "piece")
             return side.withColumn("cell", cell).drop("shard", "slice", "n_slices")
 
-        raters = self._raters if all_shards else self._raters.where("shard = 0")
-        targets, raters = (self._with_histories(layout.join(side, _PRODUCT)) for side in (targets, raters))
-        targets = targets.withColumn("slice", bucket(F.col("n_slices"), "customer_id"))
+        targets, raters = (self._with_histories(layout.join(side, _SHARD)) for side in (targets, raters))
         return grid.run(
             kernel,
             schema,
-            targets=placed(targets.withColumn("shard", each_of(n_shards))),
+            targets=placed(targets.withColumn("slice", bucket(F.col("n_slices"), "customer_id"))),
             raters=placed(raters.withColumn("slice", each_of(F.col("n_slices")))),
         )
 
@@ -87,7 +131,7 @@ class RatersByProduct:
         rows = blocks * self._first_ratings + chunks * self._data.n_ratings
         grid = Grid(rows, part=parts, chunk=chunks, block=blocks)
         layout = self._data.product_lookup(self._products.select(*_PRODUCT, "n_shards"))
-        raters = layout.join(self._raters.where("shard = 0").drop("shard", "rating"), _PRODUCT)
+        raters = layout.join(self._first_raters.drop("shard", "rating"), _PRODUCT)
         return grid.run(
             kernel,
             schema,
@@ -96,11 +140,22 @@ class RatersByProduct:
             products=grid.placed(products, chunk="product_id"),
         )
 
+    @cached_property
+    def _by_rating(self) -> _Cuts:
+        return _Cuts(self._sample, ["rating", "customer_id"], self._shard_ratings)
+
     def _with_histories(self, rows: DataFrame) -> DataFrame:
         rows, histories = (side.repartition(self._blocks, *_CUSTOMER) for side in (rows, self._histories))
         return rows.join(histories.hint("shuffle_hash"), _CUSTOMER)
 
 
+def _sampled(raters: DataFrame, shard_ratings: int) -> DataFrame:
+    """Raters drawn in proportion to the ``n`` ratings in their history, with the ``n`` that each then stands for."""
+    step = limits.pieces(shard_ratings, _SAMPLED_PER_SHARD)
+    drawn = raters.where(bucket(step, "customer_id", "product_id") < F.col("n"))
+    return drawn.select(*_PRODUCT, "customer_id", "rating", F.greatest("n", F.lit(step)).alias("n"))
+
+
 def _stored_histories(ratings: DataFrame, blocks: int) -> DataFrame:
     """Each customer's ``rated_ids`` and ``ratings``. As they are sent many times, in 32 bits where that is exact."""
     by_customer = ratings.repartition(blocks, "customer_id").groupBy(*_CUSTOMER)
