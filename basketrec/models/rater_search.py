@@ -30,6 +30,9 @@ _NARROW = dict(rated_ids="array<int>", ratings="array<float>")
 # A row with a history takes the room of this many plain rows in a block.
 _ROWS_PER_HISTORY = 4
 
+# Each slice needs a copy of its shard. It may grow this many times to hold as many targets as that has raters.
+_SLICE_GROWTH = 2
+
 # Pieces are hashed into many cells per task, so that large ones are rarely in memory together.
 _CELLS_PER_TASK = 16
 
@@ -101,10 +104,13 @@ class RatersByProduct:
             raters, targets = self._by_rating.placed(self._raters), targets.drop("lowest", "highest")
         else:
             raters, targets = self._first_raters, targets.withColumn("shard", F.lit(0))
-        per_slice = limits.pieces(limits.BLOCK_ROWS.of(targets), _ROWS_PER_HISTORY)
-        asked = targets.groupBy(*_SHARD).count().withColumn("n_slices", F.ceil(F.col("count") / per_slice))
-        sent = F.sum(F.col("count") + F.col("n_slices") * F.col("n_raters") / F.col("n_shards"))
-        asked, seen = materialize_observed(asked.join(self._products, _PRODUCT), rows=sent, shards=F.count("*"))
+        per_block = limits.pieces(limits.BLOCK_ROWS.of(targets), _ROWS_PER_HISTORY)
+        per_shard = F.ceil(F.col("n_raters") * F.least(F.lit(1), self._shard_ratings / F.col("n")))
+        per_slice = F.least(F.greatest(per_shard, F.lit(per_block)), F.lit(_SLICE_GROWTH * per_block))
+        asked = targets.groupBy(*_SHARD).count().join(self._products, _PRODUCT)
+        asked = asked.withColumn("n_slices", F.ceil(F.col("count") / per_slice))
+        sent = F.sum(F.col("count") + F.col("n_slices") * per_shard)
+        asked, seen = materialize_observed(asked, rows=sent, shards=F.count("*"))
         layout = Lookup.counted(asked.select(*_SHARD, "n_shards", "n_slices"), seen["shards"])
         rows = int(seen["rows"] or 0) * _ROWS_PER_HISTORY
         grid = Grid(rows, part=len(self._data.parts), cell=_CELLS_PER_TASK * customer_blocks(targets, rows))

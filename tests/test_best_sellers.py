@@ -9,6 +9,7 @@ from basketrec import limits
 from basketrec.kernels import rater_scan, sieve
 from basketrec.kernels.neighbours import Average, Search
 from basketrec.models import Neighbours, TrainingData, rater_search
+from basketrec.operators.tiles import Grid
 from basketrec.session import session_settings
 from tests.support import assert_same_rows, frame
 from tests.test_kernels import emitted
@@ -30,6 +31,18 @@ def test_a_pair_visits_few_shards_however_many_its_product_has(spark, n_shards):
         assert_same_rows(scored.toArrow(), expected)
 
 
+@pytest.mark.parametrize(("n_buyers", "copies"), [(140, 1), (420, 3)])
+def test_slices_grow_within_bounds_so_that_raters_are_copied_less(spark, n_buyers, copies):
+    values = "id div 3 AS customer_id", "id % 3 AS product_id", "1D + pmod(hash(id), 9) AS rating"
+    ratings = spark.range(3 * n_buyers, numPartitions=2).selectExpr(*values)
+    data, algorithm = TrainingData.of(ratings), Neighbours("basic")
+    expected = algorithm.fit(data).transform(ratings).toArrow()
+    with session_settings(spark, {limits.BLOCK_ROWS.key: 280}):
+        with patch.object(Grid, "run", autospec=True, side_effect=Grid.run) as run:
+            assert_same_rows(algorithm.fit(data).transform(ratings).toArrow(), expected)
+        assert run.call_args.kwargs["raters"].count() == copies * data.n_ratings
+
+
 @pytest.mark.parametrize(("offset", "scale", "noise"), [(0, 1, 0), (0, 1, 1e-6), (-3, 1, 1), (1e15, 1, 0), (0, 3e4, 0)])
 @pytest.mark.parametrize("search", [Search("msd", 1, 0), Search("msd", 2, 0.3), Search("cosine", 2, 1e-9)])
 @pytest.mark.parametrize("block_raters", [16, 2048])
